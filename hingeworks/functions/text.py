@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # The only characters that separate words: space, tab, LF, VT, FF and CR.
 WORD_SEPARATORS = " \t\n\x0b\f\r"
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
 
 def word_tokens(text: Column) -> Column:
     """Lower-case tokens, cut at every single separator, as Spark ML's ``Tokenizer`` cuts them.
@@ -29,12 +26,3 @@ def list_codes(text: Column, separator: str = ";") -> Column:
     """The lower-case items of a joined list, without empty ones. Null is an empty list."""
     items = F.split(F.lower(F.coalesce(text, F.lit(""))), re.escape(separator))
     return F.array_remove(items, "")
-
-
-def strict_number(text: Column, type_name: str) -> Column:
-    """``text`` as a number, or null unless it is written in plain ASCII and fits the type.
-
-    A bare cast would also take padding, ``NaN``, ``1d`` and hexadecimal notation.
-    """
-    pattern = DECIMAL_PATTERN if type_name in ("float", "double") else INTEGER_PATTERN
-    return F.when(text.rlike(pattern), text.try_cast(type_name))

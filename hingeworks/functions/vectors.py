@@ -1,7 +1,6 @@
-"""Bins, one-hot vectors and dot products over plain array columns."""
+"""Constants and dot products over plain array columns."""
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,35 +11,23 @@ def constant(value, type_name: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), type_name)
 
 
-def bin_index(value: Column, edges: Sequence[float]) -> Column:
-    """The number of ``edges`` at or below ``value``; null for null."""
-    ascending = sorted(edges)
-    index = F.when(value.isNull(), None)
-    for position, edge in enumerate(ascending):
-        index = index.when(value < edge, position)
-    return index.otherwise(len(ascending))
-
-
-def one_hot(slot: Column, width: int) -> Column:
-    """``width`` zeros with a 1 at ``slot``, which lies below ``width`` or is null for no 1."""
-    zeros = F.array_repeat(F.lit(0.0), width)
-    ruler = F.concat(zeros, F.array(F.lit(1.0)), zeros)
-    return F.slice(ruler, F.coalesce(width + 1 - slot, F.lit(1)), width)
-
-
-def total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def dense_dot(left: Column, right: Column) -> Column:
-    return total(F.zip_with(left, right, lambda a, b: a * b))
+    return _total(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def sparse_dot(vector: Column, weights: Column) -> Column:
     """The product of a ``struct<indices, values>`` with an array of weights."""
-    return total(F.zip_with(vector["indices"], vector["values"], lambda i, v: weights[i] * v))
+    return _total(F.zip_with(vector["indices"], vector["values"], lambda i, v: weights[i] * v))
+
+
+def add(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: a + b)
 
 
 def position_of_max(values: Column) -> Column:
     """The first position of the largest value, counted from 0."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

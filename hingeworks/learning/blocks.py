@@ -1,61 +1,132 @@
 """Sample rows packed into small matrices, the form in which tasks read them on every pass.
 
-A block is a row of binary columns, which Spark caches and hands to Python as a few memory copies
-rather than value by value.
+A packed block is one binary value, which Spark caches and hands to Python as a memory copy rather
+than value by value. A codec decides how features are held inside it.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_SCHEMA = "part int, labels binary, columns binary, values binary, cells binary"
-ROWS_PER_BLOCK = 2048
-# Multiplying by zeros in BLAS beats skipping them in NumPy down to about this density.
-DENSE_ENOUGH = 1 / 32
+BLOCK_SCHEMA = "part int, packed binary"
+ROWS_PER_BLOCK = 1024
+# Multiplying by zeros in BLAS beats skipping them once density times models exceeds this.
+DENSE_ENOUGH = 0.5
 
 
 @dataclass(frozen=True)
-class SparseRows:
-    """Just enough of a coordinate-form matrix to multiply it from either side."""
+class DenseRows:
+    """Rows of ``values`` for some feature ``columns``; all other features are zero."""
 
-    rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    shape: tuple[int, int]
 
-    @property
-    def dtype(self) -> np.dtype:
-        return self.values.dtype
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        """For each row of ``weights``, its dot product with every sample."""
+        return weights.astype(self.values.dtype, copy=False) @ self.values.T
+
+    def weighted_sums(self, factors: np.ndarray) -> np.ndarray:
+        """For each row of ``factors``, the sum of the samples times their factors."""
+        return factors @ self.values
+
+    def suited_to(self, models: int) -> "DenseRows":
+        return self
 
-    @property
-    def T(self) -> "SparseRows":
-        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
 
-    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        products = (vector[self.columns] * self.values for vector in dense.T)
-        return np.stack([np.bincount(self.rows, each, self.shape[0]) for each in products], axis=1)
+@dataclass(frozen=True)
+class SparseRows:
+    """Like ``DenseRows``, with each row's ``lengths`` values at ``places`` in ``columns``."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        filled = np.flatnonzero(self.lengths)
+        starts = (np.cumsum(self.lengths) - self.lengths)[filled]
+        found = np.zeros((len(weights), len(self.lengths)))
+        for row, vector in zip(found, weights):
+            row[filled] = np.add.reduceat(vector.take(self.places) * self.values, starts)
+        return found
+
+    def weighted_sums(self, factors: np.ndarray) -> np.ndarray:
+        terms = (np.repeat(row, self.lengths) * self.values for row in factors)
+        return np.stack([np.bincount(self.places, each, len(self.columns)) for each in terms])
+
+    def suited_to(self, models: int) -> "DenseRows | SparseRows":
+        """The faster form for multiplying with that many models."""
+        rows, width = len(self.lengths), len(self.columns)
+        if len(self.values) * models <= DENSE_ENOUGH * rows * width or models == 1:
+            return self
+        dense = np.zeros(rows * width, np.float32)
+        dense[np.repeat(np.arange(rows) * width, self.lengths) + self.places] = self.values
+        return DenseRows(self.columns, dense.reshape(rows, width))
 
 
 @dataclass(frozen=True)
 class Block:
-    """Samples of one part. ``matrix`` has only the feature ``columns`` that they occupy."""
+    """Samples of one part."""
 
     part: int
     labels: np.ndarray
-    columns: np.ndarray
-    matrix: np.ndarray | SparseRows
+    rows: DenseRows | SparseRows
+
+
+class Codec(Protocol):
+    """How the ``features`` of a block are held in the cache, and how they become a matrix."""
+
+    def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]: ...
+
+    def unpack(self, *arrays: np.ndarray) -> DenseRows | SparseRows: ...
+
+
+class DenseCodec:
+    """For arrays of equal length, held in single precision."""
+
+    def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
+        values = features.flatten().to_numpy().reshape(len(features), -1)
+        columns = np.flatnonzero(values.any(axis=0))
+        return columns, values.take(columns, axis=1).astype(np.float32)
+
+    def unpack(self, columns: np.ndarray, values: np.ndarray) -> DenseRows:
+        return DenseRows(columns, values)
+
+
+class SparseCodec:
+    """For structs of ``indices`` and ``values``."""
+
+    def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
+        indices = features.field("indices")
+        columns, places = renumber(indices.flatten().to_numpy())
+        values = features.field("values").flatten().to_numpy()
+        return tuple(map(narrowed, (columns, values, places, indices.value_lengths().to_numpy())))
+
+    def unpack(self, columns, values, places, lengths) -> SparseRows:
+        columns, places, lengths = (each.astype(np.intp) for each in (columns, places, lengths))
+        return SparseRows(columns, values.astype(float), places, lengths)
+
+
+def renumber(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``indices`` in ascending order, and each one's place among them."""
+    in_use = np.bincount(indices) > 0
+    return np.flatnonzero(in_use), (np.cumsum(in_use) - 1)[indices]
+
 
-    def mapped(self, function) -> np.ndarray | SparseRows:
-        """``matrix`` in double precision, with a function that keeps zeros applied to each cell."""
-        matrix = self.matrix
-        if isinstance(matrix, SparseRows):
-            return SparseRows(matrix.rows, matrix.columns, function(matrix.values), matrix.shape)
-        return function(matrix.astype(float, copy=False))
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """``numbers`` in the smallest unsigned type that holds them exactly, if there is one."""
+    largest = numbers.max(initial=0)
+    if not (numbers.min(initial=0) >= 0 and largest < 2**32):
+        return numbers
+    narrow = numbers.astype(np.min_scalar_type(int(largest)))
+    return narrow if np.array_equal(narrow, numbers) else numbers
 
 
-def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``part``, ``label`` and ``features`` into rows of ``BLOCK_SCHEMA``."""
     for batch in batches:
         parts, labels = batch["part"].to_numpy(), batch["label"].to_numpy()
@@ -63,51 +134,12 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in np.split(by_part, np.flatnonzero(np.diff(parts[by_part])) + 1):
             for start in range(0, len(members), ROWS_PER_BLOCK):
                 chosen = members[start : start + ROWS_PER_BLOCK]
-                arrays = {"labels": labels[chosen], **_pack_features(batch["features"], chosen)}
-                packed = {name: [array.tobytes()] for name, array in arrays.items()}
-                yield pa.record_batch({"part": parts[chosen[:1]], **packed})
+                arrays = labels[chosen], *codec.pack(batch["features"].take(chosen))
+                yield pa.record_batch({"part": parts[chosen[:1]], "packed": [pickle.dumps(arrays)]})
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def unpack(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for part, labels, columns, values, cells in zip(*batch.columns):
-            labels, columns = _view(labels, np.int32), _view(columns, np.int32)
-            shape = len(labels), len(columns)
-            matrix = _matrix(_view(values, np.float32), _view(cells, np.int32), shape)
-            yield Block(part.as_py(), labels, columns, matrix)
-
-
-def _pack_features(features: pa.Array, chosen: np.ndarray) -> dict[str, np.ndarray]:
-    """Dense rows keep every value. Sparse rows list their lengths, then each value's column."""
-    if not pa.types.is_struct(features.type):
-        dense = features.flatten().to_numpy().reshape(len(features), -1)[chosen]
-        columns = np.flatnonzero(dense.any(axis=0))
-        values, cells = dense.take(columns, axis=1), np.empty(0)
-    else:
-        indices = features.field("indices").take(chosen)
-        values = features.field("values").take(chosen).flatten().to_numpy()
-        occupied = indices.flatten().to_numpy()
-        in_use = np.bincount(occupied) > 0
-        columns = np.flatnonzero(in_use)
-        cells = np.concatenate([indices.value_lengths(), (np.cumsum(in_use) - 1)[occupied]])
-    return {
-        "columns": columns.astype(np.int32),
-        "values": values.astype(np.float32),
-        "cells": cells.astype(np.int32),
-    }
-
-
-def _matrix(values: np.ndarray, cells: np.ndarray, shape: tuple[int, int]):
-    if not len(cells):
-        return values.reshape(shape)
-    lengths, columns = np.split(cells, [shape[0]])
-    rows = np.repeat(np.arange(shape[0]), lengths)
-    if len(values) < DENSE_ENOUGH * shape[0] * shape[1]:
-        return SparseRows(rows, columns.astype(np.intp), values.astype(float), shape)
-    dense = np.zeros(shape[0] * shape[1])
-    dense[rows * shape[1] + columns] = values
-    return dense.reshape(shape)
-
-
-def _view(cell: pa.Scalar, dtype) -> np.ndarray:
-    return np.frombuffer(cell.as_buffer(), dtype)
+        for part, packed in zip(batch["part"], batch["packed"]):
+            labels, *arrays = pickle.loads(packed.as_buffer())
+            yield Block(part.as_py(), labels, codec.unpack(*arrays))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hingeworks.learning.blocks import SparseCodec
 from hingeworks.learning.samples import ClusterSamples, Samples, TaskSamples
 from hingeworks.learning.svm import SvmSpec, fit_svms
-from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.joins import lookup_join, stage_lookup
 from hingeworks.operators.rows import report_table
 from hingeworks.storage.scratch import stage
 
@@ -39,8 +40,8 @@ def fit_per_group(
     train = partial(_train, strength, max_iterations)
 
     sizes = rows.groupBy(group).agg(F.sum(F.size("features.indices") + 1).alias("size"))
-    large = stage(sizes.where(F.col("size") > VALUES_PER_TASK).select(group), "large-groups")
-    large_bytes = large.agg(F.sum(F.octet_length(F.col(group).cast("string")) + 16)).first()[0]
+    oversized = sizes.where(F.col("size") > VALUES_PER_TASK).select(group)
+    large, large_bytes = stage_lookup(oversized, "large-groups")
     if not large_bytes:
         return _fit_in_tasks(rows, group, width, train, schema)
 
@@ -56,7 +57,7 @@ def _fit_in_tasks(rows: DataFrame, group: str, width: int, train, schema: str) -
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def fit(members: pa.Table) -> pa.Table:
-        (result,) = train(TaskSamples(members, width), [members[group][0].as_py()])
+        (result,) = train(TaskSamples(members, width, SparseCodec()), [members[group][0].as_py()])
         return pa.table([[value] for value in result], schema=arrow_schema)
 
     narrow = rows.select(group, F.lit(0).alias("part"), F.col("label").cast("int"), "features")
@@ -68,7 +69,7 @@ def _fit_across_cluster(
 ) -> DataFrame:
     members = rows.where(F.col(group).isin(names)).sortWithinPartitions(group)
     part = F.array_position(F.lit(names), F.col(group)) - 1
-    with ClusterSamples(members, width, part) as samples:
+    with ClusterSamples(members, width, SparseCodec(), part) as samples:
         return stage(report_table(rows.sparkSession, train(samples, names), schema), "group-models")
 
 

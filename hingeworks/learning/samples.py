@@ -2,7 +2,7 @@
 
 Samples are rows of three columns:
 
-- ``features``: an array, or a struct of ``indices`` and ``values``;
+- ``features``: in the form that the set's codec takes;
 - ``label``: an integer class;
 - ``part``: an integer that says which models may learn from the row, such as its fold.
 """
@@ -11,7 +11,7 @@ import math
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.learning.blocks import BLOCK_SCHEMA, Block, pack, unpack
+from hingeworks.learning.blocks import BLOCK_SCHEMA, Block, Codec, pack, unpack
 from hingeworks.learning.model import LinearModel
 
 # No task, and no final collect, adds up the results of more than about this many tasks.
@@ -91,9 +91,9 @@ class Samples(ABC):
 class TaskSamples(Samples):
     """A training set known to be small, held by the one task that trains on it."""
 
-    def __init__(self, rows: pa.Table, width: int):
+    def __init__(self, rows: pa.Table, width: int, codec: Codec):
         self.width = width
-        self._blocks = list(unpack(pack(rows.to_batches())))
+        self._blocks = list(unpack(codec, pack(codec, rows.to_batches())))
 
     def total(self, contribute: Contribution, size: int, shared) -> dict[Key, np.ndarray]:
         return _add_up((term for block in self._blocks for term in contribute(block, shared)), size)
@@ -106,14 +106,15 @@ class ClusterSamples(Samples):
     executor are rebuilt from ``rows``. For that, ``rows`` and ``part`` must be deterministic.
     """
 
-    def __init__(self, rows: DataFrame, width: int, part: Column | None = None):
+    def __init__(self, rows: DataFrame, width: int, codec: Codec, part: Column | None = None):
         self.width = width
         self.spark = rows.sparkSession
+        self._codec = codec
         self._blocks = rows.select(
             (F.lit(0) if part is None else part).cast("int").alias("part"),
             F.col("label").cast("int"),
             "features",
-        ).mapInArrow(pack, BLOCK_SCHEMA)
+        ).mapInArrow(partial(pack, codec), BLOCK_SCHEMA)
 
     def __enter__(self) -> "ClusterSamples":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -125,9 +126,10 @@ class ClusterSamples(Samples):
     def total(self, contribute: Contribution, size: int, shared) -> dict[Key, np.ndarray]:
         # What is shared is model-sized: it doesn't grow with the number of samples.
         handle = self.spark.sparkContext.broadcast(shared)
+        blocks_in = partial(unpack, self._codec)
 
         def add_blocks(batches):
-            terms = (term for block in unpack(batches) for term in contribute(block, handle.value))
+            terms = (t for block in blocks_in(batches) for t in contribute(block, handle.value))
             return _encode(_add_up(terms, size))
 
         def add_sums(batches):
@@ -147,7 +149,9 @@ class ClusterSamples(Samples):
 
     def predictions(self, models: Mapping[int, tuple[LinearModel, Collection[int]]]) -> DataFrame:
         """``(model, part, label, margin, prediction)`` for numbered models, each on its parts."""
-        return self._blocks.mapInArrow(partial(_predict, dict(models)), _PREDICTION_SCHEMA)
+        wanted = sorted({part for _, parts in models.values() for part in parts})
+        predict = partial(_predict, self._codec, dict(models))
+        return self._blocks.where(F.col("part").isin(wanted)).mapInArrow(predict, _PREDICTION_SCHEMA)
 
     @cached_property
     def _partitions(self) -> int:
@@ -156,19 +160,21 @@ class ClusterSamples(Samples):
 
 def _moment_terms(block: Block, width: int) -> Iterator[Term]:
     labels = np.unique(block.labels)
-    members = (block.labels[:, None] == labels).astype(float)
-    cell_functions = np.positive, np.square, lambda cells: (cells != 0).astype(float)
-    sums = [block.mapped(function).T @ members for function in cell_functions]
-    slots = np.concatenate([*(block.columns + i * width for i in range(3)), [3 * width]])
-    for label, values in zip(labels, np.vstack([*sums, members.sum(axis=0)]).T):
-        yield (block.part, int(label)), slots, values
+    members = (labels[:, None] == block.labels).astype(float)
+    values = block.rows.values.astype(float, copy=False)
+    powers = values, values**2, (values != 0).astype(float)
+    sums = [replace(block.rows, values=power).weighted_sums(members) for power in powers]
+    slots = np.concatenate([*(block.rows.columns + i * width for i in range(3)), [3 * width]])
+    for label, found in zip(labels, np.column_stack([*sums, members.sum(axis=1)])):
+        yield (block.part, int(label)), slots, found
 
 
-def _predict(models: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in unpack(batches):
+def _predict(codec: Codec, models: dict, batches: Iterator[pa.RecordBatch]):
+    for block in unpack(codec, batches):
         for number, (model, parts) in models.items():
             if block.part in parts:
-                margins = block.matrix @ model.weights[:, block.columns].T + model.intercepts
+                products = block.rows.products(model.weights[:, block.rows.columns])
+                margins = products.T + model.intercepts
                 yield pa.record_batch(
                     {
                         "model": np.full_like(block.labels, number),

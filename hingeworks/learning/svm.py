@@ -21,6 +21,8 @@ from hingeworks.learning.samples import Samples, Term
 # The descent follows the hinge with its corner smoothed over this many tolerances. The minimum of
 # that lies within a sixteenth of the width of the true one, so the tolerance stays within reach.
 CORNER_WIDTH = 10
+# About how much the loss curves along a feature of variance 1. It steers the search, not its end.
+LOSS_CURVATURE = 0.05
 # Per model, a pass sums one pull per feature and then the figures of ``_hinge_terms``.
 _FIGURES = 5
 
@@ -101,6 +103,24 @@ def fits_as_finished(
             yield {name: _combine(unfinished.pop(name), specs[name]) for name in done}
 
 
+@dataclass(frozen=True)
+class _DualPoint:
+    """A feasible point of the dual problem, whose ``value`` no objective can fall below."""
+
+    pull: np.ndarray
+    mass: float
+
+    @property
+    def value(self) -> float:
+        return float(self.mass - self.pull @ self.pull / 2)
+
+    def best_mix(self, other: "_DualPoint") -> "_DualPoint":
+        """The point of greatest value between the two."""
+        step, gain = other.pull - self.pull, other.mass - self.mass
+        share = np.clip((gain - self.pull @ step) / max(step @ step, 1e-30), 0, 1)
+        return _DualPoint(self.pull + share * step, self.mass + share * gain)
+
+
 class _Separator:
     """The fit of one label against all others.
 
@@ -112,11 +132,10 @@ class _Separator:
         self.spec, self.label, self._width = spec, label, samples.width
         everyone, positives = samples.moments(spec.parts), samples.moments(spec.parts, [label])
         negatives = everyone.count - positives.count
-        scale = _feature_scale(everyone.deviation, spec)
-        self._count, self._columns = everyone.count, np.flatnonzero(scale)
-        self._scale, self._mean = scale[self._columns], everyone.mean[self._columns]
+        self._columns, self._scale, self._penalties = _coordinates(everyone.deviation, spec)
+        self._count, self._mean = everyone.count, everyone.mean[self._columns]
         self._best = np.zeros(len(self._columns) + 1)
-        self._lower_bound = 0.0
+        self._dual = _DualPoint(np.zeros(len(self._columns)), 0.0)
 
         if not positives.count or not negatives:
             self._best[-1] = 1.0 if positives.count else -1.0
@@ -130,7 +149,7 @@ class _Separator:
 
     @property
     def converged(self) -> bool:
-        return bool(self._objectives[-1] - self._lower_bound < self.spec.tolerance)
+        return bool(self._objectives[-1] - self._dual.value < self.spec.tolerance)
 
     @property
     def finished(self) -> bool:
@@ -147,7 +166,7 @@ class _Separator:
         """Take in what a pass found at the trial point."""
         intercept_pull, mass, hinge, smoothed, wrong = sums[-_FIGURES:]
         trial = self.descent.trial
-        shrinkage = np.append(self.spec.strength * trial[:-1], 0.0)
+        shrinkage = np.append(self._penalties * trial[:-1], 0.0)
         penalty = shrinkage @ trial / 2
         pull = self._mean_pull(sums[:-_FIGURES], intercept_pull)
 
@@ -155,12 +174,13 @@ class _Separator:
         if objective < self._objectives[-1]:
             self._best, self._wrong = trial, int(wrong)
         self._objectives.append(min(objective, self._objectives[-1]))
-        self._lower_bound = max(self._lower_bound, self._dual_value(pull, mass / self._count))
+        if self.spec.strength:
+            self._dual = self._dual.best_mix(self._dual_point(pull, mass / self._count))
         self.descent.report(smoothed / self._count + penalty, shrinkage - pull)
 
     def progress(self) -> Progress:
         objectives = tuple(self._objectives)
-        return Progress(self._count, self._wrong, objectives, self._lower_bound, self.converged)
+        return Progress(self._count, self._wrong, objectives, self._dual.value, self.converged)
 
     def _mean_pull(self, feature_sums: np.ndarray, total: float) -> np.ndarray:
         centred = feature_sums[self._columns] - total * self._mean
@@ -168,29 +188,34 @@ class _Separator:
 
     def _first_trial(self, pull: np.ndarray) -> np.ndarray:
         """Put the two class means at margins 1 and -1, or as near as the penalty allows."""
-        balance = 1 - pull[-1] ** 2
-        stiffness = max(pull[:-1] @ pull[:-1] / balance, self.spec.strength, 1e-9)
-        return np.append(pull[:-1] / stiffness, pull[-1])
-
-    def _dual_value(self, pull: np.ndarray, mass: float) -> float:
-        """A lower bound on the minimum, taking the samples' pulls as dual variables.
-
-        The dual needs both classes to pull equally, so more of the weaker one is mixed in.
-        """
-        if not self.spec.strength:
-            return 0.0
+        squares = pull[:-1] ** 2
+        if not squares.any():
+            return pull
+        stiffness = max(squares.sum() / (1 - pull[-1] ** 2), np.average(self._penalties, 0, squares))
+        return np.append(pull[:-1] / max(stiffness, 1e-9), pull[-1])
+
+    def _dual_point(self, pull: np.ndarray, mass: float) -> _DualPoint:
+        """The samples' forces as dual variables, the weaker class topped up until both balance."""
         weaker = self._negative_pull if pull[-1] > 0 else self._positive_pull
         share = pull[-1] / (pull[-1] - weaker[-1])
-        balanced = (1 - share) * pull + share * weaker
+        balanced = (1 - share) * pull[:-1] + share * weaker[:-1]
         mass = (1 - share) * mass + share * abs(weaker[-1])
-        return float(mass - balanced @ balanced / (2 * self.spec.strength))
+        return _DualPoint(balanced / np.sqrt(self._penalties), mass)
 
 
-def _feature_scale(deviation: np.ndarray, spec: SvmSpec) -> np.ndarray:
-    scale = (deviation > 0) * (1.0 if spec.feature_factors is None else spec.feature_factors)
+def _coordinates(deviation: np.ndarray, spec: SvmSpec) -> tuple[np.ndarray, ...]:
+    """The features that count, the scale at which each is searched, and its penalty at that scale.
+
+    Unstandardised features that vary widely are searched in smaller units, with a penalty reduced
+    to match. The objective stays the same and needs far fewer passes.
+    """
+    factors = (deviation > 0) * (1.0 if spec.feature_factors is None else spec.feature_factors)
+    columns = np.flatnonzero(factors)
     if spec.standardize:
-        return np.divide(1, deviation, out=np.zeros_like(deviation), where=scale != 0)
-    return scale
+        return columns, 1 / deviation[columns], np.full(len(columns), float(spec.strength))
+    variance = (factors * deviation)[columns] ** 2
+    shrink = (spec.strength + LOSS_CURVATURE) / (spec.strength + LOSS_CURVATURE * variance)
+    return columns, factors[columns] * np.sqrt(shrink), spec.strength * shrink
 
 
 def _separators(samples: Samples, spec: SvmSpec) -> list[_Separator]:
@@ -233,22 +258,21 @@ def _hinge_terms(block: Block, trials: dict) -> Iterator[Term]:
     numbers = trials["learners"].get(block.part)
     if not numbers:
         return
-    precision, width = block.matrix.dtype, trials["weights"].shape[1]
-    weights = trials["weights"][np.ix_(numbers, block.columns)].T.astype(precision)
-    margins = block.matrix @ weights + trials["intercepts"][numbers].astype(precision)
-    positive = block.labels[:, None] == trials["labels"][numbers]
-    signs = 2 * positive.astype(precision) - 1
-    corners = trials["corners"][numbers].astype(precision)
+    rows, width = block.rows.suited_to(len(numbers)), trials["weights"].shape[1]
+    margins = rows.products(trials["weights"][np.ix_(numbers, rows.columns)])
+    margins += trials["intercepts"][numbers, None].astype(margins.dtype)
+    corners = trials["corners"][numbers, None].astype(margins.dtype)
+    positive = trials["labels"][numbers, None] == block.labels
+    signs = 2 * positive.astype(margins.dtype) - 1
 
     shortfall = 1 - signs * margins
     force = np.clip(shortfall / corners + 0.5, 0, 1)
     pulls = force * signs
     hinge = np.maximum(shortfall, 0)
     smoothed = force * (shortfall + corners / 2 * (1 - force))
-    wrong = ((margins > 0) != positive).astype(precision)
+    wrong = (margins > 0) != positive
 
-    everyone = np.ones(len(block.labels), precision)
-    figures = [everyone @ figure for figure in (pulls, force, hinge, smoothed, wrong)]
-    slots = np.concatenate([block.columns, width + np.arange(_FIGURES)])
-    for number, values in zip(numbers, np.vstack([block.matrix.T @ pulls, *figures]).T):
+    figures = [figure.sum(axis=1) for figure in (pulls, force, hinge, smoothed, wrong)]
+    slots = np.concatenate([rows.columns, width + np.arange(_FIGURES)])
+    for number, values in zip(numbers, np.column_stack([rows.weighted_sums(pulls), *figures])):
         yield (number,), slots, values

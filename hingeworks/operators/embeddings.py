@@ -1,6 +1,7 @@
 """Turning lists of codes into the mean of their codes' vectors."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -12,20 +13,62 @@ from pyspark.sql import functions as F
 
 from hingeworks.functions.text import list_codes
 from hingeworks.functions.vectors import constant, dense_dot
-from hingeworks.operators.joins import fits_broadcast, lookup_join
+from hingeworks.operators.joins import lookup_join
 
-EMBEDDED_TYPE = "struct<code_count: int, known_count: int, embedding: array<double>>"
+# The largest table of vectors that every task may hold: about 300,000 codes of 100 floats.
+MAX_COPY_BYTES = 128 * 2**20
+
+EMBEDDED_TYPE = "struct<code_counts: array<int>, known_counts: array<int>, means: array<double>>"
 _CODE = ["list_name", "code"]
 
 
+def code_struct(lists: Sequence[str]) -> Column:
+    """The codes of each ``;``-joined list column, as a field of the column's name."""
+    return F.struct(*[list_codes(F.col(name)).alias(name) for name in lists])
+
+
 def stack_lists(rows: DataFrame, lists: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``list_name`` and ``codes`` for each row and each of its ``;``-joined lists."""
-    stacked = [
-        F.struct(F.lit(name).alias("list_name"), F.col(name).alias("text")) for name in lists
-    ]
-    return rows.select(*keep, F.inline(F.array(*stacked))).select(
-        *keep, "list_name", list_codes(F.col("text")).alias("codes")
-    )
+    stacked = rows.unpivot(list(keep), list(lists), "list_name", "text")
+    return stacked.select(*keep, "list_name", list_codes(F.col("text")).alias("codes"))
+
+
+@dataclass(frozen=True)
+class VectorCopy:
+    """The vectors as tasks see them: one matrix, and each list's codes and first row in it."""
+
+    shared: Broadcast
+
+    def look_up(self, codes: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The known codes' rows in the matrix; and by list and record, known and all codes."""
+        vocabularies, _ = self.shared.value
+        found, known, lengths = [], [], []
+        for field, lists in zip(codes.type, codes.flatten()):
+            vocabulary, first = vocabularies.get(field.name, (pa.array([], pa.string()), 0))
+            places = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+            lengths.append(lists.value_lengths().to_numpy())
+            owners = np.repeat(np.arange(len(lists)), lengths[-1])
+            known.append(np.bincount(owners[places >= 0], minlength=len(lists)))
+            found.append(places[places >= 0] + first)
+        return np.concatenate(found), np.array(known, np.int32), np.array(lengths, np.int32)
+
+    def means(self, found, known, lengths, precision=np.float64) -> np.ndarray:
+        """From ``look_up``'s result, a row per record with its lists' means one after another.
+
+        All lists' first codes are added, then all second ones, and so on. That holds one vector
+        per list in memory and sums each list in its own order, so equal lists get equal values.
+        """
+        _, matrix = self.shared.value
+        counts = known.ravel().astype(np.intp)
+        longest_first = np.argsort(-counts)
+        starts = (np.cumsum(counts) - counts)[longest_first]
+        sums = np.zeros((len(counts), matrix.shape[1]), precision)
+        for position, longer in enumerate(len(counts) - np.cumsum(np.bincount(counts))[:-1]):
+            sums[:longer] += matrix.take(found[starts[:longer] + position], axis=0)
+        sums /= np.maximum(lengths.ravel()[longest_first, None], 1).astype(precision)
+
+        by_record = np.argsort(longest_first).reshape(known.shape).T
+        return sums.take(by_record, axis=0).reshape(len(by_record), len(known) * matrix.shape[1])
 
 
 class CodeVectors:
@@ -41,19 +84,58 @@ class CodeVectors:
 
     @cached_property
     def size_in_bytes(self) -> int:
-        row_bytes = F.octet_length("code") + 8 * self.dimensions + 32
-        return self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        value_bytes = 4 if dict(self.table.dtypes)["embedding"] == "array<float>" else 8
+        row_bytes = f"octet_length(code) + {value_bytes * self.dimensions + 32}"
+        return self.table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+
+    @cached_property
+    def copy(self) -> VectorCopy | None:
+        """The vectors broadcast to all tasks, or None if they are too many."""
+        if self.size_in_bytes > MAX_COPY_BYTES:
+            return None
+        table = self.table.toArrow().sort_by("list_name")
+        vocabularies, first = {}, 0
+        for entry in pc.value_counts(table["list_name"]).to_pylist():
+            codes = table["code"].slice(first, entry["counts"]).combine_chunks()
+            vocabularies[entry["values"]] = codes, first
+            first += len(codes)
+        matrix = pc.list_flatten(table["embedding"]).to_numpy().reshape(first, self.dimensions)
+        return VectorCopy(self.table.sparkSession.sparkContext.broadcast((vocabularies, matrix)))
 
     def embed(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """Replace each of the columns ``lists`` by a struct of ``EMBEDDED_TYPE``.
+        """Replace the columns ``lists`` by ``embedded``, of ``EMBEDDED_TYPE``, in their order.
 
-        The embedding is the sum of the known codes' vectors divided by the number of all codes, so
-        unknown codes shorten it, and it is zero without a known code. ``key`` is never null and
-        rows that share it are copies.
+        A list's mean is the sum of its known codes' vectors divided by the number of all its
+        codes, so unknown codes shorten it, and it is zero without a known code. ``key`` is never
+        null and rows that share it are copies.
         """
-        if fits_broadcast(self.size_in_bytes):
-            return rows.withColumns({name: self._embed_from_copy(name) for name in lists})
-        return self._embed_by_join(rows, lists, key)
+        copy = self.copy
+        if copy is None:
+            return rows.drop(*lists).join(self._embed_by_join(rows, lists, key), list(key))
+
+        @F.arrow_udf(EMBEDDED_TYPE)
+        def mean_vectors(codes: pa.Array) -> pa.Array:
+            found, known, lengths = copy.look_up(codes)
+            fields = lengths.T, known.T, copy.means(found, known, lengths)
+            names = ["code_counts", "known_counts", "means"]
+            return pa.StructArray.from_arrays(list(map(_as_lists, fields)), names)
+
+        return rows.withColumn("embedded", mean_vectors(code_struct(lists))).drop(*lists)
+
+    def embed_stacked(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """The long form of ``embed``: counts and ``embedding`` per ``key`` and ``list_name``."""
+        each_list = F.posexplode(F.lit(list(lists))).alias("place", "list_name")
+        return (
+            self.embed(rows, lists, key)
+            .select(*key, "embedded", each_list)
+            .selectExpr(
+                *key,
+                "list_name",
+                "embedded.code_counts[place] AS code_count",
+                "embedded.known_counts[place] AS known_count",
+                "slice(embedded.means, place * {0} + 1, {0}) AS embedding".format(self.dimensions),
+            )
+        )
 
     def mark_known(self, codes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``known`` to rows of ``list_name`` and ``code``."""
@@ -74,63 +156,30 @@ class CodeVectors:
         classes = len(next(iter(weights.values())))
         return CodeVectors(table.withColumn("embedding", projected), classes)
 
-    @cached_property
-    def _copy(self) -> Broadcast:
-        """Per list name, its codes and the matrix of their vectors."""
-        table = self.table.toArrow()
-        by_list = {}
-        for name in pc.unique(table["list_name"]).to_pylist():
-            rows = table.filter(pc.field("list_name") == name)
-            values = pc.list_flatten(rows["embedding"]).to_numpy()
-            by_list[name] = rows["code"].combine_chunks(), values.reshape(-1, self.dimensions)
-        return self.table.sparkSession.sparkContext.broadcast(by_list)
-
-    def _embed_from_copy(self, name: str) -> Column:
-        copy = self._copy
-        no_vectors = pa.array([], pa.string()), np.zeros((0, self.dimensions))
-
-        @F.arrow_udf(EMBEDDED_TYPE)
-        def mean_vector(lists: pa.Array) -> pa.Array:
-            return _mean_vectors(lists, *copy.value.get(name, no_vectors))
-
-        return mean_vector(list_codes(F.col(name)))
-
     def _embed_by_join(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]):
         stacked = stack_lists(rows.select(*key, *lists).distinct(), lists, key)
         codes = stacked.select(*key, "list_name", F.explode_outer("codes").alias("code"))
-        means = ", ".join(
+        mean = ", ".join(
             f"zeroifnull(try_divide(sum(embedding[{i}]), count(code)))"
             for i in range(self.dimensions)
         )
-        embedded = F.expr(f"struct(count(code), count(embedding), array({means}))")
-        per_list = (
+        summary = F.struct(
+            F.array_position(F.lit(list(lists)), F.col("list_name")).alias("place"),
+            F.expr("int(count(code)) AS codes"),
+            F.expr("int(count(embedding)) AS known"),
+            F.expr(f"array({mean}) AS mean"),
+        )
+        embedded = F.struct("lists.codes", "lists.known", F.flatten("lists.mean"))
+        return (
             lookup_join(codes, self.table, _CODE, key)
             .groupBy(*key, "list_name")
-            .agg(embedded.cast(EMBEDDED_TYPE).alias("embedded"))
+            .agg(summary.alias("summary"))
+            .groupBy(*key)
+            .agg(F.sort_array(F.collect_list("summary")).alias("lists"))
+            .select(*key, embedded.cast(EMBEDDED_TYPE).alias("embedded"))
         )
-        per_row = per_list.groupBy(*key).pivot("list_name", list(lists)).agg(F.first("embedded"))
-        return rows.drop(*lists).join(per_row, list(key)).select(*rows.columns)
-
-
-def _mean_vectors(lists: pa.Array, codes: pa.Array, vectors: np.ndarray) -> pa.Array:
-    lengths = lists.value_lengths().to_numpy()
-    ids = pc.index_in(lists.flatten(), codes).fill_null(-1).to_numpy()
-    owners = np.repeat(np.arange(len(lists)), lengths)
-    known = np.bincount(owners[ids >= 0], minlength=len(lists)).astype(np.int32)
-    ids, starts = ids[ids >= 0], np.cumsum(known) - known
-
-    # Adding every list's first code, then every second, holds one vector per list in memory and
-    # sums each list in its own order, so equal lists get equal values in any batch.
-    sums = np.zeros((len(lists), vectors.shape[1]))
-    unfinished, position = np.flatnonzero(known), 0
-    while len(unfinished):
-        sums[unfinished] += vectors[ids[starts[unfinished] + position]]
-        position += 1
-        unfinished = unfinished[known[unfinished] > position]
-    sums /= np.maximum(lengths, 1)[:, None]
-
-    offsets = np.arange(len(lists) + 1, dtype=np.int32) * vectors.shape[1]
-    return pa.StructArray.from_arrays(
-        [lengths, known, pa.ListArray.from_arrays(offsets, sums.ravel())],
-        ["code_count", "known_count", "embedding"],
-    )
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -5,14 +5,18 @@ vector per list. A missing value is not estimated: a marker makes it a category
 one-hot block leaves out its highest category, which is all zeros.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.functions.vectors import bin_index, constant, one_hot, position_of_max, total
+from hingeworks.functions.categories import bin_index, one_hot, quoted, slot
+from hingeworks.functions.vectors import add, constant, position_of_max
 from hingeworks.learning.model import LinearModel
 from hingeworks.operators.embeddings import CodeVectors
 
@@ -44,23 +48,42 @@ class Encoding:
     missing_flag: int
     missing_measure: int
 
-    def filled_flag(self, name: str) -> Column:
-        return F.coalesce(name, F.lit(self.missing_flag))
-
-    def filled_measure(self, name: str) -> Column:
-        missing = F.isnull(name) | F.isnan(name)
-        return F.when(missing, self.missing_measure).otherwise(F.col(name))
+    def filled(self) -> dict[str, Column]:
+        """Every flag and measure, with its marker in place of null and NaN."""
+        flags = {name: F.coalesce(name, F.lit(self.missing_flag)) for name in self.flags}
+        return flags | {
+            each.name: F.expr(f"if({_missing(each)}, {self.missing_measure}, {quoted(each.name)})")
+            for each in self.measures
+        }
 
-    def recoded(self, measure: Measure) -> Column:
-        filled, recode = self.filled_measure(measure.name), measure.recode
-        return F.when(filled > recode.above, recode.by).otherwise(filled) if recode else filled
+    def recoded(self) -> dict[str, Column]:
+        """Every measure that has a recode, filled and then recoded."""
+        filled = self.filled()
+        recodes = {each.name: each.recode for each in self.measures if each.recode}
+        return {
+            name: F.when(filled[name] > recode.above, recode.by).otherwise(filled[name])
+            for name, recode in recodes.items()
+        }
 
-    def bin(self, measure: Measure) -> Column:
-        return bin_index(self.recoded(measure), measure.edges)
+    def categories(self) -> dict[str, str]:
+        """Per block, SQL for its category: the filled flag, or the bin of the recoded measure."""
+        flags = {name: f"coalesce({quoted(name)}, {self.missing_flag})" for name in self.flags}
+        return flags | {each.name: self._bin(each) for each in self.measures}
 
     def negative_flag(self) -> Column:
         """The name of the first flag below 0, which no slot can stand for; null if none is."""
-        return F.coalesce(*[F.when(F.col(name) < 0, name) for name in self.flags])
+        return _first_name({name: f"{quoted(name)} < 0" for name in self.flags})
+
+    def _bin(self, measure: Measure) -> str:
+        """Markers and recodes are constants, so their bins are looked up here and not per row."""
+        value, edges, recode = quoted(measure.name), sorted(measure.edges), measure.recode
+        replaced = {_missing(measure): self.missing_measure}
+        if recode:
+            replaced[f"{value} > {float(recode.above)!r}D"] = recode.by
+            if self.missing_measure > recode.above:
+                replaced[_missing(measure)] = recode.by
+        exceptions = [(test, bisect_right(edges, by)) for test, by in replaced.items()]
+        return bin_index(value, edges, exceptions)
 
 
 @dataclass(frozen=True)
@@ -73,7 +96,8 @@ class OneHotLayout:
     @classmethod
     def fit(cls, rows: DataFrame, encoding: Encoding) -> "OneHotLayout":
         """Take each flag's largest value in ``rows`` as its width."""
-        largest = rows.agg(*[F.max(encoding.filled_flag(name)) for name in encoding.flags]).first()
+        categories = encoding.categories()
+        largest = rows.selectExpr(*[f"max({categories[name]})" for name in encoding.flags]).first()
         return cls(encoding, tuple(value or 0 for value in largest))
 
     @classmethod
@@ -107,32 +131,28 @@ class OneHotLayout:
 
     def slots(self) -> dict[str, Column]:
         """Per block, the position of its 1; null for the highest or an unforeseen category."""
-        encoding, widths = self.encoding, self.widths
-        categories = {name: encoding.filled_flag(name) for name in encoding.flags}
-        categories |= {measure.name: encoding.bin(measure) for measure in encoding.measures}
-        return {
-            name: F.when(category.between(0, widths[name] - 1), category)
-            for name, category in categories.items()
-        }
+        return {name: F.expr(slot(*block)) for name, block in self._blocks().items()}
 
-    def blocks(self) -> dict[str, Column]:
+    def arrays(self) -> dict[str, Column]:
         """Per block, its slots written out."""
-        return {name: one_hot(slot, self.widths[name]) for name, slot in self.slots().items()}
+        return {name: F.expr(one_hot(*block)) for name, block in self._blocks().items()}
 
     def ones(self) -> Column:
         """The ascending positions of the 1s across all blocks."""
         starts = accumulate(self.widths.values(), initial=0)
-        positions = [slot + start for slot, start in zip(self.slots().values(), starts)]
-        return F.array_compact(F.array(*positions))
+        positions = [slot(*block, start) for block, start in zip(self._blocks().values(), starts)]
+        listed = ", ".join(f"coalesce({position}, -1)" for position in positions)
+        return F.expr(f"array_remove(array({listed}), -1)")
 
     def unforeseen_flag(self) -> Column:
         """The name of the first flag that is negative or above its width; null if none is."""
-        return F.coalesce(
-            *[
-                F.when(~self.encoding.filled_flag(name).between(0, width), name)
-                for name, width in zip(self.encoding.flags, self.flag_widths)
-            ]
-        )
+        blocks = self._blocks()
+        beyond = "{} NOT BETWEEN 0 AND {}"
+        return _first_name({name: beyond.format(*blocks[name]) for name in self.encoding.flags})
+
+    def _blocks(self) -> dict[str, tuple[str, int]]:
+        categories = self.encoding.categories()
+        return {name: (categories[name], width) for name, width in self.widths.items()}
 
 
 @dataclass(frozen=True)
@@ -152,42 +172,60 @@ class RecordEncoder:
 
     def with_embedded(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace the list columns by ``embedded``, their mean vectors one after another."""
-        embedded = F.concat(*[F.col(name)["embedding"] for name in self.lists])
-        with_means = self.vectors.embed(rows, self.lists, key)
-        return with_means.withColumn("embedded", embedded).drop(*self.lists)
+        embedded = self.vectors.embed(rows, self.lists, key)
+        return embedded.withColumn("embedded", F.col("embedded.means"))
 
     def with_features(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace the list columns by ``features``, the whole vector with zeros written out."""
-        features = F.concat(*self.layout.blocks().values(), "embedded")
+        features = F.concat(*self.layout.arrays().values(), "embedded")
         return self.with_embedded(rows, key).withColumn("features", features).drop("embedded")
 
-    def with_predictions(self, rows: DataFrame, key: Sequence[str], model: LinearModel):
-        """Replace the list columns by a one-vs-rest model's ``margins`` and ``predicted_class``.
 
-        The feature vector is never built: a margin is a few looked-up weights, plus each list's
-        mean of code vectors that were multiplied by the weights beforehand.
+@dataclass(frozen=True)
+class RecordScorer:
+    """A one-vs-rest model applied to records without building their feature vectors.
+
+    A margin is a few looked-up weights, plus each list's mean of code vectors that were multiplied
+    by the weights beforehand.
+    """
+
+    encoder: RecordEncoder
+    linear: LinearModel
+
+    def __post_init__(self):
+        if (slots := self.linear.weights.shape[1]) != self.encoder.size:
+            raise ValueError(f"the model has {slots} slots and its encoder {self.encoder.size}")
+
+    def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace the list columns by ``margins`` and ``predicted_class``.
+
+        A flag beyond its width sets no slot.
         """
-        if model.weights.shape[1] != self.size:
-            raise ValueError(f"the model has {model.weights.shape[1]} slots, not {self.size}")
-        start, step = self.layout.size, self.vectors.dimensions
-        projected = self.vectors.project(
-            {
-                name: model.weights[:, start + i * step : start + (i + 1) * step]
-                for i, name in enumerate(self.lists)
-            }
-        )
-        slot_weights = constant(model.weights[:, :start].tolist(), "array<array<double>>")
-        intercepts = constant(model.intercepts.tolist(), "array<double>")
-
-        def margin(intercept: Column, at: Column) -> Column:
-            from_slots = total(F.transform("_ones", lambda slot: slot_weights[at][slot]))
-            from_lists = (F.col(name)["embedding"][at] for name in self.lists)
-            return sum(from_lists, intercept + from_slots)
-
-        predicted = F.lit(list(model.classes))[position_of_max(F.col("margins"))]
-        return (
-            projected.embed(rows.withColumn("_ones", self.layout.ones()), self.lists, key)
-            .withColumn("margins", F.transform(intercepts, margin))
-            .withColumn("predicted_class", predicted)
-            .drop("_ones", *self.lists)
-        )
+        embedded = self._projected.embed(rows, self.encoder.lists, key)
+        predicted = F.lit(list(self.linear.classes))[position_of_max(F.col("margins"))]
+        scored = embedded.withColumn("margins", self._margins).drop("embedded")
+        return scored.withColumn("predicted_class", predicted)
+
+    @cached_property
+    def _projected(self) -> CodeVectors:
+        lists = self.encoder.lists
+        per_list = np.hsplit(self.linear.weights[:, self.encoder.layout.size :], len(lists))
+        return self.encoder.vectors.project(dict(zip(lists, per_list)))
+
+    @cached_property
+    def _margins(self) -> Column:
+        layout, classes = self.encoder.layout, len(self.linear.classes)
+        by_slot = constant(self.linear.weights.T[: layout.size].tolist(), "array<array<double>>")
+        starts = range(0, classes * len(self.encoder.lists), classes)
+        sums = (" + ".join(f"embedded.means[{at + c}]" for at in starts) for c in range(classes))
+        intercepts = constant(self.linear.intercepts.tolist(), "array<double>")
+        from_lists = add(intercepts, F.expr(f"array({', '.join(sums)})"))
+        return F.aggregate(layout.ones(), from_lists, lambda so_far, at: add(so_far, by_slot[at]))
+
+
+def _missing(measure: Measure) -> str:
+    return f"(isnull({quoted(measure.name)}) OR isnan({quoted(measure.name)}))"
+
+
+def _first_name(tests: dict[str, str]) -> Column:
+    return F.coalesce(*[F.when(F.expr(test), name) for name, test in tests.items()])

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hingeworks.storage.scratch import stage
+
 BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_CELL = 16
 ROWS_PER_SALT = 50_000
 SAMPLE_FRACTION = 0.01
 # A key outside the commonest 10,000 holds under 0.01% of the rows and joins unsalted.
@@ -18,6 +21,15 @@ def fits_broadcast(size_in_bytes: int | None) -> bool:
     return size_in_bytes is not None and size_in_bytes <= BROADCAST_BYTES
 
 
+def stage_lookup(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Stage a table of scalars and strings, and measure on the way what a broadcast would hold."""
+    strings = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(BYTES_PER_CELL * len(rows.columns)), *strings])
+    written = Observation()
+    staged = stage(rows.observe(written, F.expr(f"sum({row_bytes}) AS bytes")), purpose)
+    return staged, written.get["bytes"] or 0
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

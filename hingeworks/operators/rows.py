@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_TINY_BYTES = 2**20
+_SPLIT_BYTES = 2 * 2**20
+
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``, null counting as least.
@@ -19,20 +22,14 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan with few splits over all cores ahead of heavy work per row.
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan of few splits over all cores, ahead of heavy work per row.
 
-    A table large enough to occupy the cluster is returned as it is, without a shuffle.
+    A table large enough to occupy the cluster, or too small to matter, is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *key)
-
-
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later filters may use without Catalyst inlining a copy per mention."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return scan.repartition(cores, *key) if _TINY_BYTES < size < cores * _SPLIT_BYTES else scan
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

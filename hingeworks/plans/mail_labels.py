@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
-from hingeworks.functions.text import strict_number
-from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.joins import lookup_join, stage_lookup
 from hingeworks.sources.delimited import ParsedLines
 from hingeworks.sources.lines import read_lines
 from hingeworks.storage.tables import store
@@ -27,7 +26,7 @@ def mail_id(path: Column) -> Column:
 
 def parse_label_lines(lines: DataFrame) -> ParsedLines:
     """``(mail_id, label, line_no)`` of the lines whose second field is a 32-bit integer."""
-    label = strict_number(F.expr("split_part(line, ',', 2)"), "int")
+    label = F.regexp_extract("line", r"\A[^,]*+,([+-]?[0-9]++)(?:,|\z)", 1).try_cast("int")
     first_field = F.substring_index("line", ",", 1)
     return ParsedLines(
         records=lines.where(label.isNotNull()).select(
@@ -44,6 +43,11 @@ def latest_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def stage_labels(lines: DataFrame) -> tuple[DataFrame, int]:
+    """``(mail_id, label)`` resolved once for any number of joins, and its size in bytes."""
+    return stage_lookup(latest_labels(parse_label_lines(lines).records).drop("line_no"), "labels")
+
+
 def read_label_file(spark: SparkSession, path: str, output: str) -> DataFrame:
     """``(mail_id, label)`` from a label file of any size. Invalid lines are stored in ``output``."""
     parsed = parse_label_lines(read_lines(spark, path, "label file"))
@@ -67,7 +71,7 @@ def join_labels(files: DataFrame, labels: DataFrame, lookup_bytes: int | None =
 
 def attach_labels(files: DataFrame, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``mail_id``, ``status`` and ``label``. If ``strict``, an id without a label is an error."""
-    labelled = join_labels(files, latest_labels(parse_label_lines(lines).records).drop("line_no"))
+    labelled = join_labels(files, *stage_labels(lines))
     if strict:
         missing = labelled.where("status = 'missing'")
         count, example = missing.agg(F.count("*"), F.min(F.struct("file_name", "mail_id"))).first()

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeworks.functions.sampling import DEFAULT_SEED, TEST_PART, fold, fold_or_test
-from hingeworks.learning.samples import ClusterSamples
+from hingeworks.learning.records import record_samples
 from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import Search, Tuning, compare_on_test_side, cross_validate
+from hingeworks.operators.encoding import Measure, OneHotLayout
 from hingeworks.operators.rows import report_table
 from hingeworks.plans.stay_length import (
     STAY_SEARCH,
     UNTUNED_STRENGTH,
     StayModel,
     encoder_with_vectors,
-    stay_samples,
 )
 from hingeworks.plans.stay_records import compact_layout, trainable
 
@@ -27,7 +27,7 @@ def class_weights(stays: DataFrame, code_vectors: DataFrame, strength: float = 0
     """Fit one SVM per class on all usable stays: its weights, and how many stays it gets right."""
     usable = trainable(stays)
     encoder = encoder_with_vectors(usable, code_vectors)
-    with stay_samples(usable, _KEY, encoder) as samples:
+    with record_samples(usable, _KEY, encoder) as samples:
         model = fit_svm(samples, STAY_SEARCH.spec(strength)).model
     predicted = StayModel(encoder, model).predict(usable, _KEY)
     tallies = predicted.groupBy("label").agg(F.count("*"), F.expr("count_if(predicted_class = label)"))
@@ -56,7 +56,7 @@ def tune_strength(
     """
     usable = trainable(stays)
     encoder = encoder_with_vectors(usable, code_vectors)
-    with stay_samples(usable, _KEY, encoder, fold(_KEY, seed, search.folds)) as samples:
+    with record_samples(usable, _KEY, encoder, fold(_KEY, seed, search.folds)) as samples:
         tuning = cross_validate(samples, search, ledger=f"{output}/trials")
     return StayModel(encoder, tuning.model), tuning
 
@@ -73,8 +73,8 @@ def compare_features(
     """
     usable = trainable(stays)
     encoder, compact = encoder_with_vectors(usable, code_vectors), compact_layout()
-    sizes = encoder.layout.size, encoder.size - encoder.layout.size, compact.size
-    sections = np.repeat(["onehot", "codes", "compact"], sizes)
+    sizes = encoder.layout.size, compact.size, encoder.size - encoder.layout.size
+    sections = np.repeat(["onehot", "compact", "codes"], sizes)
     variants = {
         "full": sections != "compact",
         "codes": sections == "codes",
@@ -83,9 +83,9 @@ def compare_features(
     }
     specs = [replace(STAY_SEARCH.spec(strength), feature_factors=used) for used in variants.values()]
 
-    every_slot = F.concat("features", *compact.blocks().values())
-    featured = encoder.with_features(usable, _KEY).withColumn("features", every_slot)
-    with ClusterSamples(featured, len(sections), fold_or_test(_KEY, seed)) as samples:
+    twice, both = _side_by_side(usable, encoder.layout, compact)
+    every_slot = replace(encoder, layout=both)
+    with record_samples(twice, _KEY, every_slot, fold_or_test(_KEY, seed)) as samples:
         trials = compare_on_test_side(samples, specs)
         counts = samples.count(), samples.count([TEST_PART])
     rows = [
@@ -94,3 +94,19 @@ def compare_features(
     ]
     schema = "variant string, size int, samples bigint, test_rows bigint, test_error double"
     return report_table(stays.sparkSession, rows, schema)
+
+
+def _side_by_side(
+    stays: DataFrame, first: OneHotLayout, second: OneHotLayout
+) -> tuple[DataFrame, OneHotLayout]:
+    """A layout with the slots of ``first`` and then ``second``, and the columns that it reads.
+
+    The second layout's positions become extra measures, with an edge between any two of them.
+    """
+    positions, measures = {}, list(first.encoding.measures)
+    for name, position in second.slots().items():
+        width = second.widths[name]
+        positions[f"{name}_again"] = F.coalesce(position, F.lit(width))
+        measures.append(Measure(f"{name}_again", tuple(range(1, width + 1))))
+    encoding = replace(first.encoding, measures=tuple(measures))
+    return stays.withColumns(positions), replace(first, encoding=encoding)

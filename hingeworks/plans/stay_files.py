@@ -23,16 +23,10 @@ _BYTES_PER_KEY = 32
 def accepted_records(
     lines: DataFrame, output: str, layout: DelimitedFormat = STAY_FILE
 ) -> DataFrame:
-    """The typed records among the files' ``lines``. Bad lines are stored in ``output``.
-
-    The records are staged, so however often they are scanned, they are parsed once.
-    """
+    """The typed records among the files' ``lines``. Bad lines are stored in ``output``."""
     parsed = parse_lines(lines, layout)
-    writes = [
-        lambda: stage(parsed.records, "stay-records"),
-        lambda: store(parsed.rejected, f"{output}/rejected_lines"),
-    ]
-    return run_together(lines.sparkSession, writes)[0]
+    store(parsed.rejected, f"{output}/rejected_lines")
+    return parsed.records
 
 
 def read_stay_files(

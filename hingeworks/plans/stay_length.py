@@ -4,19 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
 from hingeworks.functions import sampling
 from hingeworks.learning.holdout import Holdout, tune_and_test
 from hingeworks.learning.model import LinearModel
-from hingeworks.learning.samples import ClusterSamples
+from hingeworks.learning.records import record_samples
 from hingeworks.learning.skipgram import SkipGram, learn_code_vectors
 from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import Search, cross_validate
 from hingeworks.operators.embeddings import CodeVectors
-from hingeworks.operators.encoding import Encoding, OneHotLayout, RecordEncoder
+from hingeworks.operators.encoding import Encoding, OneHotLayout, RecordEncoder, RecordScorer
 from hingeworks.plans.stay_files import STAY_FILE, accepted_records
 from hingeworks.plans.stay_records import STAY_CLASSES, STAY_ENCODING, trainable
 from hingeworks.sources.delimited import DelimitedFormat
@@ -30,19 +30,11 @@ UNTUNED_STRENGTH = 0.1
 _LINE_KEY = ["file_name", "line_no"]
 
 
-@dataclass(frozen=True)
-class StayModel:
+class StayModel(RecordScorer):
     """Bin edges, flag widths, code vectors and weights: all that a prediction needs."""
 
-    encoder: RecordEncoder
-    linear: LinearModel
-
-    def predict(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``margins`` and ``predicted_class``. A flag beyond its width sets no slot."""
-        return self.encoder.with_predictions(records, key, self.linear)
-
     def predict_foreseen(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like ``predict``, but a record with such a flag is not ``accepted`` and gets nulls."""
+        """Like ``predict``, but a record with an unforeseen flag is not ``accepted``; it gets nulls."""
         accepted = self.encoder.layout.unforeseen_flag().isNull()
         predicted = self.predict(records.withColumn("accepted", accepted), key)
         results = "margins", "predicted_class"
@@ -114,12 +106,6 @@ def load_encoder(table: VersionedTable, version: int | None = None) -> RecordEnc
     return RecordEncoder(OneHotLayout.from_dict(stored["layout"]), vectors)
 
 
-def stay_samples(
-    stays: DataFrame, key: Sequence[str], encoder: RecordEncoder, part: Column | None = None
-) -> ClusterSamples:
-    return ClusterSamples(encoder.with_features(stays, key), encoder.size, part)
-
-
 def classify_stay_length(
     lines: DataFrame,
     output: str,
@@ -136,7 +122,7 @@ def classify_stay_length(
     stays = trainable(accepted_records(lines, output, layout), output, encoding)
     encoder = fit_encoder(stays, encoding)
     part = sampling.fold_or_test(_LINE_KEY, seed, search.folds)
-    with stay_samples(stays, _LINE_KEY, encoder, part) as samples:
+    with record_samples(stays, _LINE_KEY, encoder, part) as samples:
         holdout = tune_and_test(samples, search)
     return StayClassification(StayModel(encoder, holdout.tuning.model), holdout)
 
@@ -182,7 +168,7 @@ def backtest(
     later = usable.where(F.col("discharged_at") >= cutoff)
     encoder = fit_encoder(earlier)
     fold = sampling.fold(["stay_id"], seed, search.folds)
-    with stay_samples(earlier, ["stay_id"], encoder, fold) as samples:
+    with record_samples(earlier, ["stay_id"], encoder, fold) as samples:
         model = StayModel(encoder, cross_validate(samples, search).model)
     predicted = model.predict(later, ["stay_id"])
     return predicted.select("stay_id", F.col("label").alias("true_class"), "predicted_class")
@@ -192,7 +178,7 @@ def publish_model(stays: DataFrame, output: str, strength: float = UNTUNED_STREN
     """Fit on all usable stays and store the model as a new version. Returns the model's path."""
     usable = trainable(stays, output)
     encoder = fit_encoder(usable)
-    with stay_samples(usable, ["stay_id"], encoder) as samples:
+    with record_samples(usable, ["stay_id"], encoder) as samples:
         fit = fit_svm(samples, STAY_SEARCH.spec(strength))
     path = f"{output}/model"
     StayModel(encoder, fit.model).save(VersionedTable(stays.sparkSession, path))

@@ -15,8 +15,7 @@ QUANTILE_ACCURACY = 2000
 
 def class_by_feature(stays: DataFrame, encoding: Encoding = STAY_ENCODING) -> DataFrame:
     """How the classes spread over each flag value and measure bin, missing ones included."""
-    categories = {flag: encoding.filled_flag(flag) for flag in encoding.flags}
-    categories |= {measure.name: encoding.bin(measure) for measure in encoding.measures}
+    categories = {name: F.expr(category) for name, category in encoding.categories().items()}
     in_category = F.sum("stays").over(Window.partitionBy("feature", "category"))
     return (
         stays.where("stay_days IS NOT NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.functions import sampling
 from hingeworks.functions.vectors import constant, sparse_dot
+from hingeworks.learning.blocks import SparseCodec
 from hingeworks.learning.holdout import Holdout, tune_and_test
 from hingeworks.learning.model import LinearModel
 from hingeworks.learning.samples import ClusterSamples
@@ -70,7 +71,8 @@ class LabelledTexts:
         return usable.select(self.key, self.text, F.col(self.label).cast("int").alias("label"))
 
     def samples(self, hasher: TermHasher, part: Column | None = None) -> ClusterSamples:
-        return ClusterSamples(hasher.vectors(self.narrow(), self.text), hasher.buckets, part)
+        vectors = hasher.vectors(self.narrow(), self.text)
+        return ClusterSamples(vectors, hasher.buckets, SparseCodec(), part)
 
 
 @dataclass(frozen=True)

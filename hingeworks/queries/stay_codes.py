@@ -33,10 +33,9 @@ def train_code_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_code_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per stay and list, the mean of its codes' stored vectors."""
-    vectors, lists = CodeVectors(read_table(spark, folder, "code_vectors")), STAY_ENCODING.lists
-    embedded = vectors.embed(read_spread(spark, folder, "stays"), lists, ["stay_id"])
-    stacked = embedded.unpivot("stay_id", list(lists), "list_name", "mean")
-    return stacked.select("stay_id", "list_name", "mean.*")
+    vectors = CodeVectors(read_table(spark, folder, "code_vectors"))
+    stays = read_spread(spark, folder, "stays")
+    return vectors.embed_stacked(stays, STAY_ENCODING.lists, ["stay_id"])
 
 
 LIST_MEANS_SQL = f"WITH {sql_parts.embedded_lists('stays', 'stay_id')} SELECT * FROM list_means"

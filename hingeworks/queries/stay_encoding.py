@@ -16,7 +16,7 @@ from hingeworks.storage.scratch import new_folder
 def onehot_measure_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Each binned measure as a one-hot array, the highest bin being all zeros."""
     stays = read_table(spark, folder, "stays")
-    blocks = OneHotLayout.of_measures(STAY_ENCODING).blocks()
+    blocks = OneHotLayout.of_measures(STAY_ENCODING).arrays()
     arrays = [blocks[name].alias(f"{name}_onehot") for name in stays.columns if name in blocks]
     return stays.select("stay_id", *arrays)
 

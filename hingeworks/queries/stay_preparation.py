@@ -1,5 +1,7 @@
 """Checking, filling, binning, splitting and profiling the stays."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,6 @@ from hingeworks.queries.sql_parts import EDGES, FLAGS
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
 
-_MEASURES = {measure.name: measure for measure in STAY_ENCODING.measures}
-
 
 def validate_stays(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that would stop training or be mistaken for missing values."""
@@ -34,12 +34,11 @@ STAY_PROBLEMS_SQL = " UNION ALL ".join(
 def fill_and_recode_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and flags with markers for missing values, and the recoded albumin."""
     stays = read_table(spark, folder, "stays")
-    filled = {name: STAY_ENCODING.filled_measure(name) for name in _MEASURES}
-    filled |= {name: STAY_ENCODING.filled_flag(name) for name in STAY_ENCODING.flags}
+    filled = STAY_ENCODING.filled()
     return stays.select(
         "stay_id",
         *[filled[name].alias(name) for name in stays.columns if name in filled],
-        STAY_ENCODING.recoded(_MEASURES["albumin"]).alias("albumin_recoded"),
+        *[value.alias(f"{name}_recoded") for name, value in STAY_ENCODING.recoded().items()],
     )
 
 
@@ -54,8 +53,8 @@ FROM (SELECT stay_id, {", ".join(f"{sql_parts.filled(name)} AS {name}" for name
 def bin_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Each stay's length class and the bin of each measure."""
     stays = read_table(spark, folder, "stays")
-    measures = [_MEASURES[name] for name in stays.columns if name in _MEASURES]
-    bins = [STAY_ENCODING.bin(measure).alias(f"{measure.name}_bin") for measure in measures]
+    binned = replace(STAY_ENCODING, flags=()).categories()
+    bins = [F.expr(binned[name]).alias(f"{name}_bin") for name in stays.columns if name in binned]
     return stays.select("stay_id", stay_records.stay_class().alias("stay_class"), *bins)
 
 

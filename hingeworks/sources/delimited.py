@@ -12,16 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hingeworks.functions.text import strict_number
-from hingeworks.operators.rows import with_costly_column
+from hingeworks.functions.categories import quoted
+from hingeworks.functions.vectors import constant
+from hingeworks.storage.scratch import stage
 
 # From the narrowest to the widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+_INTEGER = "[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
+
 
 @dataclass(frozen=True)
 class DelimitedFormat:
-    """A declared schema and the dialect it is written in.
+    """A declared schema, of the types in ``INFERRED_TYPES``, and the dialect it is written in.
 
     Columns are found by name, so their order is free and further ones are ignored.
     ``header_names`` gives the header's word for columns that it calls differently, and
@@ -74,30 +79,37 @@ def parse_lines(
 ) -> ParsedLines:
     """Type every line but the empty ones and the headers. Other columns of ``lines`` are kept.
 
-    A record is also rejected if it has no value in one of the ``required`` columns.
+    A record is also rejected if it has no value in one of the ``required`` columns. The outcome is
+    staged, so lines are parsed once however often the records are scanned.
     """
     header = check_headers(lines, layout)
     names, types = layout.names_in(header), layout.types
-    body = lines.where(~F.col("line").isin("", header))
-    cut = with_costly_column(body, "cells", _cells(F.col("line"), len(names), layout))
+    line = F.col("line")
+    readable = line.rlike(_line_pattern([types.get(name, "string") for name in names], layout))
+    cut = lines.where(~line.isin("", header)).withColumn(
+        "cells", F.when(readable, _cells(line, len(names), layout))
+    )
 
-    values = {}
-    reason = F.when(F.col("cells").isNull(), "wrong number of fields or stray quote")
-    for name, type_name in types.items():
-        cell = F.get("cells", names.index(name)) if name in names else F.lit(None).cast("string")
-        if type_name == "string":
-            values[name] = cell
-        else:
-            values[name] = strict_number(cell, type_name)
-            reason = reason.when(values[name].isNull() & (cell != ""), f"{name} is no {type_name}")
+    texts = {name: f"cells._{names.index(name)}" if name in names else "NULL" for name in types}
+    values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
+    overflow = " OR ".join(f"({texts[name]} != '' AND {values[name]} IS NULL)" for name in types)
+    well_formed = line.rlike(_line_pattern(["string"] * len(names), layout))
+    reason = F.when(
+        F.isnull("cells"),
+        F.when(well_formed, "malformed number").otherwise("wrong number of fields or stray quote"),
+    ).when(F.expr(overflow), "number out of range")
     for name in required:
-        reason = reason.when(values[name].isNull(), f"no {name}")
+        reason = reason.when(F.expr(f"{values[name]} IS NULL"), f"no {name}")
 
-    carried = [name for name in lines.columns if name != "line"]
-    judged = cut.withColumn("reason", reason)
+    judged = cut.select("*", reason.alias("reason")).selectExpr(
+        "* EXCEPT (line, cells)",
+        "if(reason IS NULL, NULL, line) AS line",
+        *[f"{value} AS {quoted(name)}" for name, value in values.items()],
+    )
+    staged = stage(judged, "parsed-lines")
     return ParsedLines(
-        records=judged.where("reason IS NULL").withColumns(values).select(*carried, *values),
-        rejected=judged.where("reason IS NOT NULL").select(*lines.columns, "reason"),
+        records=staged.where("reason IS NULL").drop("line", "reason"),
+        rejected=staged.where("reason IS NOT NULL").select(*lines.columns, "reason"),
     )
 
 
@@ -109,44 +121,56 @@ def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     """
     header = check_headers(lines, layout)
     names = layout.names_in(header)
-    blanks = F.array_repeat(F.lit(""), len(names))
-    line = F.col("line")
-    cells = F.when(line == header, blanks).otherwise(_cells(line, len(names), layout))
-
-    cell = F.col("cell")
-    width = F.when(cell.isNull() | (cell == ""), None)
-    for position, type_name in enumerate(INFERRED_TYPES[:-1]):
-        width = width.when(strict_number(cell, type_name).isNotNull(), position)
-    width = width.otherwise(len(INFERRED_TYPES) - 1)
-
-    inferred = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "widest"), F.lit("string"))
+    line, cell = F.col("line"), F.col("cell")
+    # Other lines give null cells, so that a file without records still gets its rows.
+    usable = (line != header) & line.rlike(_line_pattern(["string"] * len(names), layout))
+    cut = lines.select("file_name", F.inline(F.array(F.when(usable, _cells(line, len(names), layout)))))
+
+    integer, long, decimal, text = range(len(INFERRED_TYPES))
+    integer_width = (
+        F.when(cell.try_cast("int").isNotNull(), integer)
+        .when(cell.try_cast("bigint").isNotNull(), long)
+        .otherwise(decimal)
+    )
+    width = (
+        F.when(cell.rlike(rf"\A{_INTEGER}\z"), integer_width)
+        .when(cell.rlike(rf"\A{_DECIMAL}\z"), decimal)
+        .when(cell != "", text)
+    )
+    inferred = F.get(F.lit(list(INFERRED_TYPES)), F.coalesce("widest", F.lit(text)))
     return (
-        lines.select("file_name", F.posexplode(cells).alias("position", "cell"))
+        cut.select("file_name", F.posexplode(F.array(cut.columns[1:])).alias("position", "cell"))
         .select("file_name", "position", width.alias("width"))
         .groupBy("file_name", "position")
         .agg(F.max("width").alias("widest"), F.count("width").alias("filled"))
         .select(
             "file_name",
-            F.get(F.lit(names), "position").alias("column_name"),
+            F.get(constant(names, "array<string>"), "position").alias("column_name"),
             inferred.alias("inferred_type"),
             "filled",
         )
     )
 
 
+def _line_pattern(types: Sequence[str], layout: DelimitedFormat) -> str:
+    """Matches a line whose fields, each bare or wholly quoted, are written like ``types``."""
+    separator, null = re.escape(layout.separator), re.escape(layout.null_marker)
+
+    def field_pattern(type_name: str) -> str:
+        if type_name == "string":
+            # ``from_csv`` would take the non-character U+FFFF for the end of the record.
+            return rf'(?:"[^"\uFFFF]*+"|[^"{separator}\uFFFF]*+)'
+        content = f"(?:{_NUMBER_PATTERNS[type_name]}|{null}|)"
+        return f'(?:{content}|"{content}")'
+
+    return r"\A" + separator.join(map(field_pattern, types)) + r"\z"
+
+
 def _cells(line: Column, count: int, layout: DelimitedFormat) -> Column:
-    """A line's unquoted cells, or null unless it has ``count`` fields and no stray quote.
+    """A well-formed line's unquoted cells, as the struct fields ``_0``, ``_1`` and so on.
 
     The null marker and a bare empty field are null; a quoted empty field is the empty string.
     """
-    separator = re.escape(layout.separator)
-    one_field = f'(?:"[^"]*+"|[^"{separator}]*+)'
-    well_formed = line.rlike(rf"\A{one_field}(?:{separator}{one_field}){{{count - 1}}}\z")
-    terminated = F.concat(line, F.lit(layout.separator))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({one_field}){separator}"))
-
-    def unquote(raw: Column) -> Column:
-        is_null = raw.isin("", layout.null_marker, f'"{layout.null_marker}"')
-        return F.when(~is_null, F.replace(raw, F.lit('"')))
-
-    return F.when(well_formed, F.transform(fields, unquote))
+    schema = ", ".join(f"_{position} string" for position in range(count))
+    dialect = {"sep": layout.separator, "nullValue": layout.null_marker, "escape": '"'}
+    return F.from_csv(line, schema, dialect)

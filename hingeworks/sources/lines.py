@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.joins import lookup_join, stage_lookup
 from hingeworks.storage import filesystem
 from hingeworks.storage.scratch import stage
 
@@ -27,8 +27,7 @@ def read_lines(spark: SparkSession, path: str, description: str = "text input")
         F.make_valid_utf8("value").alias("line"),
     )
     lines = stage(scanned, "lines")
-    shifts = stage(_position_shifts(lines), "line-shifts")
-    size = shifts.agg(F.sum(F.octet_length("file_name") + 32)).first()[0] or 0
+    shifts, size = stage_lookup(_position_shifts(lines), "line-shifts")
     numbered = lookup_join(lines, shifts, _SPLIT, ["position"], "inner", lookup_bytes=size)
     return numbered.select("file_name", F.expr("position + shift").alias("line_no"), "line")
 

@@ -8,10 +8,9 @@ from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import accuracies, roc_areas
 from hingeworks.operators.rows import report_table
 from hingeworks.operators.terms import TermHasher
-from hingeworks.plans.mail_labels import join_labels, latest_labels, parse_label_lines
+from hingeworks.plans.mail_labels import join_labels, stage_labels
 from hingeworks.plans.spam_experiments import UNTUNED_STRENGTH
 from hingeworks.plans.text_classifier import TEXT_SEARCH, LabelledTexts, TextModel
-from hingeworks.storage.scratch import stage
 from hingeworks.storage.tables import VersionedTable
 from hingeworks.streaming.job import StreamingJob
 
@@ -50,11 +49,11 @@ class SpamRetraining(StreamingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         models = self.table("model")
-        labels = stage(latest_labels(parse_label_lines(self.label_lines).records), "labels")
+        labels = stage_labels(self.label_lines)
 
         def apply(files: DataFrame, batch: int) -> None:
             if batch not in models.versions:
-                mail = LabelledTexts(join_labels(files, labels), "file_name", "content")
+                mail = LabelledTexts(join_labels(files, *labels), "file_name", "content")
                 self._test_then_learn(mail, models, batch)
 
         return {"model": self.files.writeStream.foreachBatch(apply)}
