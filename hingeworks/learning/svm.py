@@ -15,6 +15,7 @@ import numpy as np
 
 from hingeworks.learning.blocks import Block
 from hingeworks.learning.descent import Descent
+from hingeworks.learning.ledger import Ledger
 from hingeworks.learning.model import LinearModel
 from hingeworks.learning.samples import Samples, Term
 
@@ -90,14 +91,24 @@ def fit_svms(samples: Samples, specs: Mapping[Hashable, SvmSpec]) -> dict[Hashab
 
 
 def fits_as_finished(
-    samples: Samples, specs: Mapping[Hashable, SvmSpec]
+    samples: Samples, specs: Mapping[Hashable, SvmSpec], ledger: Ledger | None = None
 ) -> Iterator[dict[Hashable, SvmFit]]:
-    """Like ``fit_svms``, but hands over each classifier after the pass that completes it."""
+    """Like ``fit_svms``, but hands over each classifier after the pass that completes it.
+
+    Passes are recorded in ``ledger``, and those already there are replayed instead of made.
+    """
     unfinished = {name: _separators(samples, spec) for name, spec in specs.items()}
+    everyone = {f"{name}:{s.label}": s for name, group in unfinished.items() for s in group}
+    recorded = ledger.past_passes() if ledger else iter(())
     while unfinished:
-        moving = [each for group in unfinished.values() for each in group if not each.finished]
-        if moving:
-            _iterate(samples, moving)
+        if moving := {key: each for key, each in everyone.items() if not each.finished}:
+            sums = next(recorded, None)
+            if sums is None:
+                sums = dict(zip(moving, _evaluate_trials(samples, list(moving.values()))))
+                if ledger:
+                    ledger.add_pass(sums)
+            for key in moving.keys() & sums.keys():
+                moving[key].learn(sums[key])
         done = [name for name, group in unfinished.items() if all(s.finished for s in group)]
         if done:
             yield {name: _combine(unfinished.pop(name), specs[name]) for name in done}
@@ -234,8 +245,8 @@ def _combine(separators: list[_Separator], spec: SvmSpec) -> SvmFit:
     return SvmFit(LinearModel.of(weights, intercepts, classes), progress)
 
 
-def _iterate(samples: Samples, separators: list[_Separator]) -> None:
-    """Evaluate every separator's trial point in one pass."""
+def _evaluate_trials(samples: Samples, separators: list[_Separator]) -> list[np.ndarray]:
+    """The sums at every separator's trial point, from one pass."""
     weights, intercepts = zip(*(each.unscaled(each.descent.trial) for each in separators))
     learners = defaultdict(list)
     for number, each in enumerate(separators):
@@ -249,8 +260,7 @@ def _iterate(samples: Samples, separators: list[_Separator]) -> None:
         "corners": np.array([CORNER_WIDTH * each.spec.tolerance for each in separators]),
     }
     sums = samples.total(_hinge_terms, samples.width + _FIGURES, trials)
-    for number, each in enumerate(separators):
-        each.learn(sums[(number,)])
+    return [sums[(number,)] for number in range(len(separators))]
 
 
 def _hinge_terms(block: Block, trials: dict) -> Iterator[Term]:

@@ -8,23 +8,17 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeworks.functions.sampling import TEST_PART
+from hingeworks.learning.ledger import Ledger, Scores, Trial
 from hingeworks.learning.model import LinearModel
 from hingeworks.learning.samples import ClusterSamples
 from hingeworks.learning.svm import SvmSpec, fit_svms, fits_as_finished
 from hingeworks.operators import metrics, roc
 from hingeworks.operators.rows import report_table
-from hingeworks.storage.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 # Numbered models, each with the parts on which it is to be judged.
 Contestants = Mapping[int, tuple[LinearModel, Collection[int]]]
-Scores = dict[str, float | None]
-
-_LEDGER_SCHEMA = """
-    trial int, scores map<string,double>,
-    weights array<array<double>>, intercepts array<double>, classes array<int>
-"""
 
 
 @dataclass(frozen=True)
@@ -47,12 +41,6 @@ class Search:
         return SvmSpec(strength, self.max_iterations, one_vs_rest=self.one_vs_rest)
 
 
-@dataclass(frozen=True)
-class Trial:
-    model: LinearModel
-    scores: Scores
-
-
 @dataclass(frozen=True)
 class Tuning:
     """A finished cross-validation. ``scores[candidate][fold]`` is None where it is undefined."""
@@ -179,12 +167,12 @@ def run_trials(
     if ledger is None:
         return judged(fit_svms(samples, specs))
 
-    table, setup = VersionedTable(samples.spark, ledger), _describe_setup(samples, specs)
-    trials = _read_ledger(table, setup)
-    for fits in fits_as_finished(samples, {n: s for n, s in specs.items() if n not in trials}):
+    kept = Ledger(samples.spark, ledger, _describe_setup(samples, specs))
+    trials = kept.finished_trials()
+    unfinished = {n: spec for n, spec in specs.items() if n not in trials}
+    for fits in fits_as_finished(samples, unfinished, kept):
         finished = judged(fits)
-        rows = [(n, t.scores, *t.model.to_lists().values()) for n, t in finished.items()]
-        table.write(report_table(samples.spark, rows, _LEDGER_SCHEMA), setup=setup)
+        kept.add_trials(finished)
         trials |= finished
     return trials
 
@@ -229,14 +217,3 @@ def _describe_setup(samples: ClusterSamples, specs: Mapping[int, SvmSpec]) -> st
         for n, s in specs.items()
     }
     return repr((samples.width, samples.counts(), settings))
-
-
-def _read_ledger(table: VersionedTable, setup: str) -> dict[int, Trial]:
-    if not table.versions:
-        return {}
-    if table.properties()["setup"] != setup:
-        raise ValueError(f"{table.path} holds trials on other samples or settings; use a new path")
-    return {
-        row.trial: Trial(LinearModel.of(row.weights, row.intercepts, row.classes), row.scores)
-        for row in table.read_all().collect()
-    }

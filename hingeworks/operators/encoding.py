@@ -50,7 +50,7 @@ class Encoding:
 
     def filled(self) -> dict[str, Column]:
         """Every flag and measure, with its marker in place of null and NaN."""
-        flags = {name: F.coalesce(name, F.lit(self.missing_flag)) for name in self.flags}
+        flags = {name: F.coalesce(quoted(name), F.lit(self.missing_flag)) for name in self.flags}
         return flags | {
             each.name: F.expr(f"if({_missing(each)}, {self.missing_measure}, {quoted(each.name)})")
             for each in self.measures

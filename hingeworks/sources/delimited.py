@@ -172,5 +172,7 @@ def _cells(line: Column, count: int, layout: DelimitedFormat) -> Column:
     The null marker and a bare empty field are null; a quoted empty field is the empty string.
     """
     schema = ", ".join(f"_{position} string" for position in range(count))
-    dialect = {"sep": layout.separator, "nullValue": layout.null_marker, "escape": '"'}
-    return F.from_csv(line, schema, dialect)
+    # Quotes never occur inside a field, so naming them as the escapes turns escaping off.
+    no_escapes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    dialect = {"sep": layout.separator, "nullValue": layout.null_marker}
+    return F.from_csv(line, schema, dialect | no_escapes)

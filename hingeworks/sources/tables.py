@@ -40,9 +40,14 @@ SCHEMAS = {
 }
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, as table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The table ``<folder>/<name>.parquet``."""
+    return read_path(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_feed(

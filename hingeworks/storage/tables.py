@@ -53,7 +53,7 @@ class VersionedTable:
         folder = f"v{version:06d}-{uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{folder}")
         manifest = {"folder": folder, "schema": rows.schema.jsonValue(), "properties": properties}
-        filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+        filesystem.publish(self.spark, self._manifest_path(version), json.dumps(manifest).encode())
         self.versions = sorted([*self.versions, version])
         return version
 
@@ -76,8 +76,8 @@ class VersionedTable:
 
     def _manifest(self, version: int) -> dict:
         if version not in self._manifests:
-            text = filesystem.read_text(self.spark, self._manifest_path(version))
-            self._manifests[version] = json.loads(text)
+            manifest = filesystem.read(self.spark, self._manifest_path(version))
+            self._manifests[version] = json.loads(manifest)
         return self._manifests[version]
 
 

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import os
+from contextlib import contextmanager
 from functools import cache
 
 import duckdb
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hingeworks.operators.rows import report_table
 from hingeworks.sources.tables import SCHEMAS
@@ -28,6 +30,19 @@ def start_spark() -> SparkSession:
     return session
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict):
+    """Session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -36,6 +51,35 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return report_table(spark, rows, schema)
 
 
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of the input table ``name``; columns that a row leaves out are null."""
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    assert all(set(row) <= set(columns) for row in rows)
+    return frame(spark, SCHEMAS[name], [[row.get(column) for column in columns] for row in rows])
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def pairwise_roc_area(margins, labels) -> float | None:
+    margins, labels = np.asarray(margins), np.asarray(labels)
+    ones, zeros = margins[labels == 1, None], margins[labels == 0]
+    return ((ones > zeros) + 0.5 * (ones == zeros)).mean() if ones.size and zeros.size else None
+
+
+def svm_objective(features, labels, weights, intercept, strength, standardize=True) -> float:
+    margins = features @ weights + intercept
+    scale = features.std(axis=0, ddof=1) if standardize else 1
+    hinge = np.maximum(1 - np.where(labels, margins, -margins), 0).mean()
+    return hinge + strength / 2 * np.sum((weights * scale) ** 2)
+
+
+def near_share(count: int, total: int, share: float) -> bool:
+    """Whether ``count`` is within five standard deviations of a fair draw."""
+    return abs(count - share * total) <= 2.5 * total**0.5
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows in a fixed order, nulls first."""
     found = [tuple(row) for row in rows.collect()]

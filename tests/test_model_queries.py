@@ -1,0 +1,261 @@
+"""Queries that fit models, against NumPy recomputations and held-out quality."""
+
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from hingeworks.queries import (
+    mail_labels,
+    mail_terms,
+    spam_scoring,
+    spam_training,
+    sql_parts,
+    stay_codes,
+    stay_encoding,
+    stay_models,
+)
+from tests.support import (
+    assert_same_table,
+    data_folder,
+    matrix,
+    near_share,
+    pairwise_roc_area,
+    run_sql,
+    svm_objective,
+)
+
+
+@pytest.fixture(scope="module")
+def folder():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def mail(folder):
+    """The usable mail's names, term counts and labels."""
+    rows = run_sql(mail_terms.MAIL_FEATURES_SQL, folder).to_pydict()
+    counts = np.zeros((len(rows["label"]), 1000))
+    for row, buckets, values in zip(counts, rows["buckets"], rows["counts"]):
+        row[buckets] = values
+    return np.array(rows["file_name"]), counts, np.array(rows["label"])
+
+
+@pytest.fixture(scope="module")
+def stays(folder):
+    rows = run_sql(stay_encoding.STAY_FEATURES_SQL, folder)
+    return matrix(rows["features"]), rows["stay_class"].to_numpy()
+
+
+@pytest.fixture(scope="module")
+def train_rows(spark, folder, mail):
+    sides = dict(mail_labels.split_mail_seeded(spark, folder).collect())
+    return sum(sides[name] == "train" for name in mail[0])
+
+
+def check_cross_validation(rows, metric, strengths, folds, samples):
+    """Returns the chosen candidate's mean."""
+    assert [(r.candidate, r.fold, r.strength) for r in rows] == [
+        (c, f, strength) for c, strength in enumerate(strengths) for f in range(folds)
+    ]
+    assert sum(row.fold_rows for row in rows[:folds]) == rows[0].samples == samples
+    assert all(near_share(row.fold_rows, samples, 1 / folds) for row in rows)
+    means = np.reshape([row[metric] for row in rows], (-1, folds)).mean(axis=1)
+    assert [row[f"mean_{metric}"] for row in rows] == pytest.approx(means.repeat(folds))
+    assert {row.candidate for row in rows if row.chosen} == {means.argmax()}
+    return means.max()
+
+
+def test_classify_mail(spark, folder, mail, train_rows):
+    row = spam_training.classify_mail(spark, folder).first()
+    assert row[:3] == (len(mail[0]), train_rows, len(mail[0]) - train_rows)
+    assert row.test_error < 0.3
+
+
+def test_classify_text_table(spark):
+    found = spam_training.classify_text_table(spark, data_folder("sf0.1")).toPandas()
+    test = found[found.split == "test"]
+    assert found.doc_id.is_unique and near_share(len(test), len(found), 0.3)
+    assert (found.prediction == (found.margin > 0)).all()
+    assert pairwise_roc_area(test.margin, test.label) > 0.7
+
+
+def test_train_spam_svm(spark, folder, mail):
+    _, counts, labels = mail
+    found = spam_training.train_spam_svm(spark, folder).toPandas()
+    intercept, *weights = found.weight
+    assert list(found.bucket) == list(range(-1, 1000))
+    assert list(found.samples) == [len(labels), *np.count_nonzero(counts, axis=0)]
+    objective = svm_objective(counts, labels, np.array(weights), intercept, 0.1)
+    assert found.objective.to_numpy() == pytest.approx(objective, abs=1e-12)
+    assert objective < 0.6
+
+
+def test_spam_svm_to_convergence(spark, folder, mail):
+    _, counts, labels = mail
+    row = spam_training.spam_svm_to_convergence(spark, folder).first()
+    weights = np.array(row.weights)
+    assert row.objective == pytest.approx(svm_objective(counts, labels, weights, row.intercept, 0.1))
+    assert row.train_error == ((counts @ weights + row.intercept > 0) != labels).mean()
+    assert row.objective - minimum_by_pair_updates(counts, labels, 0.1) < 0.01
+
+
+def minimum_by_pair_updates(counts, labels, strength) -> float:
+    """A tight lower bound on the objective, from maximising the dual two samples at a time."""
+    scaled = counts / np.where(counts.std(axis=0) > 0, counts.std(axis=0, ddof=1), 1)
+    signs, kernel = 2.0 * labels - 1, scaled @ scaled.T / strength
+    low, high = np.minimum(signs, 0) / len(signs), np.maximum(signs, 0) / len(signs)
+    dual, slope = np.zeros(len(signs)), signs.copy()
+    for _ in range(20_000):
+        i = np.where(dual < high, slope, -np.inf).argmax()
+        j = np.where(dual > low, slope, np.inf).argmin()
+        curve = max(kernel[i, i] + kernel[j, j] - 2 * kernel[i, j], 1e-12)
+        step = min(high[i] - dual[i], dual[j] - low[j], max(slope[i] - slope[j], 0) / curve)
+        dual[[i, j]] += step, -step
+        slope -= step * (kernel[i] - kernel[j])
+    return dual @ signs - dual @ kernel @ dual / 2
+
+
+def test_spam_grid_search(spark, folder, train_rows):
+    rows = spam_training.spam_grid_search(spark, folder).collect()
+    assert [row.strength for row in rows] == [0.01, 0.1, 0.2, 0.5, 1]
+    assert all(row.train_rows == train_rows == row.samples - row.test_rows for row in rows)
+    assert all(row.test_roc_area > 0.8 and row.train_error < row.test_error for row in rows)
+
+
+def test_spam_cross_validation(spark, folder, mail):
+    rows = spam_training.spam_cross_validation(spark, folder).collect()
+    best = check_cross_validation(rows, "roc_area", [0.01, 0.1, 0.2, 0.5, 1], 3, len(mail[0]))
+    assert 0.8 < best < 0.98
+
+
+def test_compare_text_features(spark, folder, mail):
+    rows = spam_training.compare_text_features(spark, folder).collect()
+    assert [row[:2] for row in rows] == [(n, w) for n in (1000, 16384, 262144) for w in ("counts", "tfidf")]
+    assert mail[1].any(axis=0).sum() == rows[0].used_buckets < rows[2].used_buckets < rows[4].used_buckets
+    assert all(row.samples == len(mail[0]) and row.test_roc_area > 0.8 for row in rows)
+
+
+def test_train_spam_per_mailbox(spark, folder, mail):
+    names, counts, labels = mail
+    boxes = np.array([name.split("/")[0] for name in names])
+    rows = spam_training.train_spam_per_mailbox(spark, folder).collect()
+    assert sorted(row.mailbox for row in rows) == sorted(set(boxes))
+    for row in rows:
+        own = boxes == row.mailbox
+        assert row[1:4] == (own.sum(), labels[own].sum(), len(set(labels[own])) == 2)
+        if row.trained:
+            assert row.train_error == ((counts[own] @ row.weights + row.intercept > 0) != labels[own]).mean()
+            assert not np.array(row.weights)[counts[own].std(axis=0) == 0].any()
+    trained = [row for row in rows if row.trained]
+    assert np.average([row.train_error for row in trained], weights=[row.samples for row in trained]) < 0.25
+
+
+def test_publish_spam_model(spark, folder):
+    found = spam_training.publish_spam_model(spark, folder).toPandas().set_index("message_id")
+    stored = run_sql(spam_scoring.MESSAGE_SCORES_SQL, folder).to_pandas()
+    newest = stored[stored.model_id == stored.model_id.max()].set_index("message_id")
+    assert sorted(found.index) == sorted(newest.index)
+    assert found.prediction.eq(newest.prediction).mean() > 0.7
+
+
+def test_train_code_embeddings(spark):
+    folder = data_folder("sf0.1")
+    found = stay_codes.train_code_embeddings(spark, folder).toArrow()
+    lists = sql_parts.code_lists("stays", "stay_id")
+    frequent = f"""
+        WITH {lists} SELECT list_name, code, count(*) AS occurrences
+        FROM (SELECT list_name, unnest(codes) AS code FROM code_lists) GROUP BY ALL HAVING count(*) >= 5
+    """
+    assert_same_table(found.drop_columns("embedding"), run_sql(frequent, folder))
+
+    vectors = matrix(found["embedding"])
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert vectors.shape[1] == 100 and np.isfinite(vectors).all()
+    place = {key: n for n, key in enumerate(zip(*found.select(["list_name", "code"]).to_pydict().values()))}
+    name = "secondary_diagnoses"
+    sentences = run_sql(f"SELECT {sql_parts.codes(name)} FROM stays", folder)[0].to_pylist()
+    places = [[place.get((name, code), -1) for code in sentence] for sentence in sentences]
+    left, right = np.array([pair for row in places for pair in zip(row, row[1:]) if min(pair) >= 0]).T
+
+    def mean_cosine(left, right):
+        return (vectors[left] * vectors[right]).sum(axis=1)[left != right].mean()
+
+    unrelated = np.random.default_rng(0).permutation(right)
+    assert mean_cosine(left, right) > mean_cosine(left, unrelated) + 0.02
+
+
+def test_similar_learned_codes(spark):
+    rows = stay_codes.similar_learned_codes(spark, data_folder("sf0.001")).collect()
+    assert set(Counter((row.list_name, row.code) for row in rows).values()) == {5}
+    assert all(row.code != row.neighbour and abs(row.cosine) < 1 + 1e-9 for row in rows)
+
+
+def test_stay_feature_table(spark, folder):
+    found = stay_encoding.stay_feature_table(spark, folder).toArrow().sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+    # Inside this query the accepted records go by the name of the stays.
+    prefix = f"WITH {sql_parts.file_records()}, stays AS (FROM records)"
+    expected = f"""
+        {prefix} SELECT file_name, line_no, stay_id, {sql_parts.STAY_CLASS} AS stay_class,
+                        (len(slots) + 500)::INT AS size, {sql_parts.ones("slots")} AS ones
+        FROM {sql_parts.with_fitted_slots(sql_parts.TRAINABLE)}
+    """
+    assert_same_table(found.drop_columns("embedded"), run_sql(expected, folder))
+
+    for name, means in zip(sql_parts.LISTS, np.hsplit(matrix(found["embedded"]), 5)):
+        listed = f"{prefix} SELECT {sql_parts.codes(name)} FROM {sql_parts.TRAINABLE} ORDER BY file_name, line_no"
+        lists = run_sql(listed, folder)[0].to_pylist()
+        uses = Counter(code for codes in lists for code in codes)
+        assert list(means.any(axis=1)) == [any(uses[code] >= 5 for code in codes) for codes in lists]
+        assert len({(tuple(codes), mean.tobytes()) for codes, mean in zip(lists, means)}) == len(set(map(tuple, lists)))
+
+
+def test_classify_stay_length(spark, folder):
+    rows = stay_models.classify_stay_length(spark, folder).collect()
+    cells, first = np.reshape([row.stays for row in rows], (4, 4)), rows[0]
+    assert cells.sum() == first.test_rows and near_share(first.test_rows, first.samples, 0.3)
+    assert first.test_error == pytest.approx(1 - cells.trace() / cells.sum())
+    assert first.test_error < 0.45
+
+
+def test_train_stay_one_vs_rest(spark, folder, stays):
+    features, classes = stays
+    found = stay_models.train_stay_one_vs_rest(spark, folder).toArrow()
+    weights = matrix(found["weights"])
+    predicted = (features @ weights.T + found["intercept"].to_numpy()).argmax(axis=1)
+    assert found["class_samples"].to_pylist() == list(np.bincount(classes))
+    assert found["correct"].to_pylist() == list(np.bincount(classes[predicted == classes]))
+    assert not weights[:, np.ptp(features, axis=0) == 0].any()
+    assert (predicted == classes).mean() > 0.55
+
+
+def test_stay_cross_validation(spark, folder, stays):
+    rows = stay_models.stay_cross_validation(spark, folder).collect()
+    assert check_cross_validation(rows, "accuracy", [1, 0.1, 0.01], 5, len(stays[1])) > 0.55
+
+
+def test_compare_stay_features(spark, folder, stays):
+    count, size = stays[0].shape
+    rows = {row.variant: row for row in stay_models.compare_stay_features(spark, folder).collect()}
+    sizes = {"full": size, "codes": 500, "onehot": size - 500, "compact": 530}
+    assert {name: row.size for name, row in rows.items()} == sizes
+    assert all(row.samples == count and near_share(row.test_rows, count, 0.3) for row in rows.values())
+    assert all(row.test_error < 0.45 for name, row in rows.items() if name != "onehot")
+
+
+def test_stay_backtest(spark, folder):
+    found = stay_models.stay_backtest(spark, folder).toArrow()
+    later = f"""
+        SELECT stay_id, {sql_parts.STAY_CLASS} AS true_class FROM {sql_parts.TRAINABLE}
+        WHERE epoch(discharged_at) >= epoch(TIMESTAMP '2025-06-01')
+    """
+    assert_same_table(found.drop_columns("predicted_class"), run_sql(later, folder))
+    assert (found["true_class"].to_numpy() == found["predicted_class"].to_numpy()).mean() > 0.55
+
+
+def test_publish_stay_model(spark, folder):
+    found = stay_models.publish_stay_model(spark, folder).toPandas().set_index("event_id")
+    stored = run_sql(stay_models.ADMISSION_SCORES_SQL, folder).to_pandas().set_index("event_id")
+    assert sorted(found.index) == sorted(stored.index)
+    assert (found.accepted == found.predicted_class.notna()).all()
+    assert found.predicted_class.eq(stored.predicted_class).mean() > 0.55
