@@ -11,18 +11,17 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def bin_index(value: str, edges: Sequence[float], exceptions: Sequence[tuple[str, int]] = ()) -> str:
-    """The number of ``edges`` at or below ``value``, unless a ``(condition, bin)`` applies first."""
+def bin_index(value: str, edges: Sequence[float], unless: Sequence[tuple[str, int]] = ()) -> str:
+    """The number of ``edges`` at or below ``value``, ``unless`` a ``(condition, bin)`` applies."""
     below = [(f"{value} < {float(edge)!r}D", i) for i, edge in enumerate(sorted(edges))]
-    cases = [*exceptions, *below, (f"{value} IS NOT NULL", len(edges))]
+    cases = [*unless, *below, (f"{value} IS NOT NULL", len(edges))]
     return "CASE " + " ".join(f"WHEN {test} THEN {index}" for test, index in cases) + " END"
 
 
 def slot(category: str, width: int, start: int = 0) -> str:
     """``start`` plus a ``category`` that lies in ``range(width)``; null for any other."""
-    if not width:
-        return "int(NULL)"
-    return f"get(sequence({start}, {start + width - 1}), {category})"
+    clamped = f"greatest(least({category}, {width}), -1)"
+    return f"(nullif(nullif({clamped}, -1), {width}) + {start})"
 
 
 def one_hot(category: str, width: int) -> str:

@@ -1,12 +1,16 @@
 """Cutting text into words and codes, and reading numbers strictly."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only characters that separate words: space, tab, LF, VT, FF and CR.
 WORD_SEPARATORS = " \t\n\x0b\f\r"
+LIST_SEPARATOR = ";"
+
+
+def lowered(text: Column) -> Column:
+    """``text`` in lower case, null counting as empty."""
+    return F.lower(F.coalesce(text, F.lit("")))
 
 
 def word_tokens(text: Column) -> Column:
@@ -15,14 +19,12 @@ def word_tokens(text: Column) -> Column:
     Leading and consecutive separators give empty tokens, which let a model see blank lines;
     trailing ones give none. Null or empty text is one empty token.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    trimmed = F.rtrim(lowered, F.lit(WORD_SEPARATORS))
+    trimmed = F.rtrim(lowered(text), F.lit(WORD_SEPARATORS))
     only_separators = text.rlike(rf"\A[{WORD_SEPARATORS}]++\z")
     no_tokens = F.array().cast("array<string>")
     return F.when(only_separators, no_tokens).otherwise(F.split(trimmed, r"\s"))
 
 
-def list_codes(text: Column, separator: str = ";") -> Column:
+def list_codes(text: Column) -> Column:
     """The lower-case items of a joined list, without empty ones. Null is an empty list."""
-    items = F.split(F.lower(F.coalesce(text, F.lit(""))), re.escape(separator))
-    return F.array_remove(items, "")
+    return F.array_remove(F.split(lowered(text), LIST_SEPARATOR), "")

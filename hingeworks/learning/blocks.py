@@ -80,21 +80,23 @@ class Block:
 class Codec(Protocol):
     """How the ``features`` of a block are held in the cache, and how they become a matrix."""
 
-    def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]: ...
+    def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
+        """Compact arrays that hold some rows' features."""
 
-    def unpack(self, *arrays: np.ndarray) -> DenseRows | SparseRows: ...
+    def unpack(self, precision: type, *arrays: np.ndarray) -> DenseRows | SparseRows:
+        """The rows that ``pack`` was given, in at least ``precision``."""
 
 
 class DenseCodec:
-    """For arrays of equal length, held in single precision."""
+    """For arrays of equal length."""
 
     def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
         values = features.flatten().to_numpy().reshape(len(features), -1)
         columns = np.flatnonzero(values.any(axis=0))
-        return columns, values.take(columns, axis=1).astype(np.float32)
+        return columns, values.take(columns, axis=1)
 
-    def unpack(self, columns: np.ndarray, values: np.ndarray) -> DenseRows:
-        return DenseRows(columns, values)
+    def unpack(self, precision, columns, values) -> DenseRows:
+        return DenseRows(columns, values.astype(precision, copy=False))
 
 
 class SparseCodec:
@@ -106,7 +108,7 @@ class SparseCodec:
         values = features.field("values").flatten().to_numpy()
         return tuple(map(narrowed, (columns, values, places, indices.value_lengths().to_numpy())))
 
-    def unpack(self, columns, values, places, lengths) -> SparseRows:
+    def unpack(self, precision, columns, values, places, lengths) -> SparseRows:
         columns, places, lengths = (each.astype(np.intp) for each in (columns, places, lengths))
         return SparseRows(columns, values.astype(float), places, lengths)
 
@@ -138,8 +140,11 @@ def pack(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield pa.record_batch({"part": parts[chosen[:1]], "packed": [pickle.dumps(arrays)]})
 
 
-def unpack(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def unpack(
+    codec: Codec, batches: Iterable[pa.RecordBatch], precision: type = np.float32
+) -> Iterator[Block]:
+    """The packed blocks. Single precision is enough to steer a descent, and is faster."""
     for batch in batches:
         for part, packed in zip(batch["part"], batch["packed"]):
             labels, *arrays = pickle.loads(packed.as_buffer())
-            yield Block(part.as_py(), labels, codec.unpack(*arrays))
+            yield Block(part.as_py(), labels, codec.unpack(precision, *arrays))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hingeworks.learning.blocks import DenseCodec, DenseRows, narrowed, renumber
 from hingeworks.learning.samples import ClusterSamples
-from hingeworks.operators.embeddings import VectorCopy, code_struct
+from hingeworks.operators.embeddings import VectorCopy, lowered_lists
 from hingeworks.operators.encoding import RecordEncoder
+from hingeworks.operators.rows import spread
 
 
 def record_samples(
@@ -25,10 +26,9 @@ def record_samples(
     copy = encoder.vectors.copy
     if copy is None:
         return ClusterSamples(encoder.with_features(records, key), encoder.size, DenseCodec(), part)
-    codes = code_struct(encoder.lists)
-    features = F.struct(encoder.layout.ones().alias("ones"), codes.alias("codes"))
-    codec = _RecordCodec(encoder.layout.size, copy)
-    return ClusterSamples(records.withColumn("features", features), encoder.size, codec, part)
+    ones, lists = encoder.layout.ones().alias("ones"), lowered_lists(encoder.lists).alias("lists")
+    compact = spread(records, *key).withColumn("features", F.struct(ones, lists))
+    return ClusterSamples(compact, encoder.size, _RecordCodec(encoder.layout.size, copy), part)
 
 
 @dataclass(frozen=True)
@@ -39,11 +39,11 @@ class _RecordCodec:
     def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
         ones = features.field("ones")
         slots = *renumber(ones.flatten().to_numpy()), ones.value_lengths().to_numpy()
-        return tuple(map(narrowed, (*slots, *self.vectors.look_up(features.field("codes")))))
+        return tuple(map(narrowed, (*slots, *self.vectors.look_up(features.field("lists")))))
 
-    def unpack(self, slots, places, lengths, *codes) -> DenseRows:
-        means = self.vectors.means(*codes, np.float32)
-        one_hots = np.zeros((len(means), len(slots)), np.float32)
+    def unpack(self, precision, slots, places, lengths, *codes) -> DenseRows:
+        means = self.vectors.means(*codes, precision)
+        one_hots = np.zeros((len(means), len(slots)), precision)
         one_hots[np.repeat(np.arange(len(means)), lengths), places] = 1
         columns = np.concatenate([slots, self.one_hot_size + np.arange(means.shape[1])])
         return DenseRows(columns, np.hstack([one_hots, means]))

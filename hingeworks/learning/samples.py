@@ -23,12 +23,17 @@ from pyspark.sql import functions as F
 from hingeworks.learning.blocks import BLOCK_SCHEMA, Block, Codec, pack, unpack
 from hingeworks.learning.model import LinearModel
 
+MAX_WIDTH = 2**23
 # No task, and no final collect, adds up the results of more than about this many tasks.
 FAN_IN = 32
+# Tasks' results beyond this size are merged on the cluster before they are collected.
+MAX_COLLECTED_BYTES = 256 * 2**20
+_BYTES_PER_SLOT = 12
 
 Key = tuple[int, ...]
 # Add these values to these slots of the sum with this key.
 Term = tuple[Key, np.ndarray, np.ndarray]
+Sums = dict[Key, np.ndarray]
 Contribution = Callable[[Block, object], Iterable[Term]]
 
 _TERM_SCHEMA = "key array<int>, slots binary, values binary"
@@ -62,8 +67,11 @@ class Samples(ABC):
     width: int
 
     @abstractmethod
-    def total(self, contribute: Contribution, size: int, shared) -> dict[Key, np.ndarray]:
-        """One pass: add up ``contribute(block, shared)`` over all blocks, in sums of ``size``."""
+    def total(self, contribute: Contribution, size: int, shared, keys: int | None = None) -> Sums:
+        """One pass: add up ``contribute(block, shared)`` over all blocks, in sums of ``size``.
+
+        ``keys`` is the number of sums to expect, if it isn't about two per part.
+        """
 
     def labels(self, parts: Collection[int]) -> list[int]:
         """The labels that occur in ``parts``, ascending."""
@@ -84,8 +92,13 @@ class Samples(ABC):
         return sum(n for (part, _), n in self.counts().items() if parts is None or part in parts)
 
     @cached_property
-    def _moments(self) -> dict[Key, np.ndarray]:
-        return dict(sorted(self.total(_moment_terms, 3 * self.width + 1, self.width).items()))
+    def _moments(self) -> Sums:
+        if self.width > MAX_WIDTH:
+            raise ValueError(f"a model takes at most {MAX_WIDTH} features, not {self.width}")
+        sums = self.total(_moment_terms, 3 * self.width + 1, self.width)
+        if not all(np.isfinite(values).all() for values in sums.values()):
+            raise ValueError("some features are NaN or infinite")
+        return dict(sorted(sums.items()))
 
 
 class TaskSamples(Samples):
@@ -95,7 +108,7 @@ class TaskSamples(Samples):
         self.width = width
         self._blocks = list(unpack(codec, pack(codec, rows.to_batches())))
 
-    def total(self, contribute: Contribution, size: int, shared) -> dict[Key, np.ndarray]:
+    def total(self, contribute: Contribution, size: int, shared, keys: int | None = None) -> Sums:
         return _add_up((term for block in self._blocks for term in contribute(block, shared)), size)
 
 
@@ -123,7 +136,7 @@ class ClusterSamples(Samples):
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def total(self, contribute: Contribution, size: int, shared) -> dict[Key, np.ndarray]:
+    def total(self, contribute: Contribution, size: int, shared, keys: int | None = None) -> Sums:
         # What is shared is model-sized: it doesn't grow with the number of samples.
         handle = self.spark.sparkContext.broadcast(shared)
         blocks_in = partial(unpack, self._codec)
@@ -132,30 +145,42 @@ class ClusterSamples(Samples):
             terms = (t for block in blocks_in(batches) for t in contribute(block, handle.value))
             return _encode(_add_up(terms, size))
 
-        def add_sums(batches):
-            rows = (row.values() for batch in batches for row in batch.to_pylist())
-            return _encode(_add_up(_decode(rows), size))
-
+        tasks, parts = self._extent
+        task_bytes = (keys or 2 * parts) * size * _BYTES_PER_SLOT
         try:
-            sums, tasks = self._blocks.mapInArrow(add_blocks, _TERM_SCHEMA), self._partitions
-            while tasks > FAN_IN:
-                tasks = math.ceil(tasks / FAN_IN)
-                routed = sums.withColumn("source", F.spark_partition_id())
-                regrouped = routed.repartition(tasks, "source").drop("source")
-                sums = regrouped.mapInArrow(add_sums, _TERM_SCHEMA)
-            return _add_up(_decode(sums.collect()), size)
+            sums = self._blocks.mapInArrow(add_blocks, _TERM_SCHEMA)
+            return _add_up(_decode(_merge_in_levels(sums, size, tasks, task_bytes).collect()), size)
         finally:
             handle.destroy()
 
     def predictions(self, models: Mapping[int, tuple[LinearModel, Collection[int]]]) -> DataFrame:
         """``(model, part, label, margin, prediction)`` for numbered models, each on its parts."""
         wanted = sorted({part for _, parts in models.values() for part in parts})
-        predict = partial(_predict, self._codec, dict(models))
-        return self._blocks.where(F.col("part").isin(wanted)).mapInArrow(predict, _PREDICTION_SCHEMA)
+        blocks = self._blocks.where(F.col("part").isin(wanted))
+        return blocks.mapInArrow(partial(_predict, self._codec, dict(models)), _PREDICTION_SCHEMA)
 
     @cached_property
-    def _partitions(self) -> int:
-        return self._blocks.select("part").rdd.getNumPartitions()
+    def _extent(self) -> tuple[int, int]:
+        """The numbers of tasks that hold blocks, and of parts. Asking fills the cache."""
+        placed = self._blocks.selectExpr("spark_partition_id() AS task", "part")
+        tasks, parts = placed.selectExpr("max(task) + 1", "max(part) - min(part) + 1").first()
+        return tasks or 0, parts or 0
+
+
+def _merge_in_levels(sums: DataFrame, size: int, tasks: int, task_bytes: int) -> DataFrame:
+    """Add up tasks' sums on the cluster until what is left is little enough to collect."""
+
+    def add_sums(batches):
+        rows = (row.values() for batch in batches for row in batch.to_pylist())
+        return _encode(_add_up(_decode(rows), size))
+
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        by_source = sums.withColumn("source", F.spark_partition_id()).repartition(tasks, "source")
+        sums = by_source.drop("source").mapInArrow(add_sums, _TERM_SCHEMA)
+    if tasks * task_bytes > MAX_COLLECTED_BYTES:
+        sums = sums.repartition(tasks, "key").mapInArrow(add_sums, _TERM_SCHEMA)
+    return sums
 
 
 def _moment_terms(block: Block, width: int) -> Iterator[Term]:
@@ -170,7 +195,7 @@ def _moment_terms(block: Block, width: int) -> Iterator[Term]:
 
 
 def _predict(codec: Codec, models: dict, batches: Iterator[pa.RecordBatch]):
-    for block in unpack(codec, batches):
+    for block in unpack(codec, batches, np.float64):
         for number, (model, parts) in models.items():
             if block.part in parts:
                 products = block.rows.products(model.weights[:, block.rows.columns])
@@ -186,14 +211,14 @@ def _predict(codec: Codec, models: dict, batches: Iterator[pa.RecordBatch]):
                 )
 
 
-def _add_up(terms: Iterable[Term], size: int) -> dict[Key, np.ndarray]:
+def _add_up(terms: Iterable[Term], size: int) -> Sums:
     sums = defaultdict(partial(np.zeros, size))
     for key, slots, values in terms:
         sums[key][slots] += values
     return dict(sums)
 
 
-def _encode(sums: dict[Key, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _encode(sums: Sums) -> Iterator[pa.RecordBatch]:
     for key, values in sums.items():
         slots = np.flatnonzero(values)
         yield pa.record_batch(

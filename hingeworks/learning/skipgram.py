@@ -102,7 +102,7 @@ def _word2vec(sentences: DataFrame, min_count: int, tasks: int, settings: SkipGr
         numPartitions=tasks,
     ).fit(sentences)
     embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-    return model.getVectors().select(F.col("word").alias("code"), embedding)
+    return model.getVectors().coalesce(1).select(F.col("word").alias("code"), embedding)
 
 
 def _learn_large_vocabulary(

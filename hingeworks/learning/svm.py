@@ -7,25 +7,22 @@ one Spark job returns the gradient of every model still in training, and the who
 the scans of a single model.
 """
 
-from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from hingeworks.learning.blocks import Block
 from hingeworks.learning.descent import Descent
+from hingeworks.learning.hinge import HingeSums, Hyperplane, sum_hinges
 from hingeworks.learning.ledger import Ledger
 from hingeworks.learning.model import LinearModel
-from hingeworks.learning.samples import Samples, Term
+from hingeworks.learning.samples import Samples
 
 # The descent follows the hinge with its corner smoothed over this many tolerances. The minimum of
 # that lies within a sixteenth of the width of the true one, so the tolerance stays within reach.
 CORNER_WIDTH = 10
 # About how much the loss curves along a feature of variance 1. It steers the search, not its end.
 LOSS_CURVATURE = 0.05
-# Per model, a pass sums one pull per feature and then the figures of ``_hinge_terms``.
-_FIGURES = 5
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,6 +42,10 @@ class SvmSpec:
     feature_factors: np.ndarray | None = None
     tolerance: float = 0.01
 
+    def __post_init__(self):
+        if self.strength < 0 or self.tolerance <= 0:
+            raise ValueError("strength must not be negative, and tolerance must be positive")
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -104,11 +105,12 @@ def fits_as_finished(
         if moving := {key: each for key, each in everyone.items() if not each.finished}:
             sums = next(recorded, None)
             if sums is None:
-                sums = dict(zip(moving, _evaluate_trials(samples, list(moving.values()))))
+                trials = (each.trial() for each in moving.values())
+                sums = dict(zip(moving, sum_hinges(samples, trials)))
                 if ledger:
                     ledger.add_pass(sums)
             for key in moving.keys() & sums.keys():
-                moving[key].learn(sums[key])
+                moving[key].learn(HingeSums.of(sums[key]))
         done = [name for name, group in unfinished.items() if all(s.finished for s in group)]
         if done:
             yield {name: _combine(unfinished.pop(name), specs[name]) for name in done}
@@ -119,17 +121,17 @@ class _DualPoint:
     """A feasible point of the dual problem, whose ``value`` no objective can fall below."""
 
     pull: np.ndarray
-    mass: float
+    force: float
 
     @property
     def value(self) -> float:
-        return float(self.mass - self.pull @ self.pull / 2)
+        return float(self.force - self.pull @ self.pull / 2)
 
     def best_mix(self, other: "_DualPoint") -> "_DualPoint":
         """The point of greatest value between the two."""
-        step, gain = other.pull - self.pull, other.mass - self.mass
+        step, gain = other.pull - self.pull, other.force - self.force
         share = np.clip((gain - self.pull @ step) / max(step @ step, 1e-30), 0, 1)
-        return _DualPoint(self.pull + share * step, self.mass + share * gain)
+        return _DualPoint(self.pull + share * step, self.force + share * gain)
 
 
 class _Separator:
@@ -156,7 +158,7 @@ class _Separator:
         self._positive_pull = self._mean_pull(positives.sums, positives.count)
         self._negative_pull = -self._mean_pull(everyone.sums - positives.sums, negatives)
         pull = self._positive_pull + self._negative_pull
-        self.descent = Descent(self._best, 1.0, -pull, self._first_trial(pull))
+        self._descent = Descent(self._best, 1.0, -pull, self._first_trial(pull))
 
     @property
     def converged(self) -> bool:
@@ -166,33 +168,40 @@ class _Separator:
     def finished(self) -> bool:
         return self.converged or len(self._objectives) > self.spec.max_iterations
 
-    def unscaled(self, point: np.ndarray | None = None) -> tuple[np.ndarray, float]:
-        """Weights and intercept for raw features, at ``point`` or else the best point so far."""
-        point = self._best if point is None else point
-        weights = np.zeros(self._width)
-        weights[self._columns] = point[:-1] * self._scale
-        return weights, point[-1] - weights[self._columns] @ self._mean
+    def best(self) -> Hyperplane:
+        """The point of least objective so far."""
+        return self._unscaled(self._best)
+
+    def trial(self) -> Hyperplane:
+        """The point that the next pass is to evaluate."""
+        return self._unscaled(self._descent.trial)
 
-    def learn(self, sums: np.ndarray) -> None:
+    def learn(self, sums: HingeSums) -> None:
         """Take in what a pass found at the trial point."""
-        intercept_pull, mass, hinge, smoothed, wrong = sums[-_FIGURES:]
-        trial = self.descent.trial
+        trial = self._descent.trial
         shrinkage = np.append(self._penalties * trial[:-1], 0.0)
         penalty = shrinkage @ trial / 2
-        pull = self._mean_pull(sums[:-_FIGURES], intercept_pull)
+        pull = self._mean_pull(sums.feature_pulls, sums.intercept_pull)
 
-        objective = float(hinge / self._count + penalty)
+        objective = float(sums.loss / self._count + penalty)
         if objective < self._objectives[-1]:
-            self._best, self._wrong = trial, int(wrong)
+            self._best, self._wrong = trial, int(sums.wrong)
         self._objectives.append(min(objective, self._objectives[-1]))
         if self.spec.strength:
-            self._dual = self._dual.best_mix(self._dual_point(pull, mass / self._count))
-        self.descent.report(smoothed / self._count + penalty, shrinkage - pull)
+            self._dual = self._dual.best_mix(self._dual_point(pull, sums.force / self._count))
+        self._descent.report(sums.smoothed_loss / self._count + penalty, shrinkage - pull)
 
     def progress(self) -> Progress:
         objectives = tuple(self._objectives)
         return Progress(self._count, self._wrong, objectives, self._dual.value, self.converged)
 
+    def _unscaled(self, point: np.ndarray) -> Hyperplane:
+        weights = np.zeros(self._width)
+        weights[self._columns] = point[:-1] * self._scale
+        intercept = point[-1] - weights[self._columns] @ self._mean
+        corner_width = CORNER_WIDTH * self.spec.tolerance
+        return Hyperplane(weights, intercept, self.label, corner_width, self.spec.parts)
+
     def _mean_pull(self, feature_sums: np.ndarray, total: float) -> np.ndarray:
         centred = feature_sums[self._columns] - total * self._mean
         return np.append(centred * self._scale, total) / self._count
@@ -202,16 +211,17 @@ class _Separator:
         squares = pull[:-1] ** 2
         if not squares.any():
             return pull
-        stiffness = max(squares.sum() / (1 - pull[-1] ** 2), np.average(self._penalties, 0, squares))
-        return np.append(pull[:-1] / max(stiffness, 1e-9), pull[-1])
+        separation = squares.sum() / (1 - pull[-1] ** 2)
+        penalty = np.average(self._penalties, weights=squares)
+        return np.append(pull[:-1] / max(separation, penalty, 1e-9), pull[-1])
 
-    def _dual_point(self, pull: np.ndarray, mass: float) -> _DualPoint:
+    def _dual_point(self, pull: np.ndarray, force: float) -> _DualPoint:
         """The samples' forces as dual variables, the weaker class topped up until both balance."""
         weaker = self._negative_pull if pull[-1] > 0 else self._positive_pull
         share = pull[-1] / (pull[-1] - weaker[-1])
         balanced = (1 - share) * pull[:-1] + share * weaker[:-1]
-        mass = (1 - share) * mass + share * abs(weaker[-1])
-        return _DualPoint(balanced / np.sqrt(self._penalties), mass)
+        force = (1 - share) * force + share * abs(weaker[-1])
+        return _DualPoint(balanced / np.sqrt(self._penalties), force)
 
 
 def _coordinates(deviation: np.ndarray, spec: SvmSpec) -> tuple[np.ndarray, ...]:
@@ -239,50 +249,6 @@ def _separators(samples: Samples, spec: SvmSpec) -> list[_Separator]:
 
 
 def _combine(separators: list[_Separator], spec: SvmSpec) -> SvmFit:
-    weights, intercepts = zip(*(each.unscaled() for each in separators))
-    classes = [each.label for each in separators] if spec.one_vs_rest else None
-    progress = tuple(each.progress() for each in separators)
-    return SvmFit(LinearModel.of(weights, intercepts, classes), progress)
-
-
-def _evaluate_trials(samples: Samples, separators: list[_Separator]) -> list[np.ndarray]:
-    """The sums at every separator's trial point, from one pass."""
-    weights, intercepts = zip(*(each.unscaled(each.descent.trial) for each in separators))
-    learners = defaultdict(list)
-    for number, each in enumerate(separators):
-        for part in each.spec.parts:
-            learners[part].append(number)
-    trials = {
-        "learners": dict(learners),
-        "weights": np.array(weights),
-        "intercepts": np.array(intercepts),
-        "labels": np.array([each.label for each in separators]),
-        "corners": np.array([CORNER_WIDTH * each.spec.tolerance for each in separators]),
-    }
-    sums = samples.total(_hinge_terms, samples.width + _FIGURES, trials)
-    return [sums[(number,)] for number in range(len(separators))]
-
-
-def _hinge_terms(block: Block, trials: dict) -> Iterator[Term]:
-    """A block's share of the loss and gradient of every model that learns from its part."""
-    numbers = trials["learners"].get(block.part)
-    if not numbers:
-        return
-    rows, width = block.rows.suited_to(len(numbers)), trials["weights"].shape[1]
-    margins = rows.products(trials["weights"][np.ix_(numbers, rows.columns)])
-    margins += trials["intercepts"][numbers, None].astype(margins.dtype)
-    corners = trials["corners"][numbers, None].astype(margins.dtype)
-    positive = trials["labels"][numbers, None] == block.labels
-    signs = 2 * positive.astype(margins.dtype) - 1
-
-    shortfall = 1 - signs * margins
-    force = np.clip(shortfall / corners + 0.5, 0, 1)
-    pulls = force * signs
-    hinge = np.maximum(shortfall, 0)
-    smoothed = force * (shortfall + corners / 2 * (1 - force))
-    wrong = (margins > 0) != positive
-
-    figures = [figure.sum(axis=1) for figure in (pulls, force, hinge, smoothed, wrong)]
-    slots = np.concatenate([rows.columns, width + np.arange(_FIGURES)])
-    for number, values in zip(numbers, np.column_stack([rows.weighted_sums(pulls), *figures])):
-        yield (number,), slots, values
+    weights, intercepts, labels, *_ = zip(*(each.best() for each in separators))
+    model = LinearModel.of(weights, intercepts, labels if spec.one_vs_rest else None)
+    return SvmFit(model, tuple(each.progress() for each in separators))

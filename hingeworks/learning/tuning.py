@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeworks.functions.sampling import TEST_PART
@@ -216,4 +217,6 @@ def _describe_setup(samples: ClusterSamples, specs: Mapping[int, SvmSpec]) -> st
         n: (s.strength, s.max_iterations, s.parts, s.one_vs_rest, s.standardize, s.tolerance)
         for n, s in specs.items()
     }
-    return repr((samples.width, samples.counts(), settings))
+    everything = samples.moments({part for part, _ in samples.counts()})
+    checksum = f"{everything.squares @ np.linspace(1, 2, samples.width):.6g}"
+    return repr((samples.width, samples.counts(), checksum, settings))

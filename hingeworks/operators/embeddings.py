@@ -11,9 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.functions.text import list_codes
+from hingeworks.functions.text import LIST_SEPARATOR, list_codes, lowered
 from hingeworks.functions.vectors import constant, dense_dot
 from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.rows import spread
 
 # The largest table of vectors that every task may hold: about 300,000 codes of 100 floats.
 MAX_COPY_BYTES = 128 * 2**20
@@ -22,9 +23,9 @@ EMBEDDED_TYPE = "struct<code_counts: array<int>, known_counts: array<int>, means
 _CODE = ["list_name", "code"]
 
 
-def code_struct(lists: Sequence[str]) -> Column:
-    """The codes of each ``;``-joined list column, as a field of the column's name."""
-    return F.struct(*[list_codes(F.col(name)).alias(name) for name in lists])
+def lowered_lists(lists: Sequence[str]) -> Column:
+    """The list columns as ``VectorCopy.look_up`` takes them; uncut, they cross to Python faster."""
+    return F.struct(*[lowered(F.col(name)).alias(name) for name in lists])
 
 
 def stack_lists(rows: DataFrame, lists: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -39,17 +40,19 @@ class VectorCopy:
 
     shared: Broadcast
 
-    def look_up(self, codes: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look_up(self, texts: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The known codes' rows in the matrix; and by list and record, known and all codes."""
         vocabularies, _ = self.shared.value
         found, known, lengths = [], [], []
-        for field, lists in zip(codes.type, codes.flatten()):
+        for field, joined in zip(texts.type, texts.flatten()):
             vocabulary, first = vocabularies.get(field.name, (pa.array([], pa.string()), 0))
-            places = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-            lengths.append(lists.value_lengths().to_numpy())
-            owners = np.repeat(np.arange(len(lists)), lengths[-1])
-            known.append(np.bincount(owners[places >= 0], minlength=len(lists)))
+            items = pc.split_pattern(joined, LIST_SEPARATOR)
+            is_code = pc.binary_length(items.flatten()).to_numpy() > 0
+            owners = items.value_parent_indices().to_numpy()[is_code]
+            places = pc.index_in(items.flatten(), vocabulary).fill_null(-1).to_numpy()[is_code]
             found.append(places[places >= 0] + first)
+            known.append(np.bincount(owners[places >= 0], minlength=len(texts)))
+            lengths.append(np.bincount(owners, minlength=len(texts)))
         return np.concatenate(found), np.array(known, np.int32), np.array(lengths, np.int32)
 
     def means(self, found, known, lengths, precision=np.float64) -> np.ndarray:
@@ -114,13 +117,14 @@ class CodeVectors:
             return rows.drop(*lists).join(self._embed_by_join(rows, lists, key), list(key))
 
         @F.arrow_udf(EMBEDDED_TYPE)
-        def mean_vectors(codes: pa.Array) -> pa.Array:
-            found, known, lengths = copy.look_up(codes)
+        def mean_vectors(texts: pa.Array) -> pa.Array:
+            found, known, lengths = copy.look_up(texts)
             fields = lengths.T, known.T, copy.means(found, known, lengths)
             names = ["code_counts", "known_counts", "means"]
             return pa.StructArray.from_arrays(list(map(_as_lists, fields)), names)
 
-        return rows.withColumn("embedded", mean_vectors(code_struct(lists))).drop(*lists)
+        embedded = mean_vectors(lowered_lists(lists))
+        return spread(rows, *key).withColumn("embedded", embedded).drop(*lists)
 
     def embed_stacked(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]) -> DataFrame:
         """The long form of ``embed``: counts and ``embedding`` per ``key`` and ``list_name``."""

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hingeworks.operators.rows import report_table
 from hingeworks.storage.scratch import stage
 
 BROADCAST_BYTES = 64 * 2**20
@@ -23,8 +24,8 @@ def fits_broadcast(size_in_bytes: int | None) -> bool:
 
 def stage_lookup(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Stage a table of scalars and strings, and measure on the way what a broadcast would hold."""
-    strings = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(BYTES_PER_CELL * len(rows.columns)), *strings])
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(BYTES_PER_CELL * len(rows.columns)), *texts])
     written = Observation()
     staged = stage(rows.observe(written, F.expr(f"sum({row_bytes}) AS bytes")), purpose)
     return staged, written.get["bytes"] or 0
@@ -69,7 +70,7 @@ def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
     )
     hot = found.collect()
-    return rows.sparkSession.createDataFrame(hot, found.schema) if hot else None
+    return report_table(rows.sparkSession, hot, found.schema.toDDL()) if hot else None
 
 
 def _with_salt_count(rows: DataFrame, hot_keys: DataFrame, key: list[str]) -> DataFrame:

@@ -45,9 +45,9 @@ def nearest_codes(vectors: DataFrame, count: int = 5) -> DataFrame:
         .groupBy("list_name", "askers", "answers")
         .applyInArrow(best_matches, _MATCH_SCHEMA)
     )
-    nearest_first = Window.partitionBy("list_name", "code").orderBy(F.desc("closeness"), "neighbour")
+    ranking = Window.partitionBy("list_name", "code").orderBy(F.desc("closeness"), "neighbour")
     return (
-        matches.withColumn("place", F.row_number().over(nearest_first))
+        matches.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
         .select("list_name", "code", "place", "neighbour", "cosine")
     )

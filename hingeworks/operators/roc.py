@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeworks.functions.vectors import constant
+from hingeworks.operators.rows import for_sketching
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
+# Slices only balance the work, so a sample of the margins, sketched by a few tasks, places them.
+SAMPLE_FRACTION = 0.02
+SAMPLE_TASKS = 256
 
 
 def roc_area(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -85,7 +89,8 @@ def approx_roc_area(scores: DataFrame, groups: Sequence[str], error: float = 0.0
         points = F.transform(found, lambda at: F.struct(at.alias("margin"), F.lit(label)))
         return F.coalesce(points, F.array())
 
-    sketches = _usable(scores, groups).groupBy(*groups).agg(
+    usable = for_sketching(_usable(scores, groups))
+    sketches = usable.groupBy(*groups).agg(
         F.count_if(F.col("label") == 1).alias("ones"),
         F.count_if(F.col("label") == 0).alias("zeros"),
         F.concat(quantiles(0), quantiles(1)).alias("points"),
@@ -118,7 +123,9 @@ def _sliced_tallies(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     ranks = constant([i / count for i in range(1, count)], "array<double>")
-    cuts = usable.agg(F.percentile_approx("margin", ranks, 2 * count)).first()[0] or []
+    sample = usable.select("margin").sample(SAMPLE_FRACTION, seed=0)
+    quantiles = F.percentile_approx("margin", ranks, 2 * count)
+    cuts = sample.repartition(min(partitions, SAMPLE_TASKS)).agg(quantiles).first()[0] or []
     edges = sorted({-math.inf, 0.0, *cuts, math.inf})
     slicer = Bucketizer(splits=edges, inputCol="margin", outputCol="slice")
     return slicer.transform(_tallies(usable, groups)).withColumn("slice", F.expr("int(slice)"))

@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _TINY_BYTES = 2**20
 _SPLIT_BYTES = 2 * 2**20
+_MAX_SKETCHES = 10_000
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,24 +23,27 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan of few splits over all cores, ahead of heavy work per row.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that come from a few file splits over all cores, ahead of heavy work per row.
 
-    A table large enough to occupy the cluster, or too small to matter, is not shuffled.
+    Input that is large enough to occupy the cluster, or too small to matter, is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return scan.repartition(cores, *key) if _TINY_BYTES < size < cores * _SPLIT_BYTES else scan
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    return rows.repartition(cores, *key) if _TINY_BYTES < largest < cores * _SPLIT_BYTES else rows
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of models or metrics as a DataFrame that needs no job to be read."""
+    """A few rows of models or metrics as a DataFrame, which is written as one file."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
-def preview(rows: DataFrame, order: Sequence[str], count: int = 20, width: int = 20) -> DataFrame:
-    """The first ``count`` rows in ``order``, every cell as text cut to ``width`` characters."""
-    cells = [F.substring(F.col(name).cast("string"), 1, width).alias(name) for name in rows.columns]
-    return rows.orderBy(*order).limit(count).select(*cells)
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in a bounded number of tasks, since one task merges all of a group's sketches."""
+    return rows.coalesce(max(_MAX_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism))

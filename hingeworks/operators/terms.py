@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.functions.text import word_tokens
 from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.rows import for_sketching, spread
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB per group.
 SKETCH_PRECISION = 14
@@ -32,9 +33,10 @@ class TermHasher:
 
     def vectors(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace column ``text`` by ``features``: ascending ``indices`` and their ``values``."""
-        return self.count_tokens(rows.withColumn("_tokens", word_tokens(F.col(text))).drop(text))
+        tokenized = spread(rows).withColumn("_tokens", word_tokens(F.col(text)))
+        return self.count_tokens(tokenized.drop(text), "_tokens")
 
-    def count_tokens(self, rows: DataFrame, tokens: str = "_tokens") -> DataFrame:
+    def count_tokens(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Like ``vectors``, for a column that already holds tokens."""
         if self.variant == "legacy":
             return self._count_with_sql_hash(rows, tokens).drop(tokens)
@@ -92,11 +94,12 @@ def tfidf(texts: DataFrame, key: str, text: str, hasher: TermHasher) -> DataFram
 def bucket_contents(texts: DataFrame, text: str, hasher: TermHasher) -> DataFrame:
     """Per occupied bucket, how many tokens collide there and which of them is the commonest."""
     vocabulary = (
-        texts.select(F.explode(word_tokens(F.col(text))).alias("token"))
+        spread(texts)
+        .select(F.explode(word_tokens(F.col(text))).alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("uses"))
     )
-    hashed = hasher.count_tokens(vocabulary.withColumn("_tokens", F.array("token")))
+    hashed = hasher.count_tokens(vocabulary.withColumn("alone", F.array("token")), "alone")
     return hashed.groupBy(F.col("features.indices")[0].alias("bucket")).agg(
         F.count("*").alias("distinct_tokens"),
         F.sum("uses").alias("occurrences"),
@@ -110,7 +113,8 @@ def vocabulary_sizes(texts: DataFrame, group: str, text: str) -> DataFrame:
 
     The row with ``overall`` set merges the groups' sketches, so the texts are read once.
     """
-    tokens = texts.select(group, F.posexplode_outer(word_tokens(F.col(text))).alias("at", "token"))
+    each_token = F.posexplode_outer(word_tokens(F.col(text))).alias("at", "token")
+    tokens = spread(for_sketching(texts)).select(group, each_token)
     # The sketch ignores empty strings, so it is fed hashes.
     token_hash = F.when(F.col("token").isNotNull(), F.xxhash64("token"))
     per_group = tokens.groupBy(group).agg(

@@ -13,7 +13,7 @@ from hingeworks.sources.delimited import ParsedLines
 from hingeworks.sources.lines import read_lines
 from hingeworks.storage.tables import store
 
-# The id is the run of digits after the last marker. A path without the marker has the default label.
+# The id is the run of digits after the last marker. A path without one has the default label.
 ID_MARKER = "TRAIN_"
 DEFAULT_LABEL = 0
 
@@ -49,7 +49,7 @@ def stage_labels(lines: DataFrame) -> tuple[DataFrame, int]:
 
 
 def read_label_file(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """``(mail_id, label)`` from a label file of any size. Invalid lines are stored in ``output``."""
+    """``(mail_id, label)`` from a label file of any size. Invalid lines go to ``output``."""
     parsed = parse_label_lines(read_lines(spark, path, "label file"))
     store(parsed.rejected, f"{output}/rejected_label_lines")
     return latest_labels(parsed.records).drop("line_no")
@@ -70,7 +70,7 @@ def join_labels(files: DataFrame, labels: DataFrame, lookup_bytes: int | None =
 
 
 def attach_labels(files: DataFrame, lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``mail_id``, ``status`` and ``label``. If ``strict``, an id without a label is an error."""
+    """Add ``mail_id``, ``status`` and ``label``. If ``strict``, a missing label is an error."""
     labelled = join_labels(files, *stage_labels(lines))
     if strict:
         missing = labelled.where("status = 'missing'")

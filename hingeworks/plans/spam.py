@@ -1,6 +1,6 @@
 """The mail jobs: from files and labels to a feature table, a tested classifier or a stored model.
 
-``files`` has ``file_name`` and ``content``; ``lines`` has the label file's ``line_no`` and ``line``.
+``files`` has ``file_name`` and ``content``; ``lines`` is the label file's ``(line_no, line)``.
 """
 
 import logging
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
 from hingeworks.functions import sampling
-from hingeworks.operators.rows import preview
+from hingeworks.operators.rows import report_table
 from hingeworks.operators.terms import TermHasher
 from hingeworks.plans.mail_labels import usable_mail
 from hingeworks.plans.text_classifier import (
@@ -27,6 +27,9 @@ from hingeworks.storage.tables import VersionedTable, store
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 20
+PREVIEW_WIDTH = 20
+
 
 def labelled_mail(files: DataFrame, lines: DataFrame, output: str | None = None) -> LabelledTexts:
     """The mail to learn from. With ``output``, unusable files and lines are stored there."""
@@ -47,7 +50,8 @@ def classify_mail(
     mail = labelled_mail(files, lines, output)
 
     def show_sides() -> None:
-        shown = store(preview_sides(mail, seed), f"{output}/preview")
+        shown = preview_sides(files, mail, seed)
+        store(shown, f"{output}/preview")
         log.info("first rows of each side:\n%s", shown.toPandas().to_string(index=False))
 
     jobs = [lambda: classify_texts(mail, hasher, seed=seed), show_sides]
@@ -67,11 +71,25 @@ def classify_mail_folder(
     return classify_mail(*read_mail(spark, folder, label_file), output, **options)
 
 
-def preview_sides(mail: LabelledTexts, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """The first 20 files of the training and of the test side, cells cut to 20 characters."""
-    sided = mail.narrow().select(sampling.side([mail.key], seed).alias("split"), "*")
-    train, test = (sided.where(F.col("split") == side) for side in ("train", "test"))
-    return preview(train, [mail.key]).union(preview(test, [mail.key]))
+def preview_sides(
+    files: DataFrame, mail: LabelledTexts, seed: int = sampling.DEFAULT_SEED
+) -> DataFrame:
+    """The first usable files of the training and of the test side, with their cells cut short.
+
+    They are picked by name alone, and only then is their content fetched from ``files``.
+    """
+    split = sampling.side(["file_name"], seed).alias("split")
+    sided = mail.rows.select(split, "file_name", "label")
+    train, test = (
+        sided.where(F.col("split") == side).orderBy("file_name").limit(PREVIEW_ROWS)
+        for side in ("train", "test")
+    )
+    picked = train.union(test).collect()
+    named = files.where(F.col("file_name").isin([row.file_name for row in picked]))
+    openings = dict(named.select("file_name", F.left("content", F.lit(PREVIEW_WIDTH))).collect())
+    rows = [(side, name[:PREVIEW_WIDTH], openings[name], label) for side, name, label in picked]
+    schema = "split string, file_name string, content string, label int"
+    return report_table(files.sparkSession, rows, schema)
 
 
 def build_feature_table(

@@ -34,21 +34,29 @@ def score_with_every_model(
     text: str,
     models: DataFrame,
     hasher: TermHasher = TermHasher(),
+    copies: bool = True,
 ) -> DataFrame:
-    """``margin`` and ``prediction`` per ``key`` and ``model_id``. Rows sharing a key are copies."""
+    """One row of ``margin`` and ``prediction`` per ``key`` and ``model_id``.
+
+    Rows that share a key are copies. Saying that there are no ``copies`` saves a shuffle.
+    """
     vectors = hasher.vectors(rows.select(*key, text), text)
     most = MAX_INLINED_WEIGHTS // hasher.buckets
     few = models.select("model_id", "intercept", "weights").take(most + 1)
     if len(few) <= most:
         margins = _margins_inline(vectors, key, [model.asDict() for model in few])
+        # Copies score alike, so dropping them afterwards shuffles numbers instead of texts.
+        margins = margins.distinct() if copies else margins
     else:
+        vectors = vectors.dropDuplicates(list(key)) if copies else vectors
         margins = _margins_by_join(vectors, key, models)
     return margins.withColumn("prediction", verdict(F.col("margin")))
 
 
 def evaluate_models(mail: LabelledTexts, models: DataFrame) -> DataFrame:
     """Every model's four outcome counts, error and ROC area on labelled mail."""
-    scored = score_with_every_model(mail.narrow(), [mail.key, "label"], mail.text, models)
+    sample = [mail.key, "label"]
+    scored = score_with_every_model(mail.narrow(), sample, mail.text, models, copies=False)
     scored = stage(scored.drop(mail.key), "margins")
     kinds = {"true_pos": (1, 1), "false_pos": (0, 1), "true_neg": (0, 0), "false_neg": (1, 0)}
     counts = scored.groupBy("model_id").agg(
@@ -76,15 +84,14 @@ def _margins_inline(vectors: DataFrame, key: Sequence[str], models: list[dict])
         margin = model["intercept"] + sparse_dot(F.col("features"), model["weights"])
         return F.struct(model["model_id"].alias("model_id"), margin.alias("margin"))
 
-    # Copies score alike, so dropping them afterwards shuffles numbers instead of texts.
     scores = F.transform(constant(models, _MODELS_TYPE), score)
-    return vectors.select(*key, F.inline(scores)).distinct()
+    return vectors.select(*key, F.inline(scores))
 
 
 def _margins_by_join(vectors: DataFrame, key: Sequence[str], models: DataFrame) -> DataFrame:
     """Sum of count times weight, where every text has one token in bucket -1 for the intercept."""
     entries = "concat(array(-1), features.indices), concat(array(1D), features.values)"
-    counts = vectors.dropDuplicates(list(key)).select(
+    counts = vectors.select(
         *key,
         F.pmod(F.hash(*key), F.lit(BUCKET_SALTS)).alias("salt"),
         F.expr(f"inline(arrays_zip({entries})) AS (bucket, term_count)"),

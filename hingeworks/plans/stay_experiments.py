@@ -10,6 +10,7 @@ from hingeworks.functions.sampling import DEFAULT_SEED, TEST_PART, fold, fold_or
 from hingeworks.learning.records import record_samples
 from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import Search, Tuning, compare_on_test_side, cross_validate
+from hingeworks.operators import metrics
 from hingeworks.operators.encoding import Measure, OneHotLayout
 from hingeworks.operators.rows import report_table
 from hingeworks.plans.stay_length import (
@@ -29,13 +30,12 @@ def class_weights(stays: DataFrame, code_vectors: DataFrame, strength: float = 0
     encoder = encoder_with_vectors(usable, code_vectors)
     with record_samples(usable, _KEY, encoder) as samples:
         model = fit_svm(samples, STAY_SEARCH.spec(strength)).model
-    predicted = StayModel(encoder, model).predict(usable, _KEY)
-    tallies = predicted.groupBy("label").agg(F.count("*"), F.expr("count_if(predicted_class = label)"))
-
-    rows = []
-    for label, count, correct in sorted(tallies.collect()):
-        at = model.classes.index(label)
-        rows.append((label, count, encoder.size, model.intercepts[at], model.weights[at], correct))
+        predictions = samples.predictions({0: (model, [0])})
+        tallies = metrics.accuracy(metrics.outcomes(predictions), ["true_class"]).collect()
+    rows = [
+        (tally.true_class, tally.pairs, encoder.size, intercept, weights, tally.correct)
+        for tally, intercept, weights in zip(sorted(tallies), model.intercepts, model.weights)
+    ]
     schema = """
         stay_class int, class_samples bigint, size int,
         intercept double, weights array<double>, correct bigint
@@ -81,7 +81,8 @@ def compare_features(
         "onehot": sections == "onehot",
         "compact": sections != "onehot",
     }
-    specs = [replace(STAY_SEARCH.spec(strength), feature_factors=used) for used in variants.values()]
+    spec = STAY_SEARCH.spec(strength)
+    specs = [replace(spec, feature_factors=used) for used in variants.values()]
 
     twice, both = _side_by_side(usable, encoder.layout, compact)
     every_slot = replace(encoder, layout=both)

@@ -1,4 +1,4 @@
-"""The hospital jobs: from stay records to a feature table, a tested classifier or a stored model."""
+"""The hospital jobs: from records to a feature table, a tested classifier or a stored model."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,7 +34,7 @@ class StayModel(RecordScorer):
     """Bin edges, flag widths, code vectors and weights: all that a prediction needs."""
 
     def predict_foreseen(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like ``predict``, but a record with an unforeseen flag is not ``accepted``; it gets nulls."""
+        """Like ``predict``, but with an unforeseen flag ``accepted`` is false, the rest null."""
         accepted = self.encoder.layout.unforeseen_flag().isNull()
         predicted = self.predict(records.withColumn("accepted", accepted), key)
         results = "margins", "predicted_class"

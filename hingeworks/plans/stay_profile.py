@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.operators.embeddings import CodeVectors, stack_lists
 from hingeworks.operators.encoding import Encoding
+from hingeworks.operators.rows import for_sketching
 from hingeworks.plans.stay_records import STAY_ENCODING, stay_class
 
 # A quartile's rank is off by at most one part in this many.
@@ -40,7 +41,8 @@ def quartile_edges(stays: DataFrame, encoding: Encoding = STAY_ENCODING) -> Data
         edges = F.percentile_approx(present, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
         summaries.append(F.struct(F.lit(name), F.count(present), edges))
     return (
-        stays.agg(F.array(*summaries).alias("summaries"))
+        for_sketching(stays)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries").alias("column_name", "value_count", "edges"))
         .withColumn("quartile", F.explode(F.lit([1, 2, 3])))
         .select("column_name", "quartile", "value_count", F.expr("edges[quartile - 1] AS edge"))
@@ -66,8 +68,8 @@ def code_coverage(
     ).agg(F.count("code").alias("codes"), F.count_if("known").alias("known_codes"))
     return tallies.groupBy(*group).agg(
         F.count("event_id").alias("events"),
-        F.expr("sum(codes) FILTER (WHERE event_id IS NULL)").alias("code_count"),
-        F.expr("sum(codes - known_codes) FILTER (WHERE event_id IS NULL)").alias("unknown_count"),
+        F.expr("sum(codes) FILTER (WHERE event_id IS NULL) AS code_count"),
+        F.expr("sum(codes - known_codes) FILTER (WHERE event_id IS NULL) AS unknown_count"),
         F.count("unknown_code").alias("distinct_unknown"),
-        F.expr("count(event_id) FILTER (WHERE codes > 0 AND known_codes = 0)").alias("blind_events"),
+        F.expr("count(event_id) FILTER (WHERE codes > 0 AND known_codes = 0) AS blind_events"),
     )

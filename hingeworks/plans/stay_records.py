@@ -55,15 +55,11 @@ def stay_class() -> Column:
     return F.expr(bin_index("stay_days", STAY_CLASS_EDGES))
 
 
-def set_aside(rows: DataFrame, reason: Column, path: str | None) -> DataFrame:
-    """The rows whose ``reason`` is null. With a ``path``, the others are stored there with it."""
-    if path:
-        store(rows.withColumn("reason", reason).where("reason IS NOT NULL"), path)
-    return rows.where(reason.isNull())
-
-
-def negative_flag_reason(encoding: Encoding = STAY_ENCODING) -> Column:
-    return F.concat(encoding.negative_flag(), F.lit(" is negative"))
+def encodable(
+    stays: DataFrame, output: str | None = None, encoding: Encoding = STAY_ENCODING
+) -> DataFrame:
+    """The stays without a negative flag. With ``output``, the others are listed there."""
+    return _set_aside(stays, _negative_flag_reason(encoding), output, encoding)
 
 
 def trainable(
@@ -71,11 +67,11 @@ def trainable(
 ) -> DataFrame:
     """The stays with ``stay_days`` and no negative flag, with their class as ``label``.
 
-    With ``output``, the others are stored there.
+    With ``output``, the others are listed there.
     """
-    reason = F.when(F.isnull("stay_days"), "no stay_days").otherwise(negative_flag_reason(encoding))
-    usable = set_aside(stays, reason, output and f"{output}/rejected_stays")
-    return usable.withColumn("label", stay_class())
+    no_target = F.when(F.isnull("stay_days"), "no stay_days")
+    reason = F.coalesce(no_target, _negative_flag_reason(encoding))
+    return _set_aside(stays, reason, output, encoding).withColumn("label", stay_class())
 
 
 def find_problems(stays: DataFrame, encoding: Encoding = STAY_ENCODING) -> DataFrame:
@@ -101,16 +97,15 @@ def find_problems(stays: DataFrame, encoding: Encoding = STAY_ENCODING) -> DataF
 def split_stays(
     stays: DataFrame, output: str, seed: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Store 70% of the stays as ``train`` and the rest as ``test`` in ``output``.
+    """Store 70% of the stays as a training table and the rest as a test table; return both.
 
-    Without a ``seed`` a fresh one is drawn. It is recorded with both tables.
+    The two are the folders ``split=train`` and ``split=test`` of one version of ``sides``, so a
+    stopped run can't leave sides of different draws. Without a ``seed`` a fresh one is drawn.
     """
     seed = sampling.fresh_seed() if seed is None else seed
-    in_test = sampling.is_test(["stay_id"], seed)
-    return (
-        store(stays.where(~in_test), f"{output}/train", seed=seed),
-        store(stays.where(in_test), f"{output}/test", seed=seed),
-    )
+    sided = stays.withColumn("split", sampling.side(["stay_id"], seed))
+    stored = store(sided, f"{output}/sides", partition_by=["split"], seed=seed)
+    return stored.where("split = 'train'"), stored.where("split = 'test'")
 
 
 def assign_portions(
@@ -134,3 +129,16 @@ def assign_portions(
         .unpivot(["stay_class", "class_total"], names, "portion", "stays")
         .select("stay_class", "portion", "stays", "class_total")
     )
+
+
+def _negative_flag_reason(encoding: Encoding) -> Column:
+    return F.concat(encoding.negative_flag(), F.lit(" is negative"))
+
+
+def _set_aside(stays: DataFrame, reason: Column, output: str | None, encoding: Encoding):
+    """The stays without a ``reason``. Listing the others doesn't scan their measures and codes."""
+    if output:
+        bulk = *encoding.lists, *(measure.name for measure in encoding.measures)
+        rejected = stays.drop(*bulk).withColumn("reason", reason).where("reason IS NOT NULL")
+        store(rejected, f"{output}/rejected_stays")
+    return stays.where(reason.isNull())

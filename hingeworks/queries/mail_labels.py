@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hingeworks.functions import sampling
 from hingeworks.plans import mail_labels, spam
 from hingeworks.queries import sql_parts
+from hingeworks.queries.inputs import files_and_lines, labelled_mail
 from hingeworks.sources.tables import read_table
 
 
 def attach_labels(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Every mail file's id and label. If ``strict``, an id without a label is an error."""
-    labelled = mail_labels.attach_labels(*_files_and_lines(spark, folder), strict)
+    labelled = mail_labels.attach_labels(*files_and_lines(spark, folder), strict)
     return labelled.select("file_name", "mail_id", "status", "label")
 
 
@@ -26,13 +27,15 @@ FROM labelled_files
 
 def audit_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Ids without a label or file, with several files, or with conflicting or unusable labels."""
-    return mail_labels.audit_labels(*_files_and_lines(spark, folder))
+    return mail_labels.audit_labels(*files_and_lines(spark, folder))
 
 
 LABEL_PROBLEMS_SQL = f"""
 WITH {sql_parts.LABELLED_FILES},
 files AS (SELECT mail_id, count(*) AS n FROM file_ids WHERE mail_id IS NOT NULL GROUP BY ALL),
-lines AS (SELECT mail_id, count(*) AS n, count(DISTINCT label) AS kinds FROM valid_lines GROUP BY 1),
+lines AS (
+    SELECT mail_id, count(*) AS n, count(DISTINCT label) AS kinds FROM valid_lines GROUP BY ALL
+),
 findings AS (
     SELECT mail_id,
            unnest([if(lines.n IS NULL, 'no_label', NULL), if(files.n IS NULL, 'no_file', NULL),
@@ -53,8 +56,4 @@ def split_mail_seeded(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_mail_split(spark: SparkSession, folder: str) -> DataFrame:
     """A glance at the usable mail: each side's first 20 files, cells cut to 20 characters."""
-    return spam.preview_sides(spam.labelled_mail(*_files_and_lines(spark, folder)))
-
-
-def _files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "mail_files"), read_table(spark, folder, "label_lines")
+    return spam.preview_sides(read_table(spark, folder, "mail_files"), labelled_mail(spark, folder))

@@ -7,7 +7,7 @@ from hingeworks.functions.text import word_tokens
 from hingeworks.operators import terms
 from hingeworks.plans import spam
 from hingeworks.queries import sql_parts
-from hingeworks.queries.inputs import files_and_lines, read_spread
+from hingeworks.queries.inputs import files_and_lines
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
 
@@ -61,7 +61,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY bucket) AS doc_freq FROM ({TERM_COUN
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different tokens each mailbox and all mail hold, to size the hash space."""
-    files = read_spread(spark, folder, "mail_files")
+    files = read_table(spark, folder, "mail_files")
     return terms.vocabulary_sizes(files, "mailbox", "content").selectExpr(
         "if(overall, 'all', 'mailbox') AS scope",
         "if(overall, '', mailbox) AS mailbox",
@@ -90,4 +90,4 @@ FROM labelled_files LEFT JOIN vectors USING (file_name) WHERE label IN (0, 1)
 
 
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_spread(spark, folder, "mail_files").select("file_name", "content")
+    return read_table(spark, folder, "mail_files").select("file_name", "content")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hingeworks.plans import spam_models
 from hingeworks.queries import sql_parts
-from hingeworks.queries.inputs import labelled_mail, read_spread
+from hingeworks.queries.inputs import labelled_mail
 from hingeworks.sources.tables import read_table
 
 
 def score_mail(spark: SparkSession, folder: str) -> DataFrame:
     """Each arrived message's margin and verdict under every stored model."""
-    arrivals = read_spread(spark, folder, "mail_arrivals")
+    arrivals = read_table(spark, folder, "mail_arrivals")
     models = read_table(spark, folder, "spam_models")
     return spam_models.score_with_every_model(arrivals, ["message_id"], "content", models)
 
@@ -48,7 +48,7 @@ FROM counts LEFT JOIN ({sql_parts.roc_areas("margins", "model_id")}) USING (mode
 def explain_spam_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Which words stand behind each weight of the newest model, and how many collide there."""
     model = spam_models.newest_model(read_table(spark, folder, "spam_models"))
-    return spam_models.explain_buckets(read_spread(spark, folder, "mail_files"), "content", model)
+    return spam_models.explain_buckets(read_table(spark, folder, "mail_files"), "content", model)
 
 
 BUCKET_WORDS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hingeworks.plans import spam, spam_experiments
 from hingeworks.plans.text_classifier import LabelledTexts, classify_texts, tune_on_all
-from hingeworks.queries.inputs import files_and_lines, labelled_mail, read_spread
+from hingeworks.queries.inputs import files_and_lines, labelled_mail
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
 
@@ -17,8 +17,9 @@ def classify_mail(spark: SparkSession, folder: str, output: str | None = None) -
 
 def classify_text_table(spark: SparkSession, folder: str) -> DataFrame:
     """The text classifier on another table: every rated document's side, margin and prediction."""
-    rated = read_spread(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
-    return classify_texts(LabelledTexts(rated, "doc_id", "text", "quality")).predictions
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    rated = LabelledTexts(documents.join(labels, "doc_id"), "doc_id", "text", "quality")
+    return classify_texts(rated).predictions
 
 
 def train_spam_svm(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,5 +61,5 @@ def publish_spam_model(spark: SparkSession, folder: str, output: str | None = No
     """Tune and store a model, then classify the arrived mail from the stored copy alone."""
     output = output or new_folder(spark, "spam-model")
     model_path = spam.publish_model(*files_and_lines(spark, folder), output)
-    arrivals = read_spread(spark, folder, "mail_arrivals")
+    arrivals = read_table(spark, folder, "mail_arrivals")
     return spam.score_with_published_model(arrivals, model_path, output)

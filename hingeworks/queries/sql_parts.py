@@ -230,7 +230,10 @@ def codes(text: str) -> str:
 
 def code_lists(records: str, keys: str) -> str:
     """``code_lists``: ``(keys, list_name, codes)`` for each record and list."""
-    lists = [f"SELECT {keys}, '{n}' AS list_name, {codes(n)} AS codes FROM {records}" for n in LISTS]
+    lists = [
+        f"SELECT {keys}, '{name}' AS list_name, {codes(name)} AS codes FROM {records}"
+        for name in LISTS
+    ]
     return f"code_lists AS ({' UNION ALL '.join(lists)})"
 
 

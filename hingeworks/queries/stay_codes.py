@@ -10,7 +10,6 @@ from hingeworks.operators.neighbours import nearest_codes
 from hingeworks.plans import stay_profile
 from hingeworks.plans.stay_records import STAY_ENCODING
 from hingeworks.queries import sql_parts
-from hingeworks.queries.inputs import read_spread
 from hingeworks.sources.tables import read_table
 
 
@@ -28,13 +27,13 @@ FROM stays
 
 def train_code_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A learned 100-dimensional vector for each code that occurs five times in its list column."""
-    return learn_code_vectors(read_spread(spark, folder, "stays"), STAY_ENCODING.lists)
+    return learn_code_vectors(read_table(spark, folder, "stays"), STAY_ENCODING.lists)
 
 
 def embed_code_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per stay and list, the mean of its codes' stored vectors."""
     vectors = CodeVectors(read_table(spark, folder, "code_vectors"))
-    stays = read_spread(spark, folder, "stays")
+    stays = read_table(spark, folder, "stays")
     return vectors.embed_stacked(stays, STAY_ENCODING.lists, ["stay_id"])
 
 

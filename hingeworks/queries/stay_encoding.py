@@ -7,7 +7,6 @@ from hingeworks.operators.encoding import OneHotLayout
 from hingeworks.plans import admissions, stay_length, stay_records
 from hingeworks.plans.stay_records import STAY_ENCODING
 from hingeworks.queries import sql_parts
-from hingeworks.queries.inputs import read_spread
 from hingeworks.queries.sql_parts import EDGES, FLAGS
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
@@ -32,11 +31,7 @@ MEASURE_ONE_HOTS_SQL = "SELECT stay_id, {} FROM stays".format(
 def onehot_flags(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per stay and flag, the fitted width and the slot of its 1. Negative flags are set aside."""
     output = output or new_folder(spark, "flag-encoding")
-    stays = stay_records.set_aside(
-        read_table(spark, folder, "stays"),
-        stay_records.negative_flag_reason(),
-        f"{output}/rejected_stays",
-    )
+    stays = stay_records.encodable(read_table(spark, folder, "stays"), output)
     layout = OneHotLayout.fit(stays, STAY_ENCODING)
     slots = layout.slots()
     flags = [
@@ -91,7 +86,7 @@ def assemble_stay_features(
 ) -> DataFrame:
     """Each usable stay's class and whole feature vector, using the stored code vectors."""
     output = output or new_folder(spark, "stay-assembly")
-    stays = stay_records.trainable(read_spread(spark, folder, "stays"), output)
+    stays = stay_records.trainable(read_table(spark, folder, "stays"), output)
     encoder = stay_length.encoder_with_vectors(stays, read_table(spark, folder, "code_vectors"))
     return encoder.with_features(stays, ["stay_id"]).select(
         "stay_id", F.col("label").alias("stay_class"), F.lit(encoder.size).alias("size"), "features"
@@ -109,4 +104,4 @@ FROM {sql_parts.with_fitted_slots(sql_parts.TRAINABLE)} JOIN embedded USING (sta
 def stay_feature_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return the features of the delivered records, learning their code vectors."""
     output = output or new_folder(spark, "stay-features")
-    return stay_length.build_feature_table(read_spread(spark, folder, "stay_file_lines"), output)
+    return stay_length.build_feature_table(read_table(spark, folder, "stay_file_lines"), output)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hingeworks.plans.stay_files import STAY_FILE, merge_deliveries
 from hingeworks.queries import sql_parts
-from hingeworks.queries.inputs import read_spread
 from hingeworks.sources.delimited import infer_types
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
@@ -14,7 +13,7 @@ _VALUES = ", ".join(sql_parts.FILE_COLUMNS)
 
 def infer_stay_file_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type that each file's values suggest for each column."""
-    return infer_types(read_spread(spark, folder, "stay_file_lines"), STAY_FILE)
+    return infer_types(read_table(spark, folder, "stay_file_lines"), STAY_FILE)
 
 
 INFERRED_TYPES_SQL = f"""
@@ -42,7 +41,7 @@ FROM judged GROUP BY file_name, column_name
 
 def merge_stay_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stays with all delivered records upserted, and where each row came from."""
-    lines = read_spread(spark, folder, "stay_file_lines")
+    lines = read_table(spark, folder, "stay_file_lines")
     output = output or new_folder(spark, "merged-stays")
     return merge_deliveries(read_table(spark, folder, "stays"), lines, output)
 

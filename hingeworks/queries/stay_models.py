@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hingeworks.plans import admissions, stay_experiments, stay_length
 from hingeworks.queries import sql_parts
-from hingeworks.queries.inputs import read_spread
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
 
@@ -15,7 +14,7 @@ BACKTEST_CUTOFF = datetime(2025, 6, 1, tzinfo=UTC)
 
 def classify_stay_length(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole hospital job; the test side's confusion matrix, with sizes, strength and error."""
-    lines = read_spread(spark, folder, "stay_file_lines")
+    lines = read_table(spark, folder, "stay_file_lines")
     output = output or new_folder(spark, "classify-stays")
     return stay_length.classify_stay_length(lines, output).report(spark)
 
@@ -26,7 +25,7 @@ def train_stay_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stay_cross_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each strength's accuracy on each of five folds. Resumes if ``output`` holds an earlier run."""
+    """Each strength's accuracy on five folds. Resumes if ``output`` holds an earlier run."""
     output = output or new_folder(spark, "stay-tuning")
     _, tuning = stay_experiments.tune_strength(*_stays_and_vectors(spark, folder), output)
     return tuning.table(spark)
@@ -37,15 +36,17 @@ def compare_stay_features(spark: SparkSession, folder: str) -> DataFrame:
     return stay_experiments.compare_features(*_stays_and_vectors(spark, folder))
 
 
-def stay_backtest(spark: SparkSession, folder: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+def stay_backtest(
+    spark: SparkSession, folder: str, cutoff: datetime = BACKTEST_CUTOFF
+) -> DataFrame:
     """The true and predicted class of later stays, with everything fitted on earlier ones only."""
-    return stay_length.backtest(read_spread(spark, folder, "stays"), cutoff)
+    return stay_length.backtest(read_table(spark, folder, "stays"), cutoff)
 
 
 def publish_stay_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and store the whole model, then predict the admissions from the stored copy alone."""
     output = output or new_folder(spark, "stay-model")
-    model_path = stay_length.publish_model(read_spread(spark, folder, "stays"), output)
+    model_path = stay_length.publish_model(read_table(spark, folder, "stays"), output)
     events = read_table(spark, folder, "admissions")
     return admissions.score_with_published_model(events, model_path, output)
 
@@ -65,4 +66,4 @@ SELECT event_id, stay_id, margins, predicted_class FROM scored_events
 
 
 def _stays_and_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_spread(spark, folder, "stays"), read_table(spark, folder, "code_vectors")
+    return read_table(spark, folder, "stays"), read_table(spark, folder, "code_vectors")

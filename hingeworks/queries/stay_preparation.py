@@ -93,8 +93,7 @@ def split_stays_unseeded(spark: SparkSession, folder: str, output: str | None =
     """Each stay's side in a fresh 70/30 split, read back from the two stored sides."""
     output = output or new_folder(spark, "stay-split")
     train, test = stay_records.split_stays(read_table(spark, folder, "stays"), output)
-    sides = train.withColumn("split", F.lit("train")).union(test.withColumn("split", F.lit("test")))
-    return sides.select("stay_id", "stay_days", "split")
+    return train.union(test).select("stay_id", "stay_days", "split")
 
 
 def split_and_fold_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

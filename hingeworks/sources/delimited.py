@@ -1,7 +1,7 @@
 """Delimited exports, read strictly from a table of ``(file_name, line_no, line)``.
 
-Spark's CSV reader repairs stray quotes and takes ``1,5`` or ``NaN`` for numbers, so a damaged line
-can pass as a different record. Here a line is either read exactly or set aside with its reason.
+Spark's CSV reader makes the best of stray and unclosed quotes, so a damaged line can pass as a
+different record. Here a line is either read exactly or set aside with its reason.
 """
 
 import re
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from hingeworks.functions.categories import quoted
 from hingeworks.functions.vectors import constant
+from hingeworks.operators.rows import spread
 from hingeworks.storage.scratch import stage
 
 # From the narrowest to the widest.
@@ -86,9 +87,8 @@ def parse_lines(
     names, types = layout.names_in(header), layout.types
     line = F.col("line")
     readable = line.rlike(_line_pattern([types.get(name, "string") for name in names], layout))
-    cut = lines.where(~line.isin("", header)).withColumn(
-        "cells", F.when(readable, _cells(line, len(names), layout))
-    )
+    body = spread(lines, "file_name", "line_no").where(~line.isin("", header))
+    cut = body.withColumn("cells", F.when(readable, _cells(line, len(names), layout)))
 
     texts = {name: f"cells._{names.index(name)}" if name in names else "NULL" for name in types}
     values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
@@ -124,7 +124,8 @@ def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     line, cell = F.col("line"), F.col("cell")
     # Other lines give null cells, so that a file without records still gets its rows.
     usable = (line != header) & line.rlike(_line_pattern(["string"] * len(names), layout))
-    cut = lines.select("file_name", F.inline(F.array(F.when(usable, _cells(line, len(names), layout)))))
+    cells = F.when(usable, _cells(line, len(names), layout))
+    cut = spread(lines, "file_name", "line_no").select("file_name", F.inline(F.array(cells)))
 
     integer, long, decimal, text = range(len(INFERRED_TYPES))
     integer_width = (
@@ -138,8 +139,9 @@ def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
         .when(cell != "", text)
     )
     inferred = F.get(F.lit(list(INFERRED_TYPES)), F.coalesce("widest", F.lit(text)))
+    each_cell = F.posexplode(F.array([f"_{position}" for position in range(len(names))]))
     return (
-        cut.select("file_name", F.posexplode(F.array(cut.columns[1:])).alias("position", "cell"))
+        cut.select("file_name", each_cell.alias("position", "cell"))
         .select("file_name", "position", width.alias("width"))
         .groupBy("file_name", "position")
         .agg(F.max("width").alias("widest"), F.count("width").alias("filled"))
@@ -175,4 +177,6 @@ def _cells(line: Column, count: int, layout: DelimitedFormat) -> Column:
     # Quotes never occur inside a field, so naming them as the escapes turns escaping off.
     no_escapes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
     dialect = {"sep": layout.separator, "nullValue": layout.null_marker}
-    return F.from_csv(line, schema, dialect | no_escapes)
+    # An extra first field keeps ``from_csv`` from dropping a leading U+FEFF as a byte order mark.
+    padded = F.concat(F.lit(layout.separator), line)
+    return F.from_csv(padded, f"padding string, {schema}", dialect | no_escapes)

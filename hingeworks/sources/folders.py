@@ -6,10 +6,12 @@ folder with ``pyarrow.fs``, which covers mounted folders, HDFS, S3, GCS and Azur
 """
 
 import math
+import os
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import batched, chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,6 +33,12 @@ DOCUMENT_SCHEMA = "file_name string, content string"
 _ENTRY_SCHEMA = "file_name string, is_folder boolean, size bigint"
 
 
+class _Entry(NamedTuple):
+    file_name: str
+    is_folder: bool
+    size: int
+
+
 def read_folder(spark: SparkSession, path: str, description: str = "folder") -> DataFrame:
     """``(file_name, content)`` for every file under ``path``, empty ones included.
 
@@ -66,28 +74,41 @@ def _list_tree(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
         unlisted = listing.where("is_folder").select("file_name").repartition(tasks, "file_name")
 
 
-def _open(root: str) -> fs.FileSystem:
+def _open(root: str) -> fs.SubTreeFileSystem:
     system, base = fs.FileSystem.from_uri(root)
     return fs.SubTreeFileSystem(base, system)
 
 
 def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List folders breadth first; past ``budget`` entries, hand the rest back to be dealt out."""
-    tree = _open(root)
-    folders = deque(name for batch in batches for name in batch["file_name"].to_pylist())
-    while folders and budget > 0:
-        entries = tree.get_file_info(fs.FileSelector(folders.popleft()))
-        budget -= len(entries)
-        folders.extend(entry.path for entry in entries if entry.type == fs.FileType.Directory)
-        files = [entry for entry in entries if entry.is_file]
-        yield from _entry_batches([(file.path, False, file.size) for file in files])
-    yield from _entry_batches([(name, True, 0) for name in folders])
-
-
-def _entry_batches(entries: list[tuple]) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(entries), ENTRIES_PER_TASK):
-        columns = zip(*entries[start : start + ENTRIES_PER_TASK])
-        yield pa.record_batch(list(map(pa.array, columns)), ["file_name", "is_folder", "size"])
+    folders = (name for batch in batches for name in batch["file_name"].to_pylist())
+    for entries in batched(_descend(_open(root), folders, budget), ENTRIES_PER_TASK):
+        yield pa.record_batch(list(map(pa.array, zip(*entries))), list(_Entry._fields))
+
+
+def _descend(tree: fs.SubTreeFileSystem, folders: Iterable[str], budget: int) -> Iterator[_Entry]:
+    """The files under ``folders``. Past ``budget`` entries, subfolders are handed back instead."""
+    listings = [chain.from_iterable(_entries(tree, folder) for folder in folders)]
+    while listings:
+        entry = next(listings[-1], None)
+        budget -= 1
+        if entry is None:
+            listings.pop()
+        elif entry.is_folder and budget > 0:
+            listings.append(_entries(tree, entry.file_name))
+        else:
+            yield entry
+
+
+def _entries(tree: fs.SubTreeFileSystem, folder: str) -> Iterator[_Entry]:
+    """What lies directly in ``folder``. A mounted folder is streamed, however wide it is."""
+    if not isinstance(tree.base_fs, fs.LocalFileSystem):
+        for found in tree.get_file_info(fs.FileSelector(folder)):
+            yield _Entry(found.path, not found.is_file, found.size or 0)
+        return
+    with os.scandir(tree.base_path + folder) as listing:
+        for found in listing:
+            if found.is_dir() or found.is_file():
+                yield _Entry(os.path.join(folder, found.name), found.is_dir(), found.stat().st_size)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

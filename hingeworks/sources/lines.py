@@ -1,5 +1,7 @@
 """Text files as a table of numbered lines."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from hingeworks.operators.joins import lookup_join, stage_lookup
 from hingeworks.storage import filesystem
 from hingeworks.storage.scratch import stage
 
-_SPLIT = ["file_name", "split_start"]
+log = logging.getLogger(__name__)
+
+_SPLIT = ["file", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str, description: str = "text input") -> DataFrame:
@@ -17,11 +21,15 @@ def read_lines(spark: SparkSession, path: str, description: str = "text input")
     plus the sizes of the file's earlier splits. The lines are staged first, because split
     boundaries follow the number of live cores and may differ from one scan to the next.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are not data.
+    As everywhere in Spark, names that start with ``_`` or ``.`` are not read; they are logged.
     """
     filesystem.require(spark, path, description)
+    if hidden := filesystem.hidden_files(spark, path):
+        if hidden == [path.rpartition("/")[2]]:
+            raise ValueError(f"{description} has a name that Spark takes as hidden: {path}")
+        log.warning("%s: Spark does not read the hidden files %s", description, ", ".join(hidden))
     scanned = spark.read.text(path).select(
-        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.make_valid_utf8("value").alias("line"),
@@ -33,13 +41,14 @@ def read_lines(spark: SparkSession, path: str, description: str = "text input")
 
 
 def _position_shifts(lines: DataFrame) -> DataFrame:
-    """Per split, what to add to a line's position to get its number."""
+    """Per split, its file's name and what to add to a line's position to get its number."""
     splits = lines.groupBy(*_SPLIT).agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )
-    through_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    through_split = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
     shift = through_split - F.col("lines") - F.col("first_position") + 1
-    return splits.select(*_SPLIT, shift.alias("shift"))
+    name = _unescaped(F.substring_index("file", "/", -1))
+    return splits.select(*_SPLIT, name.alias("file_name"), shift.alias("shift"))
 
 
 def _unescaped(name: Column) -> Column:

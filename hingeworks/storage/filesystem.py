@@ -36,6 +36,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of files with content, at or directly in ``path``, that Spark's readers skip."""
+    system, location = locate(spark, path)
+    itself = system.getFileStatus(location)
+    found = [itself] if itself.isFile() else system.globStatus(location.suffix("/[_.]*")) or []
+    names = (status.getPath().getName() for status in found if status.isFile() and status.getLen())
+    return sorted(name for name in names if name.startswith(("_", ".")))
+
+
 def read(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     stream = system.open(location)

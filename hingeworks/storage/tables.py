@@ -41,7 +41,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no finished write found at {self.path}")
         return self.versions[-1]
 
-    def write(self, rows: DataFrame, version: int | None = None, **properties) -> int:
+    def write(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        **properties,
+    ) -> int:
         """Store ``rows`` and JSON-compatible ``properties`` as the next or the given version.
 
         Writing a version that exists does nothing, so a replayed micro-batch is harmless.
@@ -51,7 +57,7 @@ class VersionedTable:
         if version in self.versions:
             return version
         folder = f"v{version:06d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         manifest = {"folder": folder, "schema": rows.schema.jsonValue(), "properties": properties}
         filesystem.publish(self.spark, self._manifest_path(version), json.dumps(manifest).encode())
         self.versions = sorted([*self.versions, version])

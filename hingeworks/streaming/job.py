@@ -4,6 +4,7 @@ A micro-batch that is replayed after a stop has the same number and rows as befo
 version is named after its batch and written at most once, so no row is lost or doubled.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -13,6 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hingeworks.storage.tables import KeyedTable, VersionedTable
 
+log = logging.getLogger(__name__)
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """Keeps its tables and checkpoints in ``output``; a new job on the same path resumes."""
@@ -29,21 +34,31 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start with the keywords of ``DataStreamWriter.trigger``, such as ``processingTime``."""
-        return [
-            writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers().items()
-        ]
+    def start(self, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start with the keywords of ``DataStreamWriter.trigger``, such as ``processingTime``.
 
-    def catch_up(self) -> DataFrame:
+        Every state partition costs a task and files in every batch, and their number is fixed at
+        the first start. It is the session's number of shuffle partitions unless given here.
+        """
+        writers, usual = self.writers(), self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return [
+                writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
+                .trigger(**trigger)
+                .start()
+                for name, writer in writers.items()
+            ]
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return ``result``."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
+                _report_late_rows(query)
         finally:
             for query in queries:
                 query.stop()
@@ -66,3 +81,9 @@ def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
             changed.write.format("noop").mode("append").save()
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write)
+
+
+def _report_late_rows(query: StreamingQuery) -> None:
+    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
+    if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("%d rows came behind the watermark and were not counted", late)

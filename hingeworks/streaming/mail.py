@@ -61,9 +61,9 @@ class DailySpamRate(StreamingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         judged = self.arrivals.withColumn("reason", self._reason_to_set_aside())
-        timely = judged.where("reason IS NULL").select("message_id", "mailbox", "sent_at", "content")
         counts = (
-            self.model.score(timely, "content")
+            self.model.score(judged.where("reason IS NULL"), "content")
+            .select("message_id", "mailbox", "sent_at", "prediction")
             .withWatermark("sent_at", _interval(self.max_delay + self.max_disorder))
             .dropDuplicates(["message_id", "sent_at"])
             .groupBy("mailbox", F.window("sent_at", "1 day"))

@@ -84,8 +84,9 @@ class MonthlyForecastError(StreamingJob):
             "discharge_month", utc_month(F.col("discharged_at"))
         )
         pairs = pair_with_stays(counted, discharged, keep=["discharge_month"])
-        monthly = metrics.accuracy(pairs, ["forecaster", "discharge_month"]).selectExpr(
-            "forecaster", "discharge_month", "pairs AS forecasts", "pairs - correct AS wrong", "error"
+        group = ["forecaster", "discharge_month"]
+        monthly = metrics.accuracy(pairs, group).selectExpr(
+            *group, "pairs AS forecasts", "pairs - correct AS wrong", "error"
         )
         return {"monthly_error": upsert_changes(monthly, self._monthly_error())}
 

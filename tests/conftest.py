@@ -1,7 +1,7 @@
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import start_spark
+from tests.support import data_folder, start_spark
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +17,14 @@ def odd_folder(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(params=[True, False], ids=["sample", "odd"])
+def learnable(request) -> bool:
+    """Whether ``folder`` holds the sample tables. The odd rows are noise, with nothing to learn."""
+    return request.param
+
+
+@pytest.fixture
+def folder(learnable, odd_folder) -> str:
+    return data_folder("sf0.01") if learnable else odd_folder

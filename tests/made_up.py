@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,15 @@ def mail(count: int) -> tuple[list[dict], list[dict]]:
     return files, [{"line_no": n + 1, "line": f"{n},{n % 2}"} for n in range(count)]
 
 
+def write_mail(parent: Path, files: list[dict], lines: list[dict]) -> None:
+    """Write the folder ``mail`` and the file ``labels`` under ``parent``."""
+    for file in files:
+        path = parent / "mail" / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(file["content"])
+    (parent / "labels").write_text("\n".join(row["line"] for row in lines))
+
+
 def stays(count: int) -> list[dict]:
     """Rows of ``stays``, discharged a day apart. The first diagnosis tells the length class."""
     draw = random.Random(count)
@@ -74,7 +84,8 @@ def stays(count: int) -> list[dict]:
 
 def stay_line(stay: dict) -> str:
     cells = (stay.get(name) for name in FILE_COLUMNS)
-    return ";".join("NA" if c is None else f'"{c}"' if isinstance(c, str) else str(c) for c in cells)
+    quoted = (f'"{cell}"' if isinstance(cell, str) else cell for cell in cells)
+    return ";".join("NA" if cell is None else str(cell) for cell in quoted)
 
 
 def stay_file(name: str, lines: list[str], exported_at: datetime = START) -> list[dict]:

@@ -27,7 +27,7 @@ def _odd_rows(draw: random.Random) -> dict[str, list[dict]]:
         return draw.choice(values)
 
     def text():
-        pieces = ["Spam", "spam", "É", "😀", " ", " ", "\t", "\r\n", "\x0b", "\xa0", "=20", " "]
+        pieces = ["Spam", "spam", "=20", "\r\n", *"É😀  \t\x0b\xa0\N{LINE SEPARATOR}"]
         return pick(None, *["".join(draw.choices(pieces, k=draw.randrange(9)))] * 9)
 
     def moment():
@@ -57,11 +57,11 @@ def _odd_rows(draw: random.Random) -> dict[str, list[dict]]:
         }
 
     def file_name(n):
-        stem = pick("TRAIN_{}", "TRAIN_{} (2)", "TRAIN_7/TRAIN_{}", "TRAIN_{}/x", "train_{}", "NOTE")
+        stem = pick("TRAIN_{}", "TRAIN_{} (2)", "TRAIN_7/TRAIN_{}", "TRAIN_{}/x", "train_{}", "a")
         return f"f{n}/{stem.format(pick(*IDS, '8'))}.eml"
 
     def label_line():
-        label = pick("0", "1", "0", "1", "+1", "-0", "1,x", "2", " 1", "1.0", "", "2147483648", "١")
+        label = pick(*"0101١", "+1", "-0", "1,x", "2", " 1", "1.0", "", "2147483648")
         return pick("", "3;1", *[f"{pick(*IDS, ' 1', '9')},{label}"] * 9)
 
     def export_line():
@@ -82,12 +82,19 @@ def _odd_rows(draw: random.Random) -> dict[str, list[dict]]:
     vectors["ñ"] = vectors["a"]
     return {
         "mail_files": [
-            {"file_name": file_name(n), "content": text(), "mailbox": pick("", "a", "b"), "modified_at": moment()}
+            {
+                "file_name": file_name(n),
+                "content": text(),
+                "mailbox": pick("", "a", "b"),
+                "modified_at": moment(),
+            }
             for n in range(80)
         ],
         "label_lines": [{"line_no": 500 - 3 * n, "line": label_line()} for n in range(60)],
         "mail_arrivals": with_copies([message(n) for n in range(80)]),
-        "spam_models": [{"model_id": n, "intercept": 0.0, "weights": weights(1000)} for n in (7, -1)],
+        "spam_models": [
+            {"model_id": n, "intercept": 0.0, "weights": weights(1000)} for n in (7, -1)
+        ],
         "tuning_scores": with_copies(
             [
                 {
@@ -101,7 +108,10 @@ def _odd_rows(draw: random.Random) -> dict[str, list[dict]]:
                 for n in range(200)
             ]
         ),
-        "stays": [{**stay(n), "discharged_at": pick(None, moment(), moment() - timedelta(days=365))} for n in range(120)],
+        "stays": [
+            {**stay(n), "discharged_at": pick(None, moment(), moment() - timedelta(days=365))}
+            for n in range(120)
+        ],
         "stay_file_lines": [
             line
             for name, count in {"é b.csv": 40, "z.csv": 40, "one.csv": 1, "none.csv": 0}.items()

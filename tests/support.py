@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ def start_spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any reliance on the session's time zone shows.
@@ -48,7 +50,8 @@ def data_folder(scale: str) -> str:
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    return report_table(spark, rows, schema)
+    """``rows`` as a DataFrame of several partitions."""
+    return spark.createDataFrame(report_table(spark, rows, schema).toArrow())
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -80,6 +83,21 @@ def near_share(count: int, total: int, share: float) -> bool:
     return abs(count - share * total) <= 2.5 * total**0.5
 
 
+def check_cross_validation(rows, metric, strengths, folds, samples) -> float:
+    """Check a report of candidates and folds, and return the chosen candidate's mean."""
+    assert [(row.candidate, row.fold, row.strength) for row in rows] == [
+        (candidate, fold, strength)
+        for candidate, strength in enumerate(strengths)
+        for fold in range(folds)
+    ]
+    assert sum(row.fold_rows for row in rows[:folds]) == rows[0].samples == samples
+    assert all(near_share(row.fold_rows, samples, 1 / folds) for row in rows)
+    means = np.nanmean(np.array([row[metric] for row in rows], float).reshape(-1, folds), axis=1)
+    assert [row[f"mean_{metric}"] for row in rows] == pytest.approx(means.repeat(folds))
+    assert {row.candidate for row in rows if row.chosen} == {means.argmax()}
+    return means.max()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows in a fixed order, nulls first."""
     found = [tuple(row) for row in rows.collect()]
@@ -99,6 +117,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, folder).columns)))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, folder))
 

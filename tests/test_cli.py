@@ -21,26 +21,24 @@ def as_feed(odd_folder: str, name: str, tmp_path) -> str:
 
 
 def test_mail_commands(spark, odd_folder, tmp_path, output, capsys):
-    files, lines = made_up.mail(60)
-    for file in files:
-        path = tmp_path / "mail" / file["file_name"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(file["content"])
-    (tmp_path / "labels").write_text("\n".join(row["line"] for row in lines))
+    made_up.write_mail(tmp_path, *made_up.mail(60))
     inputs = [f"{tmp_path}/mail", f"{tmp_path}/labels", output, "--buckets", "64"]
 
     main(["classify-mail", *inputs])
     assert "test_error" in capsys.readouterr().out
     main(["publish-spam-model", *inputs])
-    model, arrivals = capsys.readouterr().out.strip(), as_feed(odd_folder, "mail_arrivals", tmp_path)
+    model = capsys.readouterr().out.strip()
+    arrivals = as_feed(odd_folder, "mail_arrivals", tmp_path)
     for command in "score-mail", "stream-verdicts", "stream-spam-rate":
         main([command, arrivals, model, output])
-    assert load(spark, f"{output}/predictions").count() == spark.read.parquet(f"{output}/verdicts").count() == 80
+    assert load(spark, f"{output}/predictions").count() == 80
+    assert spark.read.parquet(f"{output}/verdicts").count() == 80
     assert VersionedTable(spark, f"{output}/rates").read_all().count() > 0
 
 
 def test_patient_files_may_name_columns_differently_and_lack_ids(spark, tmp_path, output, capsys):
-    lines = [made_up.STAY_HEADER.replace("stay_days", "Days"), *map(made_up.stay_line, made_up.stays(80))]
+    header = made_up.STAY_HEADER.replace("stay_days", "Days")
+    lines = [header, *map(made_up.stay_line, made_up.stays(80))]
     (tmp_path / "patients.csv").write_text("\n".join(line.split(";", 2)[2] for line in lines))
     main(["classify-stays", f"{tmp_path}/patients.csv", output, "--column", "stay_days=Days"])
     assert capsys.readouterr().out.count(" 80|") == 16
@@ -57,10 +55,14 @@ def test_stay_commands(spark, odd_folder, tmp_path, output, capsys):
 
     main(["stream-admissions", events, model, f"{output}/live"])
     main(["stream-forecast-error", stays, f"{odd_folder}/stay_forecasts.parquet", f"{output}/live"])
-    assert all(load(spark, f"{output}/live/{name}").count() for name in ("predictions", "monthly_error"))
+    for name in "predictions", "monthly_error":
+        assert load(spark, f"{output}/live/{name}").count() > 0
 
 
-@pytest.mark.parametrize("command, stored", [("stream-labels", "training_set"), ("stream-retraining", "model")])
+@pytest.mark.parametrize(
+    "command, stored", [("stream-labels", "training_set"), ("stream-retraining", "model")]
+)
 def test_label_streams(spark, odd_folder, tmp_path, output, command, stored):
-    main([command, *(as_feed(odd_folder, name, tmp_path) for name in ("mail_files", "label_lines")), output])
+    feeds = [as_feed(odd_folder, name, tmp_path) for name in ("mail_files", "label_lines")]
+    main([command, *feeds, output])
     assert load(spark, f"{output}/{stored}").count() > 0

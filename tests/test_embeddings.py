@@ -65,11 +65,13 @@ def test_codes_that_occur_together_get_similar_vectors(two_topics, caplog, max_v
     vectors = {row.code: row.embedding for row in found}
 
     assert "no code occurs 5 times in sparse" in caplog.text
-    assert sorted(row.code for row in found) == sorted(["alone", *(t + c for t in "ab" for c in "012345")])
+    frequent = ["alone", *(topic + number for topic in "ab" for number in "012345")]
+    assert sorted(row.code for row in found) == sorted(frequent)
     assert sum(row.occurrences for row in found) == 12_005
     assert all(len(v) == 10 and np.isfinite(v).all() and np.any(v) for v in vectors.values())
     for code in "12345":
-        assert cosine(vectors["a" + code], vectors["a0"]) > cosine(vectors["a" + code], vectors["b0"]) + 0.2
+        vector = vectors["a" + code]
+        assert cosine(vector, vectors["a0"]) > cosine(vector, vectors["b0"]) + 0.2
 
 
 def test_equally_frequent_codes_beyond_the_limit_still_get_vectors(spark):
@@ -96,5 +98,6 @@ def test_nearest_codes_equal_comparing_all_pairs(spark, monkeypatch, codes_per_t
     for name, code, vector in usable:
         others = [(cosine(vector, v), c) for n, c, v in usable if n == name and c != code]
         nearest = sorted(others, key=lambda other: (-round(other[0], 9), other[1].encode()))[:5]
-        expected += [(name, code, place, c, pytest.approx(x)) for place, (x, c) in enumerate(nearest, 1)]
+        for place, (similarity, other) in enumerate(nearest, 1):
+            expected.append((name, code, place, other, pytest.approx(similarity)))
     assert tuples(neighbours.nearest_codes(frame(spark, VECTORS, rows))) == sorted(expected)

@@ -68,14 +68,17 @@ def test_an_unforeseen_flag_is_named_and_sets_no_slot(spark):
     layout = OneHotLayout(replace(STAY_ENCODING, measures=()), (100, 2, 100, 100))
     values = [-(2**31), -1, 1, 2, 3, None, 2**31 - 1]
     named = column_for(spark, "constipation", values, layout.unforeseen_flag())
-    assert [name == "constipation" for name in named] == [True, True, False, False, True, True, True]
-    assert column_for(spark, "constipation", values, layout.ones()) == [[], [], [101], [], [], [], []]
+    assert named == ["constipation"] * 2 + [None] * 2 + ["constipation"] * 3
+    ones = column_for(spark, "constipation", values, layout.ones())
+    assert ones == [[], [], [101], [], [], [], []]
 
 
 def test_edges_markers_and_recodes_are_the_callers(spark):
     measure = Measure("blood `sugar`", (5, 10), Recode(above=20, by=0))
-    layout = OneHotLayout(Encoding(("is.ill",), (measure,), (), missing_flag=0, missing_measure=7), (1,))
-    rows = frame(spark, "a int, b int", [(None, None), (1, 15), (1, 21)]).toDF("is.ill", measure.name)
+    encoding = Encoding(("is.ill",), (measure,), (), missing_flag=0, missing_measure=7)
+    layout = OneHotLayout(encoding, (1,))
+    values = [(None, None), (1, 15), (1, 21)]
+    rows = frame(spark, "a int, b int", values).toDF("is.ill", measure.name)
     assert tuples(rows.select(layout.ones())) == [([],), ([0, 2],), ([1],)]
     assert tuples(rows.select(*layout.encoding.filled().values())) == [(0, 7), (1, 15), (1, 21)]
     assert OneHotLayout.from_dict(json.loads(json.dumps(layout.to_dict()))) == layout
@@ -90,7 +93,8 @@ def test_slots_agree_with_a_spark_ml_pipeline(stays):
     flags, measures = list(STAY_ENCODING.flags), [m.name for m in STAY_ENCODING.measures]
     filled = stays.fillna(-1000, measures).fillna(100, flags)
     filled = filled.withColumn("albumin", F.expr("if(albumin > 3.5, 1.0, albumin)"))
-    bins, blocks = [f"{name}_bin" for name in measures], [f"{name}_block" for name in flags + measures]
+    bins = [f"{name}_bin" for name in measures]
+    blocks = [f"{name}_block" for name in flags + measures]
     splits = [[-math.inf, *m.edges, math.inf] for m in STAY_ENCODING.measures]
     stages = [
         Bucketizer(inputCols=measures, outputCols=bins, splitsArray=splits),

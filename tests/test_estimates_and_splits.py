@@ -5,12 +5,12 @@ import pytest
 
 from hingeworks.queries import mail_labels, mail_terms, sql_parts, stay_preparation, tuning_log
 from hingeworks.storage.tables import load
-from tests.support import data_folder, near_share, run_sql, tuples
+from tests.support import data_folder, near_share, run_sql, sql_rows, tuples
 
 
 @pytest.fixture(params=["sample", "odd"])
-def folder(request):
-    return data_folder("sf0.1") if request.param == "sample" else request.getfixturevalue("odd_folder")
+def folder(request, odd_folder):
+    return data_folder("sf0.1") if request.param == "sample" else odd_folder
 
 
 def test_approx_vocabulary_size(spark, folder):
@@ -20,14 +20,13 @@ def test_approx_vocabulary_size(spark, folder):
         FROM (SELECT mailbox, {sql_parts.tokens("content")} AS tokens FROM mail_files)
         GROUP BY ROLLUP (mailbox) ORDER BY 1, 2
     """
-    rows = zip(*run_sql(exact, folder).to_pydict().values())
+    rows = sql_rows(exact, folder)
     expected = [(*row[:4], pytest.approx(row[4], rel=0.05, abs=3)) for row in rows]
     assert tuples(mail_terms.approx_vocabulary_size(spark, folder)) == expected
 
 
 def test_approx_roc_area(spark, folder):
-    exact = run_sql(sql_parts.roc_areas("tuning_scores", "run_id, candidate"), folder)
-    rows = sorted(zip(*exact.to_pydict().values()))
+    rows = sorted(sql_rows(sql_parts.roc_areas("tuning_scores", "run_id, candidate"), folder))
     expected = [(*row[:4], pytest.approx(row[4], abs=0.005)) for row in rows]
     assert tuples(tuning_log.approx_roc_area(spark, folder)) == expected
 
@@ -55,17 +54,17 @@ def test_preview_mail_split(spark, folder):
     sides = dict(mail_labels.split_mail_seeded(spark, folder).collect())
     usable = f"""
         WITH {sql_parts.LABELLED_FILES}
-        SELECT file_name, content[:20], label::VARCHAR FROM labelled_files
+        SELECT file_name, content[:20], label FROM labelled_files
         WHERE label IN (0, 1) ORDER BY file_name
     """
-    rows = [(sides[name], name[:20], *rest) for name, *rest in zip(*run_sql(usable, folder).to_pydict().values())]
+    rows = [(sides[name], name[:20], *rest) for name, *rest in sql_rows(usable, folder)]
     expected = [row for side in ("train", "test") for row in [r for r in rows if r[0] == side][:20]]
     assert list(map(tuple, mail_labels.preview_mail_split(spark, folder).collect())) == expected
 
 
 def test_split_stays_unseeded(spark, folder):
     found = stay_preparation.split_stays_unseeded(spark, folder).orderBy("stay_id").toPandas()
-    stays = run_sql("SELECT stay_id, stay_days, hospital_id FROM stays ORDER BY 1", folder).to_pandas()
+    stays = run_sql("FROM stays ORDER BY stay_id", folder).to_pandas()
     assert found[["stay_id", "stay_days"]].equals(stays[["stay_id", "stay_days"]])
     for _, group in [(None, found), *found.groupby(stays.hospital_id.fillna(-1))]:
         assert near_share((group.split == "test").sum(), len(group), 0.3)
@@ -73,7 +72,7 @@ def test_split_stays_unseeded(spark, folder):
 
 def test_split_and_fold_counts(spark, folder, output):
     rows = tuples(stay_preparation.split_and_fold_counts(spark, folder, output))
-    classes = run_sql(f"SELECT {sql_parts.STAY_CLASS} FROM stays WHERE stay_days IS NOT NULL", folder)
+    classes = run_sql(f"SELECT {sql_parts.STAY_CLASS} FROM stays", folder).drop_null()
     totals = np.bincount(classes[0], minlength=4)
     assert len(rows) == 24
     for stay_class, portion, count, total in rows:

@@ -3,8 +3,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.functions import sampling
 from hingeworks.operators import joins
-from hingeworks.operators.rows import preview
-from tests.support import frame, near_share, plan_of, settings, tuples
+from tests.support import near_share, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -59,10 +58,3 @@ def test_sides_follow_the_seed_and_not_the_layout(spark):
     rows = spark.range(500, numPartitions=1)
     assert sides(rows, 1) == sides(rows.repartition(7).sortWithinPartitions(F.desc("id")), 1)
     assert sides(rows, 1) != sides(rows, 2)
-
-
-def test_a_preview_cuts_rows_and_cells(spark):
-    rows = frame(spark, "id int, text string", [(30 - n, "x" * n or None) for n in range(30)])
-    shown = preview(rows, ["id"]).collect()
-    assert [row.id for row in shown] == [str(n) for n in range(1, 21)]
-    assert max(len(row.text) for row in shown) == 20

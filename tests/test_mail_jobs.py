@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hingeworks.learning.svm import SvmSpec
 from hingeworks.operators.terms import TermHasher
 from hingeworks.plans import mail_labels, spam, spam_experiments, spam_models
-from hingeworks.learning.svm import SvmSpec
 from hingeworks.plans.text_classifier import LabelledTexts, TextModel, classify_texts, tune_on_all
 from hingeworks.storage.tables import VersionedTable, load
 from tests import made_up
@@ -58,11 +58,7 @@ def test_the_last_valid_line_of_a_label_file_wins(spark, tmp_path, output):
 
 def test_the_whole_job_on_real_files(spark, tmp_path, output, caplog):
     files, lines = made_up.mail(120)
-    for file in files:
-        path = tmp_path / "mail" / file["file_name"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(file["content"])
-    (tmp_path / "labels").write_text("\n".join([*(row["line"] for row in lines[1:]), "1,7", "junk"]))
+    made_up.write_mail(tmp_path, files, [*lines[1:], {"line": "1,7"}, {"line": "junk"}])
 
     with caplog.at_level("INFO", "hingeworks"):
         result = spam.classify_mail_folder(spark, f"{tmp_path}/mail", f"{tmp_path}/labels", output)
@@ -77,8 +73,9 @@ def test_the_whole_job_on_real_files(spark, tmp_path, output, caplog):
         ("box1/TRAIN_1.eml", "label is not 0 or 1"),
     ]
     assert load(spark, f"{output}/rejected_label_lines").first().line == "junk"
-    shown = load(spark, f"{output}/preview").groupBy("split").agg(F.count("*"), F.max(F.length("content")))
-    assert tuples(shown) == [("test", 20, 20), ("train", 20, 20)]
+    shown = load(spark, f"{output}/preview").groupBy("split")
+    sizes = shown.agg(F.count("*"), F.max(F.length("content")))
+    assert tuples(sizes) == [("test", 20, 20), ("train", 20, 20)]
 
     with pytest.raises(FileNotFoundError, match="label file not found"):
         spam.classify_mail_folder(spark, f"{tmp_path}/mail", f"{tmp_path}/absent", output)
@@ -86,8 +83,9 @@ def test_the_whole_job_on_real_files(spark, tmp_path, output, caplog):
 
 def test_the_classifier_takes_any_table(spark):
     rows = [(n, "good fine" if n % 2 else "bad fine", n % 2 if n < 60 else 5) for n in range(70)]
-    reviews = LabelledTexts(frame(spark, "id int, body string, liked int", rows), "id", "body", "liked")
-    result = classify_texts(reviews, TermHasher(buckets=2**18))
+    reviews = frame(spark, "id int, body string, liked int", rows)
+    texts = LabelledTexts(reviews, "id", "body", "liked")
+    result = classify_texts(texts, TermHasher(buckets=2**18))
     assert result.predictions.count() == 60
     new = frame(spark, "id int, words string", [(1, "GOOD"), (2, "bad")])
     assert tuples(result.model.score(new, "words").select("id", "prediction")) == [(1, 1), (2, 0)]
@@ -117,7 +115,8 @@ def test_a_published_model_scores_as_it_did_before_storing(spark, mail, output):
 
 def test_a_fit_that_does_not_converge_says_so(spark, mail, output, caplog):
     spec = SvmSpec(0.1, max_iterations=2, tolerance=1e-6)
-    found = spam_experiments.fit_to_convergence(spam.labelled_mail(*mail), output, spec=spec).first()
+    texts = spam.labelled_mail(*mail)
+    found = spam_experiments.fit_to_convergence(texts, output, spec=spec).first()
     course = VersionedTable(spark, f"{output}/objectives")
     assert "not converged after 2 iterations" in caplog.text
     assert not course.properties()["converged"]
@@ -126,7 +125,8 @@ def test_a_fit_that_does_not_converge_says_so(spark, mail, output, caplog):
 
 def test_many_models_are_joined_and_give_the_same_margins(spark, monkeypatch):
     weights = [[((n + bucket) % 7 - 3) / 1024 for bucket in range(1000)] for n in range(3)]
-    models = frame(spark, "model_id bigint, intercept double, weights array<double>", [(n, n - 1.0, weights[n]) for n in range(3)])
+    stored = [{"model_id": n, "intercept": n - 1.0, "weights": weights[n]} for n in range(3)]
+    models = table(spark, "spam_models", stored)
     rows = frame(spark, "id int, text string", [(1, "a b a"), (1, "a b a"), (2, " "), (3, None)])
 
     inlined = spam_models.score_with_every_model(rows, ["id"], "text", models)

@@ -31,7 +31,8 @@ def groups():
 def scores(spark, groups):
     rows = [(name, *pair) for name, columns in groups.items() for pair in zip(*columns)]
     unusable = [(None, 1), (math.nan, 0), (1.0, None), (1.0, 2)]
-    return frame(spark, SCORES, rows + [(n, *pair) for n in ("smooth", "none") for pair in unusable])
+    rows += [(name, *pair) for name in ("smooth", "none") for pair in unusable]
+    return frame(spark, SCORES, rows)
 
 
 def test_ties_count_half(spark):

@@ -14,7 +14,7 @@ from hingeworks.queries import (
     stay_preparation,
     tuning_log,
 )
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql
 
 STATED = {
     mail_labels.attach_labels: mail_labels.FILE_LABELS_SQL,
@@ -51,15 +51,7 @@ STATED = {
     forecasts.class_precision_recall: forecasts.CLASS_SCORES_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_on_the_sample_tables(spark, query):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(spark, folder, query):
     assert_matches_sql(query(spark, folder), STATED[query], folder)
-
-
-@each_query
-def test_on_odd_rows(spark, odd_folder, query):
-    assert_matches_sql(query(spark, odd_folder), STATED[query], odd_folder)

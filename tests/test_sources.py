@@ -41,7 +41,8 @@ def test_a_folder_is_read_whole(spark, tmp_path, monkeypatch, entries_per_task):
     found = folders.read_folder(spark, str(root))
     assert found.dtypes == [("file_name", "string"), ("content", "string")]
     assert dict(tuples(found))["broken.eml"] == "ok �� end"
-    assert tuples(found) == sorted((n, data.decode(errors="replace")) for n, data in contents.items())
+    expected = [(name, data.decode(errors="replace")) for name, data in contents.items()]
+    assert tuples(found) == sorted(expected)
 
 
 def test_an_empty_folder_has_no_rows(spark, tmp_path):
@@ -62,12 +63,24 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     }
     for (name, lines), ending in zip(files.items(), ["\n", "\r\n"]):
         (tmp_path / name).write_bytes(ending.join(lines).encode())
-    packing = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
+    packing = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+    }
     with settings(spark, packing):
         found = read_lines(spark, str(tmp_path))
     assert tuples(found) == tuples(numbered(spark, **files))
 
 
+def test_hidden_files_with_content_are_reported(spark, tmp_path, caplog):
+    for name, text in {"plain": "a", "_export": "b", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
+    assert tuples(read_lines(spark, str(tmp_path))) == [("plain", 1, "a")]
+    assert caplog.messages == ["text input: Spark does not read the hidden files _export"]
+    with pytest.raises(ValueError, match="takes as hidden"):
+        read_lines(spark, str(tmp_path / "_export"))
+
+
 def test_nulls_quotes_and_numbers(spark):
     good = {
         '1;2.5;"A;B"': (1, 2.5, "A;B"),
@@ -109,13 +122,16 @@ def test_random_lines_are_cut_like_a_character_by_character_reader(spark):
         cells, cell, inside = [], "", False
         for character in line + ";":
             inside ^= character == '"'
-            cells, cell = (cells + [cell], "") if character == ";" and not inside else (cells, cell + character)
+            if character == ";" and not inside:
+                cells, cell = [*cells, cell], ""
+            else:
+                cell += character
         if cell or len(cells) != 3 or not all(re.fullmatch('"[^"]*"|[^"]*', c) for c in cells):
             return None
         return tuple(None if c in ("", "NA", '"NA"') else c.strip('"') for c in cells)
 
     draw = random.Random(0)
-    pieces = [";", ";", ";", '"', '";"', '""', "NA", "x", " ", "\t", "\\", "#", "'", "\0", "﻿", "😀"]
+    pieces = ['"', '";"', '""', "NA", *";;;x \t\\#'\0\N{BYTE ORDER MARK}😀"]
     lines = ["".join(draw.choices(pieces, k=draw.randint(1, 8))) for _ in range(20_000)]
     parsed = parse_lines(
         numbered(spark, f=["a;b;c", *lines]), DelimitedFormat("a string, b string, c string")

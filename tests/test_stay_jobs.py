@@ -1,6 +1,7 @@
 """The hospital jobs on small inputs. All patient records are made up."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -22,10 +23,22 @@ def delivered(spark):
     return table(spark, "stay_file_lines", stay_file("export.csv", lines))
 
 
+def models_that_call(method: str, monkeypatch) -> list[StayModel]:
+    """A list that collects every model on which ``method`` is called from now on."""
+    models, original = [], getattr(StayModel, method)
+
+    def recording(model, *arguments):
+        models.append(model)
+        return original(model, *arguments)
+
+    monkeypatch.setattr(StayModel, method, recording)
+    return models
+
+
 def test_the_whole_job_learns_and_sets_bad_records_aside(spark, delivered, output):
     result = stay_length.classify_stay_length(delivered, output)
     cells = result.report(spark).collect()
-    assert [(c.true_class, c.predicted_class) for c in cells] == [(t, p) for t in range(4) for p in range(4)]
+    assert [cell[:2] for cell in cells] == list(product(range(4), repeat=2))
     assert sum(cell.stays for cell in cells) == cells[0].test_rows
     assert (cells[0].samples, cells[0].test_error) == (200, 0)
 
@@ -55,8 +68,7 @@ def test_the_stored_encoder_reproduces_the_feature_table(spark, delivered, outpu
 
 
 def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monkeypatch):
-    unstored, save = [], StayModel.save
-    monkeypatch.setattr(StayModel, "save", lambda model, to: unstored.append(model) or save(model, to))
+    unstored = models_that_call("save", monkeypatch)
     path = stay_length.publish_model(table(spark, "stays", made_up.stays(200)), output)
 
     usual = {"stay_id": 1, "constipation": 0, "deafness": 0, "visual_impairment": 1}
@@ -72,12 +84,12 @@ def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monk
     known, unknown, rejected = load(spark, f"{output}/predictions").orderBy("event_id").collect()
     assert (known.predicted_class, unknown.accepted) == (2, True)
     assert tuple(rejected) == (3, 1, False, None, None)
-    assert tuples(load(spark, f"{output}/rejected_events").select("event_id", "flag")) == [(3, "constipation")]
+    set_aside = load(spark, f"{output}/rejected_events").select("event_id", "flag")
+    assert tuples(set_aside) == [(3, "constipation")]
 
 
 def test_later_stays_influence_no_fit_of_the_backtest(spark, monkeypatch):
-    models, predict = [], StayModel.predict
-    monkeypatch.setattr(StayModel, "predict", lambda m, *given: models.append(m) or predict(m, *given))
+    models = models_that_call("predict", monkeypatch)
     stays = made_up.stays(200)
     for later in stays[150:]:
         later.update(deafness=7, secondary_procedures="new;new")
@@ -92,8 +104,8 @@ def test_later_stays_influence_no_fit_of_the_backtest(spark, monkeypatch):
 def test_an_unseeded_split_is_fresh_and_stays_put(spark, output):
     stays = table(spark, "stays", made_up.stays(200))
     train, test = (tuples(side) for side in stay_records.split_stays(stays, output))
-    assert sorted(train + test) == tuples(stays)
-    assert tuples(load(spark, f"{output}/test")) == test
+    assert sorted(row[:-1] for row in train + test) == tuples(stays)
+    assert tuples(load(spark, f"{output}/sides").where("split = 'test'")) == test
     assert tuples(stay_records.split_stays(stays, output)[1]) != test
 
 
@@ -110,18 +122,26 @@ def deliveries():
     ]
 
 
-MERGED = [(1, None, 11, "updated"), (2, None, None, "updated"), (3, 9, 3, "kept"), (4, None, 42, "inserted")]
+MERGED = [
+    (1, None, 11, "updated"),
+    (2, None, None, "updated"),
+    (3, 9, 3, "kept"),
+    (4, None, 42, "inserted"),
+]
 
 
 def merge(spark, files, output):
-    stays = table(spark, "stays", [{"stay_id": n, "hospital_id": 9, "stay_days": n} for n in (1, 2, 3)])
+    stored = [{"stay_id": n, "hospital_id": 9, "stay_days": n} for n in (1, 2, 3)]
+    stays = table(spark, "stays", stored)
     lines = table(spark, "stay_file_lines", [line for file in files for line in file])
     merged = stay_files.merge_deliveries(stays, lines, output)
     return tuples(merged.select("stay_id", "hospital_id", "stay_days", "origin"))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_the_newest_record_replaces_the_whole_stay(spark, deliveries, output, monkeypatch, broadcast_bytes):
+def test_the_newest_record_replaces_the_whole_stay(
+    spark, deliveries, output, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     assert merge(spark, deliveries, output) == MERGED
     assert load(spark, f"{output}/rejected_lines").first().reason == "no stay_id"

@@ -79,8 +79,14 @@ def test_each_message_is_filed_once(spark, tmp_path, output):
     feed.deliver(message(1, "a b"), message(4, " "))
 
     found = MailVerdicts(feed.stream(), LENGTH_MODEL, output).catch_up()
-    assert tuples(found) == [(1, "box", 1.0, 1), (2, None, 0.0, 0), (3, "box", 2.0, 1), (4, "box", -1.0, 0)]
-    assert {path.name for path in Path(output).glob("verdicts/pred*")} == {"prediction=0", "prediction=1"}
+    assert tuples(found) == [
+        (1, "box", 1.0, 1),
+        (2, None, 0.0, 0),
+        (3, "box", 2.0, 1),
+        (4, "box", -1.0, 0),
+    ]
+    folders = {path.name for path in Path(output).glob("verdicts/prediction*")}
+    assert folders == {"prediction=0", "prediction=1"}
 
 
 def test_daily_rates_ignore_wrong_clocks_and_survive_a_crash(spark, tmp_path, output, crash):
@@ -89,7 +95,8 @@ def test_daily_rates_ignore_wrong_clocks_and_survive_a_crash(spark, tmp_path, ou
     feed.deliver(message(1, "a b"), message(2, "a", mailbox=None), ahead, undated)
     crash(DailySpamRate(feed.stream(), LENGTH_MODEL, output), "rates")
     feed.deliver(message(1, "a b"), undated, message(3, "a", START + 24 * HOUR, 0 * HOUR))
-    feed.deliver(message(4, "a", delay=24 * HOUR), message(5, "a", delay=24 * HOUR + timedelta.resolution))
+    just_too_late = 24 * HOUR + timedelta.resolution
+    feed.deliver(message(4, "a", delay=24 * HOUR), message(5, "a", delay=just_too_late))
     DailySpamRate(feed.stream(), LENGTH_MODEL, output).catch_up()
     feed.deliver(message(6, "a b", START + 240 * HOUR))
 
@@ -103,6 +110,15 @@ def test_daily_rates_ignore_wrong_clocks_and_survive_a_crash(spark, tmp_path, ou
     assert tuples(set_aside) == [(5, "too late"), (8, "dated ahead"), (9, "undated")]
 
 
+def test_a_feed_too_far_out_of_order_is_reported(spark, tmp_path, output, caplog):
+    feed = Feed(spark, tmp_path, "mail_arrivals")
+    for number, hours in enumerate([900, 901, 0]):
+        feed.deliver(message(number, "a", START + hours * HOUR))
+    DailySpamRate(feed.stream(), LENGTH_MODEL, output).catch_up(state_partitions=1)
+    assert "1 rows came behind the watermark" in caplog.text
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_labels_may_come_early_late_or_out_of_order(spark, tmp_path, output, crash):
     files, lines = Feed(spark, tmp_path, "mail_files"), Feed(spark, tmp_path, "label_lines")
 
@@ -134,12 +150,14 @@ def test_labels_may_come_early_late_or_out_of_order(spark, tmp_path, output, cra
 def test_only_a_newer_record_replaces_a_prediction(spark, tmp_path, output, crash):
     # Class c weighs only slot c of the first flag, so the model predicts that flag's value.
     weights = [[float(slot == c) for slot in range(922)] for c in range(4)]
-    models = table(spark, "stay_models", [{"model_id": 1, "intercepts": [0.5] * 4, "weights": weights}])
+    stored = {"model_id": 1, "intercepts": [0.5] * 4, "weights": weights}
+    models = table(spark, "stay_models", [stored])
     model = StayModel.newest_of(models, table(spark, "code_vectors", []))
     feed = Feed(spark, tmp_path, "admissions")
 
     def event(event_id, stay_id, recorded_at, flag):
-        return {"event_id": event_id, "stay_id": stay_id, "recorded_at": recorded_at, "dementia": flag}
+        ids = {"event_id": event_id, "stay_id": stay_id}
+        return {**ids, "recorded_at": recorded_at, "dementia": flag}
 
     def job():
         return CurrentPredictions(feed.stream(), model, output)
@@ -149,7 +167,11 @@ def test_only_a_newer_record_replaces_a_prediction(spark, tmp_path, output, cras
     feed.deliver(event(4, 10, START - HOUR, 2), event(5, 10, None, 2), event(6, 20, START, 3))
     feed.deliver(event(7, 10, START + HOUR, -1), event(3, 30, START, 255), event(8, 40, None, None))
 
-    assert tuples(job().catch_up()) == [(10, 1, None, 1, 1.5), (20, 6, None, 3, 1.5), (40, 8, None, 0, 0.5)]
+    assert tuples(job().catch_up()) == [
+        (10, 1, None, 1, 1.5),
+        (20, 6, None, 3, 1.5),
+        (40, 8, None, 0, 0.5),
+    ]
     assert tuples(job().rejected().select("event_id", "flag")) == [(3, "dementia"), (7, "dementia")]
 
 
@@ -158,10 +180,14 @@ def test_a_late_stay_counts_in_its_own_month(spark, tmp_path, output, crash):
     forecasts = table(
         spark,
         "stay_forecasts",
-        [{"forecast_id": n, "stay_id": s, "forecaster": "ward", "predicted_class": c} for n, s, c in guesses],
+        [
+            {"forecast_id": n, "stay_id": stay_id, "forecaster": "ward", "predicted_class": guess}
+            for n, stay_id, guess in guesses
+        ],
     )
     feed = Feed(spark, tmp_path, "stays")
-    feed.deliver({"stay_id": 1, "stay_days": 3, "discharged_at": START - HOUR}, {"stay_id": 4, "stay_days": 3})
+    undated = {"stay_id": 4, "stay_days": 3}
+    feed.deliver({"stay_id": 1, "stay_days": 3, "discharged_at": START - HOUR}, undated)
     crash(MonthlyForecastError(feed.stream(), forecasts, output), "monthly_error")
     feed.deliver({"stay_id": 2, "stay_days": 3, "discharged_at": START + 2400 * HOUR})
     feed.deliver({"stay_id": 3, "stay_days": 80, "discharged_at": START - 2 * HOUR})
@@ -179,7 +205,8 @@ def test_each_batch_is_tested_before_it_is_learned(spark, tmp_path, output, cras
     feed = Feed(spark, tmp_path, "mail_files")
 
     def job():
-        return SpamRetraining(feed.stream(), table(spark, "label_lines", lines), output, retention=0.1)
+        labels = table(spark, "label_lines", lines)
+        return SpamRetraining(feed.stream(), labels, output, retention=0.1)
 
     feed.deliver(*files[:50])
     crash(job(), "model")

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from hingeworks.learning import grouped
+from hingeworks.learning import grouped, hinge
 from hingeworks.learning import samples as samples_module
 from hingeworks.learning.blocks import DenseCodec, SparseCodec
 from hingeworks.learning.samples import ClusterSamples, TaskSamples
@@ -48,7 +50,7 @@ def test_the_minimum_is_that_of_spark_ml(spark, standardize):
     assert fit.model.weights[0] == pytest.approx(weights, abs=0.03)
 
 
-@settings(deadline=None, max_examples=150, database=None)
+@settings(deadline=None, max_examples=150, database=None, derandomize=True)
 @given(
     table=arrays(int, st.tuples(st.integers(2, 12), st.just(4)), elements=st.integers(0, 3)),
     strength=st.sampled_from([0.01, 0.1, 1.0]),
@@ -58,7 +60,7 @@ def test_any_small_table_converges_with_a_true_bound(table, strength, standardiz
     features, labels = table[:, 1:].astype(float), table[:, 0] % 2
     spec = SvmSpec(strength, 500, standardize=standardize)
     fit = fit_svm(in_task(features, labels), spec)
-    finer = fit_svm(in_task(features, labels), SvmSpec(strength, 300, standardize=standardize, tolerance=1e-3))
+    finer = fit_svm(in_task(features, labels), replace(spec, max_iterations=300, tolerance=1e-3))
 
     (progress,) = fit.progress
     assert progress.converged
@@ -80,7 +82,9 @@ def test_progress_describes_the_returned_model():
     assert progress.wrong == (predictions != labels).sum()
 
 
-def test_models_that_share_passes_equal_those_fitted_alone():
+@pytest.mark.parametrize("models_per_pass", [3, 100])
+def test_models_that_share_passes_equal_those_fitted_alone(monkeypatch, models_per_pass):
+    monkeypatch.setattr(hinge, "MAX_SHARED_WEIGHTS", models_per_pass * WIDTH)
     features, labels = counts_and_labels(600)
     parts = np.arange(600) % 3
     specs = {(s, p): SvmSpec(s, 6, parts=p) for s in (0.01, 1.0) for p in [(0,), (1, 2)]}
@@ -93,11 +97,17 @@ def test_models_that_share_passes_equal_those_fitted_alone():
 def test_feature_factors_equal_changing_the_features():
     features, labels = counts_and_labels(300)
     factors = np.arange(WIDTH) % 3 * 0.75
-    weighted = fit_svm(in_task(features, labels), SvmSpec(0.1, 8, standardize=False, feature_factors=factors))
-    changed = fit_svm(in_task(features * factors, labels), SvmSpec(0.1, 8, standardize=False))
+    spec = SvmSpec(0.1, 8, standardize=False)
+    weighted = fit_svm(in_task(features, labels), replace(spec, feature_factors=factors))
+    changed = fit_svm(in_task(features * factors, labels), spec)
     assert weighted.model.weights == pytest.approx(changed.model.weights * factors)
 
 
+def test_features_that_are_not_finite_stop_the_fit():
+    with pytest.raises(ValueError, match="NaN or infinite"):
+        fit_svm(in_task(np.array([[1.0], [np.nan]]), np.array([0, 1])), SvmSpec(0.1, 5))
+
+
 def test_one_vs_rest_learns_the_classes_that_occur():
     labels = np.array([0, 2, 5] * 20)
     features = np.eye(6)[labels] + np.random.default_rng(0).random((60, 6)) / 10
@@ -111,6 +121,7 @@ def test_one_vs_rest_learns_the_classes_that_occur():
 @pytest.mark.parametrize("dense", [False, True])
 def test_a_cluster_gives_the_model_of_one_task(spark, monkeypatch, dense):
     monkeypatch.setattr(samples_module, "FAN_IN", 3)
+    monkeypatch.setattr(samples_module, "MAX_COLLECTED_BYTES", 0)
     features, labels = counts_and_labels(3000)
     rows = sample_table(features, labels)
     if dense:
@@ -132,7 +143,8 @@ def test_training_survives_losing_the_cache_and_leaves_none(spark):
     with ClusterSamples(rows, WIDTH, SparseCodec()) as samples:
         before = fit_svm(samples, SvmSpec(0.1, 2))
         spark.catalog.clearCache()
-        assert fit_svm(samples, SvmSpec(0.1, 2)).model.weights == pytest.approx(before.model.weights)
+        after = fit_svm(samples, SvmSpec(0.1, 2))
+        assert after.model.weights == pytest.approx(before.model.weights)
     with ClusterSamples(rows, WIDTH, SparseCodec()) as samples:
         assert samples.count() == 500
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
@@ -148,7 +160,8 @@ def test_every_group_gets_the_model_of_its_own_samples(spark, monkeypatch, value
     rows = spark.createDataFrame(sample_table(features, labels, parts)).withColumns(
         {"box": F.concat(F.lit("box"), "part"), "id": F.monotonically_increasing_id()}
     )
-    found = {row.box: row for row in grouped.fit_per_group(rows, "box", "id", WIDTH, 0.1, 4).collect()}
+    models = grouped.fit_per_group(rows, "box", "id", WIDTH, 0.1, 4)
+    found = {row.box: row for row in models.collect()}
 
     assert [found[f"box{part}"].trained for part in range(5)] == [True, True, False, True, False]
     for part in range(5):

@@ -20,7 +20,7 @@ def texts(spark, values):
 
 def random_texts(spark):
     draw = random.Random(0)
-    pieces = [*"aBÉİΣß;;  \t\n\r\x0b\f\xa0\x85 \x1c\0😀", "word"]
+    pieces = [*"aBÉİΣß;;  \t\n\r\x0b\f\xa0\x85\N{LINE SEPARATOR}\x1c\0😀", "word"]
     return texts(spark, ["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(3000)])
 
 
@@ -33,12 +33,14 @@ def test_empty_tokens_stay_unless_they_trail(spark):
         "": [""],
         None: [""],
     }
-    assert dict(tuples(texts(spark, expected).select("text", word_tokens(F.col("text"))))) == expected
+    found = texts(spark, expected).select("text", word_tokens(F.col("text")))
+    assert dict(tuples(found)) == expected
 
 
 def test_codes_keep_order_repeats_and_spaces(spark):
     expected = {"A1;;B2; c3;A1;": ["a1", "b2", " c3", "a1"], "; ;Ñ": [" ", "ñ"], "": [], None: []}
-    assert dict(tuples(texts(spark, expected).select("text", list_codes(F.col("text"))))) == expected
+    found = texts(spark, expected).select("text", list_codes(F.col("text")))
+    assert dict(tuples(found)) == expected
 
 
 @pytest.mark.parametrize(
@@ -50,10 +52,12 @@ def test_cutting_agrees_with_spark_ml(spark, ours, theirs):
 
 
 @pytest.mark.parametrize(
-    "variant, buckets", [("standard", [467, 889, 473, 903, 372]), ("legacy", [170, 48, 473, 806, 372])]
+    "variant, buckets",
+    [("standard", [467, 889, 473, 903, 372]), ("legacy", [170, 48, 473, 806, 372])],
 )
 def test_known_buckets(spark, variant, buckets):
-    counts = TermHasher(variant=variant).counts(texts(spark, ["a", "Hello", "spam", "é", ""]), "text")
+    words = texts(spark, ["a", "Hello", "spam", "é", ""])
+    counts = TermHasher(variant=variant).counts(words, "text")
     assert tuples(counts) == [(n, bucket, 1) for n, bucket in enumerate(buckets)]
 
 
@@ -80,7 +84,11 @@ def test_tfidf_agrees_with_spark_ml(spark):
     tokens = Tokenizer(inputCol="text", outputCol="tokens").transform(rows)
     counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=1000).transform(tokens)
     weighted = IDF(inputCol="counts", outputCol="tfidf").fit(counts).transform(counts).collect()
-    expected = {(r.id, int(b)): v for r in weighted for b, v in zip(r.tfidf.indices, r.tfidf.values)}
+    expected = {
+        (row.id, int(bucket)): value
+        for row in weighted
+        for bucket, value in zip(row.tfidf.indices, row.tfidf.values)
+    }
     found = terms.tfidf(rows, "id", "text", TermHasher()).collect()
     assert {(row.id, row.bucket): row.tfidf for row in found} == pytest.approx(expected)
 

@@ -80,15 +80,15 @@ def test_the_test_side_influences_no_fit(spark):
 
 
 def count_passes(samples, stop_at=None) -> list[int]:
-    """Record how many models each pass over ``samples`` evaluates; pass ``stop_at`` is cut short."""
+    """Record how many models each pass evaluates. Pass number ``stop_at`` is cut short."""
     samples.counts()
     sizes = []
 
-    def total(contribute, size, trials):
+    def total(contribute, size, trials, keys):
         if len(sizes) == stop_at:
             raise InterruptedError
-        sizes.append(len(trials["weights"]))
-        return ClusterSamples.total(samples, contribute, size, trials)
+        sizes.append(keys)
+        return ClusterSamples.total(samples, contribute, size, trials, keys)
 
     samples.total = total
     return sizes
