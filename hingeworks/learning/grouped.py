@@ -18,6 +18,8 @@ from hingeworks.storage.scratch import stage
 
 # The largest group that one task may train on, in stored feature values.
 VALUES_PER_TASK = 500_000
+# What a row costs beside its values, in the same unit.
+ROW_OVERHEAD = 20
 GROUPS_PER_WAVE = 512
 
 _RESULT_COLUMNS = """
@@ -39,7 +41,7 @@ def fit_per_group(
     schema = f"{group} {rows.schema[group].dataType.simpleString()}, {_RESULT_COLUMNS}"
     train = partial(_train, strength, max_iterations)
 
-    sizes = rows.groupBy(group).agg(F.sum(F.size("features.indices") + 1).alias("size"))
+    sizes = rows.groupBy(group).agg(F.sum(F.size("features.indices") + ROW_OVERHEAD).alias("size"))
     oversized = sizes.where(F.col("size") > VALUES_PER_TASK).select(group)
     large, large_bytes = stage_lookup(oversized, "large-groups")
     if not large_bytes:

@@ -12,22 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.learning.blocks import DenseCodec, DenseRows, narrowed, renumber
+from hingeworks.learning.blocks import DenseRows, narrowed, renumber
 from hingeworks.learning.samples import ClusterSamples
-from hingeworks.operators.embeddings import VectorCopy, lowered_lists
 from hingeworks.operators.encoding import RecordEncoder
-from hingeworks.operators.rows import spread
+from hingeworks.operators.vector_copy import CodedLists, VectorCopy
 
 
 def record_samples(
     records: DataFrame, key: Sequence[str], encoder: RecordEncoder, part: Column | None = None
 ) -> ClusterSamples:
     """The training set of ``records``, which have a ``label``, under ``encoder``."""
-    copy = encoder.vectors.copy
-    if copy is None:
-        return ClusterSamples(encoder.with_features(records, key), encoder.size, DenseCodec(), part)
-    ones, lists = encoder.layout.ones().alias("ones"), lowered_lists(encoder.lists).alias("lists")
-    compact = spread(records, *key).withColumn("features", F.struct(ones, lists))
+    attached, copy = encoder.vectors.attach(records, encoder.lists, key)
+    ones = encoder.layout.ones().alias("ones")
+    compact = attached.withColumn("features", F.struct(ones, "coded"))
     return ClusterSamples(compact, encoder.size, _RecordCodec(encoder.layout.size, copy), part)
 
 
@@ -39,10 +36,10 @@ class _RecordCodec:
     def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
         ones = features.field("ones")
         slots = *renumber(ones.flatten().to_numpy()), ones.value_lengths().to_numpy()
-        return tuple(map(narrowed, (*slots, *self.vectors.look_up(features.field("lists")))))
+        return tuple(map(narrowed, (*slots, *self.vectors.look_up(features.field("coded")))))
 
-    def unpack(self, precision, slots, places, lengths, *codes) -> DenseRows:
-        means = self.vectors.means(*codes, precision)
+    def unpack(self, precision, slots, places, lengths, *coded) -> DenseRows:
+        means = self.vectors.means(CodedLists(*coded), precision)
         one_hots = np.zeros((len(means), len(slots)), precision)
         one_hots[np.repeat(np.arange(len(means)), lengths), places] = 1
         columns = np.concatenate([slots, self.one_hot_size + np.arange(means.shape[1])])

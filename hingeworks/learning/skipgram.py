@@ -15,7 +15,7 @@ from hingeworks.concurrency import run_together
 from hingeworks.functions.sampling import DEFAULT_SEED
 from hingeworks.functions.text import list_codes
 from hingeworks.operators.embeddings import stack_lists
-from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.joins import lookup_join, split_by_frequency
 from hingeworks.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -113,20 +113,25 @@ def _learn_large_vocabulary(
     This is the additive form of embedding induction (Khodak et al., 2018). A small seeded offset,
     the size of Word2Vec's starting vectors, keeps apart codes with equal or no contexts.
     """
-    commonest = codes.orderBy(F.desc("occurrences")).limit(settings.max_vocabulary + 1)
-    cutoff, highest = commonest.agg(F.min("occurrences"), F.max("occurrences")).first()
-    rare = codes.where(F.col("occurrences") <= cutoff).select("code")
+    common, rare = split_by_frequency(codes, "occurrences", F.lit(1), settings.max_vocabulary)
+    row_bytes = F.octet_length("code") + (4 * settings.dimensions + 32)
+    min_count, size = common.agg(F.min("occurrences"), F.sum(row_bytes)).first()
     offset = _seeded_offset(F.col("code"), settings)
-    if cutoff == highest:
+    if min_count is None:
         return rare.select("code", offset.cast("array<float>").alias("embedding"))
 
-    trained = stage(_word2vec(sentences, cutoff + 1, tasks, settings), "trained-vectors")
-    pairs = stage(_context_counts(sentences, settings.window), "contexts")
-    rare_pairs = lookup_join(pairs, rare, ["code"], ["context"], "left_semi")
+    trained = stage(_word2vec(sentences, min_count, tasks, settings), "trained-vectors")
+    windows = _windows(sentences, settings.window)
+    pairs = (
+        lookup_join(windows, trained, ["code"], ["around"], "left_anti", size)
+        .select("code", F.explode("around").alias("context"))
+        .groupBy("code", "context")
+        .agg(F.count("*").alias("uses"))
+    )
     contexts = trained.withColumnRenamed("code", "context")
     means = ", ".join(f"sum(uses * embedding[{i}]) / sum(uses)" for i in range(settings.dimensions))
     centres = (
-        lookup_join(rare_pairs, contexts, ["context"], ["code"], "inner")
+        lookup_join(pairs, contexts, ["context"], ["code"], "inner", size)
         .groupBy("code")
         .agg(F.expr(f"array({means})").alias("centre"))
     )
@@ -135,20 +140,15 @@ def _learn_large_vocabulary(
     return trained.union(induced)
 
 
-def _context_counts(sentences: DataFrame, window: int) -> DataFrame:
-    """How often each ``context`` stands within ``window`` places of each ``code``."""
+def _windows(sentences: DataFrame, window: int) -> DataFrame:
+    """Each occurrence of a ``code``, with the codes ``around`` it within ``window`` places."""
 
     def surroundings(code: Column, at: Column) -> Column:
         before = F.least(at, F.lit(window))
         around = F.slice("codes", at - before + 1, before + window + 1)
         return F.struct(code.alias("code"), around.alias("around"))
 
-    return (
-        sentences.select(F.inline(F.transform("codes", surroundings)))
-        .select("code", F.explode("around").alias("context"))
-        .groupBy("code", "context")
-        .agg(F.count("*").alias("uses"))
-    )
+    return sentences.select(F.inline(F.transform("codes", surroundings)))
 
 
 def _seeded_offset(code: Column, settings: SkipGram) -> Column:

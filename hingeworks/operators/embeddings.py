@@ -1,84 +1,42 @@
 """Turning lists of codes into the mean of their codes' vectors."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.functions.text import LIST_SEPARATOR, list_codes, lowered
+from hingeworks.functions.text import list_codes, lowered
 from hingeworks.functions.vectors import constant, dense_dot
-from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.joins import lookup_join, split_by_frequency
 from hingeworks.operators.rows import spread
+from hingeworks.operators.vector_copy import VectorCopy
+from hingeworks.storage.scratch import stage
 
-# The largest table of vectors that every task may hold: about 300,000 codes of 100 floats.
+# The most that every task may hold of the vectors: about 300,000 codes of 100 floats.
 MAX_COPY_BYTES = 128 * 2**20
 
 EMBEDDED_TYPE = "struct<code_counts: array<int>, known_counts: array<int>, means: array<double>>"
+_JOINED_TYPE = "array<struct<place: bigint, count: bigint, sum: array<double>>>"
 _CODE = ["list_name", "code"]
 
 
-def lowered_lists(lists: Sequence[str]) -> Column:
-    """The list columns as ``VectorCopy.look_up`` takes them; uncut, they cross to Python faster."""
-    return F.struct(*[lowered(F.col(name)).alias(name) for name in lists])
-
-
 def stack_lists(rows: DataFrame, lists: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``list_name`` and ``codes`` for each row and each of its ``;``-joined lists."""
     stacked = rows.unpivot(list(keep), list(lists), "list_name", "text")
     return stacked.select(*keep, "list_name", list_codes(F.col("text")).alias("codes"))
 
 
-@dataclass(frozen=True)
-class VectorCopy:
-    """The vectors as tasks see them: one matrix, and each list's codes and first row in it."""
-
-    shared: Broadcast
-
-    def look_up(self, texts: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The known codes' rows in the matrix; and by list and record, known and all codes."""
-        vocabularies, _ = self.shared.value
-        found, known, lengths = [], [], []
-        for field, joined in zip(texts.type, texts.flatten()):
-            vocabulary, first = vocabularies.get(field.name, (pa.array([], pa.string()), 0))
-            items = pc.split_pattern(joined, LIST_SEPARATOR)
-            is_code = pc.binary_length(items.flatten()).to_numpy() > 0
-            owners = items.value_parent_indices().to_numpy()[is_code]
-            places = pc.index_in(items.flatten(), vocabulary).fill_null(-1).to_numpy()[is_code]
-            found.append(places[places >= 0] + first)
-            known.append(np.bincount(owners[places >= 0], minlength=len(texts)))
-            lengths.append(np.bincount(owners, minlength=len(texts)))
-        return np.concatenate(found), np.array(known, np.int32), np.array(lengths, np.int32)
-
-    def means(self, found, known, lengths, precision=np.float64) -> np.ndarray:
-        """From ``look_up``'s result, a row per record with its lists' means one after another.
-
-        All lists' first codes are added, then all second ones, and so on. That holds one vector
-        per list in memory and sums each list in its own order, so equal lists get equal values.
-        """
-        _, matrix = self.shared.value
-        counts = known.ravel().astype(np.intp)
-        longest_first = np.argsort(-counts)
-        starts = (np.cumsum(counts) - counts)[longest_first]
-        sums = np.zeros((len(counts), matrix.shape[1]), precision)
-        for position, longer in enumerate(len(counts) - np.cumsum(np.bincount(counts))[:-1]):
-            sums[:longer] += matrix.take(found[starts[:longer] + position], axis=0)
-        sums /= np.maximum(lengths.ravel()[longest_first, None], 1).astype(precision)
-
-        by_record = np.argsort(longest_first).reshape(known.shape).T
-        return sums.take(by_record, axis=0).reshape(len(by_record), len(known) * matrix.shape[1])
-
-
 class CodeVectors:
     """A table of ``(list_name, code, embedding)``, with one row per list name and code.
 
     The vocabulary grows with the data, so the table is measured. While it is small, tasks get a
-    copy and no row moves; beyond that, codes and vectors meet in a join that spreads common codes.
+    copy and no row moves. Beyond that they get a copy of the commonest codes in use, and only the
+    occurrences of rarer codes go through a join, which leaves that join without hot keys.
+
+    Methods take the rows' ``key``: it is never null, and rows that share it are copies.
     """
 
     def __init__(self, table: DataFrame, dimensions: int = 100):
@@ -87,48 +45,29 @@ class CodeVectors:
 
     @cached_property
     def size_in_bytes(self) -> int:
-        value_bytes = 4 if dict(self.table.dtypes)["embedding"] == "array<float>" else 8
-        row_bytes = f"octet_length(code) + {value_bytes * self.dimensions + 32}"
-        return self.table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-
-    @cached_property
-    def copy(self) -> VectorCopy | None:
-        """The vectors broadcast to all tasks, or None if they are too many."""
-        if self.size_in_bytes > MAX_COPY_BYTES:
-            return None
-        table = self.table.toArrow().sort_by("list_name")
-        vocabularies, first = {}, 0
-        for entry in pc.value_counts(table["list_name"]).to_pylist():
-            codes = table["code"].slice(first, entry["counts"]).combine_chunks()
-            vocabularies[entry["values"]] = codes, first
-            first += len(codes)
-        matrix = pc.list_flatten(table["embedding"]).to_numpy().reshape(first, self.dimensions)
-        return VectorCopy(self.table.sparkSession.sparkContext.broadcast((vocabularies, matrix)))
+        return self.table.agg(F.sum(self._row_bytes())).first()[0] or 0
 
     def embed(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]) -> DataFrame:
         """Replace the columns ``lists`` by ``embedded``, of ``EMBEDDED_TYPE``, in their order.
 
         A list's mean is the sum of its known codes' vectors divided by the number of all its
-        codes, so unknown codes shorten it, and it is zero without a known code. ``key`` is never
-        null and rows that share it are copies.
+        codes, so unknown codes shorten it, and it is zero without a known code.
         """
-        copy = self.copy
-        if copy is None:
-            return rows.drop(*lists).join(self._embed_by_join(rows, lists, key), list(key))
+        attached, copy = self.attach(rows, lists, key)
 
         @F.arrow_udf(EMBEDDED_TYPE)
-        def mean_vectors(texts: pa.Array) -> pa.Array:
-            found, known, lengths = copy.look_up(texts)
-            fields = lengths.T, known.T, copy.means(found, known, lengths)
-            names = ["code_counts", "known_counts", "means"]
-            return pa.StructArray.from_arrays(list(map(_as_lists, fields)), names)
+        def mean_vectors(coded: pa.Array) -> pa.Array:
+            found = copy.look_up(coded)
+            counts = (each.T.astype(np.int32) for each in (found.code_counts, found.known_counts))
+            fields = [*map(_as_lists, counts), _as_lists(copy.means(found))]
+            return pa.StructArray.from_arrays(fields, ["code_counts", "known_counts", "means"])
 
-        embedded = mean_vectors(lowered_lists(lists))
-        return spread(rows, *key).withColumn("embedded", embedded).drop(*lists)
+        return attached.withColumn("embedded", mean_vectors("coded")).drop("coded")
 
     def embed_stacked(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]) -> DataFrame:
         """The long form of ``embed``: counts and ``embedding`` per ``key`` and ``list_name``."""
         each_list = F.posexplode(F.lit(list(lists))).alias("place", "list_name")
+        size = self.dimensions
         return (
             self.embed(rows, lists, key)
             .select(*key, "embedded", each_list)
@@ -137,10 +76,25 @@ class CodeVectors:
                 "list_name",
                 "embedded.code_counts[place] AS code_count",
                 "embedded.known_counts[place] AS known_count",
-                "slice(embedded.means, place * {0} + 1, {0}) AS embedding".format(self.dimensions),
+                f"slice(embedded.means, place * {size} + 1, {size}) AS embedding",
             )
         )
 
+    def attach(
+        self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]
+    ) -> tuple[DataFrame, VectorCopy]:
+        """Replace the columns ``lists`` by ``coded``, which the returned copy turns into means."""
+        if self.size_in_bytes <= MAX_COPY_BYTES:
+            copy = self._whole_copy
+            rows = spread(rows, *key).withColumn("joined", F.lit(None))
+        else:
+            copy, joined = self._copy_common_and_join_rare(rows, lists, key)
+            rows = rows.join(joined, list(key), "left")
+        # Uncut, the lists cross to Python much faster than as arrays.
+        texts = F.struct(*[lowered(F.col(name)).alias(name) for name in lists]).alias("texts")
+        coded = F.struct(texts, F.col("joined").cast(_JOINED_TYPE).alias("joined"))
+        return rows.withColumn("coded", coded).drop("joined", *lists), copy
+
     def mark_known(self, codes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``known`` to rows of ``list_name`` and ``code``."""
         known = self.table.select(*_CODE, F.lit(True).alias("known"))
@@ -160,28 +114,35 @@ class CodeVectors:
         classes = len(next(iter(weights.values())))
         return CodeVectors(table.withColumn("embedding", projected), classes)
 
-    def _embed_by_join(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]):
-        stacked = stack_lists(rows.select(*key, *lists).distinct(), lists, key)
-        codes = stacked.select(*key, "list_name", F.explode_outer("codes").alias("code"))
-        mean = ", ".join(
-            f"zeroifnull(try_divide(sum(embedding[{i}]), count(code)))"
-            for i in range(self.dimensions)
-        )
-        summary = F.struct(
-            F.array_position(F.lit(list(lists)), F.col("list_name")).alias("place"),
-            F.expr("int(count(code)) AS codes"),
-            F.expr("int(count(embedding)) AS known"),
-            F.expr(f"array({mean}) AS mean"),
-        )
-        embedded = F.struct("lists.codes", "lists.known", F.flatten("lists.mean"))
-        return (
-            lookup_join(codes, self.table, _CODE, key)
+    @cached_property
+    def _whole_copy(self) -> VectorCopy:
+        return VectorCopy(self.table, self.dimensions)
+
+    def _row_bytes(self) -> Column:
+        value_bytes = 4 if dict(self.table.dtypes)["embedding"] == "array<float>" else 8
+        return F.octet_length("code") + (value_bytes * self.dimensions + 32)
+
+    def _copy_common_and_join_rare(
+        self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]
+    ) -> tuple[VectorCopy, DataFrame]:
+        """The copy, and for each key with other known codes their count and sum by list."""
+        each_code = F.posexplode_outer("codes").alias("position", "code")
+        codes = stack_lists(rows, lists, key).select(*key, "list_name", each_code).dropna()
+        in_use = stage(self.table.join(codes.groupBy(*_CODE).count(), _CODE), "vectors-in-use")
+        common, rare = split_by_frequency(in_use, "count", self._row_bytes(), MAX_COPY_BYTES)
+
+        sums = ", ".join(f"sum(embedding[{axis}])" for axis in range(self.dimensions))
+        place = F.array_position(F.lit(list(lists)), F.col("list_name")) - 1
+        joined = (
+            codes.join(F.broadcast(common.select(*_CODE)), _CODE, "left_anti")
+            .distinct()
+            .join(rare, _CODE)
             .groupBy(*key, "list_name")
-            .agg(summary.alias("summary"))
+            .agg(F.struct(place, F.count("*"), F.expr(f"array({sums})")).alias("of_list"))
             .groupBy(*key)
-            .agg(F.sort_array(F.collect_list("summary")).alias("lists"))
-            .select(*key, embedded.cast(EMBEDDED_TYPE).alias("embedded"))
+            .agg(F.collect_list("of_list").alias("joined"))
         )
+        return VectorCopy(common, self.dimensions), joined
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

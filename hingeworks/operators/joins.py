@@ -1,10 +1,10 @@
-"""A many-to-one join that stays balanced when one key holds much of the data."""
+"""Many-to-one joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hingeworks.operators.rows import report_table
@@ -58,6 +58,23 @@ def lookup_join(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
 
 
+def split_by_frequency(
+    rows: DataFrame, frequency: str, cost: Column, budget: int
+) -> tuple[DataFrame, DataFrame]:
+    """The commonest rows, whose ``cost`` adds up to at most ``budget``, and all the others.
+
+    The cut comes from a histogram of a few hundred bands of frequency, so nothing is sorted.
+    """
+    band = F.floor(8 * F.log2(frequency))
+    cutoff = -1
+    for level, spent in sorted(rows.groupBy(band).agg(F.sum(cost)).collect(), reverse=True):
+        budget -= spent
+        if budget < 0:
+            cutoff = level
+            break
+    return rows.where(band > cutoff), rows.where(band <= cutoff)
+
+
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).alias("_salts")
     found = (

@@ -15,6 +15,12 @@ def classify_mail(spark: SparkSession, folder: str, output: str | None = None) -
     return spam.classify_mail(*files_and_lines(spark, folder), output).holdout.summary(spark)
 
 
+def predict_held_out_mail(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuned model's margin and prediction beside each test mail's label, to study errors."""
+    predictions = classify_texts(labelled_mail(spark, folder)).predictions
+    return predictions.where("split = 'test'").drop("split")
+
+
 def classify_text_table(spark: SparkSession, folder: str) -> DataFrame:
     """The text classifier on another table: every rated document's side, margin and prediction."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

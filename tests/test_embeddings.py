@@ -15,9 +15,9 @@ def cosine(a, b) -> float:
     return np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
 
 
-@pytest.mark.parametrize("copied", [True, False])
-def test_a_mean_is_divided_by_all_codes(spark, monkeypatch, copied):
-    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", 10**6 if copied else 10)
+@pytest.mark.parametrize("copied_codes", [0, 1, 3])
+def test_a_mean_is_divided_by_all_codes(spark, monkeypatch, copied_codes):
+    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", 45 * copied_codes)
     known = [("a", "x", [2.0, 4.0]), ("a", "ñ", [1.0, -1.0]), ("b", "x", [8.0, 8.0])]
     rows = [
         (1, "X", "x;ñ", "x"),
@@ -29,7 +29,7 @@ def test_a_mean_is_divided_by_all_codes(spark, monkeypatch, copied):
     embedded = CodeVectors(frame(spark, VECTORS, known), 2).embed(
         frame(spark, "id int, a string, b string, c string", rows), ["b", "a", "c"], ["id"]
     )
-    assert ("Join" not in plan_of(embedded)) == copied
+    assert ("Join" not in plan_of(embedded)) == (copied_codes == 3)
     assert tuples(embedded.select("id", "embedded.*")) == [
         (1, [2, 1, 1], [1, 1, 0], [4.0, 4.0, 2.0, 4.0, 0.0, 0.0]),
         (1, [2, 1, 1], [1, 1, 0], [4.0, 4.0, 2.0, 4.0, 0.0, 0.0]),

@@ -109,8 +109,8 @@ def test_slots_agree_with_a_spark_ml_pipeline(stays):
         assert (layout.size, ours[stay_id]) == (vector.size, list(np.flatnonzero(vector.toArray())))
 
 
-@pytest.mark.parametrize("copied", [True, False])
-def test_training_and_scoring_see_the_written_out_features(spark, stays, monkeypatch, copied):
+@pytest.mark.parametrize("copy_bytes", [10**9, 20_000])
+def test_training_and_scoring_see_the_written_out_features(spark, stays, monkeypatch, copy_bytes):
     table = read_table(spark, data_folder("sf0.001"), "code_vectors")
     layout = OneHotLayout.fit(stays, STAY_ENCODING)
     written = RecordEncoder(layout, CodeVectors(table)).with_features(stays, ["stay_id"])
@@ -119,7 +119,7 @@ def test_training_and_scoring_see_the_written_out_features(spark, stays, monkeyp
     model = LinearModel.of(draw.normal(size=(3, features.shape[1])), draw.normal(size=3), [1, 4, 9])
     margins = features @ model.weights.T + model.intercepts
 
-    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", 10**9 if copied else 10)
+    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", copy_bytes)
     encoder = RecordEncoder(layout, CodeVectors(table))
     scored = RecordScorer(encoder, model).predict(stays, ["stay_id"]).orderBy("stay_id").toArrow()
     assert matrix(scored["margins"]) == pytest.approx(margins)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.functions import sampling
 from hingeworks.operators import joins
-from tests.support import near_share, plan_of, settings, tuples
+from tests.support import frame, near_share, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -43,6 +43,16 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed):
         assert "SortMergeJoin" in plan_of(large)
 
 
+@pytest.mark.parametrize(
+    "budget, kept", [(0, []), (2, [900]), (3, [40, 40, 900]), (9, [1, 40, 40, 900])]
+)
+def test_the_commonest_rows_stay_within_the_budget(spark, budget, kept):
+    rows = frame(spark, "uses bigint", [(1,), (40,), (40,), (900,)])
+    common, rare = joins.split_by_frequency(rows, "uses", F.lit(1), budget)
+    assert [uses for (uses,) in tuples(common)] == kept
+    assert tuples(common.union(rare)) == tuples(rows)
+
+
 def test_parts_have_the_right_shares(spark):
     part = sampling.fold_or_test(["id"], seed=5, folds=5)
     counts = dict(tuples(spark.range(50_000).groupBy(part).count()))

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+import re
+
 import pytest
 
 from hingeworks.queries import (
@@ -14,7 +16,7 @@ from hingeworks.queries import (
     stay_preparation,
     tuning_log,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED = {
     mail_labels.attach_labels: mail_labels.FILE_LABELS_SQL,
@@ -54,4 +56,6 @@ STATED = {
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), STATED[query], folder)
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, STATED[query], folder)

@@ -53,6 +53,9 @@ def test_classify_mail(spark, folder, learnable, mail, train_rows):
     assert row[:3] == (len(mail[0]), train_rows, len(mail[0]) - train_rows)
     if learnable:
         assert row.test_error < 0.3
+        held_out = spam_training.predict_held_out_mail(spark, folder).toPandas()
+        assert len(held_out) == row.test_rows
+        assert (held_out.prediction != held_out.label).mean() == row.test_error
 
 
 def test_classify_text_table(spark):

@@ -150,7 +150,7 @@ def test_training_survives_losing_the_cache_and_leaves_none(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-@pytest.mark.parametrize("values_per_task", [500, 10**9])
+@pytest.mark.parametrize("values_per_task", [1000, 10**9])
 def test_every_group_gets_the_model_of_its_own_samples(spark, monkeypatch, values_per_task):
     monkeypatch.setattr(grouped, "VALUES_PER_TASK", values_per_task)
     monkeypatch.setattr(grouped, "GROUPS_PER_WAVE", 2)
