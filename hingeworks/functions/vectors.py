@@ -11,13 +11,10 @@ def constant(value, type_name: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), type_name)
 
 
-def dense_dot(left: Column, right: Column) -> Column:
-    return _total(F.zip_with(left, right, lambda a, b: a * b))
-
-
 def sparse_dot(vector: Column, weights: Column) -> Column:
     """The product of a ``struct<indices, values>`` with an array of weights."""
-    return _total(F.zip_with(vector["indices"], vector["values"], lambda i, v: weights[i] * v))
+    products = F.zip_with(vector["indices"], vector["values"], lambda i, v: weights[i] * v)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
 def add(left: Column, right: Column) -> Column:
@@ -27,7 +24,3 @@ def add(left: Column, right: Column) -> Column:
 def position_of_max(values: Column) -> Column:
     """The first position of the largest value, counted from 0."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

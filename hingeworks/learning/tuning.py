@@ -8,6 +8,7 @@ from statistics import fmean
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from hingeworks.concurrency import run_together
 from hingeworks.functions.sampling import TEST_PART
 from hingeworks.learning.ledger import Ledger, Scores, Trial
 from hingeworks.learning.model import LinearModel
@@ -130,12 +131,13 @@ def compare_on_test_side(
     """Fit ``specs`` on part 0 and score ``train_error``, ``test_error`` and ``test_roc_area``."""
 
     def judge(models: Mapping[int, LinearModel]) -> dict[int, Scores]:
-        both_sides = samples.predictions({n: (m, (0, TEST_PART)) for n, m in models.items()})
         groups = ["model", "part"]
-        found = metrics.accuracy(metrics.outcomes(both_sides, groups), groups).collect()
-        errors = {(row.model, row.part): row.error for row in found}
+        both_sides = samples.predictions({n: (m, (0, TEST_PART)) for n, m in models.items()})
+        by_side = metrics.accuracy(metrics.outcomes(both_sides, groups), groups)
         binary = {n: (m, [TEST_PART]) for n, m in models.items() if m.classes is None}
-        areas = roc_areas(samples, binary)
+        measures = by_side.collect, lambda: roc_areas(samples, binary)
+        found, areas = run_together(samples.spark, measures)
+        errors = {(row.model, row.part): row.error for row in found}
         return {
             n: {
                 "train_error": errors.get((n, 0)),
@@ -179,23 +181,20 @@ def run_trials(
 
 
 def roc_areas(samples: ClusterSamples, contestants: Contestants) -> dict[int, float | None]:
-    return _score(samples, contestants, lambda rows: roc.roc_area(rows, ["model"]), "roc_area")
+    """Each binary model's ROC area on its parts; None without both labels."""
+    scores = dict.fromkeys(contestants)
+    if rows := sum(samples.count(parts) for _, parts in contestants.values()):
+        found = roc.roc_area(samples.predictions(contestants), ["model"], rows)
+        scores.update(found.select("model", "roc_area").collect())
+    return scores
 
 
 def accuracies(samples: ClusterSamples, contestants: Contestants) -> dict[int, float | None]:
-    def measure(rows: DataFrame) -> DataFrame:
-        return metrics.accuracy(metrics.outcomes(rows, ["model"]), ["model"])
-
-    return _score(samples, contestants, measure, "accuracy")
-
-
-def _score(
-    samples: ClusterSamples, contestants: Contestants, measure: Callable, column: str
-) -> dict[int, float | None]:
+    """Each model's accuracy on its parts; None without samples."""
     scores = dict.fromkeys(contestants)
     if any(samples.count(parts) for _, parts in contestants.values()):
-        found = measure(samples.predictions(contestants)).collect()
-        scores.update((row.model, row[column]) for row in found)
+        pairs = metrics.outcomes(samples.predictions(contestants), ["model"])
+        scores.update(metrics.accuracy(pairs, ["model"]).select("model", "accuracy").collect())
     return scores
 
 

@@ -5,11 +5,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeworks.functions.text import list_codes, lowered
-from hingeworks.functions.vectors import constant, dense_dot
 from hingeworks.operators.joins import lookup_join, split_by_frequency
 from hingeworks.operators.rows import spread
 from hingeworks.operators.vector_copy import VectorCopy
@@ -107,12 +107,19 @@ class CodeVectors:
         A linear model gives the same margins for the mean of projections as for the mean vector,
         and a code then needs one number per class instead of one per dimension.
         """
-        matrices = {name: matrix.tolist() for name, matrix in weights.items()}
-        matrix = constant(matrices, "map<string, array<array<double>>>")[F.col("list_name")]
-        projected = F.transform(matrix, lambda row: dense_dot(row, F.col("embedding")))
-        table = self.table.where(F.col("list_name").isin(list(weights)))
         classes = len(next(iter(weights.values())))
-        return CodeVectors(table.withColumn("embedding", projected), classes)
+
+        @F.arrow_udf("array<double>")
+        def projected(names: pa.Array, embeddings: pa.Array) -> pa.Array:
+            vectors = embeddings.flatten().to_numpy().reshape(len(names), -1)
+            products = np.zeros((len(names), classes))
+            for name, matrix in weights.items():
+                of_list = pc.equal(names, name).to_numpy(zero_copy_only=False)
+                products[of_list] = vectors[of_list] @ matrix.T
+            return _as_lists(products)
+
+        table = self.table.withColumn("embedding", projected("list_name", "embedding"))
+        return CodeVectors(table, classes)
 
     @cached_property
     def _whole_copy(self) -> VectorCopy:

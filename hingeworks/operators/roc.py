@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from hingeworks.functions.vectors import constant
 from hingeworks.operators.rows import for_sketching
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 50_000
+MAX_UNSLICED_ROWS = 100_000
 # Slices only balance the work, so a sample of the margins, sketched by a few tasks, places them.
 SAMPLE_FRACTION = 0.02
 SAMPLE_TASKS = 256
 
 
-def roc_area(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+def roc_area(scores: DataFrame, groups: Sequence[str], rows: int | None = None) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``roc_area`` of each group.
 
     The area is the share of (1, 0) pairs that the margins order rightly, ties counting half, and
-    is null without both labels. ``scores`` is read twice; stage it if it is costly.
+    is null without both labels. ``scores`` is read twice, unless its number of ``rows`` is known
+    and too small to need slices.
     """
-    points = _with_tied_pairs(_sliced_tallies(scores, groups))
+    points = _with_tied_pairs(_sliced_tallies(scores, groups, rows))
     slices = _merge_ascending(points, [*groups, "slice"], "margin")
     return _merge_ascending(slices, groups, "slice").select(
         *groups, "positives", "negatives", _area()
@@ -117,20 +119,23 @@ def _tallies(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _sliced_tallies(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _sliced_tallies(scores: DataFrame, groups: Sequence[str], rows: int | None = None) -> DataFrame:
     """Label counts per different margin, with the number of the margin's ``slice``."""
     usable = _usable(scores, groups)
-    partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    ranks = constant([i / count for i in range(1, count)], "array<double>")
-    sample = usable.select("margin").sample(SAMPLE_FRACTION, seed=0)
-    quantiles = F.percentile_approx("margin", ranks, 2 * count)
-    cuts = sample.repartition(min(partitions, SAMPLE_TASKS)).agg(quantiles).first()[0] or []
+    cuts = [] if rows is not None and rows <= MAX_UNSLICED_ROWS else _cuts(usable.select("margin"))
     edges = sorted({-math.inf, 0.0, *cuts, math.inf})
     slicer = Bucketizer(splits=edges, inputCol="margin", outputCol="slice")
     return slicer.transform(_tallies(usable, groups)).withColumn("slice", F.expr("int(slice)"))
 
 
+def _cuts(margins: DataFrame) -> list[float]:
+    partitions = int(margins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    ranks = constant([i / count for i in range(1, count)], "array<double>")
+    sample = margins.sample(SAMPLE_FRACTION, seed=0).repartition(min(partitions, SAMPLE_TASKS))
+    return sample.agg(F.percentile_approx("margin", ranks, 2 * count)).first()[0] or []
+
+
 def _with_tied_pairs(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("right_pairs", F.col("positives") * 0.5 * F.col("negatives"))
 
