@@ -13,6 +13,7 @@ from hingeworks.plans import admissions, spam, stay_length
 from hingeworks.plans.stay_files import STAY_FILE, merge_deliveries
 from hingeworks.plans.text_classifier import TextModel
 from hingeworks.sources.tables import read_feed, read_path
+from hingeworks.storage.tables import store
 from hingeworks.streaming.job import StreamingJob
 from hingeworks.streaming.labels import LabelUpsert
 from hingeworks.streaming.mail import DailySpamRate, MailVerdicts
@@ -32,7 +33,7 @@ def classify_mail(spark: SparkSession, args: Namespace) -> DataFrame:
         hasher=TermHasher(args.buckets, args.hash),
         seed=sampling.DEFAULT_SEED if args.seed is None else args.seed,
     )
-    return result.holdout.summary(spark)
+    return store(result.holdout.summary(spark), f"{args.output}/report")
 
 
 def publish_spam_model(spark: SparkSession, args: Namespace) -> None:
@@ -56,7 +57,7 @@ def classify_stays(spark: SparkSession, args: Namespace) -> DataFrame:
     result = stay_length.classify_stay_files(
         spark, args.patient_files, args.output, layout=layout, seed=seed
     )
-    return result.report(spark)
+    return store(result.report(spark), f"{args.output}/report")
 
 
 def merge_stays(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,7 +143,7 @@ _ARGUMENTS = {
     "output": {"help": "folder for the job's tables; a rerun adds versions and deletes nothing"},
     "--buckets": {"type": int, "default": TermHasher().buckets, "help": "number of term buckets"},
     "--hash": {"choices": ("standard", "legacy"), "default": "standard", "help": "term hash"},
-    "--seed": {"type": int, "help": "seed of the split and the folds"},
+    "--seed": {"type": int, "help": "seed of the split; else fixed for mail and fresh for stays"},
     "--column": {
         "action": "append",
         "default": [],

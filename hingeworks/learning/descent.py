@@ -7,6 +7,11 @@ import numpy as np
 MEMORY = 10
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """A dot product on one thread. At a model's size, BLAS's threads cost more than they save."""
+    return np.einsum("i,i", left, right)
+
+
 class Descent:
     """A minimiser that its caller steps: evaluate ``trial``, then ``report`` what was found.
 
@@ -23,7 +28,7 @@ class Descent:
         step = self.trial - self._point
         if value < self._value:
             change = gradient - self._gradient
-            if (curvature := step @ change) > 0:
+            if (curvature := dot(step, change)) > 0:
                 self._memory.append((step, change, curvature))
             self._point, self._value, self._gradient = self.trial, value, gradient
             self.trial = self._point - self._newton_step()
@@ -32,7 +37,7 @@ class Descent:
 
     def _shortening(self, step: np.ndarray, value: float) -> float:
         """Where a parabola through both points has its minimum, within sane bounds."""
-        slope = self._gradient @ step
+        slope = dot(self._gradient, step)
         excess = value - self._value - slope
         return float(np.clip(-slope / (2 * excess), 0.1, 0.5)) if excess > 0 else 0.5
 
@@ -40,11 +45,11 @@ class Descent:
         direction = self._gradient.copy()
         shares = []
         for step, change, curvature in reversed(self._memory):
-            shares.append(step @ direction / curvature)
+            shares.append(dot(step, direction) / curvature)
             direction -= shares[-1] * change
         if self._memory:
             _, change, curvature = self._memory[-1]
-            direction *= curvature / (change @ change)
+            direction *= curvature / dot(change, change)
         for step, change, curvature in self._memory:
-            direction += (shares.pop() - change @ direction / curvature) * step
+            direction += (shares.pop() - dot(change, direction) / curvature) * step
         return direction

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hingeworks.learning.descent import Descent
+from hingeworks.learning.descent import Descent, dot
 from hingeworks.learning.hinge import HingeSums, Hyperplane, sum_hinges
 from hingeworks.learning.ledger import Ledger
 from hingeworks.learning.model import LinearModel
@@ -31,13 +31,15 @@ class SvmSpec:
 
     An iteration is one pass. Training ends sooner once the objective is proven to be within
     ``tolerance`` of its minimum. ``feature_factors`` multiplies the features, so IDF weighting or a
-    subset of slots needs no second copy of the samples.
+    subset of slots needs no second copy of the samples. A one-vs-rest model has a margin for each
+    of ``classes``; by default, for each label that occurs.
     """
 
     strength: float
     max_iterations: int
     parts: tuple[int, ...] = (0,)
     one_vs_rest: bool = False
+    classes: tuple[int, ...] = ()
     standardize: bool = True
     feature_factors: np.ndarray | None = None
     tolerance: float = 0.01
@@ -125,12 +127,12 @@ class _DualPoint:
 
     @property
     def value(self) -> float:
-        return float(self.force - self.pull @ self.pull / 2)
+        return float(self.force - dot(self.pull, self.pull) / 2)
 
     def best_mix(self, other: "_DualPoint") -> "_DualPoint":
         """The point of greatest value between the two."""
         step, gain = other.pull - self.pull, other.force - self.force
-        share = np.clip((gain - self.pull @ step) / max(step @ step, 1e-30), 0, 1)
+        share = np.clip((gain - dot(self.pull, step)) / max(dot(step, step), 1e-30), 0, 1)
         return _DualPoint(self.pull + share * step, self.force + share * gain)
 
 
@@ -180,7 +182,7 @@ class _Separator:
         """Take in what a pass found at the trial point."""
         trial = self._descent.trial
         shrinkage = np.append(self._penalties * trial[:-1], 0.0)
-        penalty = shrinkage @ trial / 2
+        penalty = dot(shrinkage, trial) / 2
         pull = self._mean_pull(sums.feature_pulls, sums.intercept_pull)
 
         objective = float(sums.loss / self._count + penalty)
@@ -198,7 +200,7 @@ class _Separator:
     def _unscaled(self, point: np.ndarray) -> Hyperplane:
         weights = np.zeros(self._width)
         weights[self._columns] = point[:-1] * self._scale
-        intercept = point[-1] - weights[self._columns] @ self._mean
+        intercept = point[-1] - dot(weights[self._columns], self._mean)
         corner_width = CORNER_WIDTH * self.spec.tolerance
         return Hyperplane(weights, intercept, self.label, corner_width, self.spec.parts)
 
@@ -242,7 +244,7 @@ def _coordinates(deviation: np.ndarray, spec: SvmSpec) -> tuple[np.ndarray, ...]
 def _separators(samples: Samples, spec: SvmSpec) -> list[_Separator]:
     labels = samples.labels(spec.parts)
     if spec.one_vs_rest:
-        return [_Separator(samples, spec, label) for label in labels or [0]]
+        return [_Separator(samples, spec, label) for label in spec.classes or labels or [0]]
     if not set(labels) <= {0, 1}:
         raise ValueError(f"a binary SVM needs labels 0 and 1, found {labels}")
     return [_Separator(samples, spec, 1)]

@@ -1,7 +1,7 @@
 """The hospital jobs: from records to a feature table, a tested classifier or a stored model."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,7 +179,7 @@ def publish_model(stays: DataFrame, output: str, strength: float = UNTUNED_STREN
     usable = trainable(stays, output)
     encoder = fit_encoder(usable)
     with record_samples(usable, ["stay_id"], encoder) as samples:
-        fit = fit_svm(samples, STAY_SEARCH.spec(strength))
+        fit = fit_svm(samples, replace(STAY_SEARCH.spec(strength), classes=STAY_CLASSES))
     path = f"{output}/model"
     StayModel(encoder, fit.model).save(VersionedTable(stays.sparkSession, path))
     return path

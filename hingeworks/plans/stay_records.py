@@ -12,7 +12,7 @@ from hingeworks.storage.tables import store
 
 # Days of stay at which classes 1, 2 and 3 begin.
 STAY_CLASS_EDGES = (12, 42, 70)
-STAY_CLASSES = range(len(STAY_CLASS_EDGES) + 1)
+STAY_CLASSES = (0, 1, 2, 3)
 
 # The blocks of the feature vector in order, with the clinical bin edges and the markers of missing
 # values. The edge at -999 gives the missing marker a bin of its own.

@@ -6,7 +6,7 @@ different record. Here a line is either read exactly or set aside with its reaso
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,6 +154,18 @@ def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     )
 
 
+def infer_schema(lines: DataFrame, layout: DelimitedFormat) -> DelimitedFormat:
+    """``layout`` with every column of the header, each in the narrowest type that fits all files.
+
+    Parsing with it keeps columns that were never declared, at the cost of one more scan.
+    """
+    names = layout.names_in(check_headers(lines, layout))
+    pooled = infer_types(lines.withColumn("file_name", F.lit("")), layout)
+    types = dict(pooled.select("column_name", "inferred_type").collect())
+    columns = (f"{quoted(name)} {types.get(name, 'string')}" for name in names)
+    return replace(layout, schema=", ".join(columns))
+
+
 def _line_pattern(types: Sequence[str], layout: DelimitedFormat) -> str:
     """Matches a line whose fields, each bare or wholly quoted, are written like ``types``."""
     separator, null = re.escape(layout.separator), re.escape(layout.null_marker)

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from hingeworks.sources import folders
-from hingeworks.sources.delimited import DelimitedFormat, infer_types, parse_lines
+from hingeworks.sources.delimited import DelimitedFormat, infer_schema, infer_types, parse_lines
 from hingeworks.sources.lines import read_lines
 from tests.support import frame, settings, tuples
 
@@ -172,3 +172,13 @@ def test_types_are_inferred_per_file(spark):
         ("wide", "id", "bigint", 2),
         ("wide", "level", "string", 2),
     ]
+
+
+def test_an_inferred_schema_reads_what_spark_infers(spark, tmp_path):
+    header = f"{HEADER};ward name;unused"
+    (tmp_path / "a.csv").write_text(f'{header}\n1;2;"A;B";east;NA\n')
+    (tmp_path / "b.csv").write_text(f"{header}\n3000000000;2.5;NA;7;NA\n")
+    lines = read_lines(spark, str(tmp_path))
+    ours = parse_lines(lines, infer_schema(lines, LAYOUT)).records.drop("file_name", "line_no")
+    theirs = spark.read.csv(str(tmp_path), sep=";", header=True, inferSchema=True, nullValue="NA")
+    assert (ours.dtypes, tuples(ours)) == (theirs.dtypes, tuples(theirs))

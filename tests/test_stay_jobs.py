@@ -69,7 +69,8 @@ def test_the_stored_encoder_reproduces_the_feature_table(spark, delivered, outpu
 
 def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monkeypatch):
     unstored = models_that_call("save", monkeypatch)
-    path = stay_length.publish_model(table(spark, "stays", made_up.stays(200)), output)
+    no_long_stays = table(spark, "stays", made_up.stays(200)).where("stay_days < 70")
+    path = stay_length.publish_model(no_long_stays, output)
 
     usual = {"stay_id": 1, "constipation": 0, "deafness": 0, "visual_impairment": 1}
     rows = [
@@ -82,7 +83,7 @@ def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monk
     assert tuples(found) == tuples(admissions.score_events(events, unstored[0]))
 
     known, unknown, rejected = load(spark, f"{output}/predictions").orderBy("event_id").collect()
-    assert (known.predicted_class, unknown.accepted) == (2, True)
+    assert (known.predicted_class, len(known.margins), unknown.accepted) == (2, 4, True)
     assert tuple(rejected) == (3, 1, False, None, None)
     set_aside = load(spark, f"{output}/rejected_events").select("event_id", "flag")
     assert tuples(set_aside) == [(3, "constipation")]
