@@ -1,4 +1,4 @@
-"""Training on encoded records without ever storing their feature vectors.
+"""Training on encoded records without writing out their feature vectors.
 
 Written out, a record's features take thousands of bytes; its slots and code numbers take about
 fifty. So those are what is cached, and each pass rebuilds the mean vectors block by block.
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.learning.blocks import DenseRows, narrowed, renumber
+from hingeworks.learning.blocks import Codec, DenseCodec, DenseRows, narrowed, renumber
 from hingeworks.learning.samples import ClusterSamples
 from hingeworks.operators.encoding import RecordEncoder
 from hingeworks.operators.vector_copy import CodedLists, VectorCopy
@@ -23,24 +23,49 @@ def record_samples(
 ) -> ClusterSamples:
     """The training set of ``records``, which have a ``label``, under ``encoder``."""
     attached, copy = encoder.vectors.attach(records, encoder.lists, key)
-    ones = encoder.layout.ones().alias("ones")
-    compact = attached.withColumn("features", F.struct(ones, "coded"))
-    return ClusterSamples(compact, encoder.size, _RecordCodec(encoder.layout.size, copy), part)
+    compact = attached.withColumn("features", F.struct(encoder.layout.ones(), "coded"))
+    codec = _OneHotsThen(encoder.layout.size, _MeansOfCodes(copy))
+    return ClusterSamples(compact, encoder.size, codec, part)
+
+
+def encoded_samples(
+    encoded: DataFrame, encoder: RecordEncoder, part: Column | None = None
+) -> ClusterSamples:
+    """The training set of rows that already hold ``label``, ``ones`` and ``embedded``."""
+    featured = encoded.withColumn("features", F.struct("ones", "embedded"))
+    codec = _OneHotsThen(encoder.layout.size, DenseCodec())
+    return ClusterSamples(featured, encoder.size, codec, part)
 
 
 @dataclass(frozen=True)
-class _RecordCodec:
-    one_hot_size: int
-    vectors: VectorCopy
+class _OneHotsThen:
+    """For pairs of the positions of 1s among ``size`` slots, and the dense features after them."""
+
+    size: int
+    rest: Codec
 
     def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
-        ones = features.field("ones")
+        ones, rest = features.flatten()
         slots = *renumber(ones.flatten().to_numpy()), ones.value_lengths().to_numpy()
-        return tuple(map(narrowed, (*slots, *self.vectors.look_up(features.field("coded")))))
+        return *map(narrowed, slots), *self.rest.pack(rest)
+
+    def unpack(self, precision, slots, places, lengths, *packed_rest) -> DenseRows:
+        rest = self.rest.unpack(precision, *packed_rest)
+        one_hots = np.zeros((len(lengths), len(slots)), precision)
+        one_hots[np.repeat(np.arange(len(lengths)), lengths), places] = 1
+        columns = np.concatenate([slots, self.size + rest.columns])
+        return DenseRows(columns, np.hstack([one_hots, rest.values]))
+
+
+@dataclass(frozen=True)
+class _MeansOfCodes:
+    """For the column that ``CodeVectors.attach`` makes."""
+
+    vectors: VectorCopy
+
+    def pack(self, features: pa.Array) -> tuple[np.ndarray, ...]:
+        return tuple(map(narrowed, self.vectors.look_up(features)))
 
-    def unpack(self, precision, slots, places, lengths, *coded) -> DenseRows:
+    def unpack(self, precision, *coded) -> DenseRows:
         means = self.vectors.means(CodedLists(*coded), precision)
-        one_hots = np.zeros((len(means), len(slots)), precision)
-        one_hots[np.repeat(np.arange(len(means)), lengths), places] = 1
-        columns = np.concatenate([slots, self.one_hot_size + np.arange(means.shape[1])])
-        return DenseRows(columns, np.hstack([one_hots, means]))
+        return DenseRows(np.arange(means.shape[1]), means)

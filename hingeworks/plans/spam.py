@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
 from hingeworks.functions import sampling
+from hingeworks.learning.blocks import SparseCodec
+from hingeworks.learning.holdout import Holdout, tune_and_test
+from hingeworks.learning.samples import ClusterSamples
+from hingeworks.learning.tuning import Search
 from hingeworks.operators.rows import report_table
 from hingeworks.operators.terms import TermHasher
 from hingeworks.plans.mail_labels import usable_mail
 from hingeworks.plans.text_classifier import (
+    TEXT_SEARCH,
     LabelledTexts,
     TextClassification,
     TextModel,
@@ -106,6 +111,23 @@ def build_feature_table(
     return store(table, f"{output}/features", buckets=hasher.buckets, variant=hasher.variant)
 
 
+def classify_stored_features(
+    spark: SparkSession,
+    output: str,
+    search: Search = TEXT_SEARCH,
+    seed: int = sampling.DEFAULT_SEED,
+) -> tuple[TextModel, Holdout]:
+    """The second half of the mail job, on what ``build_feature_table`` left in ``output``."""
+    table = VersionedTable(spark, f"{output}/features")
+    hasher = TermHasher(**table.properties())
+    features = F.expr("struct(buckets AS indices, counts AS values)")
+    vectors = table.read().withColumn("features", features)
+    part = sampling.fold_or_test(["file_name"], seed, search.folds)
+    with ClusterSamples(vectors, hasher.buckets, SparseCodec(), part) as samples:
+        holdout = tune_and_test(samples, search)
+    return TextModel(holdout.tuning.model, hasher, holdout.tuning.strength), holdout
+
+
 def publish_model(
     files: DataFrame, lines: DataFrame, output: str, hasher: TermHasher = TermHasher()
 ) -> str:

@@ -11,7 +11,7 @@ from hingeworks.concurrency import run_together
 from hingeworks.functions import sampling
 from hingeworks.learning.holdout import Holdout, tune_and_test
 from hingeworks.learning.model import LinearModel
-from hingeworks.learning.records import record_samples
+from hingeworks.learning.records import encoded_samples, record_samples
 from hingeworks.learning.skipgram import SkipGram, learn_code_vectors
 from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import Search, cross_validate
@@ -156,6 +156,23 @@ def build_feature_table(
     return store(features, f"{output}/features", encoder_version=version)
 
 
+def classify_stored_features(
+    spark: SparkSession,
+    output: str,
+    search: Search = STAY_SEARCH,
+    seed: int = sampling.DEFAULT_SEED,
+) -> StayClassification:
+    """The second half of the hospital job, on what ``build_feature_table`` left in ``output``."""
+    table = VersionedTable(spark, f"{output}/features")
+    version = table.properties()["encoder_version"]
+    encoder = load_encoder(VersionedTable(spark, f"{output}/encoder"), version)
+    encoded = table.read().withColumnRenamed("stay_class", "label")
+    part = sampling.fold_or_test(_LINE_KEY, seed, search.folds)
+    with encoded_samples(encoded, encoder, part) as samples:
+        holdout = tune_and_test(samples, search)
+    return StayClassification(StayModel(encoder, holdout.tuning.model), holdout)
+
+
 def backtest(
     stays: DataFrame,
     cutoff: datetime,

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, chain
+from posixpath import join
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,6 +40,31 @@ class _Entry(NamedTuple):
     size: int
 
 
+class _Tree(NamedTuple):
+    """A folder as a task sees it. Names are relative to it."""
+
+    system: fs.FileSystem
+    base: str
+
+    def entries(self, folder: str) -> Iterator[_Entry]:
+        """What lies directly in ``folder``. A mounted folder is streamed, however wide it is."""
+        path = join(self.base, folder)
+        if not isinstance(self.system, fs.LocalFileSystem):
+            for found in self.system.get_file_info(fs.FileSelector(path)):
+                yield _Entry(join(folder, found.base_name), not found.is_file, found.size or 0)
+            return
+        with os.scandir(path) as listing:
+            for found in listing:
+                if found.is_dir():
+                    yield _Entry(join(folder, found.name), True, 0)
+                elif found.is_file():
+                    yield _Entry(join(folder, found.name), False, found.stat().st_size)
+
+    def read(self, name: str) -> bytes:
+        with self.system.open_input_stream(join(self.base, name), compression=None) as stream:
+            return stream.read()
+
+
 def read_folder(spark: SparkSession, path: str, description: str = "folder") -> DataFrame:
     """``(file_name, content)`` for every file under ``path``, empty ones included.
 
@@ -74,50 +100,33 @@ def _list_tree(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
         unlisted = listing.where("is_folder").select("file_name").repartition(tasks, "file_name")
 
 
-def _open(root: str) -> fs.SubTreeFileSystem:
-    system, base = fs.FileSystem.from_uri(root)
-    return fs.SubTreeFileSystem(base, system)
-
-
 def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folders = (name for batch in batches for name in batch["file_name"].to_pylist())
-    for entries in batched(_descend(_open(root), folders, budget), ENTRIES_PER_TASK):
+    tree = _Tree(*fs.FileSystem.from_uri(root))
+    for entries in batched(_descend(tree, folders, budget), ENTRIES_PER_TASK):
         yield pa.record_batch(list(map(pa.array, zip(*entries))), list(_Entry._fields))
 
 
-def _descend(tree: fs.SubTreeFileSystem, folders: Iterable[str], budget: int) -> Iterator[_Entry]:
+def _descend(tree: _Tree, folders: Iterable[str], budget: int) -> Iterator[_Entry]:
     """The files under ``folders``. Past ``budget`` entries, subfolders are handed back instead."""
-    listings = [chain.from_iterable(_entries(tree, folder) for folder in folders)]
+    listings = [chain.from_iterable(map(tree.entries, folders))]
     while listings:
         entry = next(listings[-1], None)
         budget -= 1
         if entry is None:
             listings.pop()
         elif entry.is_folder and budget > 0:
-            listings.append(_entries(tree, entry.file_name))
+            listings.append(tree.entries(entry.file_name))
         else:
             yield entry
 
 
-def _entries(tree: fs.SubTreeFileSystem, folder: str) -> Iterator[_Entry]:
-    """What lies directly in ``folder``. A mounted folder is streamed, however wide it is."""
-    if not isinstance(tree.base_fs, fs.LocalFileSystem):
-        for found in tree.get_file_info(fs.FileSelector(folder)):
-            yield _Entry(found.path, not found.is_file, found.size or 0)
-        return
-    with os.scandir(tree.base_path + folder) as listing:
-        for found in listing:
-            if found.is_dir() or found.is_file():
-                yield _Entry(os.path.join(folder, found.name), found.is_dir(), found.stat().st_size)
-
-
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open(root)
+    tree = _Tree(*fs.FileSystem.from_uri(root))
     names, contents, held_bytes = [], [], 0
     for batch in batches:
         for name in batch["file_name"].to_pylist():
-            with tree.open_input_stream(name, compression=None) as stream:
-                data = stream.read()
+            data = tree.read(name)
             names.append(name)
             contents.append(data.decode(errors="replace"))
             held_bytes += len(data)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hingeworks.learning.svm import SvmSpec
+from hingeworks.learning.tuning import Search
 from hingeworks.operators.terms import TermHasher
 from hingeworks.plans import mail_labels, spam, spam_experiments, spam_models
 from hingeworks.plans.text_classifier import LabelledTexts, TextModel, classify_texts, tune_on_all
@@ -98,6 +99,15 @@ def test_a_rerun_leaves_each_file_in_the_feature_table_once(spark, mail, output)
     assert tuples(load(spark, f"{output}/features")) == first
 
 
+def test_the_feature_table_trains_the_same_model_as_the_texts(spark, mail, output):
+    hasher, search = TermHasher(64, "legacy"), Search((0.1,), folds=2, max_iterations=2)
+    spam.build_feature_table(*mail, output, hasher)
+    model, holdout = spam.classify_stored_features(spark, output, search)
+    direct = classify_texts(spam.labelled_mail(*mail), hasher, search)
+    assert (model.hasher, holdout.confusion) == (hasher, direct.holdout.confusion)
+    assert model.linear.weights == pytest.approx(direct.model.linear.weights, abs=1e-5)
+
+
 def test_a_published_model_scores_as_it_did_before_storing(spark, mail, output):
     hasher = TermHasher(64, "legacy")
     rows = [(1, "PRIZE offer"), (1, "PRIZE offer"), (2, "lunch"), (3, None), (4, ""), (5, " ")]

@@ -5,6 +5,7 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyarrow import fs
 
 from hingeworks.sources import folders
 from hingeworks.sources.delimited import DelimitedFormat, infer_schema, infer_types, parse_lines
@@ -25,6 +26,7 @@ def test_a_folder_is_read_whole(spark, tmp_path, monkeypatch, entries_per_task):
     monkeypatch.setattr(folders, "ENTRIES_PER_TASK", entries_per_task)
     contents = {
         "plain.eml": b"Subject\r\n\r\n  body \n",
+        "re:hello.eml": b"a name that looks like a URI",
         "a/empty.eml": b"",
         "a/b/c/deep (2).eml": "größer 😀".encode(),
         "_drafts/.hidden": b"kept",
@@ -45,6 +47,15 @@ def test_a_folder_is_read_whole(spark, tmp_path, monkeypatch, entries_per_task):
     assert tuples(found) == sorted(expected)
 
 
+def test_other_file_systems_are_listed_like_a_mounted_one(tmp_path):
+    (tmp_path / "box" / "inner").mkdir(parents=True)
+    (tmp_path / "box" / "a.eml").write_text("four")
+    mounted = folders._Tree(fs.LocalFileSystem(), str(tmp_path))
+    other = folders._Tree(fs.SubTreeFileSystem(str(tmp_path.parent), mounted.system), tmp_path.name)
+    expected = [("box/a.eml", False, 4), ("box/inner", True, 0)]
+    assert sorted(mounted.entries("box")) == sorted(other.entries("box")) == expected
+
+
 def test_an_empty_folder_has_no_rows(spark, tmp_path):
     assert folders.read_folder(spark, str(tmp_path)).count() == 0
 

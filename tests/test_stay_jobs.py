@@ -53,7 +53,7 @@ def test_a_file_without_a_needed_column_stops_the_job(spark, tmp_path, output):
         stay_length.classify_stay_files(spark, f"{tmp_path}/export.csv", output)
 
 
-def test_the_stored_encoder_reproduces_the_feature_table(spark, delivered, output):
+def test_the_stored_encoder_and_feature_table_belong_together(spark, delivered, output):
     stay_length.build_feature_table(delivered, output)
     features = stay_length.build_feature_table(delivered, output)
     assert load(spark, f"{output}/features").count() == 200
@@ -66,6 +66,10 @@ def test_the_stored_encoder_reproduces_the_feature_table(spark, delivered, outpu
     compared = "line_no", "ones", "embedded"
     assert tuples(again.select(*compared)) == tuples(features.select(*compared))
 
+    result = stay_length.classify_stored_features(spark, output)
+    assert result.holdout.test_error == 0
+    assert result.model.predict(records, ["line_no"]).where("predicted_class != label").isEmpty()
+
 
 def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monkeypatch):
     unstored = models_that_call("save", monkeypatch)
