@@ -1,30 +1,52 @@
 """Bins and one-hot slots.
 
 An encoder has hundreds of small terms, and each ``Column`` operation is several calls into the JVM.
-So these functions take and return SQL text, which the caller parses once with ``expr``.
+So these functions take and return SQL text, which the caller parses once with ``expr``. The text is
+kept flat, because the JVM only interprets a generated method of more than 8000 bytes.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+# True for every number; not for null, and not for NaN, which Spark orders above infinity.
+_IS_A_NUMBER = "{} <= double('inf')"
+
 
 def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def bin_index(value: str, edges: Sequence[float], unless: Sequence[tuple[str, int]] = ()) -> str:
-    """The number of ``edges`` at or below ``value``, ``unless`` a ``(condition, bin)`` applies."""
-    below = [(f"{value} < {float(edge)!r}D", i) for i, edge in enumerate(sorted(edges))]
-    cases = [*unless, *below, (f"{value} IS NOT NULL", len(edges))]
-    return "CASE " + " ".join(f"WHEN {test} THEN {index}" for test, index in cases) + " END"
-
-
-def slot(category: str, width: int, start: int = 0) -> str:
-    """``start`` plus a ``category`` that lies in ``range(width)``; null for any other."""
-    clamped = f"greatest(least({category}, {width}), -1)"
-    return f"(nullif(nullif({clamped}, -1), {width}) + {start})"
-
-
-def one_hot(category: str, width: int) -> str:
-    """``width`` zeros, with a 1 at ``category`` if that is one of their positions."""
+def by_bin(
+    value: str,
+    edges: Sequence[float],
+    outcomes: Sequence[str | int],
+    missing_as: float | None = None,
+    recode: tuple[float, float] | None = None,
+) -> str:
+    """The outcome numbered like the bin of ``value``: the number of ``edges`` at or below it.
+
+    Null and NaN count as ``missing_as``, or give null without it. After that, a ``recode`` of
+    ``(above, by)`` makes values above the first count as the second.
+    """
+    edges, is_a_number = sorted(edges), _IS_A_NUMBER.format(value)
+    cases = [(f"{value} < {float(edge)!r}D", outcome) for edge, outcome in zip(edges, outcomes)]
+    cases.append((is_a_number, outcomes[len(edges)]))
+    if recode:
+        above, by = recode
+        recoded = outcomes[bisect_right(edges, by)]
+        cases.insert(0, (f"{value} > {float(above)!r}D AND {is_a_number}", recoded))
+        missing_as = by if missing_as is not None and missing_as > above else missing_as
+    otherwise = "NULL" if missing_as is None else outcomes[bisect_right(edges, missing_as)]
+    branches = " ".join(f"WHEN {test} THEN {outcome}" for test, outcome in cases)
+    return f"CASE {branches} ELSE {otherwise} END"
+
+
+def slot(category: str, width: int, start: int = 0, otherwise: str = "NULL") -> str:
+    """``start`` plus a ``category`` that lies in ``range(width)``."""
+    return f"if({category} >= 0 AND {category} < {width}, {category} + {start}, {otherwise})"
+
+
+def one_hot(position: str | int, width: int) -> str:
+    """``width`` zeros with a 1 at ``position``; a position equal to ``width`` gives only zeros."""
     ruler = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
-    return f"slice({ruler}, coalesce({width + 1} - {slot(category, width)}, 1), {width})"
+    return f"slice({ruler}, {width + 1} - {position}, {width})"

@@ -108,12 +108,12 @@ def cross_validate(samples: ClusterSamples, search: Search, ledger: str | None =
         for held_out in (*folds, no_fold)
     }
 
-    def judge(models: Mapping[int, LinearModel]) -> dict[int, Scores]:
+    def evaluate(models: Mapping[int, LinearModel]) -> dict[int, Scores]:
         unseen = {n: (model, set(folds) - set(specs[n].parts)) for n, model in models.items()}
         found = (accuracies if search.one_vs_rest else roc_areas)(samples, unseen)
         return {n: {search.metric: found[n]} for n in models}
 
-    trials = run_trials(samples, specs, judge, ledger)
+    trials = run_trials(samples, specs, evaluate, ledger)
     candidates = range(len(search.strengths))
     tuning = Tuning(
         search,
@@ -130,7 +130,7 @@ def compare_on_test_side(
 ) -> list[Trial]:
     """Fit ``specs`` on part 0 and score ``train_error``, ``test_error`` and ``test_roc_area``."""
 
-    def judge(models: Mapping[int, LinearModel]) -> dict[int, Scores]:
+    def evaluate(models: Mapping[int, LinearModel]) -> dict[int, Scores]:
         groups = ["model", "part"]
         both_sides = samples.predictions({n: (m, (0, TEST_PART)) for n, m in models.items()})
         by_side = metrics.accuracy(metrics.outcomes(both_sides, groups), groups)
@@ -147,34 +147,34 @@ def compare_on_test_side(
             for n in models
         }
 
-    trials = run_trials(samples, dict(enumerate(specs)), judge, ledger)
+    trials = run_trials(samples, dict(enumerate(specs)), evaluate, ledger)
     return [trials[n] for n in range(len(specs))]
 
 
 def run_trials(
     samples: ClusterSamples,
     specs: Mapping[int, SvmSpec],
-    judge: Callable[[Mapping[int, LinearModel]], dict[int, Scores]],
+    evaluate: Callable[[Mapping[int, LinearModel]], dict[int, Scores]],
     ledger: str | None = None,
 ) -> dict[int, Trial]:
-    """Fit and judge numbered classifiers.
+    """Fit and evaluate numbered classifiers.
 
     With a ``ledger`` path, each model is stored there with its scores as soon as it finishes, and
     those already there are not fitted again.
     """
 
-    def judged(fits: dict) -> dict[int, Trial]:
-        scores = judge({n: fit.model for n, fit in fits.items()})
+    def evaluated(fits: dict) -> dict[int, Trial]:
+        scores = evaluate({n: fit.model for n, fit in fits.items()})
         return {n: Trial(fit.model, scores[n]) for n, fit in fits.items()}
 
     if ledger is None:
-        return judged(fit_svms(samples, specs))
+        return evaluated(fit_svms(samples, specs))
 
     kept = Ledger(samples.spark, ledger, _describe_setup(samples, specs))
     trials = kept.finished_trials()
     unfinished = {n: spec for n, spec in specs.items() if n not in trials}
     for fits in fits_as_finished(samples, unfinished, kept):
-        finished = judged(fits)
+        finished = evaluated(fits)
         kept.add_trials(finished)
         trials |= finished
     return trials

@@ -90,9 +90,10 @@ class CodeVectors:
         else:
             copy, joined = self._copy_common_and_join_rare(rows, lists, key)
             rows = rows.join(joined, list(key), "left")
-        # Uncut, the lists cross to Python much faster than as arrays.
-        texts = F.struct(*[lowered(F.col(name)).alias(name) for name in lists]).alias("texts")
-        coded = F.struct(texts, F.col("joined").cast(_JOINED_TYPE).alias("joined"))
+        # Uncut lists cross to Python much faster than arrays, and empty arrays than null ones.
+        texts = F.struct(*[lowered(F.col(name)).alias(name) for name in lists])
+        sums = F.coalesce(F.col("joined").cast(_JOINED_TYPE), F.array())
+        coded = F.struct(texts.alias("texts"), sums.alias("joined"))
         return rows.withColumn("coded", coded).drop("joined", *lists), copy
 
     def mark_known(self, codes: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -5,9 +5,8 @@ vector per list. A missing value is not estimated: a marker makes it a category
 one-hot block leaves out its highest category, which is all zeros.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 
@@ -15,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.functions.categories import bin_index, one_hot, quoted, slot
+from hingeworks.functions.categories import by_bin, one_hot, quoted, slot
 from hingeworks.functions.vectors import add, constant, position_of_max
 from hingeworks.learning.model import LinearModel
 from hingeworks.operators.embeddings import CodeVectors
@@ -50,11 +49,12 @@ class Encoding:
 
     def filled(self) -> dict[str, Column]:
         """Every flag and measure, with its marker in place of null and NaN."""
-        flags = {name: F.coalesce(quoted(name), F.lit(self.missing_flag)) for name in self.flags}
-        return flags | {
-            each.name: F.expr(f"if({_missing(each)}, {self.missing_measure}, {quoted(each.name)})")
-            for each in self.measures
-        }
+        filled = {name: self.flag_sql(name) for name in self.flags}
+        for measure in self.measures:
+            value = quoted(measure.name)
+            is_missing = f"isnull({value}) OR isnan({value})"
+            filled[measure.name] = f"if({is_missing}, {self.missing_measure}, {value})"
+        return _parsed(filled)
 
     def recoded(self) -> dict[str, Column]:
         """Every measure that has a recode, filled and then recoded."""
@@ -65,25 +65,23 @@ class Encoding:
             for name, recode in recodes.items()
         }
 
-    def categories(self) -> dict[str, str]:
-        """Per block, SQL for its category: the filled flag, or the bin of the recoded measure."""
-        flags = {name: f"coalesce({quoted(name)}, {self.missing_flag})" for name in self.flags}
-        return flags | {each.name: self._bin(each) for each in self.measures}
+    def categories(self) -> dict[str, Column]:
+        """Every block's category: the filled flag, or the bin of the filled and recoded measure."""
+        flags = {name: self.flag_sql(name) for name in self.flags}
+        bins = {m.name: self.bin_sql(m, range(len(m.edges) + 1)) for m in self.measures}
+        return _parsed(flags | bins)
 
     def negative_flag(self) -> Column:
         """The name of the first flag below 0, which no slot can stand for; null if none is."""
         return _first_name({name: f"{quoted(name)} < 0" for name in self.flags})
 
-    def _bin(self, measure: Measure) -> str:
-        """Markers and recodes are constants, so their bins are looked up here and not per row."""
-        value, edges, recode = quoted(measure.name), sorted(measure.edges), measure.recode
-        replaced = {_missing(measure): self.missing_measure}
-        if recode:
-            replaced[f"{value} > {float(recode.above)!r}D"] = recode.by
-            if self.missing_measure > recode.above:
-                replaced[_missing(measure)] = recode.by
-        exceptions = [(test, bisect_right(edges, by)) for test, by in replaced.items()]
-        return bin_index(value, edges, exceptions)
+    def flag_sql(self, name: str) -> str:
+        return f"coalesce({quoted(name)}, {self.missing_flag})"
+
+    def bin_sql(self, measure: Measure, outcomes: Sequence[str | int]) -> str:
+        """SQL for the outcome that is numbered like the measure's bin."""
+        recode = measure.recode and astuple(measure.recode)
+        return by_bin(quoted(measure.name), measure.edges, outcomes, self.missing_measure, recode)
 
 
 @dataclass(frozen=True)
@@ -96,9 +94,8 @@ class OneHotLayout:
     @classmethod
     def fit(cls, rows: DataFrame, encoding: Encoding) -> "OneHotLayout":
         """Take each flag's largest value in ``rows`` as its width."""
-        categories = encoding.categories()
-        largest = rows.selectExpr(*[f"max({categories[name]})" for name in encoding.flags]).first()
-        return cls(encoding, tuple(value or 0 for value in largest))
+        largest = rows.selectExpr(*[f"max({encoding.flag_sql(name)})" for name in encoding.flags])
+        return cls(encoding, tuple(value or 0 for value in largest.first()))
 
     @classmethod
     def of_measures(cls, encoding: Encoding) -> "OneHotLayout":
@@ -129,30 +126,41 @@ class OneHotLayout:
     def size(self) -> int:
         return sum(self.widths.values())
 
-    def slots(self) -> dict[str, Column]:
-        """Per block, the position of its 1; null for the highest or an unforeseen category."""
-        return {name: F.expr(slot(*block)) for name, block in self._blocks().items()}
+    def flag_slots(self) -> dict[str, Column]:
+        """Per flag, the position of its 1; null for the highest or an unforeseen value."""
+        return _parsed({name: slot(value, width) for name, value, width in self._flags()})
 
     def arrays(self) -> dict[str, Column]:
         """Per block, its slots written out."""
-        return {name: F.expr(one_hot(*block)) for name, block in self._blocks().items()}
+        blocks = {
+            name: one_hot(slot(value, width, otherwise=str(width)), width)
+            for name, value, width in self._flags()
+        }
+        for measure in self.encoding.measures:
+            width = len(measure.edges)
+            outcomes = [one_hot(position, width) for position in range(width + 1)]
+            blocks[measure.name] = self.encoding.bin_sql(measure, outcomes)
+        return _parsed(blocks)
 
     def ones(self) -> Column:
         """The ascending positions of the 1s across all blocks."""
-        starts = accumulate(self.widths.values(), initial=0)
-        positions = [slot(*block, start) for block, start in zip(self._blocks().values(), starts)]
-        listed = ", ".join(f"coalesce({position}, -1)" for position in positions)
-        return F.expr(f"array_remove(array({listed}), -1)")
+        starts = dict(zip(self.widths, accumulate(self.widths.values(), initial=0)))
+        positions = [slot(value, width, starts[name], "-1") for name, value, width in self._flags()]
+        for measure in self.encoding.measures:
+            own = range(starts[measure.name], starts[measure.name] + len(measure.edges))
+            positions.append(self.encoding.bin_sql(measure, [*own, -1]))
+        return F.expr(f"array_remove(array({', '.join(positions)}), -1)")
 
     def unforeseen_flag(self) -> Column:
         """The name of the first flag that is negative or above its width; null if none is."""
-        blocks = self._blocks()
-        beyond = "{} NOT BETWEEN 0 AND {}"
-        return _first_name({name: beyond.format(*blocks[name]) for name in self.encoding.flags})
+        return _first_name(
+            {name: f"{value} NOT BETWEEN 0 AND {width}" for name, value, width in self._flags()}
+        )
 
-    def _blocks(self) -> dict[str, tuple[str, int]]:
-        categories = self.encoding.categories()
-        return {name: (categories[name], width) for name, width in self.widths.items()}
+    def _flags(self) -> list[tuple[str, str, int]]:
+        """Each flag's name, SQL for its filled value, and its width."""
+        named = zip(self.encoding.flags, self.flag_widths)
+        return [(name, self.encoding.flag_sql(name), width) for name, width in named]
 
 
 @dataclass(frozen=True)
@@ -223,8 +231,8 @@ class RecordScorer:
         return F.aggregate(layout.ones(), from_lists, lambda so_far, at: add(so_far, by_slot[at]))
 
 
-def _missing(measure: Measure) -> str:
-    return f"(isnull({quoted(measure.name)}) OR isnan({quoted(measure.name)}))"
+def _parsed(expressions: dict[str, str]) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
 def _first_name(tests: dict[str, str]) -> Column:

@@ -1,5 +1,6 @@
 """Fits that explain or compare length-of-stay models, on stays and ready-made code vectors."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ from hingeworks.learning.records import record_samples
 from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import Search, Tuning, compare_on_test_side, cross_validate
 from hingeworks.operators import metrics
-from hingeworks.operators.encoding import Measure, OneHotLayout
+from hingeworks.operators.encoding import OneHotLayout
 from hingeworks.operators.rows import report_table
 from hingeworks.plans.stay_length import (
     STAY_SEARCH,
@@ -72,21 +73,26 @@ def compare_features(
     The samples are built once, with every slot that any variant uses. Each sees only its own.
     """
     usable = trainable(stays)
-    encoder, compact = encoder_with_vectors(usable, code_vectors), compact_layout()
-    sizes = encoder.layout.size, compact.size, encoder.size - encoder.layout.size
-    sections = np.repeat(["onehot", "compact", "codes"], sizes)
+    encoder = encoder_with_vectors(usable, code_vectors)
+    merged, compact_blocks = _merge_layouts(encoder.layout, compact_layout())
+    block_of_slot = np.repeat(list(merged.widths), list(merged.widths.values()))
+
+    def slots(blocks: Iterable[str], codes: bool) -> np.ndarray:
+        code_slots = np.full(encoder.size - encoder.layout.size, codes)
+        return np.append(np.isin(block_of_slot, list(blocks)), code_slots)
+
     variants = {
-        "full": sections != "compact",
-        "codes": sections == "codes",
-        "onehot": sections == "onehot",
-        "compact": sections != "onehot",
+        "full": slots(encoder.layout.widths, codes=True),
+        "codes": slots([], codes=True),
+        "onehot": slots(encoder.layout.widths, codes=False),
+        "compact": slots(compact_blocks, codes=True),
     }
     spec = STAY_SEARCH.spec(strength)
     specs = [replace(spec, feature_factors=used) for used in variants.values()]
 
-    twice, both = _side_by_side(usable, encoder.layout, compact)
-    every_slot = replace(encoder, layout=both)
-    with record_samples(twice, _KEY, every_slot, fold_or_test(_KEY, seed)) as samples:
+    aliased = usable.withColumns({block: F.col(name) for block, name in compact_blocks.items()})
+    every_slot = replace(encoder, layout=merged)
+    with record_samples(aliased, _KEY, every_slot, fold_or_test(_KEY, seed)) as samples:
         trials = compare_on_test_side(samples, specs)
         counts = samples.count(), samples.count([TEST_PART])
     rows = [
@@ -97,17 +103,20 @@ def compare_features(
     return report_table(stays.sparkSession, rows, schema)
 
 
-def _side_by_side(
-    stays: DataFrame, first: OneHotLayout, second: OneHotLayout
-) -> tuple[DataFrame, OneHotLayout]:
-    """A layout with the slots of ``first`` and then ``second``, and the columns that it reads.
+def _merge_layouts(usual: OneHotLayout, other: OneHotLayout) -> tuple[OneHotLayout, dict[str, str]]:
+    """A layout with the blocks of both, and the column behind each block that ``other`` uses.
 
-    The second layout's positions become extra measures, with an edge between any two of them.
+    The flags of ``other`` and its differing measures are added under new names. Missing flags must
+    set no slot in either layout.
     """
-    positions, measures = {}, list(first.encoding.measures)
-    for name, position in second.slots().items():
-        width = second.widths[name]
-        positions[f"{name}_again"] = F.coalesce(position, F.lit(width))
-        measures.append(Measure(f"{name}_again", tuple(range(1, width + 1))))
-    encoding = replace(first.encoding, measures=tuple(measures))
-    return stays.withColumns(positions), replace(first, encoding=encoding)
+    encoding = usual.encoding
+    columns = {f"other_{name}": name for name in other.encoding.flags}
+    flags, measures = (*encoding.flags, *columns), list(encoding.measures)
+    for measure in other.encoding.measures:
+        if measure in encoding.measures:
+            columns[measure.name] = measure.name
+        else:
+            measures.append(replace(measure, name=f"other_{measure.name}"))
+            columns[measures[-1].name] = measure.name
+    merged = replace(encoding, flags=flags, measures=tuple(measures))
+    return OneHotLayout(merged, usual.flag_widths + other.flag_widths), columns

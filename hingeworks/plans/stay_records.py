@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeworks.functions import sampling
-from hingeworks.functions.categories import bin_index
+from hingeworks.functions.categories import by_bin
 from hingeworks.operators.encoding import Encoding, Measure, OneHotLayout, Recode
 from hingeworks.storage.tables import store
 
@@ -52,7 +52,7 @@ def compact_layout(encoding: Encoding = STAY_ENCODING) -> OneHotLayout:
 
 def stay_class() -> Column:
     """The length-of-stay class, 0 to 3; null without ``stay_days``."""
-    return F.expr(bin_index("stay_days", STAY_CLASS_EDGES))
+    return F.expr(by_bin("stay_days", STAY_CLASS_EDGES, STAY_CLASSES))
 
 
 def encodable(

@@ -33,7 +33,7 @@ def onehot_flags(spark: SparkSession, folder: str, output: str | None = None) ->
     output = output or new_folder(spark, "flag-encoding")
     stays = stay_records.encodable(read_table(spark, folder, "stays"), output)
     layout = OneHotLayout.fit(stays, STAY_ENCODING)
-    slots = layout.slots()
+    slots = layout.flag_slots()
     flags = [
         F.struct(F.lit(name).alias("flag"), F.lit(width).alias("width"), slots[name].alias("slot"))
         for name, width in zip(STAY_ENCODING.flags, layout.flag_widths)

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hingeworks.plans import stay_profile, stay_records
 from hingeworks.plans.stay_records import STAY_ENCODING
@@ -54,7 +53,7 @@ def bin_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Each stay's length class and the bin of each measure."""
     stays = read_table(spark, folder, "stays")
     binned = replace(STAY_ENCODING, flags=()).categories()
-    bins = [F.expr(binned[name]).alias(f"{name}_bin") for name in stays.columns if name in binned]
+    bins = [binned[name].alias(f"{name}_bin") for name in stays.columns if name in binned]
     return stays.select("stay_id", stay_records.stay_class().alias("stay_class"), *bins)
 
 

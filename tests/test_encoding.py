@@ -41,12 +41,12 @@ def test_a_value_on_an_edge_goes_to_the_upper_bin(spark, measure):
     for below, edge in enumerate(measure.edges):
         cases += [(math.nextafter(edge, -math.inf), below), (edge, below + 1)]
     rows = frame(spark, f"{measure.name} double, expected int", cases)
-    found = F.expr(compact_layout().encoding.categories()[measure.name])
+    found = compact_layout().encoding.categories()[measure.name]
     assert rows.where(~found.eqNullSafe(F.col("expected"))).collect() == []
 
 
 def test_albumin_above_the_threshold_joins_the_low_bin(spark):
-    found = F.expr(STAY_ENCODING.categories()["albumin"])
+    found = STAY_ENCODING.categories()["albumin"]
     values = [None, math.nan, 3.4, 3.5, 3.6, 5.2]
     assert column_for(spark, "albumin", values, found) == [0, 0, 1, 2, 1, 1]
 
@@ -59,7 +59,7 @@ def test_a_flag_is_as_wide_as_its_largest_value(spark, values, width, slots):
     stays = table(spark, "stays", [{"dementia": value} for value in values])
     layout = OneHotLayout.fit(stays, STAY_ENCODING)
     assert layout.widths["dementia"] == width
-    assert column_for(spark, "dementia", values, layout.slots()["dementia"]) == slots
+    assert column_for(spark, "dementia", values, layout.flag_slots()["dementia"]) == slots
     written = column_for(spark, "dementia", values, layout.arrays()["dementia"])
     assert written == [[float(place == slot) for place in range(width)] for slot in slots]
 
