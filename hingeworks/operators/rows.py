@@ -33,7 +33,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     largest = max(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-    return rows.repartition(cores, *key) if _TINY_BYTES < largest < cores * _SPLIT_BYTES else rows
+    few_splits = _TINY_BYTES < largest < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, *key) if few_splits else rows
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

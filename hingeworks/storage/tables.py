@@ -118,7 +118,8 @@ class KeyedTable:
         whole = len(live) >= self._fold_every
         if whole:
             rows = newest_per_key(self._table.read(live).unionByName(rows), self._key, self._order)
-        self._table.write(rows, version, whole=whole)
+        merge_by = {"key": list(self._key), "order": list(self._order)}
+        self._table.write(rows, version, whole=whole, merge_by=merge_by)
         return True
 
     def read(self) -> DataFrame:
@@ -144,5 +145,8 @@ def store(rows: DataFrame, path: str, **properties) -> DataFrame:
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """The rows last stored at ``path``."""
-    return VersionedTable(spark, path).read()
+    """The current rows of the table at ``path``, whether it is stored whole or by upserts."""
+    table = VersionedTable(spark, path)
+    if merge_by := table.properties().get("merge_by"):
+        return KeyedTable(spark, path, **merge_by).read()
+    return table.read()

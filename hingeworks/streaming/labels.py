@@ -26,14 +26,15 @@ class LabelUpsert(StreamingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         labels = self.keyed_table("labels", ["mail_id"], ["line_no"])
-        rejected, training_set = self.table("rejected_label_lines"), self._training_set()
+        rejected = self.keyed_table("rejected_label_lines", ["line_no"], ["line"])
+        training_set = self._training_set()
 
         def apply(arrived: DataFrame, batch: int) -> None:
             parsed = parse_label_lines(arrived.where("line IS NOT NULL").select("line_no", "line"))
             run_together(
                 self.spark,
                 [
-                    lambda: rejected.write(parsed.rejected, batch),
+                    lambda: rejected.upsert(parsed.rejected, batch),
                     lambda: labels.upsert(latest_labels(parsed.records), batch),
                 ],
             )

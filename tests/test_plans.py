@@ -72,3 +72,17 @@ def test_margins_are_ranked_only_within_slices(spark, query):
 )
 def test_unneeded_columns_are_not_read(spark, query, unread):
     assert unread not in plan(spark, query)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        stay_preparation.validate_stays,
+        stay_encoding.encode_stays_compact,
+        stay_encoding.assemble_stay_features,
+    ],
+)
+def test_generated_methods_are_small_enough_to_be_compiled(spark, capsys, query):
+    query(spark, data_folder("sf0.001")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000

@@ -88,5 +88,5 @@ def test_upserts_keep_the_greatest_order_across_folds_and_replays(spark, output)
         assert not reopen().upsert(changes, version)
 
     expected = [(None, 1, None), ("a", 5, "a5"), ("b", 1, "b1"), ("c", 1, "c1")]
-    assert tuples(reopen().read()) == expected
+    assert tuples(reopen().read()) == tuples(load(spark, output)) == expected
     assert tuples(reopen().read_unmerged()) == expected

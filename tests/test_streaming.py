@@ -14,7 +14,7 @@ from hingeworks.operators.terms import TermHasher
 from hingeworks.plans.stay_length import StayModel
 from hingeworks.plans.text_classifier import TextModel
 from hingeworks.sources.tables import read_feed
-from hingeworks.storage.tables import VersionedTable
+from hingeworks.storage.tables import VersionedTable, load
 from hingeworks.streaming.labels import LabelUpsert
 from hingeworks.streaming.mail import DailySpamRate, MailVerdicts
 from hingeworks.streaming.retraining import SpamRetraining
@@ -144,7 +144,7 @@ def test_labels_may_come_early_late_or_out_of_order(spark, tmp_path, output, cra
         ("TRAIN_4", "4", None, None),
         ("note", None, 0, None),
     ]
-    assert tuples(job().table("rejected_label_lines").read_all().select("line_no")) == [(7,), (10,)]
+    assert tuples(load(spark, f"{output}/rejected_label_lines").select("line_no")) == [(7,), (10,)]
 
 
 def test_only_a_newer_record_replaces_a_prediction(spark, tmp_path, output, crash):
