@@ -3,6 +3,7 @@
 import os
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -46,6 +47,8 @@ def settings(spark: SparkSession, changed: dict):
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -112,8 +115,8 @@ def matrix(lists: pa.ChunkedArray) -> np.ndarray:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB's ``sql`` over views of the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
