@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from hingeworks.llm import segments
 from hingeworks.llm.texts import split_words
 
 _CACHED_SHINGLES = 2**16
+_SHINGLES_PER_PARITY_WORD = 8
 _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,17 +95,17 @@ class MinHash:
         numbers = np.arange(self.samples, dtype=np.uint64) << np.uint64(32)
         samples = segments.scramble(self._minima(hashes, sizes) | numbers)
         keys = samples.reshape(len(sizes), self.bands, self.band_rows).sum(axis=2).view(np.int64)
+        each = np.ones_like(sizes)
+        sketches = _fold(samples.ravel(), each * self.samples, each * self.sketch_words)
+        return [sizes, digests, segments.as_lists(keys.ravel(), each * self.bands), sketches]
 
-        bits = (samples % np.uint64(self.sketch_bits)).view(np.int64)
-        bits += self.sketch_bits * np.arange(len(sizes))[:, None]
-        flips = np.zeros(len(sizes) * self.sketch_bits, np.uint8)
-        np.add.at(flips, bits.ravel(), np.uint8(1))
-        return [
-            sizes,
-            digests,
-            segments.as_lists(keys.ravel(), np.full(len(sizes), self.bands)),
-            segments.as_binaries(np.packbits(flips & 1), np.full(len(sizes), self.sketch_bits // 8)),
-        ]
+    def full_sketches(self, texts: pa.Array) -> pa.BinaryArray:
+        """Odd sketches of whole sets instead of samples, each a power of two of 64-bit words long.
+
+        They are larger, but give a certain bound: at least as many shingles differ as bits do.
+        """
+        hashes, sizes = self.shingle_hashes(texts)
+        return _fold(hashes, sizes, 2 ** np.frexp(sizes // _SHINGLES_PER_PARITY_WORD)[1].astype(int))
 
     def _minima(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each set's least value under each permutation: a product with an odd 32-bit number."""
@@ -118,3 +120,37 @@ class MinHash:
             least = [np.minimum.reduceat(part * factor, starts) for factor in factors]
             minima[filled[run]] = np.column_stack(least)
         return minima
+
+
+def least_differences(
+    ours: pa.BinaryArray, theirs: pa.BinaryArray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """How many shingles certainly differ between the full sketches ``ours[one]``, ``theirs[other]``.
+
+    One sketch of a pair may be twice as long as the other; it is then folded in half.
+    """
+    sides = []
+    for sketches, chosen in ((ours, one), (theirs, other)):
+        words = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64)
+        lengths = pc.binary_length(sketches).to_numpy() // 8
+        sides.append((words, segments.boundaries(lengths)[chosen], lengths[chosen]))
+    shorter = np.minimum(sides[0][2], sides[1][2])
+    differences = np.zeros(len(one), np.int64)
+    for run in segments.bounded_runs(shorter, _CACHED_SHINGLES):
+        spans = shorter[run]
+        differing = np.zeros(spans.sum(), np.uint64)
+        for words, starts, lengths in sides:
+            places = np.repeat(starts[run], spans) + segments.positions(spans)
+            beyond = np.repeat(lengths[run] - spans, spans)
+            differing ^= words[places] ^ words[places + beyond] * (beyond > 0)
+        differences[run] = segments.sums(np.bitwise_count(differing).astype(np.int64), spans)
+    return differences
+
+
+def _fold(hashes: np.ndarray, counts: np.ndarray, words: np.ndarray) -> pa.BinaryArray:
+    """One bitmap of ``words`` 64-bit words per ``counts`` hashes, in which each hash flips a bit."""
+    starts = segments.boundaries(64 * words)
+    bits = (hashes % np.repeat(64 * words, counts).astype(np.uint64)).view(np.int64)
+    flips = np.zeros(starts[-1], np.uint8)
+    np.add.at(flips, bits + np.repeat(starts[:-1], counts), np.uint8(1))
+    return segments.as_binaries(np.packbits(flips & 1), 8 * words)

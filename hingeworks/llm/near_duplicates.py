@@ -5,8 +5,12 @@ band. Groups need only enough links to connect them, so the pairs of a bucket ar
 Instead, in each pass a document proposes its few nearest bucket mates by odd sketch that aren't yet
 in its group. Proposals are confirmed on the full sets, and the groups merge. A bucket is finished once
 it holds a single group or nobody has a mate left to propose, so no link that matters goes untried.
+
+Documents just short of a large group's threshold would come to propose all its members. After the
+first pass, a sketch of the full set therefore rules out such near misses before they become rows.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.llm import segments
 from hingeworks.llm.components import connected_components
-from hingeworks.llm.minhash import MinHash
+from hingeworks.llm.minhash import MinHash, least_differences
 from hingeworks.llm.texts import chunks, text_or_empty, with_results
 from hingeworks.operators.joins import fits_broadcast, lookup_join, stage_lookup
 from hingeworks.storage.scratch import stage
@@ -90,7 +94,8 @@ def _link(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     members = stage(members, "members")
     suspects = _ids_of(members)
     texts = stage(texts.join(suspects, "id", "left_semi").dropDuplicates(["id"]), "suspects")
-    sketches = sets.join(suspects, "id", "left_semi").select("id", "size", "sketch")
+    sketches = sets.join(suspects, "id", "left_semi")
+    sketches = sketches.select("id", "size", "sketch", F.lit(b"").alias("full"))
 
     # Nothing is linked yet, so a first pass within blocks is enough to gather large groups.
     tiles = members.select(
@@ -98,24 +103,30 @@ def _link(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     ).withColumn("tile", F.struct(F.col("block").alias("left"), F.col("block").alias("right")))
     unfinished = members.where(F.col("others") > BLOCK_MEMBERS).select("bucket")
     components = tried = sets.sparkSession.range(0).select("id", F.col("id").alias("component"))
-    proposals = 1
-    while True:
-        found = _propose(tiles.join(sketches, "id"), minhash, proposals)
+    for number in itertools.count():
+        found = _propose(tiles.join(sketches, "id"), minhash, _MORE_PROPOSALS**number)
         pairs = found.where(F.isnull("bucket")).select("first", "second")
         links = _confirm(pairs.subtract(tried), texts, minhash)
         if not links.isEmpty():
             components = connected_components(links.union(components))
         tried = tried.union(pairs)
 
-        unfinished = unfinished.union(found.select("bucket")).distinct()
-        members = lookup_join(members, unfinished, ["bucket"], ["id"], "left_semi")
+        unfinished, size = stage_lookup(unfinished.union(found.select("bucket")).distinct(), "open")
+        members = lookup_join(members, unfinished, ["bucket"], ["id"], "left_semi", size)
         members, most_others = _census(_with_components(members.select("bucket", "id"), components))
-        if proposals == 1 and most_others > BLOCK_MEMBERS:
+        if number == 0 and most_others > BLOCK_MEMBERS:
             members, most_others = _census(_without_loners(members, texts, minhash))
         if not most_others:
             return components
+        if number == 0:
+            remaining = texts.join(_ids_of(members), "id", "left_semi")
+            sketches = _with_full_sketches(sketches, remaining, minhash)
         tiles, unfinished = _tiles(members), unfinished.limit(0)
-        proposals *= _MORE_PROPOSALS
+
+
+def _with_full_sketches(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    full = with_results(texts, F.col("text"), "full binary", lambda t: [minhash.full_sketches(t)])
+    return stage(sketches.drop("full").join(full.drop("text"), "id"), "sketches")
 
 
 def _any_value(name: str) -> Column:
@@ -211,7 +222,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _propose(tiles: DataFrame, minhash: MinHash, proposals: int) -> DataFrame:
     """Pairs of ``first`` and ``second`` id, and rows with each ``bucket`` that has more to offer."""
-    member = F.struct("id", "component", "size", "sketch")
+    member = F.struct("id", "component", "size", "sketch", "full")
     gathered = tiles.groupBy("bucket", "tile").agg(
         F.collect_list(F.when(F.col("block") == F.col("tile.left"), member)).alias("left"),
         F.collect_list(F.when(F.col("block") != F.col("tile.left"), member)).alias("right"),
@@ -251,20 +262,25 @@ def _nearest(minhash: MinHash, proposals: int, tiles: pa.RecordBatch) -> tuple[n
     for ours, theirs in zip(left["sketch"], right["sketch"]):
         distances += np.bitwise_count(ours[one] ^ theirs[other])
 
-    close = np.flatnonzero(distances <= minhash.max_distance)
-    close = close[np.lexsort((right["id"][other[close]], distances[close], one[close]))]
-    one, other = one[close], other[close]
+    close = distances <= minhash.max_distance
+    one, other, distances = one[close], other[close], distances[close]
+    sizes = left["size"][one], right["size"][other]
+    differences = least_differences(left["full"], right["full"], one, other)
+    order = np.lexsort((right["id"][other], distances, differences, one))
+    order = order[minhash.reaches_threshold((sum(sizes) - differences) // 2, *sizes)[order]]
+    one, other = one[order], other[order]
     chosen = segments.positions(np.bincount(one)) < proposals
     pairs = np.column_stack([left["id"][one[chosen]], right["id"][other[chosen]]])
     buckets = tiles["bucket"].to_numpy()[tile[one[~chosen]]]
     return np.unique(np.sort(pairs, axis=1), axis=0), np.unique(buckets)
 
 
-def _columns(members: pa.ListArray, minhash: MinHash) -> dict[str, np.ndarray]:
+def _columns(members: pa.ListArray, minhash: MinHash) -> dict:
     flat = members.flatten()
     columns = {name: flat.field(name).to_numpy() for name in ("id", "component", "size")}
     sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint64)
-    return columns | {"sketch": sketches.reshape(-1, minhash.sketch_words).T.copy()}
+    by_word = sketches.reshape(-1, minhash.sketch_words).T.copy()
+    return columns | {"sketch": by_word, "full": flat.field("full")}
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
