@@ -24,8 +24,9 @@ from hingeworks.llm.texts import chunks, text_or_empty, with_results
 # The pre-token pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHUNK_BYTES = 8 * 2**20
-_CHUNK_IDS = 2**21
+_CHUNK_BYTES = 3 * 2**20
+_CHUNK_IDS = 2**20
+_NODES_AT_ONCE = 2**17
 _NONE = -1
 
 
@@ -180,7 +181,8 @@ class _TokenList:
         # The rank that each node's pair has now. A queue entry that says otherwise is stale.
         self._ranks = np.full(len(is_byte), _NONE, np.int32)
         self._queue = RankQueue(vocabulary.size)
-        self._enqueue(nodes[is_byte])
+        for some in np.array_split(nodes[is_byte], len(content) // _NODES_AT_ONCE + 1):
+            self._enqueue(some)
 
     def merge_all(self) -> pa.ListArray:
         """The tokens of each pre-token once no pair is left to merge."""

@@ -24,7 +24,7 @@ from hingeworks.llm.word_features import FEATURES, Lexicon, Spellings
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-_CHUNK_BYTES_TIMES_LANGUAGES = 24 * 2**20
+_CHUNK_BYTES_TIMES_LANGUAGES = 8 * 2**20
 _SPANS = "array<struct<first_word: long, last_word: long, language: string>>"
 
 

@@ -16,7 +16,8 @@ from hingeworks.llm import segments
 # A word is a run of anything but ASCII white space.
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
-CHUNK_BYTES = 4 * 2**20
+# Array code needs some 30 times a chunk's bytes, beside the executor's heap.
+CHUNK_BYTES = 2 * 2**20
 
 
 class Words(NamedTuple):
