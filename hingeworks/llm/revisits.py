@@ -36,6 +36,7 @@ PROTECTED_HEADERS = (
 TRACKING_PARAMETER = r"(?i)\A(utm_[^=]*|gclid|fbclid|msclkid)(=|\z)"
 
 _URL = r"(?s)\A\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?(?:#.*)?\s*\z"
+_ORIGINAL_KEY = ["original_captured_at", "original_digest"]
 _UNRESERVED = string.ascii_letters + string.digits + "-._~"
 
 
@@ -82,7 +83,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     capture = F.struct(
         "captured_at",
         F.coalesce("record_id", F.lit("")).alias("record_id"),
-        F.xxhash64("url", "headers").alias("digest"),
+        F.xxhash64("record_id", "url", "headers").alias("digest"),
     )
     events = records.select(
         F.when(is_original, capture).alias("capture"),
@@ -105,10 +106,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     originals = (
         records.where(is_original)
-        .select(capture.alias("capture"), F.col("headers").alias("stored"), "payload")
-        .dropDuplicates(["capture"])
+        .select(*_original_key(capture), F.col("headers").alias("stored"), "payload")
+        .dropDuplicates(_ORIGINAL_KEY)
     )
-    found = lookup_join(matched.where(F.isnotnull("capture")), originals, ["capture"], ["row"])
+    asking = matched.where(F.isnotnull("capture")).select("*", *_original_key(F.col("capture")))
+    found = lookup_join(asking, originals, _ORIGINAL_KEY, spread_by=["row"])
     joined = found.unionByName(matched.where(F.isnull("capture")), allowMissingColumns=True)
 
     stored, update = F.col("stored"), F.coalesce("revisit.headers", F.array())
@@ -128,12 +130,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "captured_at",
         "outcome",
         F.nullif(F.col("capture.record_id"), F.lit("")).alias("original_id"),
-        F.col("capture.captured_at").alias("original_captured_at"),
+        "original_captured_at",
         F.when(restored, _merged_headers(stored, update)).alias("headers"),
         F.when(restored, F.col("payload")).alias("payload"),
     )
 
 
+def _original_key(capture: Column) -> list[Column]:
+    return [capture[part].alias(name) for part, name in zip(("captured_at", "digest"), _ORIGINAL_KEY)]
+
+
 def _values(headers: Column, name: str) -> Column:
     return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
 

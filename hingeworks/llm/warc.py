@@ -46,7 +46,7 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     headed = raw.withColumn("warc_head", _head(F.col("record")))
 
     def field(name: str) -> Column:
-        value = F.regexp_extract("warc_head", rf"(?idm)^{name}:[ \t]*([^\r\n]*[^\s])", 1)
+        value = F.regexp_extract("warc_head", rf"\n(?i){name}:[ \t]*([^\r\n]*[^\s])", 1)
         return F.nullif(F.make_valid_utf8(F.encode(value, _BYTEWISE).cast("string")), F.lit(""))
 
     declared = field("Content-Length").try_cast("int")
@@ -73,8 +73,10 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
 
 
 def _head(message: Column) -> Column:
-    """The lines up to and including the first empty one."""
-    return F.regexp_extract(F.decode(message, _BYTEWISE), _HEAD, 0)
+    """The lines up to and including the first empty one. What must lie beyond isn't decoded."""
+    before_gap = F.substring_index(message.cast("string"), "\r\n\r\n", 1)
+    opening = F.substring(message, 1, F.octet_length(before_gap) + 4)
+    return F.regexp_extract(F.decode(opening, _BYTEWISE), _HEAD, 0)
 
 
 def _header(line: Column) -> Column:
