@@ -3,34 +3,33 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
 from hingeworks.functions.sampling import DEFAULT_SEED
 from hingeworks.functions.text import list_codes
 from hingeworks.operators.embeddings import stack_lists
-from hingeworks.operators.joins import lookup_join, split_by_frequency
 from hingeworks.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-# Word2Vec averages what its tasks learn, so a task needs enough codes to learn something from.
-MIN_CODES_PER_TASK = 100_000
-MAX_CODES_PER_TASK = 50_000_000
+_CODES_FOR_ONE_PARTITION = 25_000
+# Word2Vec keeps two tables of floats, and a broadcast and a collected copy of each.
+_MODEL_BYTES_PER_VALUE = 24
 
 
 @dataclass(frozen=True)
 class SkipGram:
     """Settings of the embedding; the defaults are Word2Vec's own.
 
-    Word2Vec copies its whole model to every task, so it is given at most ``max_vocabulary`` codes
-    of a list. If more are frequent enough, the rarer ones get their vectors from a join instead.
+    Word2Vec averages what its ``partitions`` learn, so their number affects the vectors. Unless it
+    is given, it grows with the root of a list's number of codes, whatever the cluster.
     """
 
     dimensions: int = 100
@@ -40,7 +39,10 @@ class SkipGram:
     step_size: float = 0.025
     piece_length: int = 1000
     seed: int = DEFAULT_SEED
-    max_vocabulary: int = 100_000
+    partitions: int | None = None
+
+    def partitions_for(self, occurrences: int) -> int:
+        return self.partitions or math.ceil(math.sqrt(occurrences / _CODES_FOR_ONE_PARTITION))
 
 
 def learn_code_vectors(
@@ -48,7 +50,9 @@ def learn_code_vectors(
 ) -> DataFrame:
     """``(list_name, code, occurrences, embedding)``, from one independent model per list column.
 
-    A column in which no code reaches ``min_count`` is named in a warning and gives no rows.
+    Every code that reaches ``min_count`` is trained; a column without one is named in a warning and
+    gives no rows. The settings and each list's partitions go along as metadata of ``embedding``.
+    Raises ``MemoryError`` before training if Word2Vec couldn't hold the models.
     """
     counts = (
         stack_lists(rows, lists)
@@ -67,91 +71,36 @@ def learn_code_vectors(
     if not sizes:
         return vocabulary.withColumn("embedding", F.lit(None).cast("array<float>"))
 
-    fits = [partial(_learn_list, rows, vocabulary, size, settings) for size in sizes]
+    _require_memory(rows.sparkSession, sum(size.codes for size in sizes), settings)
+    partitions = {size.list_name: settings.partitions_for(size.occurrences) for size in sizes}
+    fits = [partial(_learn_list, rows, name, count, settings) for name, count in partitions.items()]
     vectors = reduce(DataFrame.union, run_together(rows.sparkSession, fits))
+    vectors = vectors.withMetadata("embedding", asdict(settings) | {"partitions": partitions})
     return stage(vocabulary.join(vectors, ["list_name", "code"]), "code-vectors")
 
 
-def _learn_list(rows: DataFrame, vocabulary: DataFrame, size: Row, settings: SkipGram) -> DataFrame:
-    name = size.list_name
-    sentences = rows.where(F.col(name) != "").select(list_codes(F.col(name)).alias("codes"))
-    tasks = _task_count(size.occurrences, rows.sparkSession.sparkContext.defaultParallelism)
-    if size.codes <= settings.max_vocabulary:
-        vectors = _word2vec(sentences, settings.min_count, tasks, settings)
-    else:
-        codes = vocabulary.where(F.col("list_name") == name)
-        vectors = _learn_large_vocabulary(sentences, codes, tasks, settings)
-    return vectors.select(F.lit(name).alias("list_name"), "code", "embedding")
-
+def _require_memory(spark: SparkSession, codes: int, settings: SkipGram) -> None:
+    needed = codes * settings.dimensions * _MODEL_BYTES_PER_VALUE
+    if needed > spark._jvm.java.lang.Runtime.getRuntime().maxMemory():
+        raise MemoryError(
+            f"vectors for {codes} codes need about {needed / 2**30:.1f} GiB;"
+            " raise spark.driver.memory or min_count, or lower dimensions"
+        )
 
-def _task_count(occurrences: int, cores: int) -> int:
-    worthwhile = min(cores, math.ceil(occurrences / MIN_CODES_PER_TASK))
-    return max(worthwhile, math.ceil(occurrences / MAX_CODES_PER_TASK))
 
-
-def _word2vec(sentences: DataFrame, min_count: int, tasks: int, settings: SkipGram) -> DataFrame:
+def _learn_list(rows: DataFrame, name: str, partitions: int, settings: SkipGram) -> DataFrame:
+    sentences = rows.where(F.col(name) != "").select(list_codes(F.col(name)).alias("codes"))
     model = Word2Vec(
         inputCol="codes",
         vectorSize=settings.dimensions,
         windowSize=settings.window,
-        minCount=min_count,
+        minCount=settings.min_count,
         maxIter=settings.passes,
         stepSize=settings.step_size,
         maxSentenceLength=settings.piece_length,
         seed=settings.seed,
-        numPartitions=tasks,
+        numPartitions=partitions,
     ).fit(sentences)
     embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-    return model.getVectors().coalesce(1).select(F.col("word").alias("code"), embedding)
-
-
-def _learn_large_vocabulary(
-    sentences: DataFrame, codes: DataFrame, tasks: int, settings: SkipGram
-) -> DataFrame:
-    """Train the commonest codes, and place each other code at the mean of its trained contexts.
-
-    This is the additive form of embedding induction (Khodak et al., 2018). A small seeded offset,
-    the size of Word2Vec's starting vectors, keeps apart codes with equal or no contexts.
-    """
-    common, rare = split_by_frequency(codes, "occurrences", F.lit(1), settings.max_vocabulary)
-    row_bytes = F.octet_length("code") + (4 * settings.dimensions + 32)
-    min_count, size = common.agg(F.min("occurrences"), F.sum(row_bytes)).first()
-    offset = _seeded_offset(F.col("code"), settings)
-    if min_count is None:
-        return rare.select("code", offset.cast("array<float>").alias("embedding"))
-
-    trained = stage(_word2vec(sentences, min_count, tasks, settings), "trained-vectors")
-    windows = _windows(sentences, settings.window)
-    pairs = (
-        lookup_join(windows, trained, ["code"], ["around"], "left_anti", size)
-        .select("code", F.explode("around").alias("context"))
-        .groupBy("code", "context")
-        .agg(F.count("*").alias("uses"))
-    )
-    contexts = trained.withColumnRenamed("code", "context")
-    means = ", ".join(f"sum(uses * embedding[{i}]) / sum(uses)" for i in range(settings.dimensions))
-    centres = (
-        lookup_join(pairs, contexts, ["context"], ["code"], "inner", size)
-        .groupBy("code")
-        .agg(F.expr(f"array({means})").alias("centre"))
-    )
-    placed = F.coalesce(F.zip_with("centre", offset, lambda a, b: a + b), offset)
-    induced = rare.join(centres, "code", "left").select("code", placed.cast("array<float>"))
-    return trained.union(induced)
-
-
-def _windows(sentences: DataFrame, window: int) -> DataFrame:
-    """Each occurrence of a ``code``, with the codes ``around`` it within ``window`` places."""
-
-    def surroundings(code: Column, at: Column) -> Column:
-        before = F.least(at, F.lit(window))
-        around = F.slice("codes", at - before + 1, before + window + 1)
-        return F.struct(code.alias("code"), around.alias("around"))
-
-    return sentences.select(F.inline(F.transform("codes", surroundings)))
-
-
-def _seeded_offset(code: Column, settings: SkipGram) -> Column:
-    scale = 1 / (2**64 * settings.dimensions)
-    axes = F.sequence(F.lit(1), F.lit(settings.dimensions))
-    return F.transform(axes, lambda axis: F.xxhash64(F.lit(settings.seed), code, axis) * scale)
+    vectors = model.getVectors().coalesce(partitions)
+    return vectors.select(F.lit(name).alias("list_name"), F.col("word").alias("code"), embedding)
