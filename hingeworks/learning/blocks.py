@@ -59,11 +59,11 @@ class SparseRows:
         return np.stack([np.bincount(self.places, each, len(self.columns)) for each in terms])
 
     def suited_to(self, models: int) -> "DenseRows | SparseRows":
-        """The faster form for multiplying with that many models."""
+        """The faster form for multiplying with that many models, in the same precision."""
         rows, width = len(self.lengths), len(self.columns)
         if len(self.values) * models <= DENSE_ENOUGH * rows * width or models == 1:
             return self
-        dense = np.zeros(rows * width, np.float32)
+        dense = np.zeros(rows * width, self.values.dtype)
         dense[np.repeat(np.arange(rows) * width, self.lengths) + self.places] = self.values
         return DenseRows(self.columns, dense.reshape(rows, width))
 
