@@ -1,5 +1,7 @@
 """Exact nearest codes by cosine similarity."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,11 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeworks.operators.joins import lookup_join
+from hingeworks.storage.scratch import stage
 
 CODES_PER_TILE = 2048
 TIE_DECIMALS = 9
+# Tasks get one vector per tile. This bounds that copy, at some 200 million codes.
+MAX_TILES = 100_000
 
+_ANGLE_SLACK = 1e-4
+_CODE = ["list_name", "code", "embedding"]
 _MATCH_SCHEMA = "list_name string, code string, neighbour string, cosine double, closeness double"
+_CONE_SCHEMA = "list_name string, tile bigint, embedding array<double>, radius double"
 
 
 def nearest_codes(vectors: DataFrame, count: int = 5) -> DataFrame:
@@ -20,31 +28,41 @@ def nearest_codes(vectors: DataFrame, count: int = 5) -> DataFrame:
     Zero vectors take no part. Cosines equal to ``TIE_DECIMALS`` places tie, and the lesser code
     takes a tie.
 
-    A list's codes are dealt into tiles. A task multiplies two tiles and keeps ``count`` matches
-    per code, so pairs never become rows and no task holds more than two tiles. Being exact, the
-    arithmetic still grows with the square of a list's vocabulary.
+    A list's codes are clustered into tiles, each of which lies in a cone. A code first finds its
+    neighbours in its own tile, and then visits only tiles whose cone comes at least as near as
+    those. Pairs never become rows and no task holds more than two tiles. The better the vectors
+    cluster, the more is skipped; for vectors without structure, all tiles still meet.
     """
-    usable = vectors.select("list_name", "code", "embedding").where(
-        F.exists("embedding", lambda value: value != 0)
-    )
-    tile_counts = usable.groupBy("list_name").agg(
-        F.ceil(F.count("*") / CODES_PER_TILE).alias("tiles")
-    )
-    tiled = lookup_join(usable, tile_counts, ["list_name"], ["code"], "inner").select(
-        *usable.columns,
-        F.pmod(F.xxhash64("code"), F.col("tiles")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
-    )
-    roles = F.expr("stack(2, true, own, other, false, other, own) AS (asks, askers, answers)")
+    usable = vectors.select(*_CODE).where(F.exists("embedding", lambda value: value != 0))
+    tiled = stage(_in_tiles(usable), "code-tiles")
+    by_tile = tiled.groupBy("list_name", "tile")
+
+    def within(tile: pa.Table) -> pa.Table:
+        return _best_matches(tile, tile, count)
 
-    def best_matches(tiles: pa.Table) -> pa.Table:
-        return _best_matches(tiles, count)
+    def across(tiles: pa.Table) -> pa.Table:
+        asks = tiles["asks"]
+        return _best_matches(tiles.filter(asks), tiles.filter(pc.invert(asks)), count)
 
-    matches = (
-        tiled.select(*usable.columns, roles)
-        .groupBy("list_name", "askers", "answers")
-        .applyInArrow(best_matches, _MATCH_SCHEMA)
+    at_home = stage(by_tile.applyInArrow(within, _MATCH_SCHEMA), "tile-matches")
+    cones = _one_per_tile(by_tile.applyInArrow(_cone, _CONE_SCHEMA))
+    bar = F.when(F.count("*") >= count, F.min("cosine")).alias("bar")
+    barred = tiled.join(at_home.groupBy("list_name", "code").agg(bar), _CODE[:2], "left")
+    in_reach = F.arrow_udf(partial(_tiles_in_reach, cones), "array<bigint>")
+    hosts = in_reach("list_name", "embedding", F.coalesce("bar", F.lit(-1.0)))
+    visitors = stage(barred.select(*_CODE, "tile", hosts.alias("hosts")), "tile-visits")
+
+    meeting = ["list_name", "guests", "hosts"]
+    askers = visitors.select(
+        *_CODE, F.col("tile").alias("guests"), F.explode("hosts").alias("hosts")
+    ).where("guests != hosts")
+    answers = tiled.withColumnRenamed("tile", "hosts").join(
+        askers.select(*meeting).distinct(), ["list_name", "hosts"]
+    )
+    both = askers.selectExpr("*", "true AS asks").unionByName(
+        answers.selectExpr("*", "false AS asks")
     )
+    matches = at_home.union(both.groupBy(*meeting).applyInArrow(across, _MATCH_SCHEMA))
     ranking = Window.partitionBy("list_name", "code").orderBy(F.desc("closeness"), "neighbour")
     return (
         matches.withColumn("place", F.row_number().over(ranking))
@@ -53,18 +71,70 @@ def nearest_codes(vectors: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _best_matches(tiles: pa.Table, count: int) -> pa.Table:
-    askers = tiles.filter(tiles["asks"])
-    answers = tiles.filter(pc.invert(tiles["asks"])).sort_by("code")
-    width = len(tiles["embedding"][0])
-    cosines = _unit_rows(askers, width) @ _unit_rows(answers, width).T
+def _in_tiles(codes: DataFrame) -> DataFrame:
+    """Add ``tile``: the nearest of some pivots drawn by hash, with large clusters dealt further."""
+    pivots = _one_per_tile(codes.where(F.xxhash64("code") % CODES_PER_TILE == 0))
+
+    @F.arrow_udf("bigint")
+    def nearest_pivot(names: pa.Array, embeddings: pa.Array) -> pa.Array:
+        found = (np.append(row, np.inf).argmin() for row in _angles(names, embeddings, pivots))
+        return pa.array(found, pa.int64())
+
+    cluster = ["list_name", "pivot"]
+    clustered = codes.withColumn("pivot", nearest_pivot("list_name", "embedding"))
+    parts = clustered.groupBy(*cluster).agg(F.ceil(F.count("*") / CODES_PER_TILE).alias("parts"))
+    part = F.pmod(F.xxhash64("pivot", "code"), F.col("parts"))
+    tile = (F.shiftleft("pivot", 32) + part).alias("tile")
+    return lookup_join(clustered, parts, cluster, ["code"], "inner").select(*_CODE, tile)
+
+
+def _one_per_tile(rows: DataFrame) -> pa.Table:
+    found = rows.limit(MAX_TILES + 1).toArrow()
+    if len(found) > MAX_TILES:
+        raise ValueError(f"the codes make more than {MAX_TILES} tiles; search list by list")
+    return found
+
+
+def _cone(tile: pa.Table) -> pa.Table:
+    units = _unit_rows(tile["embedding"])
+    axis = units.sum(axis=0)
+    axis = axis / np.linalg.norm(axis) if axis.any() else units[0]
+    radius = np.arccos((units @ axis).min().clip(-1, 1))
+    named = tile.select(["list_name", "tile"]).slice(0, 1)
+    return named.append_column("embedding", [[axis]]).append_column("radius", [[radius]])
+
+
+def _tiles_in_reach(cones, names, embeddings, bars):
+    reaches = np.arccos(bars.to_numpy().clip(-1, 1)) + _ANGLE_SLACK
+    tiles, radii = cones["tile"].to_numpy(), cones["radius"].to_numpy()
+    each = zip(_angles(names, embeddings, cones), reaches)
+    return pa.array([tiles[row - radii <= reach] for row, reach in each], pa.list_(pa.int64()))
+
+
+def _angles(names: pa.Array, embeddings: pa.Array, marks: pa.Table):
+    """For each code, its angle to every mark; infinite for the marks of other lists."""
+    if not len(marks):
+        yield from np.empty((len(names), 0))
+        return
+    axes, lists = _unit_rows(marks["embedding"]).T, pc.unique(marks["list_name"])
+    theirs = pc.index_in(marks["list_name"], lists).to_numpy()
+    ours = pc.index_in(names, lists).fill_null(-1).to_numpy()
+    step = max(1, CODES_PER_TILE**2 // len(marks))
+    for start in range(0, len(names), step):
+        cosines = (_unit_rows(embeddings[start : start + step]) @ axes).clip(-1, 1)
+        yield from np.where(ours[start : start + step, None] == theirs, np.arccos(cosines), np.inf)
+
+
+def _best_matches(askers: pa.Table, answers: pa.Table, count: int) -> pa.Table:
+    answers = answers.sort_by("code")
+    cosines = _unit_rows(askers["embedding"]) @ _unit_rows(answers["embedding"]).T
     closeness = cosines.round(TIE_DECIMALS)
     itself = pc.index_in(askers["code"], answers["code"].combine_chunks()).fill_null(-1).to_numpy()
     closeness[itself >= 0, itself[itself >= 0]] = -np.inf
 
     # Only cells that reach a row's count-th best are sorted; answers already ascend by code.
     kept = min(count, len(answers))
-    bar = np.partition(closeness, -kept, axis=1)[:, [-kept]] if kept else 0
+    bar = np.partition(closeness, -kept, axis=1)[:, [-kept]]
     rows, columns = np.nonzero((closeness >= bar) & np.isfinite(closeness))
     order = np.lexsort((columns, -closeness[rows, columns], rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
@@ -80,6 +150,6 @@ def _best_matches(tiles: pa.Table, count: int) -> pa.Table:
     )
 
 
-def _unit_rows(codes: pa.Table, width: int) -> np.ndarray:
-    matrix = pc.list_flatten(codes["embedding"]).to_numpy().astype(float).reshape(-1, width)
+def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

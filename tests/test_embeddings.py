@@ -6,7 +6,7 @@ import pytest
 from hingeworks.learning.skipgram import SkipGram, learn_code_vectors
 from hingeworks.operators import embeddings, neighbours
 from hingeworks.operators.embeddings import CodeVectors
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, matrix, plan_of, tuples
 
 VECTORS = "list_name string, code string, embedding array<float>"
 
@@ -58,9 +58,8 @@ def two_topics(spark):
     return frame(spark, "topics string, sparse string", rows)
 
 
-@pytest.mark.parametrize("max_vocabulary", [1000, 8])
-def test_codes_that_occur_together_get_similar_vectors(two_topics, caplog, max_vocabulary):
-    settings = SkipGram(dimensions=10, max_vocabulary=max_vocabulary)
+def test_codes_that_occur_together_get_similar_vectors(two_topics, caplog):
+    settings = SkipGram(dimensions=10)
     found = learn_code_vectors(two_topics, ["topics", "sparse"], settings).collect()
     vectors = {row.code: row.embedding for row in found}
 
@@ -74,10 +73,24 @@ def test_codes_that_occur_together_get_similar_vectors(two_topics, caplog, max_v
         assert cosine(vector, vectors["a0"]) > cosine(vector, vectors["b0"]) + 0.2
 
 
-def test_equally_frequent_codes_beyond_the_limit_still_get_vectors(spark):
-    rows = frame(spark, "codes string", [("a;b;c",)] * 5)
-    found = learn_code_vectors(rows, ["codes"], SkipGram(dimensions=4, max_vocabulary=2)).collect()
-    assert len({tuple(row.embedding) for row in found}) == 3
+def test_a_large_vocabulary_of_equally_frequent_codes_is_trained_whole(spark):
+    families = 16_700
+    codes = f"array_join(transform(sequence(0, 5), n -> concat(id % {families}, '-', n)), ';')"
+    rows = spark.range(5 * families).selectExpr(f"{codes} AS codes")
+    settings = SkipGram(dimensions=8, step_size=0.1, partitions=1)
+    found = learn_code_vectors(rows, ["codes"], settings)
+    assert found.schema["embedding"].metadata["partitions"] == {"codes": 1}
+
+    vectors = matrix(found.toArrow().sort_by("code")["embedding"]).reshape(families, 6, 8)
+    vectors = vectors / np.linalg.norm(vectors, axis=2, keepdims=True)
+    strangers = np.random.default_rng(0).permutation(vectors[:, 1])
+    related, unrelated = ((vectors[:, 0] * v).sum(axis=1) for v in (vectors[:, 1], strangers))
+    assert related.mean() > unrelated.mean() + 0.2
+
+
+def test_a_model_that_cannot_fit_in_memory_is_refused(two_topics):
+    with pytest.raises(MemoryError, match="13 codes"):
+        learn_code_vectors(two_topics, ["topics"], SkipGram(dimensions=10**9))
 
 
 def test_no_frequent_code_gives_an_empty_table(two_topics):
@@ -101,3 +114,14 @@ def test_nearest_codes_equal_comparing_all_pairs(spark, monkeypatch, codes_per_t
         for place, (similarity, other) in enumerate(nearest, 1):
             expected.append((name, code, place, other, pytest.approx(similarity)))
     assert tuples(neighbours.nearest_codes(frame(spark, VECTORS, rows))) == sorted(expected)
+
+
+def test_codes_do_not_visit_the_tiles_of_distant_clusters(spark, monkeypatch):
+    staged, stage = {}, neighbours.stage
+    monkeypatch.setattr(neighbours, "CODES_PER_TILE", 20)
+    monkeypatch.setattr(neighbours, "stage", lambda *args: staged.setdefault(args[1], stage(*args)))
+    points = np.eye(6)[np.arange(900) % 6] + np.random.default_rng(0).normal(0, 0.02, (900, 6))
+    rows = [("list", f"c{n}", point.tolist()) for n, point in enumerate(points)]
+    assert neighbours.nearest_codes(frame(spark, VECTORS, rows)).count() == 5 * 900
+    visits = staged["tile-visits"].selectExpr("avg(size(hosts)) / count(DISTINCT tile)")
+    assert visits.first()[0] < 0.25
