@@ -8,13 +8,14 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hingeworks.functions.categories import quoted
-from hingeworks.functions.vectors import constant
+from hingeworks.operators.joins import lookup_join, stage_lookup
 from hingeworks.operators.rows import spread
+from hingeworks.sources.lines import first_lines, scan_lines, stage_numbered
 from hingeworks.storage.scratch import stage
 
 # From the narrowest to the widest.
@@ -22,6 +23,7 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 _INTEGER = "[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_SKIPPED = ""
 _NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
 
@@ -29,7 +31,7 @@ _NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 class DelimitedFormat:
     """A declared schema, of the types in ``INFERRED_TYPES``, and the dialect it is written in.
 
-    Columns are found by name, so their order is free and further ones are ignored.
+    Columns are found by name in each file, so their order is free and further ones are ignored.
     ``header_names`` gives the header's word for columns that it calls differently, and
     ``optional`` columns are null where the header lacks them.
     """
@@ -45,11 +47,15 @@ class DelimitedFormat:
         fields = StructType.fromDDL(self.schema)
         return {column.name: column.dataType.simpleString() for column in fields}
 
-    def names_in(self, header: str) -> list[str]:
+    def names_in(self, header: Column) -> Column:
         """The header's columns, under their declared names."""
-        declared = {theirs: ours for ours, theirs in self.header_names.items()}
-        names = [name.strip('"') for name in header.split(self.separator)]
-        return [declared.get(name, name) for name in names]
+
+        def declared(word: Column) -> Column:
+            bare = F.btrim(word, F.lit('"'))
+            renamed = [F.when(bare == theirs, ours) for ours, theirs in self.header_names.items()]
+            return F.coalesce(*renamed, bare)
+
+        return F.transform(F.split(header, re.escape(self.separator)), declared)
 
 
 @dataclass(frozen=True)
@@ -60,57 +66,27 @@ class ParsedLines:
     rejected: DataFrame
 
 
-def check_headers(lines: DataFrame, layout: DelimitedFormat) -> str:
-    """The header that all files share. Raises if one lacks a column or they disagree."""
-    declared = list(layout.types)
-    distinct = lines.where("line_no = 1").groupBy("line").agg(F.min("file_name").alias("file_name"))
-    headers = distinct.orderBy("file_name").limit(2).collect()
-    for header, file_name in headers:
-        present = {*layout.names_in(header), *layout.optional}
-        if absent := [name for name in declared if name not in present]:
-            raise ValueError(f"the header of {file_name} lacks the columns {', '.join(absent)}")
-    if len(headers) > 1:
-        first, second = (header.file_name for header in headers)
-        raise ValueError(f"{first} and {second} have different headers; read them separately")
-    return headers[0].line if headers else layout.separator.join(declared)
-
-
 def parse_lines(
     lines: DataFrame, layout: DelimitedFormat, required: Sequence[str] = ()
 ) -> ParsedLines:
     """Type every line but the empty ones and the headers. Other columns of ``lines`` are kept.
 
-    A record is also rejected if it has no value in one of the ``required`` columns. The outcome is
-    staged, so lines are parsed once however often the records are scanned.
+    A record is also rejected if it has no value in one of the ``required`` columns. A header that
+    lacks a declared column is an error. The outcome is staged, so lines are parsed once however
+    often the records are scanned.
     """
-    header = check_headers(lines, layout)
-    names, types = layout.names_in(header), layout.types
-    line = F.col("line")
-    readable = line.rlike(_line_pattern([types.get(name, "string") for name in names], layout))
-    body = spread(lines, "file_name", "line_no").where(~line.isin("", header))
-    cut = body.withColumn("cells", F.when(readable, _cells(line, len(names), layout)))
-
-    texts = {name: f"cells._{names.index(name)}" if name in names else "NULL" for name in types}
-    values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
-    overflow = " OR ".join(f"({texts[name]} != '' AND {values[name]} IS NULL)" for name in types)
-    well_formed = line.rlike(_line_pattern(["string"] * len(names), layout))
-    reason = F.when(
-        F.isnull("cells"),
-        F.when(well_formed, "malformed number").otherwise("wrong number of fields or stray quote"),
-    ).when(F.expr(overflow), "number out of range")
-    for name in required:
-        reason = reason.when(F.expr(f"{values[name]} IS NULL"), f"no {name}")
-
-    judged = cut.select("*", reason.alias("reason")).selectExpr(
-        "* EXCEPT (line, cells)",
-        "if(reason IS NULL, NULL, line) AS line",
-        *[f"{value} AS {quoted(name)}" for name, value in values.items()],
-    )
-    staged = stage(judged, "parsed-lines")
-    return ParsedLines(
-        records=staged.where("reason IS NULL").drop("line", "reason"),
-        rejected=staged.where("reason IS NOT NULL").select(*lines.columns, "reason"),
-    )
+    body = spread(lines, "file_name", "line_no")
+    judged = _judge(body, lines.where("line_no = 1"), layout, required)
+    return _sort_out(stage(judged, "parsed-lines"), layout)
+
+
+def parse_files(
+    spark: SparkSession, path: str, layout: DelimitedFormat, description: str = "delimited files"
+) -> ParsedLines:
+    """``parse_lines`` for one file or a folder. Lines are parsed as they are read."""
+    scanned = scan_lines(spark, path, description)
+    judged = _judge(scanned, first_lines(scanned), layout, required=())
+    return _sort_out(stage_numbered(judged, "parsed-lines"), layout)
 
 
 def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
@@ -119,14 +95,107 @@ def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     This shows where inference would silently read a measure as text: one decimal comma does it,
     and so does a column without any value.
     """
-    header = check_headers(lines, layout)
-    names = layout.names_in(header)
-    line, cell = F.col("line"), F.col("cell")
-    # Other lines give null cells, so that a file without records still gets its rows.
-    usable = (line != header) & line.rlike(_line_pattern(["string"] * len(names), layout))
-    cells = F.when(usable, _cells(line, len(names), layout))
-    cut = spread(lines, "file_name", "line_no").select("file_name", F.inline(F.array(cells)))
+    by_column = _cell_widths(lines, layout).groupBy("file_name", "column_name")
+    return by_column.agg(_widest_type().alias("inferred_type"), F.count("width").alias("filled"))
+
 
+def infer_schema(lines: DataFrame, layout: DelimitedFormat) -> DelimitedFormat:
+    """``layout`` with every column of any header, each in the narrowest type that fits all files.
+
+    Parsing with it keeps columns that were never declared, at the cost of one more scan.
+    """
+    by_column = _cell_widths(lines, layout).groupBy("column_name")
+    found = by_column.agg(_widest_type(), F.min("position")).collect()
+    types = {name: kind for name, kind, _ in sorted(found, key=lambda row: (row[2], row[0]))}
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    return replace(layout, schema=schema or layout.schema, optional=tuple(types))
+
+
+def _with_fields(
+    lines: DataFrame, headers: DataFrame, layout: DelimitedFormat, declared: Sequence[str] = ()
+) -> DataFrame:
+    """Add the file's ``_header``, its ``_names``, the ``_places`` of the ``declared`` ones, and
+    the line's ``_fields``, which are null unless each column has one that is bare or wholly quoted.
+    """
+    headers, size = stage_lookup(headers.selectExpr("file_name", "line AS _header"), "headers")
+    places = F.transform(
+        F.lit(list(declared)).cast("array<string>"),
+        lambda name: F.array_position("_names", name).cast("int") - 1,
+    )
+    headers = headers.withColumn("_names", layout.names_in(F.col("_header")))
+    if needed := [name for name in declared if name not in layout.optional]:
+        absent = F.array_except(F.lit(needed), "_names").alias("absent")
+        lacking = headers.select("file_name", absent).where("size(absent) > 0")
+        for file_name, names in lacking.orderBy("file_name").take(1):
+            raise ValueError(f"the header of {file_name} lacks the columns {', '.join(names)}")
+
+    separator, line = re.escape(layout.separator), F.col("line")
+    one_field = f'("[^"]*+"|[^"{separator}]*+){separator}'
+    closed = F.concat(line, F.lit(layout.separator))
+    well_formed = (line != F.col("_header")) & closed.rlike(rf"\A(?:{one_field})*+\z")
+    fields = F.when(well_formed, F.regexp_extract_all(closed, F.lit(one_field)))
+    # The names and places take up to four times the bytes of the header that they come from.
+    headers, size = headers.withColumn("_places", places), 5 * size
+    return (
+        lookup_join(lines, headers, ["file_name"], ["line"], "left", size)
+        .withColumn("_fields", fields)
+        .withColumn("_fields", F.expr("if(size(_fields) = size(_names), _fields, NULL)"))
+    )
+
+
+def _cell(field: Column, layout: DelimitedFormat) -> Column:
+    """The null marker and a bare empty field are null; a quoted empty field is the empty string."""
+    is_null = field.isin("", layout.null_marker, f'"{layout.null_marker}"')
+    return F.when(~is_null, F.btrim(field, F.lit('"')))
+
+
+def _judge(
+    lines: DataFrame, headers: DataFrame, layout: DelimitedFormat, required: Sequence[str]
+) -> DataFrame:
+    """Every line with its typed values, or else with a ``_reason`` and its text as ``_line``."""
+    types = layout.types
+    cells = F.transform("_places", lambda place: _cell(F.get("_fields", place), layout))
+    texts = {name: f"_cells[{number}]" for number, name in enumerate(types)}
+    values = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in types.items()}
+    numbers = {name: _NUMBER_PATTERNS[kind] for name, kind in types.items() if kind != "string"}
+    faults = {
+        _SKIPPED: ["line = ''", "line = _header"],
+        "no header": ["_header IS NULL"],
+        "wrong number of fields or stray quote": ["_fields IS NULL"],
+        "malformed number": [
+            rf"{texts[name]} NOT RLIKE r'\A(?:{pattern})?\z'" for name, pattern in numbers.items()
+        ],
+        "number out of range": [f"{texts[n]} != '' AND {values[n]} IS NULL" for n in numbers],
+        **{f"no {name}": [f"{values[name]} IS NULL"] for name in required},
+    }
+    found = [F.when(F.expr(" OR ".join(tests)), fault) for fault, tests in faults.items() if tests]
+    return (
+        _with_fields(lines, headers, layout, list(types))
+        .withColumn("_cells", cells)
+        .withColumn("_reason", F.coalesce(*found))
+        .selectExpr(
+            *[quoted(name) for name in lines.columns if name != "line"],
+            *[f"{value} AS {quoted(name)}" for name, value in values.items()],
+            "if(_reason IS NULL, NULL, line) AS _line",
+            "_reason",
+        )
+    )
+
+
+def _sort_out(judged: DataFrame, layout: DelimitedFormat) -> ParsedLines:
+    rejected = judged.where(F.col("_reason") != _SKIPPED).drop(*layout.types)
+    return ParsedLines(
+        records=judged.where("_reason IS NULL").drop("_line", "_reason"),
+        rejected=rejected.withColumnsRenamed({"_line": "line", "_reason": "reason"}),
+    )
+
+
+def _cell_widths(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
+    """Per line and column, the place in ``INFERRED_TYPES`` of the narrowest type for its value.
+
+    Lines that are no records give nulls, so that a file without records still gets its rows.
+    """
+    cell = F.col("cell")
     integer, long, decimal, text = range(len(INFERRED_TYPES))
     integer_width = (
         F.when(cell.try_cast("int").isNotNull(), integer)
@@ -138,57 +207,13 @@ def infer_types(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
         .when(cell.rlike(rf"\A{_DECIMAL}\z"), decimal)
         .when(cell != "", text)
     )
-    inferred = F.get(F.lit(list(INFERRED_TYPES)), F.coalesce("widest", F.lit(text)))
-    each_cell = F.posexplode(F.array([f"_{position}" for position in range(len(names))]))
     return (
-        cut.select("file_name", each_cell.alias("position", "cell"))
-        .select("file_name", "position", width.alias("width"))
-        .groupBy("file_name", "position")
-        .agg(F.max("width").alias("widest"), F.count("width").alias("filled"))
-        .select(
-            "file_name",
-            F.get(constant(names, "array<string>"), "position").alias("column_name"),
-            inferred.alias("inferred_type"),
-            "filled",
-        )
+        _with_fields(spread(lines, "file_name", "line_no"), lines.where("line_no = 1"), layout)
+        .select("file_name", "_fields", F.posexplode("_names").alias("position", "column_name"))
+        .withColumn("cell", _cell(F.get("_fields", "position"), layout))
+        .select("file_name", "position", "column_name", width.alias("width"))
     )
 
 
-def infer_schema(lines: DataFrame, layout: DelimitedFormat) -> DelimitedFormat:
-    """``layout`` with every column of the header, each in the narrowest type that fits all files.
-
-    Parsing with it keeps columns that were never declared, at the cost of one more scan.
-    """
-    names = layout.names_in(check_headers(lines, layout))
-    pooled = infer_types(lines.withColumn("file_name", F.lit("")), layout)
-    types = dict(pooled.select("column_name", "inferred_type").collect())
-    columns = (f"{quoted(name)} {types.get(name, 'string')}" for name in names)
-    return replace(layout, schema=", ".join(columns))
-
-
-def _line_pattern(types: Sequence[str], layout: DelimitedFormat) -> str:
-    """Matches a line whose fields, each bare or wholly quoted, are written like ``types``."""
-    separator, null = re.escape(layout.separator), re.escape(layout.null_marker)
-
-    def field_pattern(type_name: str) -> str:
-        if type_name == "string":
-            # ``from_csv`` would take the non-character U+FFFF for the end of the record.
-            return rf'(?:"[^"\uFFFF]*+"|[^"{separator}\uFFFF]*+)'
-        content = f"(?:{_NUMBER_PATTERNS[type_name]}|{null}|)"
-        return f'(?:{content}|"{content}")'
-
-    return r"\A" + separator.join(map(field_pattern, types)) + r"\z"
-
-
-def _cells(line: Column, count: int, layout: DelimitedFormat) -> Column:
-    """A well-formed line's unquoted cells, as the struct fields ``_0``, ``_1`` and so on.
-
-    The null marker and a bare empty field are null; a quoted empty field is the empty string.
-    """
-    schema = ", ".join(f"_{position} string" for position in range(count))
-    # Quotes never occur inside a field, so naming them as the escapes turns escaping off.
-    no_escapes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    dialect = {"sep": layout.separator, "nullValue": layout.null_marker}
-    # An extra first field keeps ``from_csv`` from dropping a leading U+FEFF as a byte order mark.
-    padded = F.concat(F.lit(layout.separator), line)
-    return F.from_csv(padded, f"padding string, {schema}", dialect | no_escapes)
+def _widest_type() -> Column:
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max("width")), F.lit("string"))

@@ -7,7 +7,6 @@ folder with ``pyarrow.fs``, which covers mounted folders, HDFS, S3, GCS and Azur
 
 import math
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, chain
@@ -65,14 +64,24 @@ class _Tree(NamedTuple):
             return stream.read()
 
 
-def read_folder(spark: SparkSession, path: str, description: str = "folder") -> DataFrame:
+def read_folder(
+    spark: SparkSession, path: str, description: str = "folder", manifest: DataFrame | None = None
+) -> DataFrame:
     """``(file_name, content)`` for every file under ``path``, empty ones included.
 
     ``file_name`` is relative to ``path``. Bytes that are not UTF-8 become U+FFFD.
+
+    Tasks share out the subfolders, but no file system can divide the listing of a single folder.
+    For a very wide one, pass a ``manifest`` of ``file_name`` and ``size``, such as a bucket's
+    inventory. Just those files are then read, and nothing is listed.
     """
     filesystem.require(spark, path, description)
-    root = re.sub(r"^s3[an]:", "s3:", filesystem.qualified_uri(spark, path))
-    files, work_bytes = _list_tree(spark, root)
+    root = filesystem.arrow_uri(filesystem.qualified_uri(spark, path))
+    if manifest is None:
+        files, work_bytes = _list_tree(spark, root)
+    else:
+        files = manifest.select("file_name")
+        work_bytes = manifest.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work_bytes / BYTES_PER_TASK))
     dealt = files.repartition(tasks, "file_name")
     return dealt.mapInArrow(partial(_read_files, root), DOCUMENT_SCHEMA)

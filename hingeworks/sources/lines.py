@@ -1,54 +1,89 @@
 """Text files as a table of numbered lines."""
 
-import logging
+import io
+import re
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hingeworks.operators.joins import lookup_join, stage_lookup
+from hingeworks.operators.rows import report_table
 from hingeworks.storage import filesystem
 from hingeworks.storage.scratch import stage
 
-log = logging.getLogger(__name__)
+# What file systems and writers leave beside the data.
+SIDE_FILES = re.compile(r"\..*\.crc|\.DS_Store|_SUCCESS|_(common_)?metadata|.*\._COPYING_")
 
-_SPLIT = ["file", "split_start"]
+_SPLIT = ["file_name", "_split_start"]
+_SCAN_SCHEMA = "file_name string, _split_start bigint, _position bigint, line string"
+_LINES_PER_BATCH = 10_000
 
 
 def read_lines(spark: SparkSession, path: str, description: str = "text input") -> DataFrame:
-    """``(file_name, line_no, line)`` for one file or the files of a folder, numbered from 1.
+    """``(file_name, line_no, line)`` for one file or the files of a folder, numbered from 1."""
+    return stage_numbered(scan_lines(spark, path, description), "lines")
 
-    Files are read in parallel splits and never sorted: a line's number is its place in its split
-    plus the sizes of the file's earlier splits. The lines are staged first, because split
-    boundaries follow the number of live cores and may differ from one scan to the next.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are not read; they are logged.
+def scan_lines(spark: SparkSession, path: str, description: str = "text input") -> DataFrame:
+    """``file_name`` and ``line``, with the places that ``stage_numbered`` turns into numbers.
+
+    Files are read in parallel splits. Spark's reader skips names that start with ``_`` or ``.``,
+    so tasks stream those files themselves, unless they are ``SIDE_FILES``.
     """
     filesystem.require(spark, path, description)
-    if hidden := filesystem.hidden_files(spark, path):
-        if hidden == [path.rpartition("/")[2]]:
-            raise ValueError(f"{description} has a name that Spark takes as hidden: {path}")
-        log.warning("%s: Spark does not read the hidden files %s", description, ", ".join(hidden))
     scanned = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
+        _unescaped(F.substring_index("_metadata.file_path", "/", -1)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_position"),
         F.make_valid_utf8("value").alias("line"),
     )
-    lines = stage(scanned, "lines")
-    shifts, size = stage_lookup(_position_shifts(lines), "line-shifts")
-    numbered = lookup_join(lines, shifts, _SPLIT, ["position"], "inner", lookup_bytes=size)
-    return numbered.select("file_name", F.expr("position + shift").alias("line_no"), "line")
+    hidden = filesystem.hidden_files(spark, path)
+    hidden = [(name, uri) for name, uri in hidden.items() if not SIDE_FILES.fullmatch(name)]
+    if not hidden:
+        return scanned
+    files = report_table(spark, hidden, "file_name string, uri string")
+    files = files.repartition(min(len(hidden), spark.sparkContext.defaultParallelism), "uri")
+    return scanned.union(files.mapInArrow(_stream_lines, _SCAN_SCHEMA))
+
+
+def first_lines(scanned: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` of each scanned file's first line."""
+    openings = scanned.where("_split_start = 0").groupBy("file_name")
+    return openings.agg(F.min_by("line", "_position").alias("line"))
+
 
+def stage_numbered(scanned: DataFrame, purpose: str) -> DataFrame:
+    """Stage one row per scanned line, and replace its place by ``line_no``.
 
-def _position_shifts(lines: DataFrame) -> DataFrame:
-    """Per split, its file's name and what to add to a line's position to get its number."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.min("position").alias("first_position"), F.count("*").alias("lines")
+    Nothing is sorted: a line's number is its place in its split plus the sizes of the file's
+    earlier splits. Staging comes first because split boundaries follow the number of live cores
+    and may differ from one scan to the next.
+    """
+    rows = stage(scanned, purpose)
+    splits = rows.groupBy(*_SPLIT).agg(F.min("_position").alias("first"), F.count("*").alias("n"))
+    through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("_split_start"))
+    shift = through_split - F.col("n") - F.col("first") + 1
+    shifts, size = stage_lookup(splits.select(*_SPLIT, shift.alias("_shift")), "line-shifts")
+    return lookup_join(rows, shifts, _SPLIT, ["_position"], "inner", size).selectExpr(
+        "file_name",
+        "_position + _shift AS line_no",
+        "* EXCEPT (file_name, _split_start, _position, _shift)",
     )
-    through_split = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
-    shift = through_split - F.col("lines") - F.col("first_position") + 1
-    name = _unescaped(F.substring_index("file", "/", -1))
-    return splits.select(*_SPLIT, name.alias("file_name"), shift.alias("shift"))
+
+
+def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, uri in (row.values() for batch in batches for row in batch.to_pylist()):
+        system, path = fs.FileSystem.from_uri(uri)
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as text:
+            rows = (
+                {"file_name": name, "_split_start": 0, "_position": n, "line": line.rstrip("\n")}
+                for n, line in enumerate(text)
+            )
+            yield from map(pa.RecordBatch.from_pylist, map(list, batched(rows, _LINES_PER_BATCH)))
 
 
 def _unescaped(name: Column) -> Column:

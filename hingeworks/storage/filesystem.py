@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's FileSystem, so paths mean what they mean to Spark."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     system, location = locate(spark, folder)
@@ -36,13 +43,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def hidden_files(spark: SparkSession, path: str) -> list[str]:
-    """The names of files with content, at or directly in ``path``, that Spark's readers skip."""
+def hidden_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name and ``arrow_uri`` of the files at or directly in ``path`` that Spark's readers skip."""
     system, location = locate(spark, path)
     itself = system.getFileStatus(location)
     found = [itself] if itself.isFile() else system.globStatus(location.suffix("/[_.]*")) or []
-    names = (status.getPath().getName() for status in found if status.isFile() and status.getLen())
-    return sorted(name for name in names if name.startswith(("_", ".")))
+    files = (status.getPath() for status in found if status.isFile() and status.getLen())
+    uris = {file.getName(): arrow_uri(file.toUri().toASCIIString()) for file in files}
+    return {name: uri for name, uri in uris.items() if name.startswith(("_", "."))}
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as ``pyarrow.fs`` spells it."""
+    return re.sub(r"^s3[an]:", "s3:", uri)
 
 
 def read(spark: SparkSession, path: str) -> bytes:

@@ -8,7 +8,13 @@ import pytest
 from pyarrow import fs
 
 from hingeworks.sources import folders
-from hingeworks.sources.delimited import DelimitedFormat, infer_schema, infer_types, parse_lines
+from hingeworks.sources.delimited import (
+    DelimitedFormat,
+    infer_schema,
+    infer_types,
+    parse_files,
+    parse_lines,
+)
 from hingeworks.sources.lines import read_lines
 from tests.support import frame, settings, tuples
 
@@ -83,13 +89,24 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     assert tuples(found) == tuples(numbered(spark, **files))
 
 
-def test_hidden_files_with_content_are_reported(spark, tmp_path, caplog):
-    for name, text in {"plain": "a", "_export": "b", "_SUCCESS": ""}.items():
-        (tmp_path / name).write_text(text)
-    assert tuples(read_lines(spark, str(tmp_path))) == [("plain", 1, "a")]
-    assert caplog.messages == ["text input: Spark does not read the hidden files _export"]
-    with pytest.raises(ValueError, match="takes as hidden"):
-        read_lines(spark, str(tmp_path / "_export"))
+def test_files_with_hidden_names_are_read_but_side_files_are_not(spark, tmp_path):
+    content = f"\N{BYTE ORDER MARK}{HEADER}\r\n\n1;2;\uffff\rcut\n"
+    for name in ("plain.csv", "_b é.csv", ".b.csv", "_SUCCESS", ".gone.crc"):
+        (tmp_path / name).write_bytes(content.encode())
+    names = [".b.csv", "_b é.csv", "plain.csv"]
+    parsed = parse_files(spark, str(tmp_path), LAYOUT)
+    assert tuples(parsed.records) == [(name, 3, 1, 2.0, "\uffff") for name in names]
+    assert [row[:3] for row in tuples(parsed.rejected)] == [(name, 4, "cut") for name in names]
+    assert read_lines(spark, str(tmp_path / ".b.csv")).count() == 4
+
+
+def test_a_manifest_replaces_the_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(folders, "_list_tree")
+    for name in "abc":
+        (tmp_path / name).write_text(name * 2)
+    manifest = frame(spark, "file_name string, size long", [("a", 2), ("c", 2)])
+    found = folders.read_folder(spark, str(tmp_path), manifest=manifest)
+    assert tuples(found) == [("a", "aa"), ("c", "cc")]
 
 
 def test_nulls_quotes_and_numbers(spark):
@@ -142,7 +159,7 @@ def test_random_lines_are_cut_like_a_character_by_character_reader(spark):
         return tuple(None if c in ("", "NA", '"NA"') else c.strip('"') for c in cells)
 
     draw = random.Random(0)
-    pieces = ['"', '";"', '""', "NA", *";;;x \t\\#'\0\N{BYTE ORDER MARK}😀"]
+    pieces = ['"', '";"', '""', "NA", *";;;x \t\\#'\0\uffff\N{BYTE ORDER MARK}😀"]
     lines = ["".join(draw.choices(pieces, k=draw.randint(1, 8))) for _ in range(20_000)]
     parsed = parse_lines(
         numbered(spark, f=["a;b;c", *lines]), DelimitedFormat("a string, b string, c string")
@@ -161,8 +178,15 @@ def test_columns_are_found_by_name(spark):
 def test_headers_are_checked(spark):
     with pytest.raises(ValueError, match="header of short lacks the columns level"):
         parse_lines(numbered(spark, fine=[HEADER], short=["id;codes"]), LAYOUT)
-    with pytest.raises(ValueError, match="fine and swapped have different headers"):
-        parse_lines(numbered(spark, fine=[HEADER], swapped=["level;id;codes"]), LAYOUT)
+
+
+def test_files_with_reordered_and_extra_columns_are_read_together(spark):
+    lines = numbered(spark, a=[HEADER, "1;2;A"], b=["codes;ward;level;id", "B;7;4;3", "1;2;A"])
+    parsed = parse_lines(lines, LAYOUT)
+    assert tuples(parsed.records) == [("a", 2, 1, 2.0, "A"), ("b", 2, 3, 4.0, "B")]
+    assert parsed.rejected.count() == 1
+    inferred = parse_lines(lines, infer_schema(lines, LAYOUT)).records.select("id", "ward")
+    assert (inferred.dtypes[1], tuples(inferred)) == (("ward", "int"), [(1, None), (3, 7)])
 
 
 def test_types_are_inferred_per_file(spark):
