@@ -20,8 +20,6 @@ from hingeworks.streaming.mail import DailySpamRate, MailVerdicts
 from hingeworks.streaming.retraining import SpamRetraining
 from hingeworks.streaming.stays import CurrentPredictions, MonthlyForecastError
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def classify_mail(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune a spam classifier on 70% of a mail folder and test it on the rest."""
@@ -99,8 +97,8 @@ def stream_labels(spark: SparkSession, args: Namespace) -> StreamingJob:
 
 def stream_retraining(spark: SparkSession, args: Namespace) -> StreamingJob:
     """Test and update the spam model on each batch of labelled mail."""
-    lines = read_path(spark, args.label_lines, "label_lines")
-    return SpamRetraining(_feed(spark, args, "mail_files"), lines, args.output)
+    files, lines = _feed(spark, args, "mail_files"), _feed(spark, args, "label_lines")
+    return SpamRetraining(files, lines, args.output)
 
 
 def stream_admissions(spark: SparkSession, args: Namespace) -> StreamingJob:
@@ -171,11 +169,8 @@ def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hingeworks").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(f"hingeworks {args.run.__name__}")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"hingeworks {args.run.__name__}")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     outcome = args.run(spark, args)
     if isinstance(outcome, DataFrame):
         outcome.show()

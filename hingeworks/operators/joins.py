@@ -12,6 +12,7 @@ from hingeworks.storage.scratch import stage
 
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_CELL = 16
+MAX_PUSHED_KEYS = 500
 ROWS_PER_SALT = 50_000
 SAMPLE_FRACTION = 0.01
 # A key outside the commonest 10,000 holds under 0.01% of the rows and joins unsalted.
@@ -22,15 +23,34 @@ def fits_broadcast(size_in_bytes: int | None) -> bool:
     return size_in_bytes is not None and size_in_bytes <= BROADCAST_BYTES
 
 
+def measure(rows: DataFrame) -> int:
+    """What a broadcast of a table of scalars and strings would hold, in bytes."""
+    return rows.agg(_total_bytes(rows)).first()[0] or 0
+
+
 def stage_lookup(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Stage a table of scalars and strings, and measure on the way what a broadcast would hold."""
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(BYTES_PER_CELL * len(rows.columns)), *texts])
+    """Stage a table of scalars and strings, and ``measure`` it on the way."""
     written = Observation()
-    staged = stage(rows.observe(written, F.expr(f"sum({row_bytes}) AS bytes")), purpose)
+    staged = stage(rows.observe(written, _total_bytes(rows)), purpose)
     return staged, written.get["bytes"] or 0
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose value in the one column of ``keys`` occurs there.
+
+    The keys' range, and a few keys themselves, are pushed into the scan, which then skips most of
+    a table that is sorted by them. ``stored`` isn't shuffled while the keys fit a broadcast.
+    """
+    (name,) = keys.columns
+    keys = keys.dropna()
+    summary = keys.agg(F.count("*"), F.min(name), F.max(name), _total_bytes(keys))
+    count, low, high, size = summary.first()
+    if count <= MAX_PUSHED_KEYS and fits_broadcast(size or 0):
+        return stored.where(F.col(name).isin([key for (key,) in keys.collect()]))
+    in_range = stored.where(F.col(name).between(low, high))
+    return lookup_join(in_range, keys.distinct(), [name], spread_by, "left_semi", size)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -75,6 +95,13 @@ def split_by_frequency(
     return rows.where(band > cutoff), rows.where(band <= cutoff)
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    sized = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts = [f"zeroifnull(octet_length({name}))" for name in sized]
+    row_bytes = " + ".join([str(BYTES_PER_CELL * len(rows.columns)), *texts])
+    return F.expr(f"sum({row_bytes}) AS bytes")
+
+
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).alias("_salts")
     found = (

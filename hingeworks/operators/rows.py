@@ -23,6 +23,14 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
+def checksum(rows: DataFrame) -> str:
+    """A digest of all rows that doesn't depend on their order or partitioning."""
+    # A hash skips nulls, so it must be told where they stand.
+    cells = [part for name in rows.columns for part in (rows[name].isNull(), rows[name])]
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28)"))).first()
+    return f"{count}:{total}"
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows that come from a few file splits over all cores, ahead of heavy work per row.
 

@@ -1,81 +1,112 @@
 """Reading delivered patient files and merging them into the table of stays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
-from hingeworks.operators.joins import fits_broadcast
-from hingeworks.operators.rows import newest_per_key
-from hingeworks.sources.delimited import DelimitedFormat, parse_lines
+from hingeworks.functions.categories import quoted
+from hingeworks.operators.joins import rows_with_keys
+from hingeworks.operators.rows import checksum
+from hingeworks.sources.delimited import (
+    DelimitedFormat,
+    ParsedLines,
+    infer_schema,
+    parse_files,
+    parse_lines,
+)
 from hingeworks.sources.lines import read_lines
 from hingeworks.sources.tables import PATIENT_COLUMNS
-from hingeworks.storage.scratch import stage
-from hingeworks.storage.tables import VersionedTable, store
+from hingeworks.storage.tables import KeyedTable, store
 
 # Patient files: a header, ';' between fields, NA for null, and quotes around lists of codes.
 STAY_FILE = DelimitedFormat(f"stay_id bigint, hospital_id bigint, stay_days int, {PATIENT_COLUMNS}")
 
 # Where a record came from. Of a stay's records the greatest wins, in this order of columns.
 _PROVENANCE = ["exported_at", "file_name", "line_no"]
-_BYTES_PER_KEY = 32
 
 
 def accepted_records(
     lines: DataFrame, output: str, layout: DelimitedFormat = STAY_FILE
 ) -> DataFrame:
     """The typed records among the files' ``lines``. Bad lines are stored in ``output``."""
-    parsed = parse_lines(lines, layout)
-    store(parsed.rejected, f"{output}/rejected_lines")
-    return parsed.records
+    return _accepted(parse_lines(lines, layout), output)
 
 
 def read_stay_files(
     spark: SparkSession, path: str, output: str, layout: DelimitedFormat = STAY_FILE
 ) -> DataFrame:
     """``accepted_records`` of one file or a folder of files."""
-    return accepted_records(read_lines(spark, path, "patient files"), output, layout)
+    return _accepted(parse_files(spark, path, layout, "patient files"), output)
+
+
+def read_undeclared(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Like ``read_stay_files``, with whatever columns the headers name, typed by their values."""
+    lines = read_lines(spark, path, "patient files")
+    return accepted_records(lines, output, infer_schema(lines, STAY_FILE))
+
+
+def list_cells(records: DataFrame) -> DataFrame:
+    """One row per record and column, with the column's type and its value in the matching one of
+    ``integer_value``, ``double_value`` and ``text_value``."""
+    holders = {"bigint": "integer_value", "double": "double_value", "string": "text_value"}
+
+    def cell(name: str, kind: str) -> Column:
+        own = "bigint" if kind == "int" else kind
+        values = [
+            (records[quoted(name)] if held == own else F.lit(None)).cast(held).alias(holder)
+            for held, holder in holders.items()
+        ]
+        described = F.lit(name).alias("column_name"), F.lit(kind).alias("inferred_type")
+        return F.struct(*described, *values)
+
+    cells = [cell(*column) for column in records.drop("file_name", "line_no").dtypes]
+    return records.select("file_name", "line_no", F.inline(F.array(*cells)))
 
 
 def merge_deliveries(stays: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Upsert delivered records by ``stay_id`` into the table ``stays`` in ``output``.
 
-    The first run starts that table as a copy of ``stays``. Each row remembers the line it came
-    from, so applying files again, in any order or in several runs gives the same table. A merge is
-    a new version: until it is complete, readers get the one before.
+    The first run starts that table as a copy of ``stays``. If a later run is given other ``stays``,
+    they are merged in too, though never over a delivered record. Each row remembers the line it
+    came from, so applying files again, in any order or in several runs gives the same table.
+
+    A merge shuffles and writes only the stays that it names. Until it is complete, readers get the
+    table as it was before.
     """
-    table = VersionedTable(stays.sparkSession, f"{output}/stays")
+    spark = stays.sparkSession
+    table = KeyedTable(spark, f"{output}/stays", ["stay_id"], ["run"], sort_by="stay_id")
     parsed = parse_lines(lines, STAY_FILE, required=["stay_id"])
-    winners = newest_per_key(parsed.records, ["stay_id"], _PROVENANCE)
-
-    def start_table() -> None:
-        if not table.versions:
-            source = [F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in _PROVENANCE]
-            table.write(stays.select(*STAY_FILE.types, F.lit("kept").alias("origin"), *source))
-
-    writes = [
-        lambda: stage(winners, "delivered-stays"),
-        lambda: store(parsed.rejected, f"{output}/rejected_lines"),
-        start_table,
-    ]
-    delivered = run_together(stays.sparkSession, writes)[0]
-    table.write(_upsert(table.read(), delivered))
-    return table.read().drop(*_PROVENANCE)
-
-
-def _upsert(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """A small delivery shuffles only the stays it names; a large one joins the whole table."""
-    if not fits_broadcast(_BYTES_PER_KEY * delivered.count()):
-        return _merge_rows(current, delivered)
-    keys = F.broadcast(delivered.select("stay_id"))
-    named, others = (current.join(keys, "stay_id", how) for how in ("left_semi", "left_anti"))
-    return others.unionByName(_merge_rows(named, delivered))
-
-
-def _merge_rows(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    values = [name for name in current.columns if name not in ("stay_id", "origin")]
-    versions = current.unionByName(delivered.withColumn("origin", F.lit("inserted")))
+    source = [F.lit(None).cast(lines.schema[name].dataType).alias(name) for name in _PROVENANCE]
+    given = stays.select(*STAY_FILE.types, F.lit("kept").alias("origin"), *source)
+
+    def start_table() -> str:
+        content = checksum(stays.select(*STAY_FILE.types))
+        table.upsert(given.withColumn("run", F.lit(0)), 0, stays=content)
+        return content
+
+    quarantine = partial(store, parsed.rejected, f"{output}/rejected_lines")
+    content, _ = run_together(spark, [start_table, quarantine])
+    arrived = parsed.records.withColumn("origin", F.lit("inserted")).select(*given.columns)
+    if content != table.properties()["stays"]:
+        arrived = arrived.union(given)
+    run = table.versions[-1] + 1
+    named = rows_with_keys(table.read_unmerged(), arrived.select("stay_id"), ["run"])
+    versions = arrived.withColumn("run", F.lit(run)).unionByName(named)
+    table.upsert(_merge_versions(versions).withColumn("run", F.lit(run)), run, stays=content)
+    return table.read().drop(*_PROVENANCE, "run")
+
+
+def _accepted(parsed: ParsedLines, output: str) -> DataFrame:
+    store(parsed.rejected, f"{output}/rejected_lines")
+    return parsed.records
+
+
+def _merge_versions(versions: DataFrame) -> DataFrame:
+    values = [name for name in versions.columns if name not in ("stay_id", "origin")]
     merged = versions.groupBy("stay_id").agg(
-        F.max_by(F.struct(*values), F.struct(*_PROVENANCE)).alias("newest"),
+        F.max_by(F.struct(*values), F.struct(*_PROVENANCE, "run")).alias("newest"),
         F.every(F.col("origin") == "inserted").alias("only_delivered"),
     )
     origin = (
@@ -83,4 +114,4 @@ def _merge_rows(current: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(F.col("newest.file_name").isNull(), "kept")
         .otherwise("updated")
     )
-    return merged.select("stay_id", "newest.*", origin.alias("origin")).select(*current.columns)
+    return merged.select("stay_id", "newest.*", origin.alias("origin")).select(*versions.columns)

@@ -16,8 +16,10 @@ from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hingeworks.operators.joins import fits_broadcast, measure
 from hingeworks.operators.rows import newest_per_key
 from hingeworks.storage import filesystem
 
@@ -77,6 +79,9 @@ class VersionedTable:
     def properties(self, version: int | None = None) -> dict:
         return self._manifest(self.latest() if version is None else version)["properties"]
 
+    def size_in_bytes(self, version: int) -> int:
+        return filesystem.size(self.spark, f"{self.path}/{self._manifest(version)['folder']}")
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:06d}.json"
 
@@ -90,8 +95,11 @@ class VersionedTable:
 class KeyedTable:
     """One row per key, where the greatest ``order`` wins whenever it arrives.
 
-    An upsert writes only its own rows. Every ``fold_every``-th one writes the whole table, which
-    bounds what a reader has to merge.
+    An upsert writes only its own rows. Once a reader would have to merge ``max_versions``, the next
+    upsert folds in the newest ones, going back only while a version is no more than twice the size
+    of those after it. So a large table is rewritten only when its changes rival it in size.
+
+    Rows are stored in the order of ``sort_by``, which lets a filter on it skip most of each file.
     """
 
     def __init__(
@@ -100,43 +108,80 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         order: Sequence[str],
-        fold_every: int = 32,
+        sort_by: str | None = None,
+        max_versions: int = 32,
     ):
         self._table = VersionedTable(spark, path)
         self._key = key
         self._order = order
-        self._fold_every = fold_every
+        self._sort_by = sort_by
+        self._max_versions = max_versions
+
+    @property
+    def versions(self) -> list[int]:
+        return self._table.versions
+
+    def properties(self) -> dict:
+        return self._table.properties()
 
-    def exists(self) -> bool:
-        return bool(self._table.versions)
+    def upsert(self, rows: DataFrame, version: int, **properties) -> bool:
+        """Merge in ``rows``, which hold each key at most once.
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Merge ``rows`` in. Versions must ascend; repeating one does nothing and returns False."""
-        if version in self._table.versions:
+        Versions must ascend; repeating one does nothing and returns False.
+        """
+        if version in self.versions:
             return False
-        live = self._live_versions()
-        whole = len(live) >= self._fold_every
-        if whole:
-            rows = newest_per_key(self._table.read(live).unionByName(rows), self._key, self._order)
-        merge_by = {"key": list(self._key), "order": list(self._order)}
-        self._table.write(rows, version, whole=whole, merge_by=merge_by)
+        if folded := self._versions_to_fold():
+            rows = self._newest(self._table.read(folded).unionByName(rows))
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
+        properties["merge_by"] = {"key": list(self._key), "order": list(self._order)}
+        properties["since"] = self._since(folded[0]) if folded else version
+        self._table.write(rows, version, **properties)
         return True
 
     def read(self) -> DataFrame:
-        return newest_per_key(self.read_unmerged(), self._key, self._order)
+        """The current rows. While the later versions are small, only their keys are shuffled."""
+        oldest, *later = self._live_versions() or [self._table.latest()]
+        base = self._table.read([oldest])
+        if not later:
+            return base
+        changes = self._table.read(later)
+        keys = changes.select(*self._key)
+        if not fits_broadcast(measure(keys)):
+            return self._newest(base.unionByName(changes))
+        same_key = [base[name].eqNullSafe(keys[name]) for name in self._key]
+        changed, others = (base.join(F.broadcast(keys), same_key, how) for how in ("semi", "anti"))
+        return others.unionByName(self._newest(changed.unionByName(changes)))
 
     def read_unmerged(self) -> DataFrame:
         """Current and superseded rows, for callers that can narrow them before any shuffle."""
         return self._table.read(self._live_versions())
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self._key, self._order)
+
+    def _since(self, version: int) -> int:
+        """The earliest version whose rows ``version`` includes."""
+        return self._table.properties(version).get("since", version)
+
     def _live_versions(self) -> list[int]:
         live = []
-        for version in reversed(self._table.versions):
-            live.insert(0, version)
-            if self._table.properties(version)["whole"]:
-                break
+        for version in reversed(self.versions):
+            if not live or version < self._since(live[0]):
+                live.insert(0, version)
         return live
 
+    def _versions_to_fold(self) -> list[int]:
+        live = self._live_versions()
+        if len(live) < self._max_versions:
+            return []
+        sizes = [self._table.size_in_bytes(version) for version in live]
+        first = len(live) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
 
 def store(rows: DataFrame, path: str, **properties) -> DataFrame:
     """Make ``rows`` the latest version of the table at ``path`` and return them as stored."""

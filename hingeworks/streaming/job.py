@@ -4,7 +4,6 @@ A micro-batch that is replayed after a stop has the same number and rows as befo
 version is named after its batch and written at most once, so no row is lost or doubled.
 """
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -14,9 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hingeworks.storage.tables import KeyedTable, VersionedTable
 
-log = logging.getLogger(__name__)
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State lives on the executors' disks rather than in their heaps, and a batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamingJob(ABC):
@@ -38,10 +42,14 @@ class StreamingJob(ABC):
         """Start with the keywords of ``DataStreamWriter.trigger``, such as ``processingTime``.
 
         Every state partition costs a task and files in every batch, and their number is fixed at
-        the first start. It is the session's number of shuffle partitions unless given here.
+        the first start. It is the session's number of shuffle partitions unless given here. State
+        is kept in RocksDB, unless the session names a state store of its own.
         """
-        writers, usual = self.writers(), self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        conf = self.spark.conf
+        writers, usual = self.writers(), conf.get(_SHUFFLE_PARTITIONS)
+        added = {key: value for key, value in _STATE_ON_DISK.items() if not conf.get(key, None)}
+        for key, value in {**added, _SHUFFLE_PARTITIONS: state_partitions or usual}.items():
+            conf.set(key, value)
         try:
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
@@ -50,7 +58,9 @@ class StreamingJob(ABC):
                 for name, writer in writers.items()
             ]
         finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+            for key in added:
+                conf.unset(key)
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return ``result``."""
@@ -58,7 +68,6 @@ class StreamingJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
-                _report_late_rows(query)
         finally:
             for query in queries:
                 query.stop()
@@ -67,8 +76,10 @@ class StreamingJob(ABC):
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output}/{name}")
 
-    def keyed_table(self, name: str, key: Sequence[str], order: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/{name}", key, order)
+    def keyed_table(
+        self, name: str, key: Sequence[str], order: Sequence[str], sort_by: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/{name}", key, order, sort_by)
 
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -81,9 +92,3 @@ def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
             changed.write.format("noop").mode("append").save()
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write)
-
-
-def _report_late_rows(query: StreamingQuery) -> None:
-    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
-    if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("%d rows came behind the watermark and were not counted", late)

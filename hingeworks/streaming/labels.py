@@ -1,76 +1,80 @@
 """Keeping the training set labelled while files and label lines arrive independently."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hingeworks.concurrency import run_together
-from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.joins import measure, rows_with_keys
 from hingeworks.plans.mail_labels import join_labels, latest_labels, mail_id, parse_label_lines
-from hingeworks.storage.tables import KeyedTable
 from hingeworks.streaming.job import StreamingJob
 
 
-class LabelUpsert(StreamingJob):
-    """Keeps one row per mail file in ``training_set``, with its id's latest label so far.
+class LabelledMailJob(StreamingJob):
+    """A job on the two streams of mail ``files`` and label ``lines``.
 
     A file and its lines may be any time apart, so no watermark could bound a join of the streams.
-    Instead each batch is matched against the stored tables. A later line always has the greater
-    ``line_no``, which makes the upsert independent of the order of arrival.
+    Instead the lines are kept in the table ``labels``, sorted by id, and a batch reads only the ids
+    that it names. A later line always has the greater ``line_no``, so the order of arrival is free.
     """
 
     def __init__(self, files: DataFrame, lines: DataFrame, output: str):
+        if not (files.isStreaming and lines.isStreaming):
+            raise ValueError("files and lines must both be streams, or later ones would be missed")
         super().__init__(files.sparkSession, output)
         self.files = files
         self.lines = lines
+        self._labels = self.keyed_table("labels", ["mail_id"], ["line_no"], sort_by="mail_id")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        labels = self.keyed_table("labels", ["mail_id"], ["line_no"])
+    @abstractmethod
+    def apply(self, new_files: DataFrame, relabelled: DataFrame, batch: int) -> None:
+        """Take in a batch's files, and the ``mail_id`` of its lines, which are already stored."""
+
+    def writer(self) -> DataStreamWriter:
         rejected = self.keyed_table("rejected_label_lines", ["line_no"], ["line"])
-        training_set = self._training_set()
 
-        def apply(arrived: DataFrame, batch: int) -> None:
+        def receive(arrived: DataFrame, batch: int) -> None:
             parsed = parse_label_lines(arrived.where("line IS NOT NULL").select("line_no", "line"))
             run_together(
                 self.spark,
                 [
-                    lambda: rejected.upsert(parsed.rejected, batch),
-                    lambda: labels.upsert(latest_labels(parsed.records), batch),
+                    lambda: rejected.upsert(parsed.rejected.dropDuplicates(["line_no"]), batch),
+                    lambda: self._labels.upsert(latest_labels(parsed.records), batch),
                 ],
             )
-            new_files = arrived.where("file_name IS NOT NULL").select("file_name")
-            training_set.upsert(_changes(new_files, parsed.records, labels, training_set), batch)
+            new_files = arrived.where("file_name IS NOT NULL").select(*self.files.columns)
+            self.apply(new_files, parsed.records.select("mail_id"), batch)
 
-        both = self.files.select("file_name").unionByName(
-            self.lines.select("line_no", "line"), allowMissingColumns=True
-        )
-        return {"training_set": both.writeStream.foreachBatch(apply)}
+        lines = self.lines.select("line_no", "line")
+        both = self.files.unionByName(lines, allowMissingColumns=True)
+        return both.writeStream.foreachBatch(receive)
+
+    def with_labels(self, files: DataFrame) -> DataFrame:
+        """``files`` with their ``mail_id`` and its ``label`` and ``line_no`` so far."""
+        ids = files.select(mail_id(F.col("file_name")).alias("mail_id"))
+        current = latest_labels(rows_with_keys(self._labels.read_unmerged(), ids, ["line_no"]))
+        return join_labels(files, current, len(current.columns) * measure(ids))
 
-    def result(self) -> DataFrame:
-        return self._training_set().read()
 
-    def _training_set(self) -> KeyedTable:
-        return self.keyed_table("training_set", ["file_name"], ["line_no"])
+class LabelUpsert(LabelledMailJob):
+    """Keeps one row per mail file in ``training_set``, with its id's latest label so far."""
 
+    def __init__(self, files: DataFrame, lines: DataFrame, output: str):
+        super().__init__(files.select("file_name"), lines, output)
+        self._rows = self.keyed_table("training_set", ["file_name"], ["line_no"], sort_by="mail_id")
 
-def _changes(
-    new_files: DataFrame, new_labels: DataFrame, labels: KeyedTable, training_set: KeyedTable
-) -> DataFrame:
-    """The current rows of the new files, and of the stored files whose id has a new line.
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"training_set": self.writer()}
 
-    The stored tables are narrowed to the batch's ids before anything is shuffled.
-    """
-    relabelled = new_labels.select("mail_id")
-    mentioned = relabelled.union(new_files.select(mail_id(F.col("file_name"))))
-    size = mentioned.agg(F.sum(F.octet_length("mail_id") + 32)).first()[0] or 0
-
-    def narrowed(table: KeyedTable, ids: DataFrame, spread_by: str) -> DataFrame:
-        rows = table.read_unmerged()
-        return lookup_join(rows, ids.distinct(), ["mail_id"], [spread_by], "left_semi", size)
-
-    files = new_files
-    if training_set.exists():
-        affected = narrowed(training_set, relabelled, "file_name")
-        files = files.union(affected.select("file_name").distinct())
-    current = latest_labels(narrowed(labels, mentioned, "line_no"))
-    return join_labels(files, current, size).select("file_name", "mail_id", "label", "line_no")
+    def apply(self, new_files: DataFrame, relabelled: DataFrame, batch: int) -> None:
+        files = new_files
+        if self._rows.versions:
+            affected = rows_with_keys(self._rows.read_unmerged(), relabelled, ["file_name"])
+            files = files.union(affected.select("file_name"))
+        labelled = self.with_labels(files).select("file_name", "mail_id", "label", "line_no")
+        self._rows.upsert(labelled.distinct(), batch)
+
+    def result(self) -> DataFrame:
+        return self._rows.read()

@@ -15,7 +15,7 @@ from hingeworks.streaming.job import StreamingJob, upsert_changes
 class MailVerdicts(StreamingJob):
     """Files each message once in ``verdicts``, a Parquet table partitioned by ``prediction``.
 
-    A copy may come at any time, so every message id stays in state; use the RocksDB state store.
+    A copy may come at any time, so every message id stays in state.
     """
 
     SCHEMA = "message_id bigint, mailbox string, margin double, prediction int"
@@ -40,9 +40,10 @@ class DailySpamRate(StreamingJob):
     """Keeps each mailbox's share of spam per UTC day of sending.
 
     Senders' clocks can't be trusted, so a message counts only if it arrives within ``max_delay``
-    of its ``sent_at``. The others go to the Parquet table ``set_aside`` and never move the
-    watermark. State is dropped once no message could still count, given a feed that is in order of
-    ``arrived_at`` to within ``max_disorder``.
+    of its ``sent_at``. The others go to the Parquet table ``set_aside``.
+
+    There is no watermark, so a file that is backfilled months later still counts, and its copies
+    still don't. The price is that every message id stays in state.
     """
 
     def __init__(
@@ -51,32 +52,24 @@ class DailySpamRate(StreamingJob):
         model: TextModel,
         output: str,
         max_delay: timedelta = timedelta(hours=24),
-        max_disorder: timedelta = timedelta(hours=24),
     ):
         super().__init__(arrivals.sparkSession, output)
         self.arrivals = arrivals
         self.model = model
         self.max_delay = max_delay
-        self.max_disorder = max_disorder
 
     def writers(self) -> dict[str, DataStreamWriter]:
         judged = self.arrivals.withColumn("reason", self._reason_to_set_aside())
+        sent_day = utc_date(F.col("sent_at")).alias("sent_day")
         counts = (
             self.model.score(judged.where("reason IS NULL"), "content")
-            .select("message_id", "mailbox", "sent_at", "prediction")
-            .withWatermark("sent_at", _interval(self.max_delay + self.max_disorder))
-            .dropDuplicates(["message_id", "sent_at"])
-            .groupBy("mailbox", F.window("sent_at", "1 day"))
+            .select("message_id", "mailbox", sent_day, "prediction")
+            .dropDuplicates(["message_id"])
+            .groupBy("mailbox", "sent_day")
             .agg(F.count("*").alias("messages"), F.sum("prediction").alias("spam_messages"))
-            .withColumn("sent_day", utc_date(F.col("window.start")))
-            .select("mailbox", "sent_day", "messages", "spam_messages")
             .withColumn("spam_rate", F.expr("spam_messages / messages"))
         )
-        others = (
-            judged.where("reason IS NOT NULL")
-            .withWatermark("arrived_at", _interval(self.max_disorder))
-            .dropDuplicates(["message_id", "arrived_at"])
-        )
+        others = judged.where("reason IS NOT NULL").dropDuplicates(["message_id"])
         side_table = others.writeStream.format("parquet").option("path", f"{self.output}/set_aside")
         return {"rates": upsert_changes(counts, self._rates()), "set_aside": side_table}
 
@@ -93,7 +86,3 @@ class DailySpamRate(StreamingJob):
             .when(delay < 0, "dated ahead")
             .when(delay > self.max_delay // timedelta(microseconds=1), "too late")
         )
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(seconds=1)} seconds"

@@ -1,18 +1,20 @@
 """Updating the spam model as labelled mail arrives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hingeworks.learning.model import LinearModel
 from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import accuracies, roc_areas
-from hingeworks.operators.rows import report_table
+from hingeworks.operators.joins import rows_with_keys
+from hingeworks.operators.rows import newest_per_key, report_table
 from hingeworks.operators.terms import TermHasher
-from hingeworks.plans.mail_labels import join_labels, stage_labels
 from hingeworks.plans.spam_experiments import UNTUNED_STRENGTH
 from hingeworks.plans.text_classifier import TEXT_SEARCH, LabelledTexts, TextModel
+from hingeworks.storage.scratch import stage
 from hingeworks.storage.tables import VersionedTable
-from hingeworks.streaming.job import StreamingJob
+from hingeworks.streaming.labels import LabelledMailJob
 
 _HISTORY_SCHEMA = """
     version bigint, samples bigint, samples_seen bigint,
@@ -20,13 +22,16 @@ _HISTORY_SCHEMA = """
 """
 
 
-class SpamRetraining(StreamingJob):
+class SpamRetraining(LabelledMailJob):
     """Tests the current model on each batch of mail, then learns from it and stores a new version.
 
-    A batch is read once and never again: it gets an SVM of its own, which is averaged into the
+    Mail is learned once and never again: a batch gets an SVM of its own, which is averaged into the
     current model by numbers of samples (parameter mixing; Mann et al., 2009). Each batch multiplies
     the weight of all earlier ones by ``retention``; below 1, the model follows drifting spam.
 
+    Mail without a label of 0 or 1 is parked in ``parked_mail`` until one arrives. Mail that all has
+    the same label can't be fitted, so it is held there until the other label turns up.
+
     Versions are stored at ``model_path``, where ``TextModel.load`` finds the latest.
     """
 
@@ -39,30 +44,65 @@ class SpamRetraining(StreamingJob):
         strength: float = UNTUNED_STRENGTH,
         retention: float = 1.0,
     ):
-        super().__init__(files.sparkSession, output)
-        self.files = files
-        self.label_lines = label_lines
+        super().__init__(files.select("file_name", "content"), label_lines, output)
         self.hasher = hasher
         self.strength = strength
         self.retention = retention
-        self.model_path = self.table("model").path
+        self._models = self.table("model")
+        self._history = self.keyed_table("history", ["version"], ["samples_seen"])
+        self._parked = self.keyed_table("parked_mail", ["file_name"], ["batch"], sort_by="mail_id")
+        self.model_path = self._models.path
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        models = self.table("model")
-        labels = stage_labels(self.label_lines)
-
-        def apply(files: DataFrame, batch: int) -> None:
-            if batch not in models.versions:
-                mail = LabelledTexts(join_labels(files, *labels), "file_name", "content")
-                self._test_then_learn(mail, models, batch)
-
-        return {"model": self.files.writeStream.foreachBatch(apply)}
+        return {"model": self.writer()}
+
+    def apply(self, new_files: DataFrame, relabelled: DataFrame, batch: int) -> None:
+        # The parked mail is written last, so a batch that is replayed finds it as it was.
+        if batch in self._parked.versions:
+            return
+        mail = new_files.withColumn("was_parked", F.lit(False))
+        if self._parked.versions:
+            mail = mail.unionByName(self._woken(relabelled))
+        mail = stage(self.with_labels(mail), "labelled-batch")
+        usable = F.coalesce(F.col("label").isin(0, 1), F.lit(False))
+        learns = mail.where(usable).select("label").distinct().count() == 2
+        if learns:
+            if batch not in self._models.versions:
+                texts = LabelledTexts(mail, "file_name", "content")
+                self._test_then_learn(texts, self._models, batch)
+            figures = [(batch, *self._models.properties(batch)["history"].values())]
+            self._history.upsert(report_table(self.spark, figures, _HISTORY_SCHEMA), batch)
+
+        state = F.when(usable, "learned" if learns else "held").otherwise("unlabelled")
+        changes = mail.where(F.col("was_parked") | (state != "learned")).select(
+            "file_name",
+            "mail_id",
+            state.alias("state"),
+            F.when(state != "learned", F.col("content")).alias("content"),
+            F.lit(batch).cast("bigint").alias("batch"),
+        )
+        self._parked.upsert(changes.dropDuplicates(["file_name"]), batch)
 
     def result(self) -> DataFrame:
         """One row per version. The test figures are the previous version's, on this batch."""
-        models = self.table("model")
-        rows = [(n, *models.properties(n)["history"].values()) for n in models.versions]
-        return report_table(self.spark, rows, _HISTORY_SCHEMA)
+        if not self._history.versions:
+            return report_table(self.spark, [], _HISTORY_SCHEMA)
+        return self._history.read_unmerged().orderBy("version")
+
+    def waiting(self) -> DataFrame:
+        """The mail that isn't learned yet, with the ``state`` ``unlabelled`` or ``held``."""
+        return self._parked.read().where("state != 'learned'")
+
+    def _woken(self, relabelled: DataFrame) -> DataFrame:
+        """The parked mail that is held, or whose id has a new line."""
+        stored = self._parked.read_unmerged()
+        finished = self._parked.versions[-1]
+        last_learned = max((n for n in self._models.versions if n <= finished), default=-1)
+        held = stored.where(f"state = 'held' AND batch > {last_learned}")
+        named = rows_with_keys(stored, relabelled, ["file_name"])
+        current = newest_per_key(held.unionByName(named), ["file_name"], ["batch"])
+        waiting = current.where("state != 'learned'")
+        return waiting.select("file_name", "content", F.lit(True).alias("was_parked"))
 
     def _test_then_learn(self, mail: LabelledTexts, models: VersionedTable, batch: int) -> None:
         current = TextModel.load(self.spark, models.path) if models.versions else None
@@ -70,8 +110,6 @@ class SpamRetraining(StreamingJob):
             raise ValueError(f"{models.path} was trained with {current.hasher}, not {self.hasher}")
         with mail.samples(self.hasher) as samples:
             count = samples.count()
-            if not count:
-                return
             test_error = test_roc_area = None
             if current:
                 unseen = {0: (current.linear, [0])}

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from hingeworks.concurrency import run_together
 from hingeworks.functions.dates import utc_month
 from hingeworks.operators import metrics
+from hingeworks.operators.joins import rows_with_keys
 from hingeworks.operators.rows import newest_per_key
 from hingeworks.plans.admissions import rejected_events
 from hingeworks.plans.forecasts import count_forecasts, pair_with_stays
 from hingeworks.plans.stay_length import StayModel
 from hingeworks.storage.scratch import stage
 from hingeworks.storage.tables import KeyedTable
-from hingeworks.streaming.job import StreamingJob, upsert_changes
+from hingeworks.streaming.job import StreamingJob
 
 # Of a stay's events the greatest is current, in this order of columns.
 _RECENCY = ["recorded_at", "event_id"]
@@ -69,8 +70,9 @@ class CurrentPredictions(StreamingJob):
 class MonthlyForecastError(StreamingJob):
     """Keeps each forecaster's error per UTC month of discharge in ``monthly_error``.
 
-    A stay counts in its own month however late it is entered. That needs no watermark, since the
-    state is one row per forecaster and month. The forecasts are read once, when the job starts.
+    A stay counts in its own month however late it is entered. That needs no watermark, since each
+    batch only adds to one stored row per forecaster and month. The forecasts are read once, when the
+    job starts, and staged in order of ``stay_id``; a batch reads only those of its own stays.
     """
 
     def __init__(self, stays: DataFrame, forecasts: DataFrame, output: str):
@@ -79,16 +81,28 @@ class MonthlyForecastError(StreamingJob):
         self.forecasts = forecasts
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        counted = stage(count_forecasts(self.forecasts), "forecast-counts")
-        discharged = self.stays.where("discharged_at IS NOT NULL").withColumn(
-            "discharge_month", utc_month(F.col("discharged_at"))
-        )
-        pairs = pair_with_stays(counted, discharged, keep=["discharge_month"])
+        counted = stage(count_forecasts(self.forecasts).orderBy("stay_id"), "forecast-counts")
+        totals = self._monthly_error()
         group = ["forecaster", "discharge_month"]
-        monthly = metrics.accuracy(pairs, group).selectExpr(
-            *group, "pairs AS forecasts", "pairs - correct AS wrong", "error"
-        )
-        return {"monthly_error": upsert_changes(monthly, self._monthly_error())}
+
+        def apply(stays: DataFrame, batch: int) -> None:
+            relevant = rows_with_keys(counted, stays.select("stay_id"), ["forecaster"])
+            pairs = pair_with_stays(relevant, stays, keep=["discharge_month"])
+            counts = metrics.accuracy(pairs, group).selectExpr(
+                *group, "pairs AS forecasts", "pairs - correct AS wrong", f"{batch}L AS batch"
+            )
+            if totals.versions:
+                so_far = newest_per_key(totals.read_unmerged(), group, ["batch"])
+                counts = counts.unionByName(so_far.drop("error"))
+            added = [F.sum(name).alias(name) for name in ("forecasts", "wrong")]
+            error = F.expr("sum(wrong) / sum(forecasts) AS error")
+            summed = counts.groupBy(*group).agg(*added, error, F.max("batch").alias("batch"))
+            totals.upsert(summed.where(F.col("batch") == batch), batch)
+
+        month = utc_month(F.col("discharged_at")).alias("discharge_month")
+        discharged = self.stays.where("discharged_at IS NOT NULL")
+        narrow = discharged.select("stay_id", "stay_days", month)
+        return {"monthly_error": narrow.writeStream.foreachBatch(apply)}
 
     def result(self) -> DataFrame:
         return self._monthly_error().read().drop("batch")

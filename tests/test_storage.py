@@ -74,7 +74,7 @@ def test_a_published_file_is_never_replaced(spark, output):
 
 def test_upserts_keep_the_greatest_order_across_folds_and_replays(spark, output):
     def reopen():
-        return KeyedTable(spark, output, ["key"], ["rank"], fold_every=2)
+        return KeyedTable(spark, output, ["key"], ["rank"], max_versions=2)
 
     batches = [
         [("a", 5, "a5"), (None, None, "first")],
@@ -90,3 +90,15 @@ def test_upserts_keep_the_greatest_order_across_folds_and_replays(spark, output)
     expected = [(None, 1, None), ("a", 5, "a5"), ("b", 1, "b1"), ("c", 1, "c1")]
     assert tuples(reopen().read()) == tuples(load(spark, output)) == expected
     assert tuples(reopen().read_unmerged()) == expected
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, ["id"], ["rank"], sort_by="id", max_versions=3)
+    table.upsert(spark.range(100_000).selectExpr("id", "0 AS rank"), 0)
+    for version in range(1, 8):
+        table.upsert(spark.range(version, version + 1).selectExpr("id", "1 AS rank"), version)
+
+    stored = VersionedTable(spark, output)
+    assert stored.read(stored.versions[1:]).count() < 30
+    assert len({file.rpartition("/")[0] for file in table.read_unmerged().inputFiles()}) <= 3
+    assert tuples(table.read().groupBy("rank").count()) == [(0, 99_993), (1, 7)]

@@ -37,9 +37,10 @@ class Feed:
 
     def deliver(self, *rows: dict) -> None:
         number = next(self.numbers)
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(table(self.spark, self.name, rows).toArrow(), path)
-        os.utime(path, (number, number))
+        draft = self.folder / f"_{number}"
+        pq.write_table(table(self.spark, self.name, rows).toArrow(), draft)
+        os.utime(draft, (number, number))
+        draft.rename(self.folder / f"{number}.parquet")
 
     def stream(self):
         return read_feed(self.spark, str(self.folder), self.name, files_per_batch=1)
@@ -110,12 +111,18 @@ def test_daily_rates_ignore_wrong_clocks_and_survive_a_crash(spark, tmp_path, ou
     assert tuples(set_aside) == [(5, "too late"), (8, "dated ahead"), (9, "undated")]
 
 
-def test_a_feed_too_far_out_of_order_is_reported(spark, tmp_path, output, caplog):
+def test_backfilled_mail_is_counted_or_set_aside_by_a_running_job(spark, tmp_path, output):
     feed = Feed(spark, tmp_path, "mail_arrivals")
-    for number, hours in enumerate([900, 901, 0]):
+    for number, hours in enumerate([0, 900, 901]):
         feed.deliver(message(number, "a", START + hours * HOUR))
-    DailySpamRate(feed.stream(), LENGTH_MODEL, output).catch_up(state_partitions=1)
-    assert "1 rows came behind the watermark" in caplog.text
+    feed.deliver(message(0, "a"), message(3, "a b"), message(4, "a", None))
+    job = DailySpamRate(feed.stream(), LENGTH_MODEL, output)
+    for query in job.start(state_partitions=1, processingTime="0 seconds"):
+        query.processAllAvailable()
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+        query.stop()
+    assert tuples(job.result().select("messages", "spam_messages")) == [(2, 0), (2, 1)]
+    assert tuples(spark.read.parquet(f"{output}/set_aside").select("message_id")) == [(4,)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -202,11 +209,11 @@ def test_each_batch_is_tested_before_it_is_learned(spark, tmp_path, output, cras
     files, lines = made_up.mail(300)
     # From the third batch on, the labels are the other way around.
     lines[100:] = [{"line_no": n + 1, "line": f"{n},{1 - n % 2}"} for n in range(100, 300)]
-    feed = Feed(spark, tmp_path, "mail_files")
+    feed, labels = Feed(spark, tmp_path, "mail_files"), Feed(spark, tmp_path, "label_lines")
+    labels.deliver(*lines)
 
     def job():
-        labels = table(spark, "label_lines", lines)
-        return SpamRetraining(feed.stream(), labels, output, retention=0.1)
+        return SpamRetraining(feed.stream(), labels.stream(), output, retention=0.1)
 
     feed.deliver(*files[:50])
     crash(job(), "model")
@@ -217,3 +224,24 @@ def test_each_batch_is_tested_before_it_is_learned(spark, tmp_path, output, cras
     assert tuples(history) == [(0, 50, None, None), (1, 100, 0, 1), (3, 200, 1, 0), (4, 300, 0, 1)]
     first, latest = (TextModel.load(spark, job().model_path, version) for version in (0, None))
     assert (first.linear.weights * latest.linear.weights).sum() < 0
+
+
+def test_mail_waits_for_its_label_and_for_the_other_label(spark, tmp_path, output):
+    files, lines = made_up.mail(60)
+    feed, labels = Feed(spark, tmp_path, "mail_files"), Feed(spark, tmp_path, "label_lines")
+    job = SpamRetraining(feed.stream(), labels.stream(), output)
+    (query,) = job.start(processingTime="0 seconds")
+
+    def after(source: Feed, rows) -> tuple:
+        source.deliver(*rows)
+        query.processAllAvailable()
+        waiting = dict(job.waiting().groupBy("state").count().collect())
+        return [row.samples for row in job.result().collect()], waiting
+
+    try:
+        assert after(feed, files) == ([], {"unlabelled": 60})
+        assert after(labels, lines[:20]) == ([20], {"unlabelled": 40})
+        assert after(labels, lines[21::2]) == ([20], {"unlabelled": 20, "held": 20})
+        assert after(labels, lines[:40:2]) == ([20, 30], {"unlabelled": 10})
+    finally:
+        query.stop()
