@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.learning.blocks import BLOCK_SCHEMA, Block, Codec, pack, unpack
 from hingeworks.learning.model import LinearModel
+from hingeworks.operators.rows import checksum
 
 MAX_WIDTH = 2**23
 # No task, and no final collect, adds up the results of more than about this many tasks.
@@ -123,11 +124,12 @@ class ClusterSamples(Samples):
         self.width = width
         self.spark = rows.sparkSession
         self._codec = codec
-        self._blocks = rows.select(
+        self._rows = rows.select(
             (F.lit(0) if part is None else part).cast("int").alias("part"),
             F.col("label").cast("int"),
             "features",
-        ).mapInArrow(partial(pack, codec), BLOCK_SCHEMA)
+        )
+        self._blocks = self._rows.mapInArrow(partial(pack, codec), BLOCK_SCHEMA)
 
     def __enter__(self) -> "ClusterSamples":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -153,6 +155,10 @@ class ClusterSamples(Samples):
         finally:
             handle.destroy()
 
+    def checksum(self) -> str:
+        """Changes if any sample gets other features, another label or another part."""
+        return checksum(self._rows)
+
     def predictions(self, models: Mapping[int, tuple[LinearModel, Collection[int]]]) -> DataFrame:
         """``(model, part, label, margin, prediction)`` for numbered models, each on its parts."""
         wanted = sorted({part for _, parts in models.values() for part in parts})

@@ -1,5 +1,6 @@
 """Comparing and cross-validating SVMs, in shared passes and resumably."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
@@ -7,6 +8,7 @@ from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
 from hingeworks.functions.sampling import TEST_PART
@@ -16,6 +18,7 @@ from hingeworks.learning.samples import ClusterSamples
 from hingeworks.learning.svm import SvmSpec, fit_svms, fits_as_finished
 from hingeworks.operators import metrics, roc
 from hingeworks.operators.rows import report_table
+from hingeworks.storage.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -27,20 +30,26 @@ Contestants = Mapping[int, tuple[LinearModel, Collection[int]]]
 class Search:
     """Penalty strengths to try, in order of preference, and how to try them.
 
-    Binary models are judged by ROC area and one-vs-rest models by accuracy.
+    Binary models are judged by ROC area and one-vs-rest models by accuracy. A fold on which that is
+    undefined doesn't count or, if the search is ``strict``, is an error. ``classes`` fixes the
+    margins of one-vs-rest models, which otherwise have one for each label that occurs.
     """
 
     strengths: tuple[float, ...]
     folds: int
     max_iterations: int
     one_vs_rest: bool = False
+    strict: bool = False
+    classes: tuple[int, ...] = ()
 
     @property
     def metric(self) -> str:
         return "accuracy" if self.one_vs_rest else "roc_area"
 
     def spec(self, strength: float) -> SvmSpec:
-        return SvmSpec(strength, self.max_iterations, one_vs_rest=self.one_vs_rest)
+        return SvmSpec(
+            strength, self.max_iterations, one_vs_rest=self.one_vs_rest, classes=self.classes
+        )
 
 
 @dataclass(frozen=True)
@@ -57,6 +66,11 @@ class Tuning:
         defined = [[score for score in row if score is not None] for row in self.scores]
         return [fmean(row) if row else None for row in defined]
 
+    @property
+    def scored(self) -> bool:
+        """Whether any fold could be scored. If not, ``best`` is merely the first candidate."""
+        return any(mean is not None for mean in self.means)
+
     @property
     def best(self) -> int:
         """The candidate with the greatest mean score, the first on ties."""
@@ -86,6 +100,10 @@ class Tuning:
         """
         return report_table(spark, rows, schema)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store ``table``, with a column that says whether the choice was ``scored``."""
+        store(self.table(spark).withColumn("scored", F.lit(self.scored)), path)
+
 
 def cross_validate(samples: ClusterSamples, search: Search, ledger: str | None = None) -> Tuning:
     """Choose a strength on the samples whose part is a fold. Other parts influence nothing.
@@ -202,20 +220,23 @@ def _check_folds(samples: ClusterSamples, search: Search) -> None:
     for fold in range(search.folds):
         labels = samples.labels([fold])
         if len(labels) < (1 if search.one_vs_rest else 2):
-            log.warning(
-                "fold %d holds only the labels %s, so it has no %s and doesn't count",
-                fold,
-                labels,
-                search.metric,
-            )
+            problem = f"fold {fold} holds only the labels {labels}, so it has no {search.metric}"
+            if search.strict:
+                raise ValueError(problem)
+            log.warning("%s and doesn't count", problem)
 
 
 def _describe_setup(samples: ClusterSamples, specs: Mapping[int, SvmSpec]) -> str:
     """What has to be equal for stored trials to be comparable with new ones."""
-    settings = {
-        n: (s.strength, s.max_iterations, s.parts, s.one_vs_rest, s.standardize, s.tolerance)
-        for n, s in specs.items()
-    }
+
+    def settings(spec: SvmSpec) -> dict:
+        factors = spec.feature_factors
+        digest = None if factors is None else hashlib.sha256(factors.tobytes()).hexdigest()
+        return vars(spec) | {"feature_factors": digest}
+
+    # Rows hold codes rather than their vectors, so only the moments show if the vectors changed.
     everything = samples.moments({part for part, _ in samples.counts()})
-    checksum = f"{everything.squares @ np.linspace(1, 2, samples.width):.6g}"
-    return repr((samples.width, samples.counts(), checksum, settings))
+    weights = np.linspace(1, 2, samples.width)
+    moments = f"{everything.sums @ weights:.6g} {everything.squares @ weights:.6g}"
+    described = {n: settings(spec) for n, spec in specs.items()}
+    return repr((samples.width, samples.checksum(), moments, described))

@@ -47,10 +47,12 @@ def classify_mail(
     output: str,
     hasher: TermHasher = TermHasher(),
     seed: int = sampling.DEFAULT_SEED,
+    search: Search = TEXT_SEARCH,
 ) -> TextClassification:
     """The whole mail job: label, split, tune, refit and test.
 
-    ``output`` receives what was set aside, and a ``preview`` of both sides, which is also logged.
+    ``output`` receives what was set aside, every candidate's scores in ``tuning``, and a
+    ``preview`` of both sides, which is also logged.
     """
     mail = labelled_mail(files, lines, output)
 
@@ -59,8 +61,10 @@ def classify_mail(
         store(shown, f"{output}/preview")
         log.info("first rows of each side:\n%s", shown.toPandas().to_string(index=False))
 
-    jobs = [lambda: classify_texts(mail, hasher, seed=seed), show_sides]
-    return run_together(files.sparkSession, jobs)[0]
+    jobs = [lambda: classify_texts(mail, hasher, search, seed), show_sides]
+    result = run_together(files.sparkSession, jobs)[0]
+    result.holdout.tuning.save(files.sparkSession, f"{output}/tuning")
+    return result
 
 
 def read_mail(spark: SparkSession, folder: str, label_file: str) -> tuple[DataFrame, DataFrame]:

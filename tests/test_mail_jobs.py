@@ -145,3 +145,11 @@ def test_many_models_are_joined_and_give_the_same_margins(spark, monkeypatch):
     assert "Join" in plan_of(joined) and "Join" not in plan_of(inlined)
     assert tuples(joined) == tuples(inlined)
     assert tuples(inlined.where("id = 2")) == [(2, 0, -1.0, 0), (2, 1, 0.0, 0), (2, 2, 1.0, 1)]
+
+
+def test_a_search_that_scores_nothing_says_so_or_stops(spark, output):
+    inputs = files_named(spark, [f"note{n}" for n in range(20)]), table(spark, "label_lines", [])
+    spam.classify_mail(*inputs, output)
+    assert {row.scored for row in load(spark, f"{output}/tuning").collect()} == {False}
+    with pytest.raises(ValueError, match="holds only the labels"):
+        spam.classify_mail(*inputs, output, search=Search((0.1,), 2, 1, strict=True))

@@ -131,3 +131,19 @@ def test_a_finished_trial_is_stored_at_once_and_not_fitted_again(spark, output):
         resumed = compare_on_test_side(samples, specs, ledger=output)
     assert passes == [1, 1]
     assert [trial.scores for trial in resumed] == [trial.scores for trial in undisturbed]
+
+
+def test_a_ledger_refuses_swapped_labels_and_other_feature_factors(spark, output):
+    features, labels = counts_and_labels(60)
+    swapped, parts = labels.copy(), np.zeros(60, int)
+    swapped[[labels.argmin(), labels.argmax()]] = 1, 0
+
+    def run(labels, **settings):
+        with on_cluster(spark, features, labels, parts) as samples:
+            compare_on_test_side(samples, [SvmSpec(0.1, 1, **settings)], output)
+
+    run(labels)
+    with pytest.raises(ValueError, match="other samples or settings"):
+        run(swapped)
+    with pytest.raises(ValueError, match="other samples or settings"):
+        run(labels, feature_factors=np.arange(WIDTH))
