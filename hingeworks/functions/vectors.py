@@ -2,8 +2,10 @@
 
 import json
 
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value, type_name: str) -> Column:
@@ -11,6 +13,31 @@ def constant(value, type_name: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), type_name)
 
 
+def as_sparse(rows: DataFrame, column: str) -> Column:
+    """An array column or a Spark ML vector column as ``struct<size, indices, values>``."""
+    size = indices = F.lit(None)
+    if isinstance(rows.schema[column].dataType, VectorUDT):
+        size, indices, values = (F.unwrap_udt(column)[n] for n in ("size", "indices", "values"))
+    else:
+        values = F.col(column).cast("array<double>")
+    return F.struct(
+        F.coalesce(size, F.array_size(values)).alias("size"),
+        F.coalesce(indices, F.transform(values, lambda _, place: place)).alias("indices"),
+        values.alias("values"),
+    )
+
+
+def as_ml_vector(vector: Column, size: int) -> Column:
+    """A ``struct<indices, values>`` as a sparse Spark ML vector. SQL can only parse one."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        *[vector[name].alias(name) for name in ("indices", "values")],
+    )
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType().add("v", VectorUDT()))
+    return parsed["v"]
+
+
 def sparse_dot(vector: Column, weights: Column) -> Column:
     """The product of a ``struct<indices, values>`` with an array of weights."""
     products = F.zip_with(vector["indices"], vector["values"], lambda i, v: weights[i] * v)

@@ -11,13 +11,18 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeworks.functions.categories import by_bin, one_hot, quoted, slot
 from hingeworks.functions.vectors import add, constant, position_of_max
 from hingeworks.learning.model import LinearModel
-from hingeworks.operators.embeddings import CodeVectors
+from hingeworks.operators.embeddings import CodeVectors, stack_lists
+from hingeworks.operators.joins import lookup_join
+from hingeworks.storage.scratch import stage
+
+_TIE_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -188,6 +193,11 @@ class RecordEncoder:
         features = F.concat(*self.layout.arrays().values(), "embedded")
         return self.with_embedded(rows, key).withColumn("features", features).drop("embedded")
 
+    def with_ml_vectors(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like ``with_features``, with a dense vector that any Spark ML stage takes."""
+        vector = array_to_vector(F.col("features"))
+        return self.with_features(rows, key).withColumn("features", vector)
+
 
 @dataclass(frozen=True)
 class RecordScorer:
@@ -214,6 +224,56 @@ class RecordScorer:
         scored = embedded.withColumn("margins", self._margins).drop("embedded")
         return scored.withColumn("predicted_class", predicted)
 
+    def explain(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Per ``key`` and ``block``, its ``contribution`` to the margin of the ``predicted_class``.
+
+        With that class's intercept, a row's contributions add up to the margin. For a list with a
+        known code, ``top_code`` adds most, namely ``top_contribution``; the least code takes a tie.
+        """
+        layout, lists = self.encoder.layout, self.encoder.lists
+        predicted = self.predict(rows.withColumn("lists", F.struct(*lists)), key)
+        row = [*key, "predicted_class"]
+        predicted = stage(predicted.select(*row, *layout.widths, "lists.*"), "predicted")
+        from_lists = self._list_contributions(predicted, row)
+        from_slots = predicted.select(*row, F.inline(self._slot_contributions()))
+        return from_lists.unionByName(from_slots, allowMissingColumns=True)
+
+    def _slot_contributions(self) -> Column:
+        layout = self.encoder.layout
+        categories = layout.encoding.categories()
+        by_block = np.hsplit(self.linear.weights, list(accumulate(layout.widths.values())))
+        blocks = []
+        for name, weights in zip(layout.widths, by_block):
+            of_class = constant(weights.tolist(), "array<array<double>>")[self._class_place()]
+            weight = F.zeroifnull(F.get(of_class, categories[name]))
+            blocks.append(F.struct(F.lit(name).alias("block"), weight.alias("contribution")))
+        return F.array(*blocks)
+
+    def _list_contributions(self, predicted: DataFrame, row: Sequence[str]) -> DataFrame:
+        projected = self._projected
+        codes = stack_lists(predicted, self.encoder.lists, row).select(
+            *row, "list_name", F.size("codes").alias("codes"), F.explode_outer("codes").alias("code")
+        )
+        weighted = lookup_join(
+            codes, projected.table, ["list_name", "code"], row, "left", projected.size_in_bytes
+        )
+        part = F.sum(F.try_divide(F.col("embedding")[self._class_place()], "codes"))
+        rank = F.when(F.isnotnull("part"), F.struct(-F.round("part", _TIE_DECIMALS), "code"))
+        return (
+            weighted.groupBy(*row, "list_name", "code")
+            .agg(part.alias("part"))
+            .groupBy(*row, F.col("list_name").alias("block"))
+            .agg(
+                F.zeroifnull(F.sum("part")).alias("contribution"),
+                F.min_by("code", rank).alias("top_code"),
+                F.min_by("part", rank).alias("top_contribution"),
+            )
+        )
+
+    def _class_place(self) -> Column:
+        classes = F.lit(list(self.linear.classes))
+        return F.array_position(classes, F.col("predicted_class")).cast("int") - 1
+
     @cached_property
     def _projected(self) -> CodeVectors:
         lists = self.encoder.lists

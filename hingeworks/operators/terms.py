@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeworks.functions.text import word_tokens
+from hingeworks.functions.vectors import as_ml_vector
 from hingeworks.operators.joins import lookup_join
 from hingeworks.operators.rows import for_sketching, spread
 
@@ -36,6 +37,11 @@ class TermHasher:
         tokenized = spread(rows).withColumn("_tokens", word_tokens(F.col(text)))
         return self.count_tokens(tokenized.drop(text), "_tokens")
 
+    def ml_vectors(self, rows: DataFrame, text: str) -> DataFrame:
+        """Like ``vectors``, with ``features`` as a sparse vector that any Spark ML stage takes."""
+        vector = as_ml_vector(F.col("features"), self.buckets)
+        return self.vectors(rows, text).withColumn("features", vector)
+
     def count_tokens(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Like ``vectors``, for a column that already holds tokens."""
         if self.variant == "legacy":

@@ -37,6 +37,16 @@ def score_events(admissions: DataFrame, model: StayModel) -> DataFrame:
     return scored.select("event_id", "stay_id", "accepted", "margins", "predicted_class")
 
 
+def explain_events(admissions: DataFrame, model: StayModel) -> DataFrame:
+    """For each event that gets a prediction, what every flag, measure and list adds to it."""
+    layout = model.encoder.layout
+    accepted = admissions.where(layout.unforeseen_flag().isNull())
+    events = accepted.select("event_id", *layout.widths, *model.encoder.lists).distinct()
+    return model.explain(events, ["event_id"]).select(
+        "event_id", "block", "predicted_class", "contribution", "top_code", "top_contribution"
+    )
+
+
 def score_with_published_model(admissions: DataFrame, model_path: str, output: str) -> DataFrame:
     """Predict with the latest model at ``model_path``; store predictions and rejected events."""
     model = StayModel.load(admissions.sparkSession, model_path)

@@ -17,10 +17,10 @@ from hingeworks.learning.svm import fit_svm
 from hingeworks.learning.tuning import Search, cross_validate
 from hingeworks.operators.embeddings import CodeVectors
 from hingeworks.operators.encoding import Encoding, OneHotLayout, RecordEncoder, RecordScorer
-from hingeworks.plans.stay_files import STAY_FILE, accepted_records
+from hingeworks.plans.stay_files import STAY_FILE, accepted_records, read_stay_files
 from hingeworks.plans.stay_records import STAY_CLASSES, STAY_ENCODING, trainable
+from hingeworks.plans.vector_classifier import VectorModel
 from hingeworks.sources.delimited import DelimitedFormat
-from hingeworks.sources.lines import read_lines
 from hingeworks.storage.tables import VersionedTable, store
 
 # The length-of-stay classifier's penalty strengths, folds and iterations.
@@ -62,10 +62,11 @@ class StayModel(RecordScorer):
 
 @dataclass(frozen=True)
 class StayClassification:
-    """A tuned model and how it did on the test side."""
+    """A tuned model, how it did on the test side, and its lazy predictions for every sample."""
 
     model: StayModel
     holdout: Holdout
+    predictions: DataFrame
 
     def report(self, spark: SparkSession) -> DataFrame:
         """The confusion matrix, with the sides' sizes and the test error in every row."""
@@ -106,32 +107,49 @@ def load_encoder(table: VersionedTable, version: int | None = None) -> RecordEnc
     return RecordEncoder(OneHotLayout.from_dict(stored["layout"]), vectors)
 
 
-def classify_stay_length(
-    lines: DataFrame,
+def classify_records(
+    records: DataFrame,
     output: str,
-    layout: DelimitedFormat = STAY_FILE,
     encoding: Encoding = STAY_ENCODING,
     search: Search = STAY_SEARCH,
     seed: int = sampling.DEFAULT_SEED,
 ) -> StayClassification:
-    """The whole hospital job on the lines of patient files: encode, split, tune, refit and test.
+    """The whole hospital job on the records of patient files: encode, split, tune, refit and test.
 
     The encoders see all records' features, though no test label; ``backtest`` hides those too.
-    ``output`` receives the lines and records that were set aside.
+    ``output`` receives what was set aside, the candidates' scores in ``tuning`` and the test
+    side's ``confusion`` matrix.
     """
-    stays = trainable(accepted_records(lines, output, layout), output, encoding)
+    spark = records.sparkSession
+    stays = trainable(records, output, encoding)
     encoder = fit_encoder(stays, encoding)
     part = sampling.fold_or_test(_LINE_KEY, seed, search.folds)
     with record_samples(stays, _LINE_KEY, encoder, part) as samples:
-        holdout = tune_and_test(samples, search)
-    return StayClassification(StayModel(encoder, holdout.tuning.model), holdout)
+        holdout = tune_and_test(samples, replace(search, classes=STAY_CLASSES))
+    model = StayModel(encoder, holdout.tuning.model)
+    predicted, *_ = run_together(
+        spark,
+        [
+            lambda: model.predict(stays, _LINE_KEY),
+            lambda: holdout.tuning.save(spark, f"{output}/tuning"),
+            lambda: store(holdout.matrix(spark, STAY_CLASSES, "stays"), f"{output}/confusion"),
+        ],
+    )
+    return StayClassification(model, holdout, _by_side(predicted, seed))
+
+
+def classify_stay_length(
+    lines: DataFrame, output: str, layout: DelimitedFormat = STAY_FILE, **options
+) -> StayClassification:
+    """``classify_records`` on a table of the files' lines."""
+    return classify_records(accepted_records(lines, output, layout), output, **options)
 
 
 def classify_stay_files(
-    spark: SparkSession, path: str, output: str, **options
+    spark: SparkSession, path: str, output: str, layout: DelimitedFormat = STAY_FILE, **options
 ) -> StayClassification:
-    """``classify_stay_length`` on one real file or a folder of them."""
-    return classify_stay_length(read_lines(spark, path, "patient files"), output, **options)
+    """``classify_records`` on one real file or a folder of them."""
+    return classify_records(read_stay_files(spark, path, output, layout), output, **options)
 
 
 def build_feature_table(
@@ -169,8 +187,13 @@ def classify_stored_features(
     encoded = table.read().withColumnRenamed("stay_class", "label")
     part = sampling.fold_or_test(_LINE_KEY, seed, search.folds)
     with encoded_samples(encoded, encoder, part) as samples:
-        holdout = tune_and_test(samples, search)
-    return StayClassification(StayModel(encoder, holdout.tuning.model), holdout)
+        holdout = tune_and_test(samples, replace(search, classes=STAY_CLASSES))
+    slots = F.sequence(F.lit(0), F.lit(encoder.layout.size - 1))
+    one_hots = F.transform(slots, lambda slot: F.array_contains("ones", slot).cast("double"))
+    featured = encoded.withColumn("features", F.concat(one_hots, "embedded"))
+    scored = VectorModel(holdout.tuning.model).score(featured)
+    predictions = _by_side(scored.withColumnRenamed("prediction", "predicted_class"), seed)
+    return StayClassification(StayModel(encoder, holdout.tuning.model), holdout, predictions)
 
 
 def backtest(
@@ -200,3 +223,10 @@ def publish_model(stays: DataFrame, output: str, strength: float = UNTUNED_STREN
     path = f"{output}/model"
     StayModel(encoder, fit.model).save(VersionedTable(stays.sparkSession, path))
     return path
+
+
+def _by_side(predicted: DataFrame, seed: int) -> DataFrame:
+    true_class, split = F.col("label").alias("true_class"), sampling.side(_LINE_KEY, seed)
+    outcome = true_class, split.alias("split"), "margins", "predicted_class"
+    named_by = [name for name in (*_LINE_KEY, "stay_id") if name in predicted.columns]
+    return predicted.select(*named_by, *outcome)

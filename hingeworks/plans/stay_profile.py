@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hingeworks.operators.embeddings import CodeVectors, stack_lists
 from hingeworks.operators.encoding import Encoding
 from hingeworks.operators.rows import for_sketching
-from hingeworks.plans.stay_records import STAY_ENCODING, stay_class
+from hingeworks.plans.stay_records import STAY_ENCODING, stay_class, trainable
 
 # A quartile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -28,6 +28,42 @@ def class_by_feature(stays: DataFrame, encoding: Encoding = STAY_ENCODING) -> Da
     )
 
 
+def feature_drift(
+    stays: DataFrame, admissions: DataFrame, encoding: Encoding = STAY_ENCODING
+) -> DataFrame:
+    """Per admitting hospital and feature, how far the admissions lie from the training stays.
+
+    ``distance`` is the total variation distance between the two spreads over categories, and null
+    for a hospital without stays. ``unseen_events`` fall in a category that no training stay has.
+    Both tables are counted first, so the windows see only one row per hospital and category.
+    """
+    categories = encoding.categories()
+    used = "hospital_id", *categories
+    events = admissions.select("event_id", *used).distinct()
+    rows = events.unionByName(trainable(stays, None, encoding).select(*used), True)
+    counts = (
+        rows.withColumns({"is_stay": F.isnull("event_id"), **categories})
+        .unpivot(["hospital_id", "is_stay"], list(categories), "feature", "category")
+        .groupBy("hospital_id", "feature", "category")
+        .agg(F.expr("count_if(is_stay) AS stays"), F.expr("count_if(NOT is_stay) AS events"))
+    )
+    anywhere = F.sum("stays").over(Window.partitionBy("feature", "category"))
+    in_hospital = Window.partitionBy("hospital_id", "feature")
+    before, now = (F.try_divide(side, F.sum(side).over(in_hospital)) for side in ("stays", "events"))
+    return (
+        counts.withColumn("unseen", F.when(anywhere == 0, F.col("events")).otherwise(0))
+        .withColumn("gap", F.abs(now - before) / 2)
+        .groupBy("hospital_id", "feature")
+        .agg(
+            F.sum("stays").alias("stays"),
+            F.sum("events").alias("events"),
+            F.sum("gap").alias("distance"),
+            F.sum("unseen").alias("unseen_events"),
+        )
+        .where("events > 0")
+    )
+
+
 def quartile_edges(stays: DataFrame, encoding: Encoding = STAY_ENCODING) -> DataFrame:
     """Approximate quartiles of the target and every measure, from one scan.
 

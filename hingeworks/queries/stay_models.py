@@ -1,11 +1,14 @@
 """Training, testing, publishing and applying length-of-stay classifiers."""
 
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hingeworks.plans import admissions, stay_experiments, stay_length
 from hingeworks.queries import sql_parts
+from hingeworks.queries.sql_parts import EDGES, FLAGS, LISTS, MEASURE_BLOCKS
 from hingeworks.sources.tables import read_table
 from hingeworks.storage.scratch import new_folder
 
@@ -19,6 +22,24 @@ def classify_stay_length(spark: SparkSession, folder: str, output: str | None =
     return stay_length.classify_stay_length(lines, output).report(spark)
 
 
+def predict_held_out_stays(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The rows behind that matrix: every sample's side, and the test side's margins and classes."""
+    lines = read_table(spark, folder, "stay_file_lines")
+    result = stay_length.classify_stay_length(lines, output or new_folder(spark, "classify-stays"))
+    if_held_out = [
+        F.when(F.col("split") == "test", F.col(name)).alias(name)
+        for name in ("margins", "predicted_class")
+    ]
+    return result.predictions.select(
+        *("file_name", "line_no", "stay_id", "true_class", "split"),
+        *if_held_out,
+        F.lit(result.holdout.tuning.strength).alias("best_strength"),
+        F.lit(result.holdout.test_error).cast("double").alias("test_error"),
+    )
+
+
 def train_stay_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of one unpenalised SVM per class, and how many of its stays each gets right."""
     return stay_experiments.class_weights(*_stays_and_vectors(spark, folder))
@@ -53,9 +74,7 @@ def publish_stay_model(spark: SparkSession, folder: str, output: str | None = No
 
 def score_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Each admission event's four margins and class under the newest ready-made model."""
-    model = stay_length.StayModel.newest_of(
-        read_table(spark, folder, "stay_models"), read_table(spark, folder, "code_vectors")
-    )
+    model = _ready_made_model(spark, folder)
     return admissions.score_events(read_table(spark, folder, "admissions"), model).drop("accepted")
 
 
@@ -65,5 +84,47 @@ SELECT event_id, stay_id, margins, predicted_class FROM scored_events
 """
 
 
+def explain_stay_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each flag, measure and code list adds to an admission's winning margin."""
+    model = _ready_made_model(spark, folder)
+    return admissions.explain_events(read_table(spark, folder, "admissions"), model)
+
+
+_WIDTHS = [*[100] * len(FLAGS), *(len(EDGES[name]) for name in MEASURE_BLOCKS), *[100] * len(LISTS)]
+
+BLOCK_CONTRIBUTIONS_SQL = f"""
+WITH {sql_parts.SCORED_EVENTS},
+spans AS (
+    SELECT unnest({[*FLAGS, *MEASURE_BLOCKS, *LISTS]}) AS block,
+           unnest({list(accumulate(_WIDTHS[:-1], initial=1))}) AS low,
+           unnest({list(accumulate(_WIDTHS))}) AS high
+),
+blocks AS (
+    SELECT event_id, block, predicted_class, own[low:high] AS block_weights,
+           list_dot_product(own[low:high], features[low:high]) AS contribution
+    FROM (SELECT event_id, predicted_class, features, weights[predicted_class + 1] AS own
+          FROM scored_events JOIN event_features USING (event_id)
+          WHERE predicted_class IS NOT NULL), spans
+),
+parts AS (
+    SELECT event_id, block, code AS top_code,
+           sum(list_dot_product(embedding::DOUBLE[], block_weights) / n) AS top_contribution
+    FROM (SELECT event_id, list_name, list_name AS block, len(codes) AS n, unnest(codes) AS code
+          FROM code_lists)
+    JOIN code_vectors USING (list_name, code) JOIN blocks USING (event_id, block) GROUP BY ALL
+)
+SELECT event_id, block, predicted_class, contribution, top_code, top_contribution
+FROM blocks LEFT JOIN parts USING (event_id, block)
+QUALIFY row_number() OVER (
+    PARTITION BY event_id, block ORDER BY round(top_contribution, 9) DESC, top_code
+) = 1
+"""
+
+
+def _ready_made_model(spark: SparkSession, folder: str) -> stay_length.StayModel:
+    models, vectors = (read_table(spark, folder, name) for name in ("stay_models", "code_vectors"))
+    return stay_length.StayModel.newest_of(models, vectors)
+
+
 def _stays_and_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "stays"), read_table(spark, folder, "code_vectors")

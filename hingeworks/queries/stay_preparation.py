@@ -69,12 +69,15 @@ def class_by_feature(spark: SparkSession, folder: str) -> DataFrame:
     return stay_profile.class_by_feature(read_table(spark, folder, "stays"))
 
 
+_CATEGORIES = f"""
+    unnest({[*EDGES, *FLAGS]}) AS feature,
+    unnest([{", ".join(map(sql_parts.measure_bin, EDGES))},
+            {", ".join(f"coalesce({name}, 100)" for name in FLAGS)}]) AS category
+"""
+
 CLASS_SHARES_SQL = f"""
 WITH cells AS (
-    SELECT unnest({[*EDGES, *FLAGS]}) AS feature,
-           unnest([{", ".join(map(sql_parts.measure_bin, EDGES))},
-                   {", ".join(f"coalesce({name}, 100)" for name in FLAGS)}]) AS category,
-           {sql_parts.STAY_CLASS} AS stay_class
+    SELECT {_CATEGORIES}, {sql_parts.STAY_CLASS} AS stay_class
     FROM stays WHERE stay_days IS NOT NULL
 )
 SELECT feature, category, stay_class, count(*) AS stays,
@@ -83,6 +86,33 @@ FROM cells GROUP BY feature, category, stay_class
 """
 
 
+def stay_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital, how far each flag and measure of the admissions has moved since training."""
+    stays, admissions = (read_table(spark, folder, name) for name in ("stays", "admissions"))
+    return stay_profile.feature_drift(stays, admissions)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT hospital_id, 1 AS stay, {_CATEGORIES} FROM {sql_parts.TRAINABLE}
+    UNION ALL SELECT hospital_id, 0, {_CATEGORIES} FROM (SELECT DISTINCT * FROM admissions)
+),
+counts AS (
+    SELECT hospital_id, feature, category, sum(stay) AS s, sum(1 - stay) AS e
+    FROM cells GROUP BY ALL
+),
+totals AS (
+    SELECT *, sum(s) OVER hospital AS stays, sum(e) OVER hospital AS events,
+           sum(s) OVER (PARTITION BY feature, category) AS anywhere
+    FROM counts WINDOW hospital AS (PARTITION BY hospital_id, feature)
+)
+SELECT hospital_id, feature, stays::BIGINT AS stays, events::BIGINT AS events,
+       sum(abs(e / events - s / nullif(stays, 0))) / 2 AS distance,
+       sum(if(anywhere = 0, e, 0))::BIGINT AS unseen_events
+FROM totals WHERE events > 0 GROUP BY hospital_id, feature, stays, events
+"""
+
+
 def approx_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of the target and the measures, as alternatives to the fixed bin edges."""
     return stay_profile.quartile_edges(read_table(spark, folder, "stays"))

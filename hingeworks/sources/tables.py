@@ -36,6 +36,7 @@ SCHEMAS = {
     "code_vectors": "list_name string, code string, embedding array<float>",
     "stay_models": "model_id bigint, intercepts array<double>, weights array<array<double>>",
     "documents": "doc_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int",
 }
 

@@ -38,6 +38,7 @@ STATED = {
     stay_preparation.fill_and_recode_stays: stay_preparation.FILLED_STAYS_SQL,
     stay_preparation.bin_stays: stay_preparation.STAY_BINS_SQL,
     stay_preparation.class_by_feature: stay_preparation.CLASS_SHARES_SQL,
+    stay_preparation.stay_feature_drift: stay_preparation.FEATURE_DRIFT_SQL,
     stay_codes.tokenize_code_lists: stay_codes.CODE_ARRAYS_SQL,
     stay_codes.embed_code_lists: stay_codes.LIST_MEANS_SQL,
     stay_codes.code_coverage: stay_codes.CODE_COVERAGE_SQL,
@@ -48,6 +49,7 @@ STATED = {
     stay_encoding.encode_admissions: stay_encoding.ADMISSION_ONES_SQL,
     stay_encoding.assemble_stay_features: stay_encoding.STAY_FEATURES_SQL,
     stay_models.score_admissions: stay_models.ADMISSION_SCORES_SQL,
+    stay_models.explain_stay_predictions: stay_models.BLOCK_CONTRIBUTIONS_SQL,
     forecasts.forecast_accuracy: forecasts.FORECAST_ACCURACY_SQL,
     forecasts.confusion_matrix: forecasts.CONFUSION_MATRIX_SQL,
     forecasts.class_precision_recall: forecasts.CLASS_SCORES_SQL,

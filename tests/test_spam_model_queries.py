@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from hingeworks.plans import spam_experiments
 from hingeworks.queries import mail_labels, mail_terms, spam_scoring, spam_training
 from tests.support import (
     check_cross_validation,
@@ -101,8 +102,19 @@ def test_spam_cross_validation(spark, folder, learnable, mail):
         assert 0.8 < best < 0.98
 
 
-def test_compare_text_features(spark, folder, learnable, mail):
+def test_compare_text_features(spark, folder, learnable, mail, monkeypatch):
+    compare, factors = spam_experiments.compare_on_test_side, {}
+
+    def note_factors(samples, specs):
+        factors[samples.width] = [spec.feature_factors for spec in specs]
+        return compare(samples, specs)
+
+    monkeypatch.setattr(spam_experiments, "compare_on_test_side", note_factors)
     rows = spam_training.compare_text_features(spark, folder).collect()
+    sides = dict(mail_labels.split_mail_seeded(spark, folder).collect())
+    train = mail[1][[sides[name] == "train" for name in mail[0]]]
+    idf = np.log((len(train) + 1) / (np.count_nonzero(train, axis=0) + 1))
+    assert factors[1000] == [None, pytest.approx(idf)]
     assert [row.bucket_count for row in rows] == [1000, 1000, 16384, 16384, 262144, 262144]
     assert [row.weighting for row in rows] == ["counts", "tfidf"] * 3
     assert {row.samples for row in rows} == {len(mail[0])}

@@ -68,6 +68,8 @@ def test_the_stored_encoder_and_feature_table_belong_together(spark, delivered,
 
     result = stay_length.classify_stored_features(spark, output)
     assert result.holdout.test_error == 0
+    right = result.predictions.where("split = 'test' AND predicted_class = true_class")
+    assert right.count() == result.holdout.test_rows
     assert result.model.predict(records, ["line_no"]).where("predicted_class != label").isEmpty()
 
 
@@ -161,8 +163,21 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, deliveries,
 def test_a_stopped_merge_leaves_the_earlier_table(spark, deliveries, output, monkeypatch):
     merge(spark, deliveries[:1], output)
     before = tuples(load(spark, f"{output}/stays"))
-    failing = "assert_true(stay_id != 3, 'stopped') IS NULL"
-    monkeypatch.setattr(stay_files, "_upsert", lambda current, _: current.where(failing))
+    failing = "assert_true(stay_id != 2, 'stopped') IS NULL"
+    monkeypatch.setattr(stay_files, "_merge_versions", lambda rows: rows.where(failing))
     with pytest.raises(Exception, match="stopped"):
         merge(spark, deliveries, output)
     assert tuples(load(spark, f"{output}/stays")) == before
+
+
+def test_a_rerun_writes_only_what_it_names_and_takes_in_changed_stays(spark, output):
+    def run(days: int, stay_ids: range, delivered: int):
+        stays = table(spark, "stays", [{"stay_id": n, "stay_days": days} for n in stay_ids])
+        file = stay_file(f"{delivered}.csv", [stay_line({"stay_id": delivered, "stay_days": 99})])
+        merged = stay_files.merge_deliveries(stays, table(spark, "stay_file_lines", file), output)
+        return tuples(merged.groupBy("origin", "stay_days").count())
+
+    run(1, range(50), delivered=3)
+    assert run(1, range(50), 55) == [("inserted", 99, 1), ("kept", 1, 49), ("updated", 99, 1)]
+    assert VersionedTable(spark, f"{output}/stays").read_all().count() == 52
+    assert run(2, range(60), 55) == [("kept", 2, 58), ("updated", 99, 2)]

@@ -4,9 +4,13 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from hingeworks.operators import neighbours
+from hingeworks.plans import stay_experiments
 from hingeworks.queries import sql_parts, stay_codes, stay_encoding, stay_models
+from hingeworks.storage.tables import load
 from tests.support import (
     assert_same_table,
     check_cross_validation,
@@ -51,10 +55,14 @@ def test_train_code_embeddings(spark):
     assert mean_cosine(left, right) > mean_cosine(left, unrelated) + 0.02
 
 
-def test_similar_learned_codes(spark):
-    rows = stay_codes.similar_learned_codes(spark, data_folder("sf0.001")).collect()
-    assert set(Counter((row.list_name, row.code) for row in rows).values()) == {5}
-    assert all(row.code != row.neighbour and abs(row.cosine) < 1 + 1e-9 for row in rows)
+def test_similar_learned_codes(spark, tmp_path, monkeypatch):
+    folder = data_folder("sf0.001")
+    learned = stay_codes.train_code_embeddings(spark, folder)
+    pq.write_table(learned.toArrow(), tmp_path / "code_vectors.parquet")
+    monkeypatch.setattr(stay_codes, "train_code_embeddings", lambda *_: learned)
+    monkeypatch.setattr(neighbours, "CODES_PER_TILE", 32)
+    found = stay_codes.similar_learned_codes(spark, folder).toArrow()
+    assert_same_table(found, run_sql(stay_codes.NEAREST_CODES_SQL, str(tmp_path)))
 
 
 def test_stay_feature_table(spark, folder):
@@ -110,7 +118,15 @@ def test_stay_cross_validation(spark, folder, learnable, stays):
         assert best > 0.55
 
 
-def test_compare_stay_features(spark, folder, learnable, stays):
+def test_compare_stay_features(spark, folder, learnable, stays, monkeypatch):
+    compare, seen = stay_experiments.compare_on_test_side, []
+
+    def note_feature_totals(samples, specs):
+        totals = samples.moments([-1, 0]).sums
+        seen.extend(np.sort(totals[spec.feature_factors]) for spec in specs)
+        return compare(samples, specs)
+
+    monkeypatch.setattr(stay_experiments, "compare_on_test_side", note_feature_totals)
     count, size = stays[0].shape
     rows = stay_models.compare_stay_features(spark, folder).collect()
     sizes = {"full": size, "codes": 500, "onehot": size - 500, "compact": 530}
@@ -119,6 +135,27 @@ def test_compare_stay_features(spark, folder, learnable, stays):
     if learnable:
         assert all(row.test_error < 0.45 for row in rows if row.variant != "onehot")
 
+    compact = f"SELECT {sql_parts.one_hot_slots('2', recode=False)} FROM {sql_parts.TRAINABLE}"
+    compact, full = matrix(run_sql(compact, folder)[0]).sum(axis=0), stays[0].sum(axis=0)
+    expected = full, full[-500:], full[:-500], np.append(compact, full[-500:])
+    for found, totals in zip(seen, expected, strict=True):
+        np.testing.assert_allclose(found, np.sort(totals), atol=0.01)
+
+
+def test_held_out_rows_add_up_to_the_confusion_matrix(spark, folder, learnable, output):
+    rows = stay_models.predict_held_out_stays(spark, folder, output).collect()
+    test = [row for row in rows if row.split == "test"]
+    cells = load(spark, f"{output}/confusion").collect()
+    assert Counter((row.true_class, row.predicted_class) for row in test) == Counter(
+        {(cell.true_class, cell.predicted_class): cell.stays for cell in cells}
+    )
+    assert len(rows) == cells[0].samples and near_share(len(test), len(rows), 0.3)
+    assert all(len(row.margins) == 4 for row in test)
+    assert all(row.predicted_class == np.argmax(row.margins) for row in test)
+    assert all(row.margins is row.predicted_class is None for row in rows if row.split == "train")
+    assert {row.test_error for row in rows} == {cells[0].test_error}
+    assert cells[0].test_error < 0.45 or not learnable
+
 
 def test_stay_backtest(spark, folder, learnable):
     found = stay_models.stay_backtest(spark, folder).toArrow()
