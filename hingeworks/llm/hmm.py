@@ -39,8 +39,8 @@ OWN_SYMBOL_RARITY = 50_000
 SHIPPED_RARITY = 1_000_000
 _SHIPPED_WORD_BYTES = 48
 _OWN_SYMBOL_MIN_COUNT = 5
-_CHUNK_TOKENS = 2**20
-_CHUNK_BYTES = 7 * 2**20
+_CHUNK_TOKENS = 2**19
+_COUNTED_BYTES = 6 * 2**20
 _INITIAL_STAY = 0.9
 
 
@@ -135,8 +135,7 @@ def score_texts(rows: DataFrame, model: LanguageModel, text: str = "text") -> Da
         f"{rare} array<struct<word: string, times: int>>"
     )
     compute = partial(_score_common, model.alphabet, model.masses, model.parameters)
-    cut = partial(chunks, max_bytes=_CHUNK_BYTES)
-    scored = with_results(rows, text_or_empty(text), fields, compute, cut).drop(text)
+    scored = with_results(rows, text_or_empty(text), fields, compute).drop(text)
     scored = stage(scored.withColumn(row, F.monotonically_increasing_id()), "scores")
 
     uses = scored.select(row, F.inline(rare))
@@ -195,7 +194,7 @@ def _count_words(texts: DataFrame) -> tuple[DataFrame, int, int]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in map(_tokens, chunks(batch["text"], 2 * _CHUNK_BYTES)):
+            for words in map(_tokens, chunks(batch["text"], _COUNTED_BYTES)):
                 yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
     totals = Observation()
