@@ -35,8 +35,7 @@ PROTECTED_HEADERS = (
 # Query parameters that only tell a site where a visitor came from.
 TRACKING_PARAMETER = r"(?i)\A(utm_[^=]*|gclid|fbclid|msclkid)(=|\z)"
 
-_URL = r"(?s)\A\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?(?:#.*)?\s*\z"
-_ORIGINAL_KEY = ["original_captured_at", "original_digest"]
+_SITE = r"\A[A-Za-z][A-Za-z0-9+.-]*+://\S++\z"
 _UNRESERVED = string.ascii_letters + string.digits + "-._~"
 
 
@@ -46,16 +45,21 @@ def canonical_url(url: Column) -> Column:
     Scheme and host are lower-cased, needless escapes and dot segments resolved, and the query is
     sorted. User, default port, tracking parameters and fragment are dropped.
     """
-    scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
-    origin = F.lower(F.concat(scheme, F.lit("://"), host))
-    origin = F.regexp_replace(origin, r"\A(http://.*):80\z|\A(https://.*):443\z", "$1$2")
+    bare = F.substring_index(F.trim(url), "#", 1)
+    located = F.substring_index(bare, "?", 1)
+    site = F.substring_index(located, "/", 3)
+    path = _plain_escapes(F.substr(located, F.length(site) + 2))
+    query = F.substr(bare, F.length(located) + 2)
+
+    origin = F.regexp_replace(F.lower(site), "//.*@", "//")
+    origin = F.regexp_replace(origin, r"\A(?:(http://.*):80|(https://.*):443)\z", "$1$2")
     parameters = F.filter(
         F.split(_plain_escapes(query), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER),
     )
-    query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    location = F.concat(origin, _without_dot_segments(_plain_escapes(path)))
-    return F.when(url.rlike(_URL), F.concat_ws("?", location, query))
+    kept = F.when(query != "", F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")))
+    location = F.concat(origin, _without_dot_segments(F.concat(F.lit("/"), path)))
+    return F.when(site.rlike(_SITE), F.concat_ws("?", location, kept))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -75,71 +79,65 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     stays repeated, a repeated response counts once, and other columns are ignored.
 
     The as-of join is a running maximum over range-sorted narrow rows, so a URL may be of any
-    frequency. Payloads are shuffled once, and much-revisited ones are salted.
+    frequency. Records are parsed once, payloads are shuffled once, and much-revisited ones are salted.
     """
     is_original = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("complete")
     not_modified = F.col("profile").rlike("server-not-modified>?$")
     is_revisit = (F.col("kind") == "revisit") & F.coalesce(not_modified, F.col("status") == 304)
-    capture = F.struct(
-        "captured_at",
-        F.coalesce("record_id", F.lit("")).alias("record_id"),
-        F.xxhash64("record_id", "url", "headers").alias("digest"),
-    )
-    events = records.select(
-        F.when(is_original, capture).alias("capture"),
-        F.when(is_revisit, F.struct("record_id", "url", "headers")).alias("revisit"),
-        canonical_url(F.col("url")).alias("canonical_url"),
-        "captured_at",
-        F.monotonically_increasing_id().alias("row"),
+    captures = stage(
+        records.where(is_original | is_revisit).select(
+            "record_id",
+            "url",
+            canonical_url(F.col("url")).alias("canonical_url"),
+            "captured_at",
+            (F.col("kind") == "response").alias("is_original"),
+            F.monotonically_increasing_id().alias("row"),
+            "headers",
+            "payload",
+        ),
+        "captures",
     )
-    events = stage(events.where("capture IS NOT NULL OR revisit IS NOT NULL"), "captures")
 
     placed = F.isnotnull("canonical_url") & F.isnotnull("captured_at")
+    narrow = captures.drop("payload").withColumn("headers", F.expr("if(is_original, NULL, headers)"))
     matched = accumulate(
-        events.withColumn("is_original", F.isnull("revisit")),
+        narrow,
         ["canonical_url"],
         ["captured_at", "is_original", "row"],
         F.max,
-        capture=F.when(placed, F.col("capture")),
-    ).where(~F.col("is_original"))
+        latest=F.when(placed & F.col("is_original"), F.struct("captured_at", "record_id", "row")),
+    )
+    matched = matched.where("NOT is_original").withColumn("original", F.col("latest.row"))
     matched = stage(matched, "revisits")
 
-    originals = (
-        records.where(is_original)
-        .select(*_original_key(capture), F.col("headers").alias("stored"), "payload")
-        .dropDuplicates(_ORIGINAL_KEY)
-    )
-    asking = matched.where(F.isnotnull("capture")).select("*", *_original_key(F.col("capture")))
-    found = lookup_join(asking, originals, _ORIGINAL_KEY, spread_by=["row"])
-    joined = found.unionByName(matched.where(F.isnull("capture")), allowMissingColumns=True)
+    originals = captures.where("is_original")
+    originals = originals.selectExpr("row AS original", "headers AS stored", "payload")
+    found = lookup_join(matched.where(F.isnotnull("original")), originals, ["original"], ["row"])
+    joined = found.unionByName(matched.where(F.isnull("original")), allowMissingColumns=True)
 
-    stored, update = F.col("stored"), F.coalesce("revisit.headers", F.array())
+    stored, update = F.col("stored"), F.coalesce("headers", F.array())
     agree = _validators_agree(stored, update)
     outcome = (
         F.when(~placed, "unusable")
-        .when(F.isnull("capture"), "no_original")
+        .when(F.isnull("original"), "no_original")
         .when(agree.isNull(), "unverified")
         .when(agree, "validated")
         .otherwise("validator_mismatch")
     )
     restored = F.col("outcome").isin("validated", "unverified")
     return joined.withColumn("outcome", outcome).select(
-        "revisit.record_id",
-        "revisit.url",
+        "record_id",
+        "url",
         "canonical_url",
         "captured_at",
         "outcome",
-        F.nullif(F.col("capture.record_id"), F.lit("")).alias("original_id"),
-        "original_captured_at",
+        F.col("latest.record_id").alias("original_id"),
+        F.col("latest.captured_at").alias("original_captured_at"),
         F.when(restored, _merged_headers(stored, update)).alias("headers"),
         F.when(restored, F.col("payload")).alias("payload"),
     )
 
 
-def _original_key(capture: Column) -> list[Column]:
-    return [capture[part].alias(name) for part, name in zip(("captured_at", "digest"), _ORIGINAL_KEY)]
-
-
 def _values(headers: Column, name: str) -> Column:
     return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
 
@@ -192,4 +190,5 @@ def _without_dot_segments(path: Column) -> Column:
         )
 
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
-    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), follow)
+    resolved = F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), follow)
+    return F.when(path.contains("/."), resolved).otherwise(path)
