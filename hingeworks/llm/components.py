@@ -16,18 +16,19 @@ _LOCAL_EDGES = 2**20
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it can reach, for each node that isn't that itself.
 
-    ``edges`` has two integer columns. In each step tasks first solve the edges that they hold. Every
-    node then takes its smallest neighbour as parent, and edges move from nodes to their parents,
-    which halves all paths. Parents come from an aggregate, so no hub gathers its edges in one task.
+    ``edges`` has two integer columns. In each step tasks first solve the edges that they hold.
+    Every node then takes its smallest neighbour as parent, and edges move from nodes to their
+    parents, which halves all paths. Parents come from an aggregate, so no hub gathers its edges in
+    one task.
     """
     edges = edges.toDF("id", "neighbour")
     while True:
         edges = stage(edges.mapInArrow(_solve_locally, "id long, neighbour long"), "edges")
-        seen = Observation()
+        seen, torn = Observation(), F.expr("count_if(other > component) AS torn")
         parents = stage(
             edges.groupBy("id")
             .agg(F.min("neighbour").alias("component"), F.max("neighbour").alias("other"))
-            .observe(seen, F.count("*").alias("nodes"), F.expr("count_if(other > component) AS torn"))
+            .observe(seen, F.count("*").alias("nodes"), torn)
             .drop("other"),
             "parents",
         )

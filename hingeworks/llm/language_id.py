@@ -99,8 +99,8 @@ def train_language_field(
 ) -> LanguageField:
     """Fit a field to a bounded sample of the rows that have a language and a text.
 
-    The sample follows a hash of the texts, so it doesn't depend on row order, and copies count once.
-    Without any such row, the field calls every text ``und``.
+    The sample follows a hash of the texts, so it doesn't depend on row order, and copies count
+    once. Without any such row, the field calls every text ``und``.
     """
     sample = _sample(rows, text, language, training)
     languages, labels = np.unique(sample["language"].to_pylist(), return_inverse=True)
@@ -123,8 +123,8 @@ def train_language_field(
 def identify_languages(rows: DataFrame, field: LanguageField, text: str = "text") -> DataFrame:
     """``rows`` with these columns, which replace any of the same names. Nothing is shuffled.
 
-    - ``lang_pred``: the language that most words of the whole text have, the first by name on a tie;
-      ``und`` if the text is null or has no letter.
+    - ``lang_pred``: the language that most words of the whole text have, the first by name on a
+      tie; ``und`` if the text is null or has no letter.
     - ``score``: the expected share of words in that language; 0 for ``und``.
     - ``spans``: the runs of one language, by first and last word, counting from 0.
     """
@@ -213,14 +213,15 @@ def _fit(
         for batch in np.array_split(order, -(-len(order) // training.batch_words)):
             words, truth = codes[batch], labels[batch]
             sequences = np.arange(len(batch)) // training.sequence_words
-            active = slots[np.repeat(starts[words], counts[words]) + segments.positions(counts[words])]
-            scores = segments.sums(field.weights.take(active, axis=0), counts[words])
+            per_word = counts[words]
+            active = slots[np.repeat(starts[words], per_word) + segments.positions(per_word)]
+            scores = segments.sums(field.weights.take(active, axis=0), per_word)
             expected, expected_moves = field.posteriors(scores, np.bincount(sequences))
 
             errors = -expected
             errors[np.arange(len(batch)), truth] += 1
             gradient = np.column_stack(
-                [np.bincount(active, error.repeat(counts[words]), FEATURES) for error in errors.T]
+                [np.bincount(active, error.repeat(per_word), FEATURES) for error in errors.T]
             )
             weight_squares += gradient**2
             field.weights[:] += training.step * gradient / np.sqrt(weight_squares)
@@ -229,5 +230,5 @@ def _fit(
             move_gradient = -expected_moves
             np.add.at(move_gradient, (truth[:-1][joined], truth[1:][joined]), 1)
             move_squares += move_gradient**2
-            # A word's score sums dozens of weights and a transition is just one, so it steps farther.
+            # A word's score sums dozens of weights; a transition is just one, and steps farther.
             field.transitions[:] += 5 * training.step * move_gradient / np.sqrt(move_squares)

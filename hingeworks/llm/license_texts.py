@@ -67,7 +67,8 @@ _BSD_DISCLAIMER = f"""
 
 _APACHE = f"""
     {_GRANTED} Apache {_optional(_LICENSE)} {_VERSION} 2.0
-    {_optional('(the "License"); you may not use this file except in compliance with the License')}"""
+    {_optional('(the "License");')}
+    {_optional("you may not use this file except in compliance with the License.")}"""
 
 _MOZILLA = f"""
     This Source Code Form is subject to the terms of the Mozilla Public License, {_VERSION} 2.0."""

@@ -43,8 +43,9 @@ def scan_licenses(
     - ``notices``: the passages whose mandatory wording is exactly that of one of ``templates``.
     - ``coverage``: the share of the words that lie in either; 0 without words.
 
-    Both lists hold ``label``, ``start`` and ``end`` in words from 0, the end excluded, in text order.
-    Passages may overlap, so a text under two licenses gets both. Repeated rows stay repeated.
+    Both lists hold ``label``, ``start`` and ``end`` in words from 0, the end excluded, in text
+    order. Passages may overlap, so a text under two licenses gets both. Repeated rows stay
+    repeated.
     """
     scanners = Scanner(phrases), Scanner(templates)
 

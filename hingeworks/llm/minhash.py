@@ -25,9 +25,9 @@ _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
 class MinHash:
     """What makes two texts near duplicates, and how hard to look for them.
 
-    Texts are linked if their sets of shingles have a Jaccard similarity of at least ``percent``. With
-    the defaults, a pair right at the threshold shares no band with a chance of 2 in a million. The
-    sketch passes all pairs within ``tolerance`` standard deviations of the threshold.
+    Texts are linked if their sets of shingles have a Jaccard similarity of at least ``percent``.
+    With the defaults, a pair right at the threshold shares no band with a chance of 2 in a million.
+    The sketch passes all pairs within ``tolerance`` standard deviations of the threshold.
     """
 
     percent: int = 75
@@ -105,7 +105,8 @@ class MinHash:
         They are larger, but give a certain bound: at least as many shingles differ as bits do.
         """
         hashes, sizes = self.shingle_hashes(texts)
-        return _fold(hashes, sizes, 2 ** np.frexp(sizes // _SHINGLES_PER_PARITY_WORD)[1].astype(int))
+        _, doublings = np.frexp(sizes // _SHINGLES_PER_PARITY_WORD)
+        return _fold(hashes, sizes, 2 ** doublings.astype(np.int64))
 
     def _minima(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each set's least value under each permutation: a product with an odd 32-bit number."""
@@ -125,9 +126,9 @@ class MinHash:
 def least_differences(
     ours: pa.BinaryArray, theirs: pa.BinaryArray, one: np.ndarray, other: np.ndarray
 ) -> np.ndarray:
-    """How many shingles certainly differ between the full sketches ``ours[one]``, ``theirs[other]``.
+    """How many shingles certainly differ between ``ours[one]`` and ``theirs[other]``.
 
-    One sketch of a pair may be twice as long as the other; it is then folded in half.
+    One full sketch of a pair may be twice as long as the other; it is then folded in half.
     """
     sides = []
     for sketches, chosen in ((ours, one), (theirs, other)):
@@ -148,7 +149,7 @@ def least_differences(
 
 
 def _fold(hashes: np.ndarray, counts: np.ndarray, words: np.ndarray) -> pa.BinaryArray:
-    """One bitmap of ``words`` 64-bit words per ``counts`` hashes, in which each hash flips a bit."""
+    """One bitmap of ``words`` 64-bit words per ``counts`` hashes, each of which flips a bit."""
     starts = segments.boundaries(64 * words)
     bits = (hashes % np.repeat(64 * words, counts).astype(np.uint64)).view(np.int64)
     flips = np.zeros(starts[-1], np.uint8)

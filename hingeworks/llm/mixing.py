@@ -1,9 +1,9 @@
 """Mixing sources to target weights, exact to the word, in Spark SQL functions alone.
 
 Each source gets a budget of words. It is read whole as often as the budget allows, and the rest
-comes from one more epoch in hash-random order. Distributed prefix sums over narrow rows find the key
-at which that epoch stops. Documents are then judged against their source's cut where they lie, so
-texts are never sorted.
+comes from one more epoch in hash-random order. Distributed prefix sums over narrow rows find the
+key at which that epoch stops. Documents are then judged against their source's cut where they lie,
+so texts are never sorted.
 """
 
 from collections.abc import Sequence
@@ -25,10 +25,10 @@ class Mixture:
     The mix has ``share`` times the words of the input. No source is read more than ``max_epochs``
     times; what it can't supply is shared among the others by weight.
 
-    ``weights`` is a table of ``source`` and ``weight``. Null is a source like any other, and a source
-    without a positive weight gives nothing. Null and blank texts have no words. Rows that are equal
-    in key and text are treated alike: if the cut falls on them they share it evenly, rounding down.
-    The result depends on ``seed``, but not on the order or partitioning of the rows.
+    ``weights`` is a table of ``source`` and ``weight``. Null is a source like any other, and a
+    source without a positive weight gives nothing. Null and blank texts have no words. Rows that
+    are equal in key and text are treated alike: if the cut falls on them they share it evenly,
+    rounding down. The result depends on ``seed``, but not on the order or partitioning of the rows.
     """
 
     share: float = 1.0
@@ -39,7 +39,7 @@ class Mixture:
     text: str = "text"
 
     def plan(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
-        """For each row, its key and source with ``size``, ``source_size``, ``target`` and ``taken``.
+        """Each row's key and source, with ``size``, ``source_size``, ``target`` and ``taken``.
 
         All four count words. A source's ``taken`` add up to its ``target``, rounded.
         """
@@ -85,12 +85,13 @@ class Mixture:
         return F.xxhash64(F.lit(self.seed), self.key, self.text)
 
     def _sizes(self, docs: DataFrame) -> DataFrame:
+        size = F.zeroifnull(F.regexp_count(self.text, F.lit(WORD)))
         narrow = docs.select(
             F.col(self.key).alias("key"),
             F.col(self.source).alias("source"),
             _group(self.source).alias("group"),
             self._draw().alias("draw"),
-            F.regexp_count(F.coalesce(self.text, F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+            size.cast("long").alias("size"),
         )
         return stage(narrow, "sizes")
 
@@ -152,7 +153,7 @@ class Mixture:
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
-    """``source`` and ``weight``: the sources in code point order, null last, take turns in ``cycle``."""
+    """Weights that repeat ``cycle`` along the sources in code point order, with null last."""
     names = docs.select(F.col(source).alias("source"), _group(source).alias("group")).distinct()
     numbered = accumulate(names, [], ["group"], F.sum, place=F.lit(1))
     turn = (F.zeroifnull("place") % len(cycle)).cast("int")

@@ -3,8 +3,9 @@
 Documents with equal sets are first reduced to one. The others meet in a bucket if they agree in a
 band. Groups need only enough links to connect them, so the pairs of a bucket are never listed.
 Instead, in each pass a document proposes its few nearest bucket mates by odd sketch that aren't yet
-in its group. Proposals are confirmed on the full sets, and the groups merge. A bucket is finished once
-it holds a single group or nobody has a mate left to propose, so no link that matters goes untried.
+in its group. Proposals are confirmed on the full sets, and the groups merge. A bucket is finished
+once it holds a single group or nobody has a mate left to propose, so no link that matters goes
+untried.
 
 Documents just short of a large group's threshold would come to propose all its members. After the
 first pass, a sketch of the full set therefore rules out such near misses before they become rows.
@@ -39,22 +40,24 @@ def near_duplicate_groups(
     """For each row: its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest key that a chain of links reaches, and ``kept`` says that it is
-    the row's own. Words are compared with A to Z in lower case. A row with a null key or without words
-    is linked to nothing and kept. Repeated rows get repeated results; other columns are ignored.
+    the row's own. Words are compared with A to Z in lower case. A row with a null key or without
+    words is linked to nothing and kept. Repeated rows get repeated results; other columns are
+    ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
     fields = "size long, digest binary, buckets array<long>, sketch binary"
     signed = with_results(texts, F.col("text"), fields, minhash.sign).drop("text")
     signed = stage(signed, "signatures")
     linkable = (F.col("size") > 0) & F.isnotnull("id")
+    alike = [F.any_value(name).alias(name) for name in ("size", "buckets", "sketch")]
     sets = signed.where(linkable).groupBy("digest")
-    sets = sets.agg(F.min("id").alias("id"), *map(_any_value, ["size", "buckets", "sketch"]))
-    sets = stage(sets, "sets")
+    sets = stage(sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike), "sets")
 
-    groups = _with_components(sets.select("digest", "id"), _link(sets, texts, minhash))
-    groups, size = stage_lookup(groups.select("digest", "component"), "groups")
-    grouped = lookup_join(signed.drop("buckets", "sketch"), groups, ["digest"], ["id"], "left", size)
-    component = F.when(linkable, F.col("component")).otherwise(F.col("id"))
+    groups = _with_components(sets, _link(sets, texts, minhash))
+    groups = groups.where("copies > 1 OR component != id").select("digest", "component")
+    groups, size = stage_lookup(groups, "groups")
+    grouped = lookup_join(signed, groups, ["digest"], ["id"], "left", size)
+    component = F.coalesce(F.when(linkable, F.col("component")), "id")
     return grouped.select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
@@ -83,7 +86,8 @@ def drop_near_duplicates(
     single = docs.join(surplus, same_key, "left_anti")
     if surplus.where("kept").isEmpty():
         return single
-    return single.union(docs.join(surplus.where("kept"), same_key, "left_semi").dropDuplicates([key]))
+    repeated = docs.join(surplus.where("kept"), same_key, "left_semi")
+    return single.union(repeated.dropDuplicates([key]))
 
 
 def _link(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -129,10 +133,6 @@ def _with_full_sketches(sketches: DataFrame, texts: DataFrame, minhash: MinHash)
     return stage(sketches.drop("full").join(full.drop("text"), "id"), "sketches")
 
 
-def _any_value(name: str) -> Column:
-    return F.any_value(name).alias(name)
-
-
 def _ids_of(rows: DataFrame) -> DataFrame:
     """The distinct ids, to pick texts by. If they are few, the texts needn't be shuffled."""
     ids, size = stage_lookup(rows.select("id").distinct(), "ids")
@@ -140,7 +140,8 @@ def _ids_of(rows: DataFrame) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    joined = rows.join(components, "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
 
 
 def _census(members: DataFrame) -> tuple[DataFrame, int]:
@@ -171,8 +172,9 @@ def _census(members: DataFrame) -> tuple[DataFrame, int]:
 def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Clear crowded buckets of the documents that provably have no link there.
 
-    A passage that many documents share crowds buckets with texts that are otherwise unrelated. A link
-    needs ``percent`` of a text's shingles to occur in another group, and counting those is linear.
+    A passage that many documents share crowds buckets with texts that are otherwise unrelated. A
+    link needs ``percent`` of a text's shingles to occur in another group, and counting those is
+    linear.
     """
     crowded = F.col("others") > BLOCK_MEMBERS
     crowd = members.where(crowded).select("id", "component").distinct()
@@ -186,8 +188,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
                 yield owners.append_column("shingle", pa.array(hashes.view(np.int64)))
                 done += len(chunk)
 
-    uses = texts.join(crowd, "id").mapInArrow(list_shingles, "id long, component long, shingle long")
-    uses = stage(uses, "shingles")
+    schema = "id long, component long, shingle long"
+    uses = stage(texts.join(crowd, "id").mapInArrow(list_shingles, schema), "shingles")
     common = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("common"))
     common, size = stage_lookup(common.where("common"), "common-shingles")
     sociable = (
@@ -195,7 +197,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
         .groupBy("id")
         .agg((100 * F.count("common") >= minhash.percent * F.count("*")).alias("sociable"))
     )
-    return stage(members.join(sociable, "id", "left").where(~crowded | F.col("sociable")), "members")
+    remaining = members.join(sociable, "id", "left").where(~crowded | F.col("sociable"))
+    return stage(remaining, "members")
 
 
 def _blocks(count: str) -> Column:
@@ -221,13 +224,13 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _propose(tiles: DataFrame, minhash: MinHash, proposals: int) -> DataFrame:
-    """Pairs of ``first`` and ``second`` id, and rows with each ``bucket`` that has more to offer."""
+    """Pairs of ``first`` and ``second`` id, and a row for each ``bucket`` that has more."""
     member = F.struct("id", "component", "size", "sketch", "full")
     gathered = tiles.groupBy("bucket", "tile").agg(
         F.collect_list(F.when(F.col("block") == F.col("tile.left"), member)).alias("left"),
         F.collect_list(F.when(F.col("block") != F.col("tile.left"), member)).alias("right"),
     )
-    facing = F.when(F.col("tile.left") == F.col("tile.right"), F.col("left")).otherwise(F.col("right"))
+    facing = F.expr("if(tile.left = tile.right, `left`, `right`)")
     found = gathered.select("bucket", "left", facing.alias("right")).mapInArrow(
         partial(_compare_tiles, minhash, proposals), "first long, second long, bucket long"
     )
@@ -241,13 +244,13 @@ def _compare_tiles(
         lefts, rights = (pc.list_value_length(batch[side]).to_numpy() for side in ("left", "right"))
         for run in segments.bounded_runs(lefts.astype(np.int64) * rights, _PAIRS_AT_ONCE):
             pairs, buckets = _nearest(minhash, proposals, batch[run])
-            no_pair, no_bucket = pa.nulls(len(buckets), pa.int64()), pa.nulls(len(pairs), pa.int64())
+            no_pair, no_bucket = (pa.nulls(len(rows), pa.int64()) for rows in (buckets, pairs))
             yield pa.record_batch([*pairs.T, no_bucket], ["first", "second", "bucket"])
             yield pa.record_batch([no_pair, no_pair, buckets], ["first", "second", "bucket"])
 
 
 def _nearest(minhash: MinHash, proposals: int, tiles: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Each left member's nearest right members that may be links, and the buckets that have more."""
+    """Each left member's nearest right members that may be links, and the buckets with more."""
     lefts, rights = (pc.list_value_length(tiles[side]).to_numpy() for side in ("left", "right"))
     left, right = (_columns(tiles[side], minhash) for side in ("left", "right"))
     tile = segments.owners(lefts)

@@ -81,7 +81,7 @@ def shard_documents(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licenses that each document mentions or carries, and how much of it is license wording."""
+    """The licenses that each document mentions or carries, and its share of such wording."""
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -104,7 +104,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language and number of switches, learned from three quarters of the labels."""
+    """Each document's language and number of switches, learned from 3/4 of the labels."""
     docs = read_documents(spark, folder).withColumn("held_out", held_out(4))
     field = language_id.train_language_field(docs.where("NOT held_out"))
     switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches")

@@ -65,9 +65,9 @@ def canonical_url(url: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among ``records``, as ``warc.parse_records`` gives them.
 
-    Beside its ``record_id``, ``url``, ``canonical_url`` and ``captured_at``, each row names the latest
-    strictly earlier complete 200 response in ``original_id`` and ``original_captured_at``; of several
-    at one instant, the one with the greatest record id. ``outcome`` is one of:
+    Beside its ``record_id``, ``url``, ``canonical_url`` and ``captured_at``, each row names the
+    latest strictly earlier complete 200 response in ``original_id`` and ``original_captured_at``;
+    of several at one instant, the one with the greatest record id. ``outcome`` is one of:
 
     - ``validated``: their entity tags agree or, if one has none, their modification dates do.
     - ``unverified``: they have no kind of validator in common.
@@ -75,11 +75,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_original``: there is no such response.
     - ``unusable``: the revisit has no valid URL or date.
 
-    The first two come with the merged ``headers`` and the original's ``payload``. A repeated revisit
-    stays repeated, a repeated response counts once, and other columns are ignored.
+    The first two come with the merged ``headers`` and the original's ``payload``. A repeated
+    revisit stays repeated, a repeated response counts once, and other columns are ignored.
 
     The as-of join is a running maximum over range-sorted narrow rows, so a URL may be of any
-    frequency. Records are parsed once, payloads are shuffled once, and much-revisited ones are salted.
+    frequency. Records are parsed once, payloads are shuffled once, and much-revisited ones are
+    salted.
     """
     is_original = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("complete")
     not_modified = F.col("profile").rlike("server-not-modified>?$")
@@ -99,9 +100,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
     placed = F.isnotnull("canonical_url") & F.isnotnull("captured_at")
-    narrow = captures.drop("payload").withColumn("headers", F.expr("if(is_original, NULL, headers)"))
     matched = accumulate(
-        narrow,
+        captures.drop("payload").withColumn("headers", F.expr("if(is_original, NULL, headers)")),
         ["canonical_url"],
         ["captured_at", "is_original", "row"],
         F.max,
@@ -144,8 +144,8 @@ def _values(headers: Column, name: str) -> Column:
 
 def _validators_agree(stored: Column, update: Column) -> Column:
     """Null if they can't be compared. A strong tag in the 304 vouches only for that strong tag."""
-    old_tag, new_tag = (F.get(_values(headers, "etag"), 0) for headers in (stored, update))
-    old_date, new_date = (F.get(_values(headers, "last-modified"), 0) for headers in (stored, update))
+    old_tag, new_tag = (F.get(_values(side, "etag"), 0) for side in (stored, update))
+    old_date, new_date = (F.get(_values(side, "last-modified"), 0) for side in (stored, update))
     same_tag = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
     return F.coalesce(same_tag, new_date == old_date)
 

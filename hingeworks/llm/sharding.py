@@ -1,9 +1,9 @@
 """Sharding by a permutation-filled lookup table, in Spark SQL functions alone.
 
-This is the consistent hashing of Eisenbud et al., "Maglev" (NSDI 2016). Each shard prefers the slots
-of a prime-sized table in an order of its own, and the shards take turns claiming their best free
-slot. All end up with the same number of slots, give or take one, and when a shard joins or leaves,
-few of the other slots change hands.
+This is the consistent hashing of Eisenbud et al., "Maglev" (NSDI 2016). Each shard prefers the
+slots of a prime-sized table in an order of its own, and the shards take turns claiming their best
+free slot. All end up with the same number of slots, give or take one, and when a shard joins or
+leaves, few of the other slots change hands.
 """
 
 import hashlib
@@ -71,7 +71,8 @@ def assign_shards(
 def write_shards(rows: DataFrame, table: ShardTable, path: str, key: str = "doc_id") -> DataFrame:
     """Write ``rows`` to the new folder ``path``, one ``shard=N`` each, and return them as stored.
 
-    A large shard, such as that of a hot key, is written by several tasks. Empty shards get no folder.
+    A large shard, such as that of a hot key, is written by several tasks. Empty shards get no
+    folder.
     """
     sharded = assign_shards(rows, table, key)
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

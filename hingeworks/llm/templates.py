@@ -3,8 +3,8 @@
 The markup is that of SPDX license templates:
 
 - ``<<beginOptional>> ... <<endOptional>>`` may be left out as a whole. Such regions may nest.
-- ``<<var;name="holder";match=".{1,12}">>`` is replaceable. ``match`` is either wordings separated by
-  ``|``, or a wildcard: ``.*``, ``.+`` or ``.{least,most}``, which here count words.
+- ``<<var;name="holder";match=".{1,12}">>`` is replaceable. ``match`` is either wordings separated
+  by ``|``, or a wildcard: ``.*``, ``.+`` or ``.{least,most}``, which here count words.
 
 Everything else is mandatory. The case of A to Z, punctuation and layout never matter.
 """
@@ -66,7 +66,8 @@ class Automaton:
     def find(self, words: Sequence[bytes]) -> list[tuple[int, int]]:
         """The accepted passages, as first word and word after the last, in one pass over ``words``.
 
-        Of the passages that end alike, the one that starts first counts, and it runs as far as it can.
+        Of the passages that end alike, the one that starts first counts, and it runs as far as it
+        can.
         """
         openers = self._moves[_START]
         found: dict[int, int] = {}

@@ -49,9 +49,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank``, ``candidate_id`` and ``score``.
 
-    Both tables have an integer ``key`` and an integer ``vector``; other columns are ignored. Ties go
-    to the smaller key, and with fewer than ``k`` candidates all are returned. ``skip_own`` leaves out
-    the candidate with the query's own key.
+    Both tables have an integer ``key`` and an integer ``vector``; other columns are ignored. Ties
+    go to the smaller key, and with fewer than ``k`` candidates all are returned. ``skip_own``
+    leaves out the candidate with the query's own key.
 
     Rows take no part if their key, their vector or a component is null, or if their norm reaches
     2**31, where scores could overflow. A repeated key counts once, with its least vector. Short

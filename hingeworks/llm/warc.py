@@ -21,8 +21,8 @@ _HEAD = r"\A(?:[^\r\n][^\n]*+\n?)*+(?:\r?\n)?"
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and raw bytes of each ``record`` in plain or gzipped WARC files.
 
-    Each file is one task's work and must be under 2 GB, as the format recommends. A file that breaks
-    off ends in its partial record, which ``parse_records`` marks as incomplete.
+    Each file is one task's work and must be under 2 GB, as the format recommends. A file that
+    breaks off ends in its partial record, which ``parse_records`` marks as incomplete.
     """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,11 +36,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
-    """The parts of each raw record; what is missing or malformed is null. Other columns are dropped.
+    """Just the parts of each raw record; what is missing or malformed is null.
 
     From the WARC header come ``record_id``, ``kind``, ``profile``, ``url`` and ``captured_at``, and
-    from the HTTP message ``status``, ``headers`` (``name`` and ``value``, in order) and ``payload``.
-    ``complete`` says that the block is all there and is neither truncated nor a segment.
+    from the HTTP message ``status``, ``headers`` (``name`` and ``value``, in order) and
+    ``payload``. ``complete`` says that the block is all there and is neither truncated nor a
+    segment.
     """
     raw = rows.select(F.col(record).cast("binary").alias("record"))
     headed = raw.withColumn("warc_head", _head(F.col("record")))

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "123 456 !!! ...",
-    "ÉCOLE école İ \U0001f600 中文\x00\x1c\x85 ￿",
+    "ÉCOLE école\u00a0İ \U0001f600 中文\x00\x1c\x85 \uffff",
     "same same same same same same same same same",
     "same same same same same same same same same",
     "x" * 20_000,
@@ -28,8 +28,8 @@ ODD_TEXTS = [
 
 
 def prose(chance: random.Random, words: int, language: str = "aa") -> str:
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -44,7 +44,7 @@ def test_the_queue_yields_buckets_by_rank_across_all_its_levels():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text(" \n\t\x1c\x85  'sdtrelA09.é中😀́") | st.text(), min_size=1))
+@given(st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003'sdtrelA09.é中😀\u0301") | st.text(), min_size=1))
 def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
@@ -66,7 +66,8 @@ def test_very_long_pre_tokens(vocabulary, expected_ids):
     unbroken = prose(random.Random(0), 200_000).replace(" ", "")
     texts = [unbroken[:30_000], "a" * 30_001, "=" * 9_999, " " * 5_000 + "x"]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
-    assert vocabulary.decode(vocabulary.encode(pa.array([unbroken])))[0].as_py() == unbroken.encode()
+    (decoded,) = vocabulary.decode(vocabulary.encode(pa.array([unbroken])))
+    assert decoded.as_py() == unbroken.encode()
 
 
 def test_tables_with_odd_texts_and_clashing_columns(spark, vocabulary, expected_ids):

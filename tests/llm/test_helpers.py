@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def test_runs_stay_within_their_limit_unless_one_item_exceeds_it():
 
 def test_results_replace_clashing_columns_and_are_computed_once(spark):
     rows = frame(spark, "text binary, n int, _results int", [(b"a\xffb", 7, 8), (None, 7, 8)])
-    sized = with_results(rows, text_or_empty("text"), "n long", lambda t: [pa.compute.utf8_length(t)])
+    sized = with_results(rows, text_or_empty("text"), "n long", lambda t: [pc.utf8_length(t)])
     assert tuples(sized.select("n", "_results")) == [(0, 8), (3, 8)]
     assert plan_of(sized.where("n > 0")).count("ArrowEvalPython") == 1
 

@@ -19,7 +19,7 @@ LABELLED = "text string, lang string"
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(prose(CHANCE, 90, language), language) for language in ["aa"] * 300 + ["bb", "cc"] * 60]
+    rows = [(prose(CHANCE, 90, name), name) for name in ["aa"] * 300 + ["bb", "cc"] * 60]
     odd = [(None, "aa"), ("", "bb"), ("12 34", "cc"), ("no label", None), *[rows[0]] * 200]
     return frame(spark, LABELLED, rows + odd)
 
@@ -46,7 +46,7 @@ def test_code_switched_text_is_cut_where_it_switches(spark, field):
 
 def test_learned_transitions_carry_a_word_that_says_nothing(spark, field):
     assert (field.transitions.argmax(axis=1) == np.arange(3)).all()
-    texts = [f"{prose(CHANCE, 5, language)} qqq {prose(CHANCE, 5, language)}" for language in SYLLABLES]
+    texts = [f"{prose(CHANCE, 5, name)} qqq {prose(CHANCE, 5, name)}" for name in SYLLABLES]
     rows = by_id(identify_languages(texts_table(spark, texts), field))
     assert [[span.language for span in row.spans] for row in rows] == [["aa"], ["bb"], ["cc"]]
 
@@ -62,7 +62,8 @@ def test_odd_texts_and_clashing_columns(spark, field):
 
 def test_the_filter_drops_only_texts_without_a_main_language(spark, field):
     medley = " ".join(prose(CHANCE, 30, language) for language in SYLLABLES)
-    docs = texts_table(spark, [None, "1 2", medley, prose(CHANCE, 9)]).selectExpr("*", "7 AS _score")
+    docs = texts_table(spark, [None, "1 2", medley, prose(CHANCE, 9)])
+    docs = docs.selectExpr("*", "7 AS _score")
     assert keep_identified(docs, field).collect() == docs.where("doc_id = 3").collect()
 
 

@@ -32,8 +32,9 @@ BSD = """ * Redistribution and use in source and binary forms, with or without
  * THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGETS LTD ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES,
  * INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
  * PARTICULAR PURPOSE ARE DISCLAIMED."""
-ENDORSEMENT = """Neither the name of Example Widgets nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+ENDORSEMENT = """Neither the name of Example Widgets nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written
+permission."""
 
 NOTICES = {
     BSD.format(""): ["bsd-2-clause"],

@@ -28,7 +28,7 @@ ROWS = made_up_rows()
 def reshared_targets(sizes: Counter) -> dict:
     targets, left, wanting = defaultdict(int), sizes.total(), dict(WEIGHTS)
     while True:
-        shares = {s: Fraction(left * weight, sum(wanting.values())) for s, weight in wanting.items()}
+        shares = {s: Fraction(left * w, sum(wanting.values())) for s, w in wanting.items()}
         exhausted = [source for source, share in shares.items() if share > 3 * sizes[source]]
         if not exhausted:
             return targets | shares
@@ -91,7 +91,8 @@ def test_partitioning_and_join_strategy_change_nothing(spark, docs, weights, pla
 def test_equal_rows_share_the_cut(spark):
     docs = frame(spark, DOCS, [(1, "a", "one two three four five")] * 2)
     mixed = Mixture(share=1.5).mix(docs, repeating_weights(docs, [1]))
-    assert Counter(row.text for row in mixed.collect()) == {"one two three four five": 2, "one two": 2}
+    texts = Counter(row.text for row in mixed.collect())
+    assert texts == {"one two three four five": 2, "one two": 2}
 
 
 def test_a_mix_larger_than_the_supply_takes_all_of_it(spark):
@@ -101,7 +102,7 @@ def test_a_mix_larger_than_the_supply_takes_all_of_it(spark):
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    names = ["", "B", "a", "src10", "src2", "￮", "\U0001f600", None]
+    names = ["", "B", "a", "src10", "src2", "\uffee", "\U0001f600", None]
     docs = frame(spark, DOCS, [(0, name, "") for name in names * 2])
     assert dict(repeating_weights(docs, [1, 2, 3]).collect()) == dict(zip(names, [1, 2, 3] * 3))
 

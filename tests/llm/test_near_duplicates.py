@@ -95,7 +95,7 @@ def test_odd_sketches_grow_more_precise_with_similarity(common, error):
 
 def test_one_row_of_each_group_stays_despite_odd_keys_and_columns(spark):
     text = numbered(0, 50)
-    rows = [(5, text), (-2, text + " more"), (None, text), (None, text), (7, "x"), (7, "x"), (8, None)]
+    rows = [(5, text), (-2, text + " more"), *[(None, text), (7, "x")] * 2, (8, None)]
     docs = frame(spark, "doc_id long, text string", rows).selectExpr("*", "0 AS kept", "1 AS id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

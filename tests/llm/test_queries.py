@@ -40,7 +40,8 @@ def test_near_duplicates_match_their_sql(spark, sample):
 
 def test_tokens_and_shards_give_every_text_back(spark, sample, docs):
     digests = [sha256(doc.text) for doc in docs]
-    assert [row.decoded_sha256 for row in by_id(queries.tokenize_documents(spark, sample))] == digests
+    tokenized = by_id(queries.tokenize_documents(spark, sample))
+    assert [row.decoded_sha256 for row in tokenized] == digests
     assert [row.text_sha256 for row in by_id(queries.shard_documents(spark, sample))] == digests
 
 
@@ -67,7 +68,8 @@ def test_license_mentions_equal_a_plain_search(spark, sample, docs):
         text = re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", f" {' '.join(words_of(doc.text))} ")
         starts = [text.count(" ", 1, found.start()) for found in phrase.finditer(text)]
         assert row.n_base == len(starts) and row.n_words == text.count(" ") - 1
-        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+        assert row.first_word == min(starts, default=None)
+        assert row.last_word == max(starts, default=None)
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
     assert {"gpl,gpl-3.0", "cc-by,cc-by-nc-4.0"} <= {row.labels for row in rows}
 
@@ -102,7 +104,8 @@ def test_the_pipeline_on_odd_rows_and_columns(spark, tmp_path):
     docs = frame(spark, DOCUMENTS, rows).selectExpr("*", "1 AS score", "2 AS epoch", "3 AS kept")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert encoded and all(row.n_tokens > 0 and row.doc_id not in (0, 1, 2, 5, 8) for row in encoded)
+    assert encoded and all(row.n_tokens > 0 for row in encoded)
+    assert {row.doc_id for row in encoded}.isdisjoint({0, 1, 2, 5, 8})
 
 
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from hingeworks.llm.sharding import ShardTable, assign_shards, moved_rows, write_shards
 from tests.llm.corpus import ODD_TEXTS, runs_python, texts_table
@@ -27,7 +26,9 @@ def test_slots_are_shared_evenly_and_few_move_when_a_shard_leaves():
     assert needless < 0.01 * before.slots
 
 
-@pytest.mark.parametrize("shards, slots", [([], 7), ([1], 9), ([1], 1), (range(9), 7), ([1], 2**31 - 1)])
+@pytest.mark.parametrize(
+    "shards, slots", [([], 7), ([1], 9), ([1], 1), (range(9), 7), ([1], 2**31 - 1)]
+)
 def test_unusable_sizes_are_refused(shards, slots):
     with pytest.raises(ValueError):
         ShardTable(shards, slots)
@@ -39,7 +40,7 @@ def test_rows_are_placed_by_a_broadcast_lookup(spark):
     placed = assign_shards(rows, table)
     assert "BroadcastHashJoin" in plan_of(placed) and "hashpartitioning" not in plan_of(placed)
     assert not runs_python(placed)
-    found = placed.withColumn("hash", F.xxhash64(F.lit(0), F.col("doc_id").cast("string"))).collect()
+    found = placed.selectExpr("*", "xxhash64(0, string(doc_id)) AS hash").collect()
     assert all(row.shard == table.owners[row.hash % 503] and row["_slot"] == 3 for row in found)
     assert all(850 < size < 1150 for size in Counter(row.shard for row in found).values())
 

@@ -24,7 +24,8 @@ def brute_force(queries, candidates, k, skip_own=True):
 def test_blocks_of_queries_find_what_brute_force_does(spark):
     chance = random.Random(0)
     rows = [(n, [chance.randint(-600, 600) for _ in range(8)]) for n in range(900)]
-    found = top_k(frame(spark, VECTORS, rows[::100]), frame(spark, VECTORS, rows), 7, block_queries=5)
+    queries, candidates = frame(spark, VECTORS, rows[::100]), frame(spark, VECTORS, rows)
+    found = top_k(queries, candidates, 7, block_queries=5)
     assert tuples(found) == brute_force(rows[::100], rows, 7)
 
 

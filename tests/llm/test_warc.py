@@ -29,7 +29,8 @@ def response(name, second, headers="", url=HOME, status=200, extra="") -> bytes:
 
 
 def revisit(name, second, headers="", url=HOME, status=304, profile=NOT_MODIFIED) -> bytes:
-    return record("revisit", name, url, second, status, headers, extra=f"WARC-Profile: {profile}\r\n")
+    extra = f"WARC-Profile: {profile}\r\n"
+    return record("revisit", name, url, second, status, headers, extra=extra)
 
 
 def parsed(spark, records):
@@ -37,7 +38,8 @@ def parsed(spark, records):
 
 
 def resolved(spark, records) -> list:
-    return resolve_revisits(parsed(spark, records).selectExpr("*", "1 AS capture", "2 AS row")).collect()
+    clashing = parsed(spark, records).selectExpr("*", "1 AS original", "2 AS row")
+    return resolve_revisits(clashing).collect()
 
 
 def test_files_are_split_into_their_records_byte_for_byte(spark, tmp_path):
@@ -57,8 +59,10 @@ def test_files_are_split_into_their_records_byte_for_byte(spark, tmp_path):
 
 def test_parsing_unfolds_headers_and_survives_junk(spark):
     headers = "A: 1\r\nLong: x\r\n\t y:z \r\nA:2\r\n"
-    good, *junk = parsed(spark, [response("a", 61, headers, "<http://é.example/>"), None, b"", b"\xff"]).collect()
-    assert (good.record_id, good.url, good.status, good.complete) == ("a", "http://é.example/", 200, True)
+    url = "http://é.example/"
+    records = [response("a", 61, headers, f"<{url}>"), None, b"", b"\xff"]
+    good, *junk = parsed(spark, records).collect()
+    assert (good.record_id, good.url, good.status, good.complete) == ("a", url, 200, True)
     assert [tuple(header) for header in good.headers] == [("A", "1"), ("Long", "x y:z"), ("A", "2")]
     assert good.captured_at.timestamp() == 1_735_689_661
     assert all(set(row) == {None, False} for row in junk)
@@ -90,7 +94,7 @@ def test_outcomes(spark):
         response("cut", 12, extra="WARC-Truncated: length\r\n"),
         response("later", 90),
         response("weak", 10, weak, other),
-        revisit("same-digest", 20, status=200, profile="http://example.com/identical-payload-digest"),
+        revisit("same-digest", 20, status=200, profile="identical-payload-digest"),
         None,
     ]
     cases = [
@@ -116,7 +120,8 @@ def test_outcomes(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = "Content-Length: 4\r\nDate: old\r\nLink: a\r\nlink: b\r\nServer: s\r\nX-Hop: kept\r\n"
-    update = "content-length: 0\r\nDATE: new\r\nLink: c\r\nConnection: close, X-Hop\r\nX-Hop: 1\r\nAge: 3\r\n"
+    update = "content-length: 0\r\nDATE: new\r\nLink: c\r\n"
+    update += "Connection: close, X-Hop\r\nX-Hop: 1\r\nAge: 3\r\n"
     (row,) = resolved(spark, [response("full", 1, stored), revisit("again", 2, update)])
     assert [f"{name}: {value}" for name, value in row.headers] == [
         "Content-Length: 4",
