@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``docs``.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns of ``docs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result in the shared folder."""
+    """Apply the stages to ``<sf_dir>/documents.parquet``, staging each one's result."""
     docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
