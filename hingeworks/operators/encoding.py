@@ -251,13 +251,13 @@ class RecordScorer:
 
     def _list_contributions(self, predicted: DataFrame, row: Sequence[str]) -> DataFrame:
         projected = self._projected
-        codes = stack_lists(predicted, self.encoder.lists, row).select(
-            *row, "list_name", F.size("codes").alias("codes"), F.explode_outer("codes").alias("code")
+        codes = stack_lists(predicted, self.encoder.lists, row).selectExpr(
+            *map(quoted, row), "list_name", "size(codes) AS listed", "explode_outer(codes) AS code"
         )
         weighted = lookup_join(
             codes, projected.table, ["list_name", "code"], row, "left", projected.size_in_bytes
         )
-        part = F.sum(F.try_divide(F.col("embedding")[self._class_place()], "codes"))
+        part = F.sum(F.try_divide(F.col("embedding")[self._class_place()], "listed"))
         rank = F.when(F.isnotnull("part"), F.struct(-F.round("part", _TIE_DECIMALS), "code"))
         return (
             weighted.groupBy(*row, "list_name", "code")

@@ -48,8 +48,8 @@ def feature_drift(
         .agg(F.expr("count_if(is_stay) AS stays"), F.expr("count_if(NOT is_stay) AS events"))
     )
     anywhere = F.sum("stays").over(Window.partitionBy("feature", "category"))
-    in_hospital = Window.partitionBy("hospital_id", "feature")
-    before, now = (F.try_divide(side, F.sum(side).over(in_hospital)) for side in ("stays", "events"))
+    hospital = Window.partitionBy("hospital_id", "feature")
+    before, now = (F.try_divide(side, F.sum(side).over(hospital)) for side in ("stays", "events"))
     return (
         counts.withColumn("unseen", F.when(anywhere == 0, F.col("events")).otherwise(0))
         .withColumn("gap", F.abs(now - before) / 2)

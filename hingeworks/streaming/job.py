@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hingeworks.storage.tables import KeyedTable, VersionedTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# State lives on the executors' disks rather than in their heaps, and a batch saves only its changes.
+# State lives on the executors' disks rather than in their heaps; a batch saves only its changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

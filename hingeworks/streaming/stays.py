@@ -71,8 +71,8 @@ class MonthlyForecastError(StreamingJob):
     """Keeps each forecaster's error per UTC month of discharge in ``monthly_error``.
 
     A stay counts in its own month however late it is entered. That needs no watermark, since each
-    batch only adds to one stored row per forecaster and month. The forecasts are read once, when the
-    job starts, and staged in order of ``stay_id``; a batch reads only those of its own stays.
+    batch only adds to one stored row per forecaster and month. The forecasts are read once, when
+    the job starts, and staged in order of ``stay_id``; a batch reads only those of its own stays.
     """
 
     def __init__(self, stays: DataFrame, forecasts: DataFrame, output: str):
