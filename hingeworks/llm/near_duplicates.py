@@ -4,8 +4,7 @@ Documents with equal sets are first reduced to one. The others meet in a bucket
 band. Groups need only enough links to connect them, so the pairs of a bucket are never listed.
 Instead, in each pass a document proposes its few nearest bucket mates by odd sketch that aren't yet
 in its group. Proposals are confirmed on the full sets, and the groups merge. A bucket is finished
-once it holds a single group or nobody has a mate left to propose, so no link that matters goes
-untried.
+once it holds a single group or nobody has a mate left to propose, so no needed link goes untried.
 
 Documents just short of a large group's threshold would come to propose all its members. After the
 first pass, a sketch of the full set therefore rules out such near misses before they become rows.
@@ -40,15 +39,12 @@ def near_duplicate_groups(
     """For each row: its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest key that a chain of links reaches, and ``kept`` says that it is
-    the row's own. Words are compared with A to Z in lower case. A row with a null key or without
-    words is linked to nothing and kept. Repeated rows get repeated results; other columns are
-    ignored.
+    the row's own. Words are compared with A to Z in lower case. A row is linked to nothing, and so
+    kept, if it has no words or its key is null or also stands for another set. Repeated rows get
+    repeated results, other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    fields = "size long, digest binary, buckets array<long>, sketch binary"
-    signed = with_results(texts, F.col("text"), fields, minhash.sign).drop("text")
-    signed = stage(signed, "signatures")
-    linkable = (F.col("size") > 0) & F.isnotnull("id")
+    signed, linkable = _sign(texts, minhash), F.col("linkable")
     alike = [F.any_value(name).alias(name) for name in ("size", "buckets", "sketch")]
     sets = signed.where(linkable).groupBy("digest")
     sets = stage(sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike), "sets")
@@ -90,21 +86,27 @@ def drop_near_duplicates(
     return single.union(repeated.dropDuplicates([key]))
 
 
+def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each row's ``id`` with what ``MinHash.sign`` gives, and whether it is ``linkable``."""
+    fields = "size long, digest binary, buckets array<long>, sketch binary"
+    signed = stage(with_results(texts, F.col("text"), fields, minhash.sign).drop("text"), "signed")
+    differ = F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))
+    ambiguous = signed.groupBy("id").agg(differ.alias("ambiguous")).where("ambiguous")
+    ambiguous, size = stage_lookup(ambiguous, "ambiguous-ids")
+    linkable = F.expr("size > 0 AND id IS NOT NULL AND ambiguous IS NULL")
+    marked = lookup_join(signed, ambiguous, ["id"], ["digest"], "left", size)
+    return marked.withColumn("linkable", linkable)
+
+
 def _link(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """``id`` and ``component`` of the sets that are linked to one with a smaller id."""
-    entries = sets.select(F.explode("buckets").alias("bucket"), "id")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1")
-    members = lookup_join(entries, stage(shared, "buckets"), ["bucket"], ["id"], "inner")
-    members = stage(members, "members")
+    members = _bucket_members(sets)
     suspects = _ids_of(members)
     texts = stage(texts.join(suspects, "id", "left_semi").dropDuplicates(["id"]), "suspects")
     sketches = sets.join(suspects, "id", "left_semi")
     sketches = sketches.select("id", "size", "sketch", F.lit(b"").alias("full"))
 
-    # Nothing is linked yet, so a first pass within blocks is enough to gather large groups.
-    tiles = members.select(
-        "bucket", "id", F.col("id").alias("component"), _block_of("others").alias("block")
-    ).withColumn("tile", F.struct(F.col("block").alias("left"), F.col("block").alias("right")))
+    tiles = _first_tiles(members)
     unfinished = members.where(F.col("others") > BLOCK_MEMBERS).select("bucket")
     components = tried = sets.sparkSession.range(0).select("id", F.col("id").alias("component"))
     for number in itertools.count():
@@ -128,6 +130,14 @@ def _link(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         tiles, unfinished = _tiles(members), unfinished.limit(0)
 
 
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """``bucket`` and ``id`` wherever several sets agree in a band; ``others`` is their number."""
+    entries = sets.select(F.explode("buckets").alias("bucket"), "id")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1")
+    members = lookup_join(entries, stage(shared, "buckets"), ["bucket"], ["id"], "inner")
+    return stage(members, "members")
+
+
 def _with_full_sketches(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     full = with_results(texts, F.col("text"), "full binary", lambda t: [minhash.full_sketches(t)])
     return stage(sketches.drop("full").join(full.drop("text"), "id"), "sketches")
@@ -209,6 +219,13 @@ def _block_of(count: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "id"), _blocks(count))
 
 
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Each block against itself alone, which over all bands is enough to gather large groups."""
+    block = _block_of("others")
+    tile = F.struct(block.alias("left"), block.alias("right"))
+    return members.withColumns({"component": F.col("id"), "block": block, "tile": tile})
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member once per pair of blocks that it belongs to, but for pairs within the major group.
 

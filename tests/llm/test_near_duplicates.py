@@ -102,6 +102,12 @@ def test_one_row_of_each_group_stays_despite_odd_keys_and_columns(spark):
     assert [row[0] for row in tuples(kept)] == [None, None, -2, 7, 8]
 
 
+def test_a_key_that_stands_for_different_texts_links_nothing(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, "a"), (1, "b"), (2, "a"), *[(3, "a")] * 2])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert tuples(groups) == [(1, 1), (1, 1), (2, 2), (3, 2), (3, 2)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "alone"]])
 def test_tables_without_any_link(spark, texts):
     assert tuples(near_duplicate_groups(texts_table(spark, texts))) == brute_force(texts)
