@@ -63,7 +63,8 @@ class Mixture:
     def mix(self, docs: DataFrame, weights: DataFrame, epoch: str = "epoch") -> DataFrame:
         """The mix itself: each row once per ``epoch`` (from 0) that takes words of it.
 
-        The document on which a budget ends is cut after the last word that fits.
+        The document on which a budget ends is cut after the last word that fits. All columns stay,
+        but one named like ``epoch`` is replaced. An empty table gives an empty mix.
         """
         group, draw, name = (unused_name(docs, name) for name in ("_group", "_draw", "_cut"))
         keyed = docs.withColumns({group: _group(self.source), draw: self._draw()})
