@@ -6,12 +6,13 @@ from argparse import Namespace
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hingeworks.functions import sampling
 from hingeworks.operators.terms import TermHasher
 from hingeworks.plans import admissions, spam, stay_length
 from hingeworks.plans.stay_files import STAY_FILE, merge_deliveries
-from hingeworks.plans.text_classifier import TextModel
+from hingeworks.plans.text_classifier import TEXT_SEARCH, TextModel
 from hingeworks.sources.tables import read_feed, read_path
 from hingeworks.storage.tables import store
 from hingeworks.streaming.job import StreamingJob
@@ -30,8 +31,10 @@ def classify_mail(spark: SparkSession, args: Namespace) -> DataFrame:
         args.output,
         hasher=TermHasher(args.buckets, args.hash),
         seed=sampling.DEFAULT_SEED if args.seed is None else args.seed,
+        search=replace(TEXT_SEARCH, strict=args.strict),
     )
-    return store(result.holdout.summary(spark), f"{args.output}/report")
+    report = result.holdout.summary(spark).withColumn("scored", F.lit(result.holdout.tuning.scored))
+    return store(report, f"{args.output}/report")
 
 
 def publish_spam_model(spark: SparkSession, args: Namespace) -> None:
@@ -52,8 +55,9 @@ def classify_stays(spark: SparkSession, args: Namespace) -> DataFrame:
     names = dict(pair.split("=", 1) for pair in args.column)
     layout = replace(STAY_FILE, optional=("stay_id", "hospital_id"), header_names=names)
     seed = sampling.fresh_seed() if args.seed is None else args.seed
+    search = replace(stay_length.STAY_SEARCH, strict=args.strict)
     result = stay_length.classify_stay_files(
-        spark, args.patient_files, args.output, layout=layout, seed=seed
+        spark, args.patient_files, args.output, layout=layout, seed=seed, search=search
     )
     return store(result.report(spark), f"{args.output}/report")
 
@@ -117,10 +121,10 @@ _HASHING = "--buckets", "--hash"
 _STREAMING = "--files-per-batch", "--every"
 
 _COMMANDS = {
-    classify_mail: ("mail_folder", "label_file", *_HASHING, "--seed"),
+    classify_mail: ("mail_folder", "label_file", *_HASHING, "--seed", "--strict"),
     publish_spam_model: ("mail_folder", "label_file", *_HASHING),
     score_mail: ("mail_arrivals", "model"),
-    classify_stays: ("patient_files", "--column", "--seed"),
+    classify_stays: ("patient_files", "--column", "--seed", "--strict"),
     merge_stays: ("stays", "stay_file_lines"),
     publish_stay_model: ("stays",),
     score_admissions: ("admissions", "model"),
@@ -142,6 +146,7 @@ _ARGUMENTS = {
     "--buckets": {"type": int, "default": TermHasher().buckets, "help": "number of term buckets"},
     "--hash": {"choices": ("standard", "legacy"), "default": "standard", "help": "term hash"},
     "--seed": {"type": int, "help": "seed of the split; else fixed for mail and fresh for stays"},
+    "--strict": {"action": "store_true", "help": "fail if a validation fold can't be scored"},
     "--column": {
         "action": "append",
         "default": [],

@@ -113,6 +113,7 @@ def classify_records(
     encoding: Encoding = STAY_ENCODING,
     search: Search = STAY_SEARCH,
     seed: int = sampling.DEFAULT_SEED,
+    embedding: SkipGram = SkipGram(),
 ) -> StayClassification:
     """The whole hospital job on the records of patient files: encode, split, tune, refit and test.
 
@@ -122,7 +123,7 @@ def classify_records(
     """
     spark = records.sparkSession
     stays = trainable(records, output, encoding)
-    encoder = fit_encoder(stays, encoding)
+    encoder = fit_encoder(stays, encoding, embedding)
     part = sampling.fold_or_test(_LINE_KEY, seed, search.folds)
     with record_samples(stays, _LINE_KEY, encoder, part) as samples:
         holdout = tune_and_test(samples, replace(search, classes=STAY_CLASSES))
@@ -153,7 +154,10 @@ def classify_stay_files(
 
 
 def build_feature_table(
-    lines: DataFrame, output: str, layout: DelimitedFormat = STAY_FILE
+    lines: DataFrame,
+    output: str,
+    layout: DelimitedFormat = STAY_FILE,
+    embedding: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Store each usable record's class and features in ``output``, and the encoder beside them.
 
@@ -161,7 +165,7 @@ def build_feature_table(
     of the encoder that made it, so the two can't drift apart when a run stops between them.
     """
     stays = trainable(accepted_records(lines, output, layout), output)
-    encoder = fit_encoder(stays)
+    encoder = fit_encoder(stays, embedding=embedding)
     version = save_encoder(encoder, VersionedTable(lines.sparkSession, f"{output}/encoder"))
     features = encoder.with_embedded(stays, _LINE_KEY).select(
         *_LINE_KEY,
@@ -201,12 +205,13 @@ def backtest(
     cutoff: datetime,
     search: Search = STAY_SEARCH,
     seed: int = sampling.DEFAULT_SEED,
+    embedding: SkipGram = SkipGram(),
 ) -> DataFrame:
     """Fit everything on the stays discharged before ``cutoff`` and predict the later ones."""
     usable = trainable(stays)
     earlier = usable.where(F.col("discharged_at") < cutoff)
     later = usable.where(F.col("discharged_at") >= cutoff)
-    encoder = fit_encoder(earlier)
+    encoder = fit_encoder(earlier, embedding=embedding)
     fold = sampling.fold(["stay_id"], seed, search.folds)
     with record_samples(earlier, ["stay_id"], encoder, fold) as samples:
         model = StayModel(encoder, cross_validate(samples, search).model)
@@ -214,10 +219,15 @@ def backtest(
     return predicted.select("stay_id", F.col("label").alias("true_class"), "predicted_class")
 
 
-def publish_model(stays: DataFrame, output: str, strength: float = UNTUNED_STRENGTH) -> str:
+def publish_model(
+    stays: DataFrame,
+    output: str,
+    strength: float = UNTUNED_STRENGTH,
+    embedding: SkipGram = SkipGram(),
+) -> str:
     """Fit on all usable stays and store the model as a new version. Returns the model's path."""
     usable = trainable(stays, output)
-    encoder = fit_encoder(usable)
+    encoder = fit_encoder(usable, embedding=embedding)
     with record_samples(usable, ["stay_id"], encoder) as samples:
         fit = fit_svm(samples, replace(STAY_SEARCH.spec(strength), classes=STAY_CLASSES))
     path = f"{output}/model"

@@ -5,6 +5,7 @@ from itertools import product
 
 import pytest
 
+from hingeworks.learning.skipgram import SkipGram
 from hingeworks.operators import joins
 from hingeworks.plans import admissions, stay_files, stay_length, stay_records
 from hingeworks.plans.stay_length import StayModel
@@ -76,7 +77,9 @@ def test_the_stored_encoder_and_feature_table_belong_together(spark, delivered,
 def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monkeypatch):
     unstored = models_that_call("save", monkeypatch)
     no_long_stays = table(spark, "stays", made_up.stays(200)).where("stay_days < 70")
-    path = stay_length.publish_model(no_long_stays, output)
+    path = stay_length.publish_model(no_long_stays, output, embedding=SkipGram(partitions=2))
+    trained_with = StayModel.load(spark, path).encoder.vectors.table.schema["embedding"].metadata
+    assert set(trained_with["partitions"].values()) == {2}
 
     usual = {"stay_id": 1, "constipation": 0, "deafness": 0, "visual_impairment": 1}
     rows = [
