@@ -12,14 +12,18 @@ from hingeworks.llm.queries import SOURCE_WEIGHTS, load_vocabulary, read_documen
 from hingeworks.llm.texts import unused_name
 from hingeworks.storage.scratch import stage
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those in which no language has half of the words."""
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.train_language_field(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -35,6 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, with digests of them and of the text that they decode to."""
+    _use_small_batches(spark)
     encoded = bpe.round_trip(docs, load_vocabulary())
     return encoded.select("doc_id", "n_tokens", *token_digests(), "lang", "source", "packed_ids")
 
@@ -53,3 +58,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time from now on, unless the session has chosen a size.
+
+    A task holds several copies of each batch outside the heap, and large batches gain nothing here.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 8 * 2**20)
