@@ -7,24 +7,23 @@ than a word does.
 """
 
 import base64
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.llm import segments
+from hingeworks.llm import pretokens, segments
+from hingeworks.llm.pretokens import SPLIT_PATTERN
 from hingeworks.llm.texts import chunks, text_or_empty, with_results
 
-# The pre-token pattern that the public 50k byte-level vocabularies were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_CHUNK_BYTES = 3 * 2**20
+# Texts are cut and put together in small parts, but many parts share the merging of a pre-token.
+_PART_BYTES = 2**19
+_SHARED_BYTES = 9 * 2**19
+_LIST_BYTES = 3 * 2**19
 _CHUNK_IDS = 2**20
 _NODES_AT_ONCE = 2**17
 _NONE = -1
@@ -64,12 +63,19 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A pre-token that is itself a token is taken whole."""
-        split = regex.compile(self.pattern).findall
-        by_text = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-        counts = np.array([len(pieces) for pieces in by_text])
-        pieces = pa.concat_arrays(by_text).cast(pa.binary()).dictionary_encode()
-        ids = _TokenList(pieces.dictionary, self).merge_all().take(pieces.indices)
-        return segments.as_lists(ids.values, segments.sums(ids.value_lengths().to_numpy(), counts))
+        return _concatenated(self.encode_in_parts(texts))
+
+    def encode_in_parts(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """``encode`` for one run of texts after another, in bounded memory."""
+        for shared in chunks(texts, _SHARED_BYTES):
+            parts, counts = zip(*map(self._pre_tokens, chunks(shared, _PART_BYTES)))
+            parts = pa.chunked_array(parts).unify_dictionaries().chunks
+            distinct = chunks(parts[0].dictionary, _LIST_BYTES)
+            merged = _concatenated(_TokenList(pieces, self).merge_all() for pieces in distinct)
+            for part, per_text in zip(parts, counts, strict=True):
+                ids = merged.take(part.indices)
+                lengths = segments.sums(ids.value_lengths().to_numpy(), per_text)
+                yield segments.as_lists(ids.values, lengths)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if one of them is null or unknown."""
@@ -77,6 +83,10 @@ class Vocabulary:
         tokens = self.tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= self.size)))
         return pc.binary_join(segments.as_lists(tokens, ids.value_lengths().to_numpy()), b"")
 
+    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        pieces, counts = pretokens.split(texts, self.pattern)
+        return pieces.dictionary_encode(), counts
+
 
 def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """``rows`` with ``token_ids``, the ids of the whole text, replacing a column of that name.
@@ -84,13 +94,8 @@ def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     Null and empty texts have no ids. There are no special tokens, equal ranks merge from the left,
     and repeated rows stay repeated. Nothing is shuffled.
     """
-    return with_results(
-        rows,
-        text_or_empty(text),
-        "token_ids array<int>",
-        lambda texts: [vocabulary.encode(texts)],
-        partial(chunks, max_bytes=_CHUNK_BYTES),
-    )
+    fields, encode = "token_ids array<int>", vocabulary.encode_in_parts
+    return with_results(rows, text_or_empty(text), fields, lambda ids: [ids], encode)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -113,15 +118,18 @@ def round_trip(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     Adds ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit integers) and ``decoded``.
     """
 
-    def both_ways(texts: pa.Array) -> list:
-        ids = vocabulary.encode(texts)
+    def pack_and_decode(ids: pa.ListArray) -> list:
         lengths = ids.value_lengths().to_numpy()
         packed = segments.as_binaries(ids.values.to_numpy().astype("<u4"), lengths)
         return [lengths, packed, vocabulary.decode(ids)]
 
     fields = "n_tokens long, packed_ids binary, decoded binary"
-    cut = partial(chunks, max_bytes=_CHUNK_BYTES)
-    return with_results(rows, text_or_empty(text), fields, both_ways, cut)
+    encode = vocabulary.encode_in_parts
+    return with_results(rows, text_or_empty(text), fields, pack_and_decode, encode)
+
+
+def _concatenated(lists: Iterable[pa.ListArray]) -> pa.ListArray:
+    return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
 
 class RankQueue:

@@ -3,11 +3,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hingeworks.llm import bpe
+from hingeworks.llm import bpe, pretokens
 from hingeworks.llm.queries import load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, texts_table
 from tests.support import frame, plan_of
@@ -25,8 +26,8 @@ def expected_ids(vocabulary):
     return library_encoder({token: n for n, token in enumerate(vocabulary.tokens.to_pylist())})
 
 
-def library_encoder(ranks):
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+def library_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
+    options = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -62,6 +63,42 @@ def test_ranks_in_any_order_merge_as_in_tiktoken(tokens, texts):
     assert ids.to_pylist() == list(map(library_encoder(ranks), texts))
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text("  \n\u2003'''strevmld1.é\x00", max_size=12), min_size=1, max_size=8))
+def test_pre_tokens_are_the_matches_of_the_pattern(texts):
+    matches = [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
+    pieces, counts = pretokens.split(pa.array(texts))
+    assert pieces.to_pylist() == [match.encode() for found in matches for match in found]
+    assert counts.tolist() == list(map(len, matches))
+
+
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for():
+    # Each of these openers merges with the next byte unless a pre-token ends between them.
+    openers = "a1!"
+    pairs = [opener.encode() + byte for opener in openers for byte in BYTES]
+    ranks = BYTES | {pair: 256 + rank for rank, pair in enumerate(pairs)}
+    points = [chr(point) for point in range(0x40000) if not 0xD800 <= point <= 0xDFFF]
+    texts = ["\n".join(opener + point for point in points) for opener in openers]
+    ids = bpe.Vocabulary(ranks).encode(pa.array(texts))
+    for found, text in zip(ids, texts):
+        assert np.array_equal(found.values, library_encoder(ranks)(text))
+
+
+def test_another_pattern_is_applied_as_given():
+    ranks, pattern = BYTES | {b"12": 256, b"34": 257, b"45": 258}, r"\d{1,3}|[a-z]+"
+    texts = ["12345 ab", "", "?"]
+    ids = bpe.Vocabulary(ranks, pattern).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(library_encoder(ranks, pattern), texts))
+
+
+def test_the_size_of_parts_changes_nothing(vocabulary, expected_ids, monkeypatch):
+    for name, size in {"_PART_BYTES": 50, "_SHARED_BYTES": 400, "_LIST_BYTES": 90}.items():
+        monkeypatch.setattr(bpe, name, size)
+    chance = random.Random(1)
+    texts = ["", "x" * 500, "", *(prose(chance, chance.randrange(15)) for _ in range(40)), ""]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_very_long_pre_tokens(vocabulary, expected_ids):
     unbroken = prose(random.Random(0), 200_000).replace(" ", "")
     texts = [unbroken[:30_000], "a" * 30_001, "=" * 9_999, " " * 5_000 + "x"]
