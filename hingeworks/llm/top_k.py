@@ -22,7 +22,8 @@ BLOCK_QUERIES = 4096
 BINS = 256
 _BLOCK_COMPONENTS = 2**22
 _TILE_SCORES = 2**19
-_MAX_SQUARED_NORM = 2.0**62
+_MAX_SCORE = 2**63 - 1
+_SAFE_IN_LONGS = 2.0**62
 _EXACT_IN_DOUBLES = 2**53
 _HITS = "query_id long, candidate_id long, score long"
 _SCORE, _TIE = 0, 1
@@ -53,9 +54,9 @@ def top_k(
     go to the smaller key, and with fewer than ``k`` candidates all are returned. ``skip_own``
     leaves out the candidate with the query's own key.
 
-    Rows take no part if their key, their vector or a component is null, or if their norm reaches
-    2**31, where scores could overflow. A repeated key counts once, with its least vector. Short
-    vectors are padded with zeros. If either table is empty, so is the result.
+    Rows take no part if their key, their vector or a component is null. A repeated key counts once,
+    with its least vector. Short vectors are padded with zeros. A score beyond 64 bits counts as
+    2**63 - 1 with its sign. If either table is empty, so is the result.
 
     The queries go out in blocks of about ``block_queries``, so neither table has to fit in memory.
     """
@@ -102,7 +103,8 @@ class _Block:
     def covering(cls, rows: pa.Table, width: int, extent: dict, k: int, skip_own: bool) -> "_Block":
         """Brackets that hold every candidate: no score exceeds the product of the two norms."""
         norms = np.sqrt(rows["squared_norm"].to_numpy() * extent["squared_norm"])
-        reach = (norms * (1 + 1e-9)).astype(np.int64) + 1
+        reach = (np.minimum(norms, _SAFE_IN_LONGS) * (1 + 1e-9)).astype(np.int64) + 1
+        reach[norms >= _SAFE_IN_LONGS] = _MAX_SCORE
         # Doubles multiply much faster, and give the very same integers while these fit in 53 bits.
         kind = np.float64 if reach.max(initial=0) < _EXACT_IN_DOUBLES else np.int64
         return cls(
@@ -163,7 +165,7 @@ class _Block:
             for start in range(0, batch.num_rows, step):
                 tile = batch.slice(start, step)
                 matrix = _matrix(tile["vector"], self.vectors.shape[1], self.vectors.dtype)
-                products = (self.vectors @ matrix.T).astype(np.int64, copy=False)
+                products = _inner_products(self.vectors, matrix)
                 query, row = np.nonzero(products >= self.low[:, [_SCORE]])
                 ids, scores = tile["id"].to_numpy()[row], products[query, row]
                 keep = (scores > self.low[query, _SCORE]) | (~ids >= self.low[query, _TIE])
@@ -184,7 +186,6 @@ def _usable(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, dict]:
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
         .withColumn("squared_norm", squared_norm)
-        .where(F.col("squared_norm") < _MAX_SQUARED_NORM)
         .observe(
             extent,
             F.count("*").alias("rows"),
@@ -205,6 +206,17 @@ def _histograms(candidates: DataFrame, block: _Block) -> np.ndarray:
     return counts.reshape(-1, BINS)
 
 
+def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Exact scores. Pairs long enough to overflow are multiplied again as unbounded integers."""
+    products = (queries @ candidates.T).astype(np.int64, copy=False)
+    if queries.dtype == np.int64:
+        bounds = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1))
+        for query, row in np.argwhere(bounds >= _SAFE_IN_LONGS):
+            exact = math.sumprod(queries[query].tolist(), candidates[row].tolist())
+            products[query, row] = max(-_MAX_SCORE, min(exact, _MAX_SCORE))
+    return products
+
+
 def _matrix(vectors: pa.ListArray, width: int, kind) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     values = vectors.flatten().to_numpy()

@@ -8,11 +8,15 @@ from tests.support import frame, tuples
 VECTORS = "vec_id long, vector array<long>"
 
 
+def inner_product(first, second):
+    return max(1 - 2**63, min(sum(a * b for a, b in zip(first, second)), 2**63 - 1))
+
+
 def brute_force(queries, candidates, k, skip_own=True):
     found = []
     for query_id, query in queries:
         scored = [
-            (-sum(a * b for a, b in zip(query, vector)), key)
+            (-inner_product(query, vector), key)
             for key, vector in candidates
             if not (skip_own and key == query_id)
         ]
@@ -44,9 +48,16 @@ def test_scores_beyond_double_precision_stay_exact(spark):
     assert tuples(top_k(table, table, 3, skip_own=False)) == brute_force(rows, rows, 3, False)
 
 
+def test_huge_vectors_take_part_and_their_scores_never_wrap(spark):
+    huge = [[2**40, 1], [2**40, -(2**40)], [2**40 + 1, 2**40], [-(2**63), 2**63 - 1]]
+    rows = list(enumerate(huge + [[n - 9, n % 4] for n in range(20)]))
+    table = frame(spark, VECTORS, rows)
+    assert tuples(top_k(table, table, 2)) == brute_force(rows, rows, 2)
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [1, 1, 5])]
-    odd = [(1, [1, 2]), (2, [4]), (None, [9, 9]), (5, None), (6, [1, None]), (7, [2**40, 1])]
+    odd = [(1, [1, 2]), (2, [4]), (None, [9, 9]), (5, None), (6, [1, None])]
     table = frame(spark, VECTORS, usable + odd).selectExpr("*", "0 AS score", "0 AS id")
     assert tuples(top_k(table, table)) == brute_force(usable, usable, 10)
 
