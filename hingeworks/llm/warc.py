@@ -7,10 +7,14 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeworks.storage.filesystem import arrow_uri
+
 _BATCH_BYTES = 16 * 2**20
+_BUFFER_BYTES = 4 * 2**20
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})", re.IGNORECASE | re.MULTILINE)
 # Maps every byte to one character, so that places in the text are places in the bytes.
@@ -21,17 +25,18 @@ _HEAD = r"\A(?:[^\r\n][^\n]*+\n?)*+(?:\r?\n)?"
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and raw bytes of each ``record`` in plain or gzipped WARC files.
 
-    Each file is one task's work and must be under 2 GB, as the format recommends. A file that
-    breaks off ends in its partial record, which ``parse_records`` marks as incomplete.
+    Spark lists and deals the files, and tasks stream them through ``pyarrow.fs``, so memory follows
+    the largest record rather than the file. A file that breaks off ends in its partial record,
+    which ``parse_records`` marks as incomplete.
     """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in _in_batches(_split_records(content.as_py())):
+            for name, uri in zip(batch["path"].to_pylist(), batch["file_path"].to_pylist()):
+                for records in _in_batches(_records_of(uri)):
                     yield pa.record_batch({"file": [name] * len(records), "record": records})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path).select("path", "_metadata.file_path")
     return files.mapInArrow(split, "file string, record binary")
 
 
@@ -86,10 +91,14 @@ def _header(line: Column) -> Column:
     return F.struct(name.alias("name"), value.alias("value"))
 
 
-def _split_records(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+def _records_of(uri: str) -> Iterator[bytes]:
+    system, path = fs.FileSystem.from_uri(arrow_uri(uri))
+    with io.BufferedReader(system.open_input_stream(path, compression=None), _BUFFER_BYTES) as file:
+        packed = file.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+        yield from _split_records(gzip.GzipFile(fileobj=file) if packed else file)
+
+
+def _split_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
     record = bytearray()
     try:
         for line in stream:

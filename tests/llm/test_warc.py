@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,15 @@ def test_files_are_split_into_their_records_byte_for_byte(spark, tmp_path):
     assert parse_records(raw.where(~is_cut)).where("status = 200").first().payload == tricky
 
 
+def test_a_file_is_streamed_whatever_its_size_and_name(spark, tmp_path):
+    records = [record("response", f"r{n}", HOME, n, 200, body=b"x" * 2**20) for n in range(20)]
+    members = b"".join(gzip.compress(raw + b"\r\n\r\n") for raw in records)
+    (tmp_path / "100% of a+b #1.warc.gz").write_bytes(members)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        found = read_records(spark, str(tmp_path)).select(F.crc32("record")).collect()
+    assert [checksum for (checksum,) in found] == list(map(zlib.crc32, records))
+
+
 def test_parsing_unfolds_headers_and_survives_junk(spark):
     headers = "A: 1\r\nLong: x\r\n\t y:z \r\nA:2\r\n"
     url = "http://é.example/"
