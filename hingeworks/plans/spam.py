@@ -5,7 +5,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hingeworks.concurrency import run_together
@@ -14,7 +14,6 @@ from hingeworks.learning.blocks import SparseCodec
 from hingeworks.learning.holdout import Holdout, tune_and_test
 from hingeworks.learning.samples import ClusterSamples
 from hingeworks.learning.tuning import Search
-from hingeworks.operators.rows import report_table
 from hingeworks.operators.terms import TermHasher
 from hingeworks.plans.mail_labels import usable_mail
 from hingeworks.plans.text_classifier import (
@@ -57,8 +56,7 @@ def classify_mail(
     mail = labelled_mail(files, lines, output)
 
     def show_sides() -> None:
-        shown = preview_sides(files, mail, seed)
-        store(shown, f"{output}/preview")
+        shown = store(preview_sides(mail, seed), f"{output}/preview")
         log.info("first rows of each side:\n%s", shown.toPandas().to_string(index=False))
 
     jobs = [lambda: classify_texts(mail, hasher, search, seed), show_sides]
@@ -80,25 +78,23 @@ def classify_mail_folder(
     return classify_mail(*read_mail(spark, folder, label_file), output, **options)
 
 
-def preview_sides(
-    files: DataFrame, mail: LabelledTexts, seed: int = sampling.DEFAULT_SEED
-) -> DataFrame:
+def preview_sides(mail: LabelledTexts, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """The first usable files of the training and of the test side, with their cells cut short.
 
-    They are picked by name alone, and only then is their content fetched from ``files``.
+    One pass finds both: each task cuts the contents and passes on only its own first rows.
     """
+    opening = F.left("content", F.lit(PREVIEW_WIDTH)).alias("content")
     split = sampling.side(["file_name"], seed).alias("split")
-    sided = mail.rows.select(split, "file_name", "label")
-    train, test = (
-        sided.where(F.col("split") == side).orderBy("file_name").limit(PREVIEW_ROWS)
-        for side in ("train", "test")
+    place = F.row_number().over(Window.partitionBy("split").orderBy("file_name"))
+    return (
+        mail.rows.select(split, "file_name", opening, "label")
+        .withColumn("place", place)
+        .where(F.col("place") <= PREVIEW_ROWS)
+        .coalesce(1)
+        .sortWithinPartitions(F.desc("split"), "place")
+        .withColumn("file_name", F.left("file_name", F.lit(PREVIEW_WIDTH)))
+        .drop("place")
     )
-    picked = train.union(test).collect()
-    named = files.where(F.col("file_name").isin([row.file_name for row in picked]))
-    openings = dict(named.select("file_name", F.left("content", F.lit(PREVIEW_WIDTH))).collect())
-    rows = [(side, name[:PREVIEW_WIDTH], openings[name], label) for side, name, label in picked]
-    schema = "split string, file_name string, content string, label int"
-    return report_table(files.sparkSession, rows, schema)
 
 
 def build_feature_table(

@@ -56,4 +56,4 @@ def split_mail_seeded(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_mail_split(spark: SparkSession, folder: str) -> DataFrame:
     """A glance at the usable mail: each side's first 20 files, cells cut to 20 characters."""
-    return spam.preview_sides(read_table(spark, folder, "mail_files"), labelled_mail(spark, folder))
+    return spam.preview_sides(labelled_mail(spark, folder))
