@@ -1,6 +1,7 @@
 """Cutting texts into words, and running array code over a text column in bounded chunks."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -79,12 +80,28 @@ def with_results(
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in cut(batch):
-                columns = list(map(typed, compute(chunk), members))
-                yield pa.StructArray.from_arrays(columns, fields=members)
+            with _returning_memory():
+                for chunk in cut(batch):
+                    columns = list(map(typed, compute(chunk), members))
+                    yield pa.StructArray.from_arrays(columns, fields=members)
 
     # Otherwise the optimizer would repeat the call inside any later filter on its result.
     once = results.asNondeterministic()
     name = unused_name(rows, "_results")
     unpacked = {field: F.col(name)[field] for field in schema.names}
     return rows.withColumn(name, once(argument)).withColumns(unpacked).drop(name)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator, and afterwards give what both have freed to the system.
+
+    Otherwise each keeps its own peak for as long as the worker lives, beside the executor's heap.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
