@@ -90,7 +90,7 @@ def _require_memory(spark: SparkSession, codes: int, settings: SkipGram) -> None
 
 def _learn_list(rows: DataFrame, name: str, partitions: int, settings: SkipGram) -> DataFrame:
     sentences = rows.where(F.col(name) != "").select(list_codes(F.col(name)).alias("codes"))
-    model = Word2Vec(
+    estimator = Word2Vec(
         inputCol="codes",
         vectorSize=settings.dimensions,
         windowSize=settings.window,
@@ -100,7 +100,13 @@ def _learn_list(rows: DataFrame, name: str, partitions: int, settings: SkipGram)
         maxSentenceLength=settings.piece_length,
         seed=settings.seed,
         numPartitions=partitions,
-    ).fit(sentences)
+    )
+    # Word2Vec reads its input once to count and again to train.
+    sentences.persist()
+    try:
+        model = estimator.fit(sentences)
+    finally:
+        sentences.unpersist()
     embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
     vectors = model.getVectors().coalesce(partitions)
     return vectors.select(F.lit(name).alias("list_name"), F.col("word").alias("code"), embedding)
