@@ -61,9 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time from now on, unless the session has chosen a size.
+    """Send texts to Python 2 MB at a time from now on, unless the session has chosen a size.
 
-    A task holds several copies of each batch outside the heap, and large batches gain nothing here.
+    A task needs many times its batch outside the heap, which the joins of these stages fill.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, 8 * 2**20)
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 * 2**20)
