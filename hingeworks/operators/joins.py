@@ -1,13 +1,13 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hingeworks.operators.rows import report_table
+from hingeworks.operators.rows import report_table, unused_name
 from hingeworks.storage.scratch import stage
 
 BROADCAST_BYTES = 64 * 2**20
@@ -68,14 +68,13 @@ def lookup_join(
     key = list(key)
     if fits_broadcast(lookup_bytes):
         return rows.join(F.broadcast(lookup), key, how)
-    hot_keys = _hot_keys(rows, key)
+    plain, hot_keys = rows.join(lookup, key, how), _hot_keys(rows, key)
     if hot_keys is None:
-        return rows.join(lookup, key, how)
-    salt = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = _with_salt_count(rows, hot_keys, key).withColumn("_salt", salt)
-    repeated = _with_salt_count(lookup, hot_keys, key).withColumn("_salt", every_salt)
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+        return plain
+    salt, draw = unused_name(plain, "_salt"), F.xxhash64(*[rows[name] for name in spread_by])
+    salted = _with_salt(rows, hot_keys, key, salt, lambda n: F.pmod(draw, n))
+    repeated = _with_salt(lookup, hot_keys, key, salt, _every_salt)
+    return salted.join(repeated, [*key, salt], how).drop(salt)
 
 
 def split_by_frequency(
@@ -117,7 +116,14 @@ def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     return report_table(rows.sparkSession, hot, found.schema.toDDL()) if hot else None
 
 
-def _with_salt_count(rows: DataFrame, hot_keys: DataFrame, key: list[str]) -> DataFrame:
-    same_key = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in key])
-    marked = rows.join(F.broadcast(hot_keys), same_key, "left")
-    return marked.select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
+def _with_salt(
+    rows: DataFrame, hot: DataFrame, key: list[str], salt: str, choose: Callable[[Column], Column]
+) -> DataFrame:
+    """``rows`` with the column ``salt``, which ``choose`` makes of their key's number of salts."""
+    same_key = reduce(and_, [rows[name].eqNullSafe(hot[f"_hot_{name}"]) for name in key])
+    marked = rows.join(F.broadcast(hot), same_key, "left")
+    return marked.select(rows["*"], choose(F.coalesce(hot["_salts"], F.lit(1))).alias(salt))
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

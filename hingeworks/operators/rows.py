@@ -23,6 +23,14 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def checksum(rows: DataFrame) -> str:
     """A digest of all rows that doesn't depend on their order or partitioning."""
     # A hash skips nulls, so it must be told where they stand.

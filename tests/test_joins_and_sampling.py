@@ -68,3 +68,15 @@ def test_sides_follow_the_seed_and_not_the_layout(spark):
     rows = spark.range(500, numPartitions=1)
     assert sides(rows, 1) == sides(rows.repartition(7).sortWithinPartitions(F.desc("id")), 1)
     assert sides(rows, 1) != sides(rows, 2)
+
+
+def test_a_salted_join_keeps_columns_of_any_name(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    names = ["_salt", "_SALTS", "_hot_key", "a.b"]
+    extras = [f"id + {number} AS `{name}`" for number, name in enumerate(names)]
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS key", *extras)
+    lookup = frame(spark, "key long, _salt_ string", [(0, "even")])
+    joined = joins.lookup_join(rows, lookup, ["key"], ["id"])
+    plain = rows.join(lookup, "key", "left")
+    assert "xxhash64" in plan_of(joined)
+    assert joined.columns == plain.columns and tuples(joined) == tuples(plain)
