@@ -15,8 +15,10 @@ from hingeworks.operators.rows import spread
 from hingeworks.operators.vector_copy import VectorCopy
 from hingeworks.storage.scratch import stage
 
-# The most that every task may hold of the vectors: about 300,000 codes of 100 floats.
+# The most that every task may hold of the vectors: about 250,000 codes of 100 floats.
 MAX_COPY_BYTES = 128 * 2**20
+# What a code takes in a task's dictionary, beside its spelling and its vector.
+ENTRY_BYTES = 128
 
 EMBEDDED_TYPE = "struct<code_counts: array<int>, known_counts: array<int>, means: array<double>>"
 _JOINED_TYPE = "array<struct<place: bigint, count: bigint, sum: array<double>>>"
@@ -128,7 +130,7 @@ class CodeVectors:
 
     def _row_bytes(self) -> Column:
         value_bytes = 4 if dict(self.table.dtypes)["embedding"] == "array<float>" else 8
-        return F.octet_length("code") + (value_bytes * self.dimensions + 32)
+        return F.octet_length("code") + (value_bytes * self.dimensions + ENTRY_BYTES)
 
     def _copy_common_and_join_rare(
         self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]

@@ -32,8 +32,8 @@ class VectorCopy:
         table = vectors.select("list_name", "code", "embedding").toArrow().sort_by("list_name")
         vocabularies, first = {}, 0
         for entry in pc.value_counts(table["list_name"]).to_pylist():
-            codes = table["code"].slice(first, entry["counts"]).combine_chunks()
-            vocabularies[entry["values"]] = codes, first
+            codes = _spellings(table["code"].slice(first, entry["counts"]))
+            vocabularies[entry["values"]] = {code: row for row, code in enumerate(codes, first)}
             first += len(codes)
         matrix = pc.list_flatten(table["embedding"]).to_numpy().reshape(first, dimensions)
         self._dimensions = dimensions
@@ -81,12 +81,19 @@ class VectorCopy:
         return sums.take(by_record, axis=0).reshape(len(by_record), -1)
 
     def _look_up_list(self, name: str, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Looks up each different code once, so the cost follows the batch, not the vocabulary."""
         vocabularies, _ = self._shared.value
-        vocabulary, first = vocabularies.get(name, (pa.array([], pa.string()), 0))
+        vocabulary = vocabularies.get(name, {})
         items = pc.split_pattern(texts, LIST_SEPARATOR)
         owners = items.value_parent_indices().to_numpy()
         is_code = pc.binary_length(items.flatten()).to_numpy() > 0
-        places = pc.index_in(items.flatten(), vocabulary).fill_null(-1).to_numpy()
+        encoded = items.flatten().dictionary_encode()
+        rows = [vocabulary.get(code, -1) for code in _spellings(encoded.dictionary)]
+        places = np.array(rows, np.int32)[encoded.indices.to_numpy()]
         is_copied = is_code & (places >= 0)
         counts = (np.bincount(owners[mask], minlength=len(texts)) for mask in (is_code, is_copied))
-        return *counts, places[is_copied] + first
+        return *counts, places[is_copied]
+
+
+def _spellings(codes: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    return codes.cast(pa.binary()).to_pylist()

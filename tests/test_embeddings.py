@@ -17,7 +17,7 @@ def cosine(a, b) -> float:
 
 @pytest.mark.parametrize("copied_codes", [0, 1, 3])
 def test_a_mean_is_divided_by_all_codes(spark, monkeypatch, copied_codes):
-    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", 45 * copied_codes)
+    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", (embeddings.ENTRY_BYTES + 13) * copied_codes)
     known = [("a", "x", [2.0, 4.0]), ("a", "ñ", [1.0, -1.0]), ("b", "x", [8.0, 8.0])]
     rows = [
         (1, "X", "x;ñ", "x"),
