@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.llm import bpe, language_id, mixing, near_duplicates
 from hingeworks.llm.queries import SOURCE_WEIGHTS, load_vocabulary, read_documents, token_digests
-from hingeworks.llm.texts import unused_name
+from hingeworks.operators.rows import unused_name
 from hingeworks.storage.scratch import stage
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -20,15 +20,9 @@ from pyspark.sql import functions as F
 
 from hingeworks.llm import segments
 from hingeworks.llm.chains import Chains
-from hingeworks.llm.texts import (
-    Words,
-    chunks,
-    split_words,
-    text_or_empty,
-    unused_name,
-    with_results,
-)
+from hingeworks.llm.texts import Words, chunks, split_words, text_or_empty, with_results
 from hingeworks.operators.joins import lookup_join
+from hingeworks.operators.rows import unused_name
 from hingeworks.storage.scratch import stage
 
 END = ""

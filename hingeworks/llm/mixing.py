@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeworks.llm.ordering import accumulate
-from hingeworks.llm.texts import BLANKS, WORD, unused_name
+from hingeworks.llm.texts import BLANKS, WORD
 from hingeworks.operators.joins import lookup_join, stage_lookup
+from hingeworks.operators.rows import unused_name
 from hingeworks.storage.scratch import stage
 
 

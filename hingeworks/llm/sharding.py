@@ -14,7 +14,7 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeworks.llm.texts import unused_name
+from hingeworks.operators.rows import unused_name
 
 # The table is broadcast; this keeps it under about 16 MB whatever the data.
 MAX_SLOTS = 2**20

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hingeworks.llm import segments
+from hingeworks.operators.rows import unused_name
 
 # A word is a run of anything but ASCII white space.
 BLANKS = r"\x20\x09-\x0D"
@@ -50,14 +51,6 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield texts[run]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_results(
     rows: DataFrame,
     argument: Column,
