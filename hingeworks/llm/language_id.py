@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from hingeworks.llm import segments
 from hingeworks.llm.chains import Chains
-from hingeworks.llm.texts import chunks, split_words, text_or_empty, unused_name, with_results
+from hingeworks.llm.texts import chunks, split_words, text_or_empty, with_results
 from hingeworks.llm.word_features import FEATURES, Lexicon, Spellings
+from hingeworks.operators.rows import unused_name
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -166,12 +167,13 @@ def _sample(rows: DataFrame, text: str, language: str, training: Training) -> pa
     labelled = rows.where(F.isnotnull(language)).select(
         F.col(language).cast("string").alias("language"), F.col(text).alias("text")
     )
-    sizes = labelled.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect()
+    sizes = labelled.groupBy("language").agg(F.approx_count_distinct("text"))
+    sizes = sizes.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language} has more than {MAX_LANGUAGES} different values")
     by_language = F.create_map(*[F.lit(value) for row in sizes or [("", 0)] for value in row])
 
-    # A document's turn is its expected place in a random order of those of its language.
+    # A text's turn is its expected place in a random order of its language's different texts.
     draw = F.xxhash64(F.lit(training.seed), "text")
     turn = (draw / 2.0**64 + 0.5) * by_language[F.col("language")]
     slack = F.greatest(F.length("text") - training.max_characters, F.lit(0))

@@ -81,3 +81,11 @@ def test_without_labels_every_text_is_undetermined(spark):
     field = train_language_field(frame(spark, LABELLED, [("no label", None)]))
     (row,) = identify_languages(texts_table(spark, ["some words"]), field).collect()
     assert (row.lang_pred, row.score, row.spans) == ("und", 0, [])
+
+
+def test_copies_and_null_texts_do_not_thin_out_the_sample(spark):
+    rows = [(prose(CHANCE, 30, name), name) for name in SYLLABLES for _ in range(5)]
+    once = frame(spark, LABELLED, [*rows, (None, "aa")])
+    repeated = once.selectExpr("*", "explode(sequence(1, 5000)) AS copy")
+    one, other = (language_id._sample(t, "text", "lang", Training()) for t in (once, repeated))
+    assert one.num_rows == other.num_rows == len(rows) and one == other
