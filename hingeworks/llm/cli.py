@@ -15,6 +15,7 @@ from hingeworks.llm import (
     near_duplicates,
     revisits,
     sharding,
+    stored_models,
     top_k,
     warc,
 )
@@ -25,10 +26,16 @@ def resolve_revisits(spark: SparkSession, args: Namespace) -> DataFrame:
     return revisits.resolve_revisits(warc.parse_records(warc.read_records(spark, args.archive)))
 
 
+def train_languages(spark: SparkSession, args: Namespace) -> None:
+    """Learn to tell languages apart from the documents that have one, and store the model."""
+    field = language_id.train_language_field(spark.read.parquet(args.documents))
+    stored_models.save_language_field(spark, field, args.output)
+
+
 def identify_languages(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Learn from the documents that have a language, and label all of them word by word."""
-    docs = spark.read.parquet(args.documents)
-    return language_id.identify_languages(docs, language_id.train_language_field(docs))
+    """Label documents word by word with a model that train-languages stored."""
+    field = stored_models.load_language_field(spark, args.model)
+    return language_id.identify_languages(spark.read.parquet(args.documents), field)
 
 
 def scan_licenses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -46,9 +53,15 @@ def deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     return near_duplicates.drop_near_duplicates(spark.read.parquet(args.documents))
 
 
-def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score documents by how probable they are under a model of trusted ones."""
+def train_scorer(spark: SparkSession, args: Namespace) -> None:
+    """Fit a language model to trusted documents, and store it."""
     model = hmm.train_language_model(spark.read.parquet(args.trusted))
+    stored_models.save_language_model(spark, model, args.output)
+
+
+def score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score documents by how probable they are under a model that train-scorer stored."""
+    model = stored_models.load_language_model(spark, args.model)
     return hmm.score_texts(spark.read.parquet(args.documents), model)
 
 
@@ -81,11 +94,13 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS = {
     resolve_revisits: ("archive",),
-    identify_languages: ("documents",),
+    train_languages: ("documents",),
+    identify_languages: ("model", "documents"),
     scan_licenses: ("documents",),
     fingerprint: ("documents",),
     deduplicate: ("documents",),
-    score: ("trusted", "documents"),
+    train_scorer: ("trusted",),
+    score: ("model", "documents"),
     mix: ("documents", "weights", "--share", "--max-epochs"),
     tokenize: ("documents", "ranks"),
     shard: ("documents", "--shards"),
@@ -96,11 +111,12 @@ _ARGUMENTS = {
     "archive": {"help": "a WARC file, plain or gzipped, or a folder of them"},
     "documents": {"help": "table of doc_id, text, lang and source"},
     "trusted": {"help": "table with the text to learn from"},
+    "model": {"help": "folder of a stored model; its newest version is used"},
     "weights": {"help": "table of source and weight"},
     "ranks": {"help": "local file with a base64 token and its rank on each line"},
     "queries": {"help": "table of vec_id and embedding"},
     "candidates": {"help": "table of vec_id and embedding"},
-    "output": {"help": "folder for the result, which must not exist yet"},
+    "output": {"help": "new folder for the result; a model's folder may hold earlier versions"},
     "--share": {"type": float, "default": 1.0, "help": "words of the mix per word of the input"},
     "--max-epochs": {"type": int, "default": 3, "help": "most times that a source is read"},
     "--shards": {"type": int, "default": 64, "help": "number of shards"},

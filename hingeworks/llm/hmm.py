@@ -94,7 +94,7 @@ def train_language_model(
     """
     texts = rows.select(text_or_empty(text).alias("text"))
     lexicon, tokens, distinct = _count_words(texts)
-    alphabet = _choose_alphabet(lexicon, tokens)
+    alphabet = choose_alphabet(lexicon, tokens)
     masses, priors = _symbol_masses(lexicon, alphabet)
 
     def to_symbols(chunk: pa.Array) -> list:
@@ -202,7 +202,8 @@ def _count_words(texts: DataFrame) -> tuple[DataFrame, int, int]:
     return lexicon, totals.get["tokens"] or 0, totals.get["distinct"]
 
 
-def _choose_alphabet(lexicon: DataFrame, tokens: int) -> Alphabet:
+def choose_alphabet(lexicon: DataFrame, tokens: int) -> Alphabet:
+    """The words of ``lexicon`` that are common enough among ``tokens`` to go to every task."""
     short = F.octet_length("word") <= _SHIPPED_WORD_BYTES
     common = lexicon.where(short & (F.col("count") >= math.ceil(tokens / SHIPPED_RARITY))).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])

@@ -22,18 +22,21 @@ def paths(spark, tmp_path_factory) -> dict[str, str]:
         table.write.parquet(str(folder / name))
     (folder / "warc").write_bytes(response("full", 1) + b"\r\n\r\n" + revisit("again", 2))
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return {name: str(folder / name) for name in (*tables, "warc")} | {"ranks": ranks}
+    paths = {name: str(folder / name) for name in (*tables, "warc", "languages", "scorer")}
+    main(["train-languages", paths["docs"], paths["languages"]])
+    main(["train-scorer", paths["docs"], paths["scorer"]])
+    return paths | {"ranks": ranks}
 
 
 @pytest.mark.parametrize(
     "command, column, rows",
     [
         ("resolve-revisits warc", "payload", 1),
-        ("identify-languages docs", "lang_pred", 3),
+        ("identify-languages languages docs", "lang_pred", 3),
         ("scan-licenses docs", "notices", 3),
         ("fingerprint docs", "sketch", 3),
         ("deduplicate docs", "text", 2),
-        ("score docs docs", "score", 3),
+        ("score scorer docs", "score", 3),
         ("mix --share 2 docs weights", "epoch", 6),
         ("tokenize docs ranks", "token_ids", 3),
         ("shard --shards 2 docs", "shard", 3),
