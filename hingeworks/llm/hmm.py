@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from hingeworks.llm import segments
 from hingeworks.llm.chains import Chains
-from hingeworks.llm.texts import Words, chunks, split_words, text_or_empty, with_results
+from hingeworks.llm.texts import (
+    Words,
+    chunks,
+    returning_memory,
+    split_words,
+    text_or_empty,
+    with_results,
+)
 from hingeworks.operators.joins import lookup_join
 from hingeworks.operators.rows import unused_name
 from hingeworks.storage.scratch import stage
@@ -188,8 +195,9 @@ def _count_words(texts: DataFrame) -> tuple[DataFrame, int, int]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in map(_tokens, chunks(batch["text"], _COUNTED_BYTES)):
-                yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+            with returning_memory():
+                for _, codes, words in map(_tokens, chunks(batch["text"], _COUNTED_BYTES)):
+                    yield pa.record_batch({"word": words, "count": np.bincount(codes)})
 
     totals = Observation()
     lexicon = stage(
@@ -249,12 +257,13 @@ def _expected_counts(sequences: DataFrame, parameters: Parameters) -> tuple[Para
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for chunk in chunks(batch["symbols"], 2 * _CHUNK_TOKENS):
-                flat = np.frombuffer(b"".join(chunk.to_pylist()), "<u2")
-                lengths = pc.binary_length(chunk).to_numpy() // 2
-                counts, likelihood = count_expected(flat, lengths, parameters)
-                total[0, 0] += likelihood
-                total[1:] += np.vstack(counts)
+            with returning_memory():
+                for chunk in chunks(batch["symbols"], 2 * _CHUNK_TOKENS):
+                    flat = np.frombuffer(b"".join(chunk.to_pylist()), "<u2")
+                    lengths = pc.binary_length(chunk).to_numpy() // 2
+                    counts, likelihood = count_expected(flat, lengths, parameters)
+                    total[0, 0] += likelihood
+                    total[1:] += np.vstack(counts)
         used = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch([used, *total[used].T], ["row", *names])
 

@@ -73,7 +73,7 @@ def with_results(
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            with _returning_memory():
+            with returning_memory():
                 for chunk in cut(batch):
                     columns = list(map(typed, compute(chunk), members))
                     yield pa.StructArray.from_arrays(columns, fields=members)
@@ -86,7 +86,7 @@ def with_results(
 
 
 @contextmanager
-def _returning_memory() -> Iterator[None]:
+def returning_memory() -> Iterator[None]:
     """Let Arrow share NumPy's allocator, and afterwards give what both have freed to the system.
 
     Otherwise each keeps its own peak for as long as the worker lives, beside the executor's heap.
