@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hingeworks.functions.text import list_codes, lowered
 from hingeworks.operators.joins import lookup_join, split_by_frequency
-from hingeworks.operators.rows import spread
+from hingeworks.operators.rows import spread, unused_name
 from hingeworks.operators.vector_copy import VectorCopy
 from hingeworks.storage.scratch import stage
 
@@ -19,6 +19,8 @@ from hingeworks.storage.scratch import stage
 MAX_COPY_BYTES = 128 * 2**20
 # What a code takes in a task's dictionary, beside its spelling and its vector.
 ENTRY_BYTES = 128
+# Lists of up to so many codes recur most often, so they come first in a sort.
+SHORT_LIST_CODES = 2
 
 EMBEDDED_TYPE = "struct<code_counts: array<int>, known_counts: array<int>, means: array<double>>"
 _JOINED_TYPE = "array<struct<place: bigint, count: bigint, sum: array<double>>>"
@@ -49,13 +51,20 @@ class CodeVectors:
     def size_in_bytes(self) -> int:
         return self.table.agg(F.sum(self._row_bytes())).first()[0] or 0
 
-    def embed(self, rows: DataFrame, lists: Sequence[str], key: Sequence[str]) -> DataFrame:
+    def embed(
+        self, rows: DataFrame, lists: Sequence[str], key: Sequence[str], clustered: bool = False
+    ) -> DataFrame:
         """Replace the columns ``lists`` by ``embedded``, of ``EMBEDDED_TYPE``, in their order.
 
         A list's mean is the sum of its known codes' vectors divided by the number of all its
         codes, so unknown codes shorten it, and it is zero without a known code.
+
+        Written out, the means are many times the size of the lists. ``clustered`` orders each
+        task's rows so that equal means lie close enough to be compressed; a stream keeps its order.
         """
         attached, copy = self.attach(rows, lists, key)
+        if clustered and not attached.isStreaming:
+            attached = _equal_lists_together(attached, lists)
 
         @F.arrow_udf(EMBEDDED_TYPE)
         def mean_vectors(coded: pa.Array) -> pa.Array:
@@ -71,7 +80,7 @@ class CodeVectors:
         each_list = F.posexplode(F.lit(list(lists))).alias("place", "list_name")
         size = self.dimensions
         return (
-            self.embed(rows, lists, key)
+            self.embed(rows, lists, key, clustered=True)
             .select(*key, "embedded", each_list)
             .selectExpr(
                 *key,
@@ -155,6 +164,20 @@ class CodeVectors:
         return VectorCopy(common, self.dimensions), joined
 
 
+def _equal_lists_together(attached: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Sort each task's rows, while they are still narrow, by their short lists and then by all.
+
+    A long list is seldom shared, so sorting by it early would scatter the lists after it.
+    """
+    texts, hashes = F.col("coded.texts"), {}
+    for place, name in enumerate(lists):
+        codes = list_codes(texts[name])
+        if_short = F.when(F.size(codes) <= SHORT_LIST_CODES, F.xxhash64(F.sort_array(codes)))
+        hashes[unused_name(attached, f"short_list_{place}")] = if_short
+    # As columns the hashes are computed once per row, not once per comparison.
+    return attached.withColumns(hashes).sortWithinPartitions(*hashes, texts).drop(*hashes)
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

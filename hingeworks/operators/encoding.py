@@ -184,8 +184,11 @@ class RecordEncoder:
         return self.layout.size + len(self.lists) * self.vectors.dimensions
 
     def with_embedded(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace the list columns by ``embedded``, their mean vectors one after another."""
-        embedded = self.vectors.embed(rows, self.lists, key)
+        """Replace the list columns by ``embedded``, their mean vectors one after another.
+
+        Each task's rows are reordered so that they take less space when written.
+        """
+        embedded = self.vectors.embed(rows, self.lists, key, clustered=True)
         return embedded.withColumn("embedded", F.col("embedded.means"))
 
     def with_features(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

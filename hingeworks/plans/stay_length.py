@@ -28,6 +28,9 @@ STAY_SEARCH = Search(strengths=(1.0, 0.1, 0.01), folds=5, max_iterations=5, one_
 UNTUNED_STRENGTH = 0.1
 
 _LINE_KEY = ["file_name", "line_no"]
+# A row's mean vectors take 4 kB. Snappy finds a repeated one only within 16 rows; Zstandard looks
+# back some 500, as long as they share a page.
+_FEATURE_STORAGE = {"compression": "zstd", "parquet.page.size": 4 * 2**20}
 
 
 class StayModel(RecordScorer):
@@ -175,7 +178,8 @@ def build_feature_table(
         encoder.layout.ones().alias("ones"),
         "embedded",
     )
-    return store(features, f"{output}/features", encoder_version=version)
+    path = f"{output}/features"
+    return store(features, path, parquet_options=_FEATURE_STORAGE, encoder_version=version)
 
 
 def classify_stored_features(

@@ -11,7 +11,7 @@ has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from uuid import uuid4
 
@@ -48,6 +48,7 @@ class VersionedTable:
         rows: DataFrame,
         version: int | None = None,
         partition_by: Sequence[str] = (),
+        parquet_options: Mapping[str, str | int] | None = None,
         **properties,
     ) -> int:
         """Store ``rows`` and JSON-compatible ``properties`` as the next or the given version.
@@ -59,7 +60,8 @@ class VersionedTable:
         if version in self.versions:
             return version
         folder = f"v{version:06d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        writer = rows.write.options(**(parquet_options or {}))
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         manifest = {"folder": folder, "schema": rows.schema.jsonValue(), "properties": properties}
         filesystem.publish(self.spark, self._manifest_path(version), json.dumps(manifest).encode())
         self.versions = sorted([*self.versions, version])

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from hingeworks.learning.skipgram import SkipGram, learn_code_vectors
 from hingeworks.operators import embeddings, neighbours
 from hingeworks.operators.embeddings import CodeVectors
+from hingeworks.operators.encoding import Encoding, OneHotLayout, RecordEncoder
 from tests.support import frame, matrix, plan_of, tuples
 
 VECTORS = "list_name string, code string, embedding array<float>"
@@ -45,6 +47,37 @@ def test_without_any_vectors_every_mean_is_zero(spark):
     assert tuples(embedded) == [(1, "a", 2, 0, [0.0, 0.0])]
 
 
+@pytest.fixture
+def list_encoder(spark) -> RecordEncoder:
+    """For the lists ``a`` and ``b``, in both of which the code ``n`` has the vector ``[n]``."""
+    known = [(name, str(n), [float(n)]) for name in "ab" for n in range(60)]
+    layout = OneHotLayout(Encoding((), (), ("a", "b"), 100, -1000), ())
+    return RecordEncoder(layout, CodeVectors(frame(spark, VECTORS, known), 1))
+
+
+@pytest.mark.parametrize("copy_bytes", [0, 2**20])
+def test_equal_short_lists_come_out_together(spark, list_encoder, monkeypatch, copy_bytes):
+    monkeypatch.setattr(embeddings, "MAX_COPY_BYTES", copy_bytes)
+    given = [(n, "kept", f"{n};{n};{n}", [None, "1", "1;3", "3;1"][n % 4]) for n in range(60)] * 2
+    rows = frame(spark, "id int, short_list_0 string, a string, b string", given).coalesce(1)
+
+    wide = list_encoder.with_embedded(rows, ["id"])
+    assert tuples(wide) == sorted((n, "kept", [n, min(n % 4, 2)]) for n, *_ in given)
+    stacked = list_encoder.vectors.embed_stacked(rows, ["a", "b"], ["id"]).where("list_name = 'b'")
+    for found, mean in (wide, "embedded[1]"), (stacked, "embedding[0]"):
+        in_order = found.selectExpr("spark_partition_id()", mean).collect()
+        assert len(list(groupby(in_order))) == len(set(in_order))
+
+
+def test_a_stream_of_records_can_be_embedded(spark, list_encoder, tmp_path, output):
+    rows = frame(spark, "id int, a string, b string", [(1, "2;4", None), (2, "1", "5")])
+    rows.write.parquet(f"{tmp_path}/feed")
+    feed = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/feed")
+    writer = list_encoder.with_embedded(feed, ["id"]).writeStream.trigger(availableNow=True)
+    writer.start(output, checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert tuples(spark.read.parquet(output)) == [(1, [3.0, 0.0]), (2, [1.0, 5.0])]
+
+
 @pytest.fixture(scope="module")
 def two_topics(spark):
     """Lists that draw on codes a0 to a5 or on b0 to b5; the higher numbers are rarer."""

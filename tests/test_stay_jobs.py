@@ -1,5 +1,6 @@
 """The hospital jobs on small inputs. All patient records are made up."""
 
+import random
 from datetime import timedelta
 from itertools import product
 
@@ -74,6 +75,19 @@ def test_the_stored_encoder_and_feature_table_belong_together(spark, delivered,
     assert result.model.predict(records, ["line_no"]).where("predicted_class != label").isEmpty()
 
 
+def test_the_feature_table_compresses_means_that_recur(spark, output):
+    draw, names = random.Random(0), stay_records.STAY_ENCODING.lists
+    lists = [";".join(f"c{code}" for code in draw.sample(range(40), 3)) for _ in range(300)]
+    stays = [stay | {name: draw.choice(lists) for name in names} for stay in made_up.stays(2000)]
+    lines = table(spark, "stay_file_lines", stay_file("export.csv", [*map(stay_line, stays)]))
+    features = stay_length.build_feature_table(lines.coalesce(1), output)
+
+    assert features.where("size(array_remove(embedded, 0D)) = 500").count() == len(stays)
+    assert load(spark, f"{output}/features").schema == features.schema
+    different_means = len(names) * len(lists) * 100 * 8
+    assert VersionedTable(spark, f"{output}/features").size_in_bytes(0) < 2.5 * different_means
+
+
 def test_a_published_model_predicts_as_it_did_before_storing(spark, output, monkeypatch):
     unstored = models_that_call("save", monkeypatch)
     no_long_stays = table(spark, "stays", made_up.stays(200)).where("stay_days < 70")
